@@ -1,0 +1,52 @@
+"""Strict readers for JSON, on top of Spark's ``variant`` type.
+
+A cast from ``variant`` converts freely between text, numbers and booleans. Feeds must send each
+value in its own JSON type, so the type is checked separately with ``misfit_sql``.
+"""
+
+from pyspark.sql.types import ArrayType, DataType, DateType, StructType
+
+from freshet.functions.text import literal_sql
+from freshet.functions.values import iso_date_sql
+
+# The variant types, as LIKE patterns, that can stand for each column type.
+_WHOLE_NUMBERS = ("BIGINT", "DECIMAL(%,0)")
+_VARIANT_TYPES = {
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "int": _WHOLE_NUMBERS,
+    "bigint": _WHOLE_NUMBERS,
+    "double": ("BIGINT", "DECIMAL%", "DOUBLE"),
+}
+
+
+def member_sql(value: str, path: tuple[str, ...], data_type: str = "variant") -> str:
+    """What ``value`` holds at ``path``, as ``data_type``; null if absent or not convertible."""
+    json_path = "$" + "".join(f'["{name}"]' for name in path)
+    return f"try_variant_get({value}, {literal_sql(json_path)}, {literal_sql(data_type)})"
+
+
+def is_present_sql(value: str) -> str:
+    """Whether ``value`` is neither absent nor a JSON null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+
+
+def misfit_sql(value: str, data_type: DataType) -> str:
+    """Whether ``value``, or anything inside it, is present but not of ``data_type``."""
+    return f"({is_present_sql(value)} AND NOT ({_fits_sql(value, data_type)}))"
+
+
+def _fits_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        elements = f"try_cast({value} AS array<variant>)"
+        misfit = misfit_sql("element", data_type.elementType)
+        return f"coalesce(NOT exists({elements}, element -> {misfit}), false)"
+    if isinstance(data_type, StructType):
+        misfits = [misfit_sql(member_sql(value, (f.name,)), f.dataType) for f in data_type]
+        is_object = f"try_cast({value} AS struct<_: variant>) IS NOT NULL"
+        return " AND NOT ".join([is_object, *misfits])
+    if isinstance(data_type, DateType):
+        return iso_date_sql(f"try_cast({value} AS string)") + " IS NOT NULL"
+    name = data_type.simpleString()
+    typed = " OR ".join(f"schema_of_variant({value}) LIKE '{t}'" for t in _VARIANT_TYPES[name])
+    return f"({typed}) AND try_cast({value} AS {name}) IS NOT NULL"
