@@ -1,0 +1,51 @@
+"""Merging pulls into their targets as their pages land."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from freshet.jobs.hr.loads import open_endpoint
+from freshet.jobs.reports.refresh import CALLS, open_target
+from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOBS, STAGED_COLUMNS, stamped
+from freshet.plans.hr import ENDPOINTS, responses_of
+from freshet.plans.reports import REPORTS, is_of_specs_sql
+from freshet.sinks.pull_target import Feed, PullTarget
+from freshet.sources.records import as_records
+from freshet.sources.tables import read_table
+from freshet.streaming.replay import replay
+
+
+def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
+    """A writer that loads each micro-batch of a stream of ``pages`` into ``target``.
+
+    The target recognises pages that it has seen, so a micro-batch that is repeated after a failure
+    changes nothing. Give the writer a checkpoint location and a trigger, and start it.
+    """
+    return pages.writeStream.foreachBatch(lambda delivery, _: target.load(delivery))
+
+
+def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the staged batches into the jobs table, by date span and job id."""
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return as_records(stamped(rows).select("stage_id", "pulled_at", *STAGED_COLUMNS))
+
+    feed = Feed("stage_id", parse, BY_SPAN_AND_ID, month_of="scheduled_date")
+    target = PullTarget(spark, feed, output_dir, seed=read_table(spark, data_dir, JOBS))
+    replay(read_table(spark, data_dir, "job_stage"), lambda rows: keep_current(rows, target))
+    return target.rows().select(*STAGED_COLUMNS)
+
+
+def stream_calls_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream raw report pages into the call log. A late page that breaks a pull takes it back."""
+    target = open_target(spark, data_dir, "calls", [CALLS], output_dir)
+    pages = read_table(spark, data_dir, "report_pages").where(is_of_specs_sql([CALLS]))
+    replay(pages, lambda landing: keep_current(landing, target))
+    return target.rows().select(*REPORTS["calls"].columns)
+
+
+def stream_time_entries_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream HR responses into the time entries, by id. A late response never overrides a newer one."""
+    target = open_endpoint(spark, "time_entries", output_dir)
+    responses = responses_of(read_table(spark, data_dir, "hr_responses"), "time_entries")
+    replay(responses, lambda landing: keep_current(landing, target))
+    return target.rows().select(*ENDPOINTS["time_entries"].layout.columns).drop("cost_centers")

@@ -1,0 +1,36 @@
+"""Running a streaming job over a table that has already landed, as when a target is rebuilt."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from freshet.sinks.files import Folder
+from freshet.workspace import new_folder
+
+DELIVERIES = 3
+
+
+def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES) -> None:
+    """Feed every row of ``rows``, unchanged, to a streaming ``job`` in several deliveries of files.
+
+    Rows are dealt out in turn, so every pull is split and copies arrive apart. After each delivery
+    the job is stopped, and for the next it is resumed from its checkpoint.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "replay"))
+    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
+    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
+    waiting = sorted(name for name in folder.names_in("waiting") if name.startswith("delivery="))
+    if not waiting:
+        waiting = ["empty"]
+        rows.write.parquet(folder.path("waiting/empty"))
+
+    folder.make("inbox")
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder.path("inbox"))
+    writer = job(stream).option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True)
+    for number, name in enumerate(waiting):
+        if not folder.rename(f"waiting/{name}", f"inbox/{number}"):
+            raise OSError(f"Could not deliver {folder.path(f'waiting/{name}')}.")
+        writer.start().awaitTermination()
