@@ -42,7 +42,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net changes that merging all batches makes. Rows that are merely loaded again don't appear."""
     jobs, batches = read_jobs_and_batches(spark, data_dir)
-    after = BY_SPAN_AND_ID.apply(jobs, batches, materialize(BY_SPAN_AND_ID.extents(batches)))
+    after = BY_SPAN_AND_ID.apply(jobs, batches)
     return net_changes(jobs, after, [*JOB, "status", "technician_id", "scheduled_date"])
 
 

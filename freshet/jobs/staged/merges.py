@@ -54,7 +54,7 @@ def replace_requested_window(spark: SparkSession, data_dir: str, output_dir: str
     """Merge by job id and by the days that were asked for, which catches deletes at a batch's edges."""
     jobs, batches = read_jobs_and_batches(spark, data_dir)
     merge = Merge([RequestedDays("scheduled_date", "date_from", "date_to"), Key("job_id")], tenant=TENANT)
-    merged = merge.apply(jobs, batches, materialize(merge.extents(batches)))
+    merged = merge.apply(jobs, batches)
     return Store(spark, output_dir).replace(JOBS, merged.select(*jobs.columns)).select(*STAGED_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def lookback_refresh(
     jobs = jobs.withColumn("loaded_by", F.lit("start"))
     stage = stage.select(*STAGED_COLUMNS, "pulled_at", "stage_id")
     batches = materialize(union_all(lookback.read(stage) for lookback in passes))
-    merged = BY_SPAN_AND_ID.apply(jobs, batches, materialize(BY_SPAN_AND_ID.extents(batches)))
+    merged = BY_SPAN_AND_ID.apply(jobs, batches)
     stored = Store(spark, output_dir).replace(JOBS, merged.select(*jobs.columns))
     return stored.select(*STAGED_COLUMNS, "loaded_by").drop(LOADED_AT)
 
@@ -102,7 +102,7 @@ def refresh_and_snapshot(
     so all days come from one pass instead of one merge per day.
     """
     jobs, batches = read_jobs_and_batches(spark, data_dir)
-    extents = materialize(BY_SPAN_AND_ID.extents(batches))
+    extents = BY_SPAN_AND_ID.stored_extents(batches)
     # The calendar bounds the number of business days.
     days = sorted(str(day) for (day,) in extents.select(business_date(F.col("pulled_at"), zone)).distinct().collect())
     is_open = F.col("status").isin(*OPEN_STATUSES)

@@ -9,25 +9,22 @@ from freshet.functions.text import name_sql
 from freshet.operators.columns import rewrite_columns
 from freshet.operators.conform import conform
 from freshet.operators.keys import lookup
+from freshet.workspace import materialize
 
 
 def update_or_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], whole_rows: bool = False) -> DataFrame:
     """Overwrite the target rows that share a key with a source row, and insert the other sources.
 
     Only the columns that the source has are overwritten, nulls included; with ``whole_rows`` the
-    others become null. Null keys never conflict. A key that occurs twice in ``source`` fails the
-    job, since the result would depend on chance.
+    others become null. Null keys never conflict. A source in which a key occurs twice is refused,
+    since the result would depend on chance.
     """
     updated = [name for name in target.columns if name not in keys and (whole_rows or name in source.columns)]
     has_key = " AND ".join(f"{name_sql(key)} IS NOT NULL" for key in keys)
-    source = conform(source, target.schema)
-    updates = (
-        source.where(has_key)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_copies"), F.first(F.struct(*map(name_sql, source.columns))).alias("_new"))
-        .where("assert_true(_copies = 1, 'The source of an update repeats a key.') IS NULL")
-        .drop("_copies")
-    )
+    source = materialize(conform(source, target.schema))
+    if repeated := source.where(has_key).groupBy(*keys).count().where("count > 1").first():
+        raise ValueError(f"The source of an update repeats a key: {repeated.asDict()}.")
+    updates = source.where(has_key).select(*keys, F.struct(*map(name_sql, [*keys, *updated])).alias("_new"))
 
     def new_value(value: str, field) -> str:
         return f"IF(_new IS NULL, {value}, _new.{value})" if field.name in updated else value

@@ -18,7 +18,7 @@ def with_removals(merge: Merge, target: DataFrame, batches: DataFrame, extents:
     ``REMOVED_BY`` holds that batch's moment and tenant, in this order of precedence, and is null
     for the rows of the final table. ``target`` must be older than all batches.
     """
-    extents = merge.extents(batches) if extents is None else extents
+    extents = merge.stored_extents(batches) if extents is None else extents
     everything = union_all([target, batches])
     rows, removers = everything, []
     for rule in merge.rules:

@@ -17,6 +17,7 @@ from freshet.functions.text import name_sql
 from freshet.operators.columns import union_all
 from freshet.operators.keys import lookup
 from freshet.operators.ranges import END, START, WEEK, week_sql, weekly_pieces, within_piece_sql
+from freshet.workspace import materialize
 
 CLAIMED_AT = "_claimed_at"
 
@@ -141,11 +142,7 @@ class Merge:
         return single.apply(target, batch.withColumn("_is_new", F.lit(1))).drop("_is_new")
 
     def survivors(self, rows: DataFrame, batches: DataFrame, extents: DataFrame | None = None) -> DataFrame:
-        """The ``rows`` that no later batch removes.
-
-        Pass stored ``extents`` where they exist: Spark then knows from the start how small the
-        span claims are, and matches them to the rows without a shuffle.
-        """
+        """The ``rows`` that no later batch removes. Pass the ``extents`` if they are already stored."""
         kept = rows
         for rule, claims in self._claims(rows, batches, extents):
             kept = rule.join(self, kept, claims, "anti")
@@ -168,6 +165,14 @@ class Merge:
         ]
         return batches.groupBy(*self.batch_columns).agg(*measures, *bounds)
 
+    def stored_extents(self, batches: DataFrame) -> DataFrame | None:
+        """The ``extents``, written to the shared folder; None if no rule needs them.
+
+        Spark then knows from the start how small the span claims are, and while they are small it
+        matches them to the rows without shuffling those.
+        """
+        return materialize(self.extents(batches)) if self.spans else None
+
     @property
     def spans(self) -> list[Span]:
         return [rule for rule in self.rules if isinstance(rule, Span)]
@@ -198,8 +203,7 @@ class Merge:
         return grouped.agg(F.expr(f"max({self.order}) AS {CLAIMED_AT}"))
 
     def _claims(self, rows, batches, extents) -> list[tuple[Rule, DataFrame]]:
-        if extents is None and self.spans:
-            extents = self.extents(batches)
+        extents = self.stored_extents(batches) if extents is None else extents
         # Spans go first: their claims are few, and what they remove need not be shuffled by key.
         rules = sorted(self.rules, key=lambda rule: not isinstance(rule, Span))
         return [(rule, rule.claims(self, rows, batches, extents)) for rule in rules]

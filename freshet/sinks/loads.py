@@ -9,39 +9,37 @@ from freshet.operators.conform import conform
 from freshet.operators.keys import latest_batches
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Store
+from freshet.workspace import materialize
 
 
-def bulk_load(store: Store, table: str, batch: DataFrame, mode: Literal["replace", "append"] = "replace") -> bool:
-    """Clean ``batch`` and load it into ``table``. An empty batch is skipped, which gives false."""
+def bulk_load(store: Store, table: str, batch: DataFrame, mode: Literal["replace", "append"] = "replace") -> None:
+    """Clean ``batch`` and load it into ``table``. An empty batch leaves an existing table untouched."""
     if mode not in ("replace", "append"):
         raise ValueError(f"A load can replace or append, not {mode!r}.")
-    if batch.isEmpty():
-        return False
     rows = sanitize_for_load(batch)
 
     def write(draft: Draft) -> None:
-        if mode == "append" and draft.has(table):
+        if draft.has(table) and batch.isEmpty():
+            return
+        if draft.has(table) and mode == "append":
             draft.append(table, conform(rows, draft.schema(table)))
         else:
             draft.replace(table, rows)
 
     store.update(write)
-    return True
 
 
 def merge_batch(store: Store, table: str, batch: DataFrame, merge: Merge, reset: bool = False) -> None:
     """Merge one batch per tenant into ``table``, whose columns and types prevail.
 
-    A missing table is created from the batch. So is an existing one with ``reset``, for all
-    tenants, unless the batch is empty.
+    A missing table is created from the batch. With ``reset``, so is an existing one, for all tenants.
     """
 
     def write(draft: Draft) -> None:
-        if not draft.has(table):
+        if reset or not draft.has(table):
             draft.replace(table, batch)
-        elif not batch.isEmpty():
-            merged = batch if reset else merge.apply_one(draft.read(table), conform(batch, draft.schema(table)))
-            draft.replace(table, merged)
+        else:
+            draft.replace(table, merge.apply_one(draft.read(table), materialize(conform(batch, draft.schema(table)))))
 
     store.update(write)
 

@@ -36,7 +36,7 @@ def merge_by_month(draft: Draft, table: str, column: str, merge: Merge, batches:
     written again. Returns the ``month_changes``.
     """
     columns = draft.schema(table).names
-    extents = materialize(merge.extents(batches))
+    extents = merge.stored_extents(batches)
     stored = union_all([draft.read(table), batches.where("false")])
     kept, added = (merge.survivors(rows, batches, extents) for rows in (stored, batches))
     changes = materialize(month_changes(stored, kept, added, column))

@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _FILES
+
+
 def load_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with those that it builds on filled in as subqueries."""
     text = _FILES[name].read_text(encoding="utf-8")

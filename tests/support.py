@@ -39,7 +39,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def bag(table: DataFrame | pa.Table | list) -> Counter:
