@@ -19,11 +19,16 @@ def literal_sql(text: str) -> str:
     return "'" + "".join(escaped) + "'"
 
 
-def cleaned_sql(text: str, characters: str) -> str:
-    """Delete ``characters`` from ``text``, leaving no space; what is then empty becomes null."""
+def without_sql(text: str, characters: str) -> str:
+    """Delete ``characters`` from ``text``, leaving no space."""
     for character in characters:
         text = f"replace({text}, {literal_sql(character)})"
-    return f"nullif({text}, '')"
+    return text
+
+
+def cleaned_sql(text: str, characters: str) -> str:
+    """Delete ``characters`` from ``text``; what is then empty becomes null."""
+    return f"nullif({without_sql(text, characters)}, '')"
 
 
 def object_name(entity_id: Column, extension: str) -> Column:

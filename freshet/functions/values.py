@@ -76,7 +76,7 @@ def has_date_prefix_sql(text: str) -> str:
 
 
 _CELL_READERS = {
-    "string": str,
+    "string": lambda text: f"nullif({text}, '')",
     "bigint": bigint_sql,
     "double": double_sql,
     "boolean": boolean_sql,
@@ -86,7 +86,7 @@ _CELL_READERS = {
 
 
 def cell_sql(text: str, data_type: str) -> str:
-    """Read a report or CSV cell as ``data_type``."""
+    """Read a report or CSV cell as ``data_type``. An empty cell is null."""
     if data_type not in _CELL_READERS:
         raise ValueError(f"Cells can be read as {sorted(_CELL_READERS)}, not as {data_type}.")
     return _CELL_READERS[data_type](text)

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from freshet.functions.json_values import member_sql, misfit_sql
 from freshet.functions.lists import custom_field
 from freshet.functions.text import object_name, object_url
 from freshet.operators.columns import sanitize_for_load, sort_columns
@@ -15,7 +13,7 @@ from freshet.plans.files import AVATAR_EXTENSION, AVATAR_URL
 from freshet.plans.hr import HTTP_OK, PAY_INFO, SENSITIVE_FIELDS
 from freshet.sinks.loads import merge_batch
 from freshet.sinks.store import Store
-from freshet.sources.json_bodies import DOCUMENT, json_documents
+from freshet.sources.json_bodies import document_sql
 from freshet.sources.tables import read_table
 
 WIDE_TABLE = "employees_full"
@@ -25,11 +23,9 @@ MANAGER_COLUMNS = 2
 
 def default_jobs(responses: DataFrame) -> DataFrame:
     """The ``job_id`` in the latest pay document of each employee ``id``; null if that one is unusable."""
-    documents = json_documents(responses.where(f"endpoint = '{PAY_INFO}' AND employee_id IS NOT NULL"))
-    found = documents.selectExpr("*", f"{member_sql(DOCUMENT, ('default_job', 'id'))} AS job")
-    is_usable = f"http_status = {HTTP_OK} AND NOT {misfit_sql('job', LongType())}"
-    jobs = found.selectExpr(
-        "employee_id AS id", "fetched_at", "response_id", f"IF({is_usable}, try_cast(job AS bigint), NULL) AS job_id"
+    job = document_sql("body", "struct<default_job: struct<id: bigint>>") + ".default_job.id"
+    jobs = responses.where(f"endpoint = '{PAY_INFO}' AND employee_id IS NOT NULL").selectExpr(
+        "employee_id AS id", "fetched_at", "response_id", f"IF(http_status = {HTTP_OK}, {job}, NULL) AS job_id"
     )
     return greatest_per_key(jobs, ["id"], ["fetched_at", "response_id"]).select("id", "job_id")
 

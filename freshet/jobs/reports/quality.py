@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
-from freshet.functions.measures import distinct_sketch
 from freshet.functions.names import CSV_HEADER, REPORT_LABEL, TRIMMED_LOWER, UNDOTTED
 from freshet.operators.columns import TENANT
 from freshet.plans.reports import CADENCE_MINUTES, PULL, REPORTS
 from freshet.sinks.store import Store
-from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, with_invalid_cells
+from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, invalid_cells
 from freshet.sources.tables import read_table
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every cell that doesn't fit its target column, so that its pull can be fixed."""
-    cells = _checked_pages(spark, data_dir).where("cell_value IS NOT NULL")
+    cells = _invalid_cells(_known_pages(spark, data_dir))
     rejected = cells.select("page_id", "row_no", "column_name", "report", TENANT, "target_type", "cell_value")
     # Copies of a page are merged only now, when all that is left to shuffle are the few bad cells.
     return Store(spark, output_dir).replace("rejected_cells", rejected.distinct())
@@ -25,8 +24,10 @@ def rejected_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 5, 16, 19, 10)) -> DataFrame:
     """Per tenant and spec, when the last sound pull landed and whether the next one is overdue."""
-    pages = _checked_pages(spark, data_dir).where(F.col("pulled_at") <= wall_time(now))
-    pulls = pages.groupBy(*PULL, "cadence").agg(F.expr("any(is_failed OR cell_value IS NOT NULL) AS is_broken"))
+    pages = _known_pages(spark, data_dir).where(F.col("pulled_at") <= wall_time(now))
+    failures = pages.selectExpr(*PULL, "cadence", f"{IS_FAILED_PAGE} AS is_broken")
+    misfits = _invalid_cells(pages).selectExpr(*PULL, "cadence", "true")
+    pulls = failures.union(misfits).groupBy(*PULL, "cadence").agg(F.expr("any(is_broken) AS is_broken"))
     last_good = F.expr("max(IF(is_broken, NULL, pulled_at))").over(Window.partitionBy(TENANT, "spec_name"))
     feeds = pulls.withColumn("good_at", last_good).groupBy(TENANT, "spec_name", "cadence").agg(
         F.expr("max(pulled_at) AS last_attempt"),
@@ -80,12 +81,15 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("spec_name", "column_name").agg(
         F.expr("count(*) AS filled"),
         F.expr("max(length(cell_value)) AS max_length"),
-        F.hll_sketch_estimate(distinct_sketch("cell_value")).alias("distinct_values"),
+        F.approx_count_distinct("cell_value", rsd=0.01).alias("distinct_values"),
     )
 
 
-def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of known reports, with their spec's report and cadence and their invalid cells."""
+def _known_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose spec names a known report, with that report and the spec's cadence."""
     specs = read_table(spark, data_dir, "report_specs").select("spec_name", "report", "cadence")
-    pages = read_table(spark, data_dir, "report_pages").join(specs.where(F.col("report").isin(*REPORTS)), "spec_name")
-    return with_invalid_cells(pages, "report", {name: report.cells for name, report in REPORTS.items()})
+    return read_table(spark, data_dir, "report_pages").join(specs.where(F.col("report").isin(*REPORTS)), "spec_name")
+
+
+def _invalid_cells(pages: DataFrame) -> DataFrame:
+    return invalid_cells(pages, "report", {name: report.cells for name, report in REPORTS.items()})

@@ -26,13 +26,12 @@ def csv_grids(bodies: DataFrame, padded: bool) -> DataFrame:
     """
     padding = " *+" if padded else ""
     field = rf'{padding}(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-    # Where no well-formed line starts, the rest of the body is taken and leaves the group empty.
-    line = rf"\G(?:({field}(?:,{field})*+\r?\n)|(?s:.++))"
+    # Blank lines are skipped. Where no well-formed line starts, the rest is taken as an empty one.
+    line = rf'\G(?:[^\S\n]*+\n)*+(?:{padding}([^"\r\n]++|{field}(?:,{field})*+)\r?\n|(?s:.++))'
     lines = bodies.selectExpr("* EXCEPT (body)", f"regexp_extract_all(concat(body, chr(10)), r'{line}') AS _text")
-    filled = r"filter(_text, line -> line RLIKE r'\S')"
     table = lines.selectExpr(
         "* EXCEPT (_text)",
-        f"IF(array_contains(_text, ''), NULL, transform({filled}, line -> {_fields_sql('line', padding)})) AS _table",
+        f"IF(array_contains(_text, ''), NULL, transform(_text, line -> {_fields_sql('line', padding)})) AS _table",
     )
     checked = table.selectExpr(
         "*", "coalesce(forall(_table, line -> size(line) <= size(_table[0])), false) AS _parsed"
@@ -60,10 +59,9 @@ def csv_cells(bodies: DataFrame, padded: bool) -> DataFrame:
 
 
 def _fields_sql(line: str, padding: str) -> str:
-    """The unquoted fields of a well-formed line. Most lines have no quotes and are simply split."""
-    text = rf"regexp_replace({line}, r'^{padding}|\r?\n\z', '')"
-    raw_fields = rf"regexp_extract_all(concat({text}, ','), r'\G{padding}((?:{_QUOTED})?+[^,]*+),')"
+    """The fields of a well-formed line, with their quotes taken off if it has any."""
+    fields = rf"regexp_extract_all(concat({line}, ','), r'\G{padding}((?:{_QUOTED})?+[^,]*+),')"
     inside = r"""regexp_extract(field, r'^"((?:[^"]++|"")*+)"')"""
     after = f"regexp_replace(field, r'^{_QUOTED}', '')"
     unquoted = f"""IF(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
-    return f"""IF(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({text}, ',{padding}'))"""
+    return f"""IF(contains({line}, '"'), transform({fields}, field -> {unquoted}), {fields})"""

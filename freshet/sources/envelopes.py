@@ -30,37 +30,31 @@ def envelope_cells(pages: DataFrame) -> DataFrame:
     return grid_cells(_grids(pages), CONTROL_CHARACTERS).where("cell_value IS NOT NULL")
 
 
-def with_invalid_cells(pages: DataFrame, layout_column: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
-    """Check the pages of many reports in one pass, each against the layout that ``layout_column`` names.
+def invalid_cells(pages: DataFrame, layout_column: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
+    """The cells that don't fit their ``target_type``, with ``row_no``, ``column_name`` and ``cell_value``.
 
-    Every page gives at least one row, which tells whether it ``is_failed``. The rows with a
-    ``cell_value`` are its cells that don't fit their ``target_type``.
+    Pages of many reports are checked in one pass, each against the layout that ``layout_column`` names.
     """
     typed = [(name, cell) for name, cells in layouts.items() for cell in cells if cell.data_type != "string"]
-    entries = ", ".join(
-        f"{literal_sql(f'{name}/{cell.source}')}, "
-        f"named_struct('column_name', {literal_sql(cell.column)}, 'target_type', '{cell.data_type}')"
-        for name, cell in typed
-    )
-    target = f"try_element_at(map({entries}), concat({layout_column}, '/', name))"
-    checks = f"transform({NAMES}, (name, at) -> IF(array_position({NAMES}, name) = at + 1, {target}, NULL))"
-    fits = " ".join(
-        f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NOT NULL"
+    columns = ", ".join(f"({', '.join(map(literal_sql, (name, *cell)))})" for name, cell in typed)
+    located = f"""transform(
+        filter(array({columns}), listed -> listed.col1 = {layout_column}),
+        listed -> (listed.col2, listed.col3, int(array_position({NAMES}, listed.col4)) - 1)
+    )"""
+    misfits = " ".join(
+        f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NULL"
         for data_type in sorted({cell.data_type for _, cell in typed})
     )
-    carried = [name for name in pages.columns if name not in ("fields", "data")] + ["is_failed"]
+    is_invalid = f"_text IS NOT NULL AND CASE target_type {misfits} END"
+    carried = [name for name in pages.columns if name not in ("fields", "data")]
     return (
         _grids(pages)
-        .selectExpr("*", f"{FAULT} > {Fault.NONE} AS is_failed", f"{checks} AS _checks")
-        .selectExpr(*carried, "_checks", f"posexplode_outer({LINES}) AS (_line_no, _line)")
-        .selectExpr("*", "posexplode_outer(_checks) AS (_at, _check)")
-        .selectExpr("*", f"IF(_check IS NULL, NULL, {cleaned_sql('get(_line, _at)', CONTROL_CHARACTERS)}) AS _text")
-        .selectExpr(
-            *carried,
-            "_line_no + 1 AS row_no",
-            "_check.*",
-            f"IF(CASE _check.target_type {fits} END, NULL, _text) AS cell_value",
-        )
+        .selectExpr("*", f"inline(IF({NAMES} IS NULL, NULL, {located})) AS (column_name, target_type, _at)")
+        .selectExpr("*", f"posexplode({LINES}) AS (_line_no, _line)")
+        .selectExpr("*", f"{cleaned_sql('get(_line, _at)', CONTROL_CHARACTERS)} AS _text")
+        # A filter would be pushed below the cleaning, which would then be done for every mention.
+        .selectExpr("*", f"explode(IF({is_invalid}, array(_text), NULL)) AS cell_value")
+        .selectExpr(*carried, "_line_no + 1 AS row_no", "column_name", "target_type", "cell_value")
     )
 
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from freshet.functions.text import cleaned_sql, literal_sql
+from freshet.functions.text import cleaned_sql, literal_sql, without_sql
 from freshet.functions.values import cell_sql
 from freshet.sources.records import FAULT, MARKS, Fault
 
@@ -31,18 +31,24 @@ def grid_records(grids: DataFrame, cells: Sequence[Cell], deleted: str) -> DataF
     Absent positions and cells are null, and of two positions with one name the first counts.
     """
     carried = _carried(grids)
-    numbers = range(len(cells))
-    positions = [f"int(array_position({NAMES}, {literal_sql(cells[n].source)})) - 1 AS _at{n}" for n in numbers]
-    texts = [cleaned_sql(f"get(_line, _at{n})", deleted) + f" AS _text{n}" for n in numbers]
-    values = [cell_sql(f"_text{n}", cells[n].data_type) + f" AS _value{n}" for n in numbers]
-    misfits = [f"_value{n} IS NULL AND _text{n} IS NOT NULL" for n in numbers if cells[n].data_type != "string"]
-    fault = f"greatest({FAULT}, IF({' OR '.join(misfits) or 'false'}, {Fault.BAD_VALUE}, {Fault.NONE}))"
+    positions = {f"_at{n}": f"int(array_position({NAMES}, {literal_sql(cell.source)})) - 1" for n, cell in enumerate(cells)}
+    picked = f"array({', '.join(f'get(_line, {at})' for at in positions)})"
+    # Few lines need cleaning, and one search of a whole line is cheaper than one of each cell.
+    is_dirty = " OR ".join(f"contains(_joined, {literal_sql(character)})" for character in deleted)
+    texts = f"IF({is_dirty}, transform(_picked, text -> {without_sql('text', deleted)}), _picked)"
+    values = {f"_value{n}": cell_sql(f"_texts[{n}]", cell.data_type) for n, cell in enumerate(cells)}
+    # Counting with a lambda also keeps this wide step out of whole-stage code generation, which
+    # would make a single method of it that is too long for the JVM to compile.
+    filled = "size(filter(_texts, text -> text != ''))"
+    read = " + ".join(f"int({name} IS NOT NULL)" for name in values)
+    fault = f"greatest({FAULT}, IF({read} < _filled, {Fault.BAD_VALUE}, {Fault.NONE}))"
     return (
-        grids.selectExpr(*carried, FAULT, LINES, *positions)
+        grids.selectExpr(*carried, FAULT, LINES, *_named(positions))
         .selectExpr("*", f"posexplode_outer({LINES}) AS (_line_no, _line)")
-        .selectExpr(*carried, FAULT, "_line_no", *texts)
-        .selectExpr("*", *values)
-        .selectExpr(*carried, "_line_no IS NOT NULL", "coalesce(_line_no, 0) = 0", fault, *[f"_value{n}" for n in numbers])
+        .selectExpr(*carried, FAULT, "_line_no", f"{picked} AS _picked", "concat_ws('', _line) AS _joined")
+        .selectExpr("*", f"{texts} AS _texts")
+        .selectExpr("*", *_named(values), f"{filled} AS _filled")
+        .selectExpr(*carried, "_line_no IS NOT NULL", "coalesce(_line_no, 0) = 0", fault, *values)
         .toDF(*carried, *MARKS, *[cell.column for cell in cells])
     )
 
@@ -67,3 +73,7 @@ def grid_cells(grids: DataFrame, deleted: str) -> DataFrame:
 
 def _carried(grids: DataFrame) -> list[str]:
     return [name for name in grids.columns if name not in (NAMES, LINES, FAULT)]
+
+
+def _named(expressions: dict[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]

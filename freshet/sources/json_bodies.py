@@ -1,24 +1,29 @@
-"""Whole JSON documents that lie in a ``body`` column and hold their records in nested lists."""
+"""Whole JSON documents that lie in a ``body`` column and hold their records in nested lists.
 
-from collections.abc import Mapping
+Every value must come in its own JSON type. ``from_json`` sees to that for numbers, booleans and
+lists, but takes anything for text and reads dates loosely, so those two are checked afterwards.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructType
 
-from freshet.functions.json_values import is_present_sql, member_sql, misfit_sql
-from freshet.functions.text import LINE_FEED, cleaned_sql, name_sql
+from freshet.functions.text import LINE_FEED, cleaned_sql, literal_sql, name_sql
+from freshet.functions.values import iso_date_sql
 from freshet.operators.nested import leaf_fields
-from freshet.sources.records import FAULT, IS_RECORD, OPENS_PAGE, Fault, as_records
+from freshet.sources.records import FAULT, IS_RECORD, MARKS, OPENS_PAGE, Fault
 
-DOCUMENT = "_document"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'refused')"
+_READ_AS = {"string": "variant", "date": "string"}
 
 
-def json_documents(bodies: DataFrame) -> DataFrame:
-    """Replace ``body`` by the variant ``DOCUMENT``, which is null unless the whole body is JSON."""
-    # The parser ignores text after a document, so the body is parsed inside a list that must end.
-    listed = bodies.selectExpr("* EXCEPT (body)", """try_parse_json(concat('[', body, ',"end"]')) AS _listed""")
-    document = "IF(try_variant_get(_listed, '$[1]', 'string') = 'end', try_variant_get(_listed, '$[0]'), NULL)"
-    return listed.selectExpr("* EXCEPT (_listed)", f"{document} AS {DOCUMENT}")
+def document_sql(body: str, data_type: str) -> str:
+    """``body`` as ``data_type``; null unless the whole of it is one JSON document that fits."""
+    # The parser ignores text after a document, so the body is read inside an object that must end.
+    wrapped = f"""concat('{{"document":', {body}, ',"ends":true}}')"""
+    parsed = f"from_json({wrapped}, {literal_sql(f'document {data_type}, ends boolean, refused string')}, {_STRICT})"
+    return f"get(filter(array({parsed}), parsed -> parsed.ends AND parsed.refused IS NULL), 0).document"
 
 
 def json_records(bodies: DataFrame, levels: Mapping[str, StructType]) -> DataFrame:
@@ -28,44 +33,63 @@ def json_records(bodies: DataFrame, levels: Mapping[str, StructType]) -> DataFra
     the fields to read from the elements at that level. The records are the elements of the last
     list, and carry the fields of the elements that they lie in. Only the top list is required.
     """
-    rows = as_records(json_documents(bodies))
-    for depth, (name, schema) in enumerate(levels.items()):
-        rows = _typed(_elements(rows, name, required=depth == 0), schema)
-    return rows.drop(DOCUMENT)
-
-
-def _elements(rows: DataFrame, name: str, required: bool) -> DataFrame:
-    """Step from each ``DOCUMENT`` down to the elements of its list ``name``."""
-    if required:
-        fault = f"IF(_elements IS NULL, {Fault.UNPARSABLE}, {FAULT})"
-    else:
-        present = is_present_sql(member_sql(DOCUMENT, (name,)))
-        fault = f"IF(_elements IS NULL AND {present}, {Fault.BAD_VALUE}, {FAULT})"
-    return (
-        rows.selectExpr("*", f"{member_sql(DOCUMENT, (name,), 'array<variant>')} AS _elements")
-        .selectExpr(f"* EXCEPT ({DOCUMENT}, {FAULT}, {IS_RECORD})", f"{fault} AS {FAULT}")
-        .selectExpr("* EXCEPT (_elements)", f"posexplode_outer(_elements) AS (_at, {DOCUMENT})")
+    typed = _document_type(levels, lambda leaf: _READ_AS.get(leaf.simpleString(), leaf.simpleString()))
+    untyped = _document_type(levels, lambda _: "variant")
+    top = name_sql(next(iter(levels)))
+    # The rare body that fails is read again without types, and cut down to the paths that are asked
+    # for. That tells a bad value from bad syntax, and from oddities that concern no column.
+    rows = (
+        bodies.selectExpr("*", f"{document_sql('body', typed)} AS _fitting")
+        .selectExpr("*", f"IF(_fitting IS NULL, try_cast({document_sql('body', 'variant')} AS {untyped}), NULL) AS _loose")
+        .selectExpr(
+            "* EXCEPT (body, _fitting, _loose)",
+            f"coalesce(_fitting, {document_sql('to_json(_loose)', typed)}) AS _element",
+            f"_fitting.{top} IS NOT NULL OR _loose.{top} IS NOT NULL AS _parses",
+        )
         .selectExpr(
-            f"* EXCEPT (_at, {OPENS_PAGE})",
-            f"_at IS NOT NULL AS {IS_RECORD}",
-            f"{OPENS_PAGE} AND coalesce(_at, 0) = 0 AS {OPENS_PAGE}",
+            "* EXCEPT (_parses)",
+            f"true AS {IS_RECORD}",
+            f"true AS {OPENS_PAGE}",
+            f"IF(_parses, IF(_element IS NULL, {Fault.BAD_VALUE}, {Fault.NONE}), {Fault.UNPARSABLE}) AS {FAULT}",
         )
     )
+    for name, schema in levels.items():
+        rows = _step_down(rows, name, schema)
+    return rows.drop("_element")
+
+
+def _document_type(levels: Mapping[str, StructType], leaf_type: Callable[[DataType], str]) -> str:
+    """The nested type of a whole document, with each leaf as ``leaf_type`` has it."""
+
+    def fields(schema: StructType) -> list[str]:
+        return [f"{name_sql(field.name)}: {type_of(field.dataType)}" for field in schema]
+
+    def type_of(data_type: DataType) -> str:
+        return f"struct<{', '.join(fields(data_type))}>" if isinstance(data_type, StructType) else leaf_type(data_type)
+
+    inner = []
+    for name, schema in reversed(list(levels.items())):
+        inner = [f"{name_sql(name)}: array<struct<{', '.join(fields(schema) + inner)}>>"]
+    return f"struct<{inner[0]}>"
 
 
-def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add a column for each leaf of ``schema``, and mark the elements in which one doesn't fit."""
-    members, values, misfits = {}, [], ["false"]
+def _step_down(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Go from each element to those of its list ``name``, and add a column for each of their fields."""
+    values, misfits = [], ["false"]
     for path, data_type in leaf_fields(schema):
-        member = f"_member{len(members)}"
-        members[member] = f"{member_sql(DOCUMENT, path)} AS {member}"
-        value = f"try_cast({member} AS {data_type.simpleString()})"
-        if data_type.simpleString() == "string":
-            value = cleaned_sql(value, LINE_FEED)
+        value = raw = name_sql("_element", *path)
+        if isinstance(data_type, StringType):
+            value = cleaned_sql(f"string({raw})", LINE_FEED)
+            misfits.append(f"schema_of_variant({raw}) NOT IN ('STRING', 'VOID')")
+        elif isinstance(data_type, DateType):
+            value = iso_date_sql(raw)
+            misfits.append(f"{value} IS NULL AND {raw} IS NOT NULL")
         values.append(f"{value} AS {name_sql('_'.join(path))}")
-        misfits.append(misfit_sql(member, data_type))
-    return rows.selectExpr("*", *members.values()).selectExpr(
-        f"* EXCEPT ({', '.join([FAULT, *members])})",
+    elements = rows.selectExpr("* EXCEPT (_element)", f"posexplode_outer({name_sql('_element', name)}) AS (_at, _child)")
+    return elements.withColumnRenamed("_child", "_element").selectExpr(
+        f"* EXCEPT (_at, {', '.join(MARKS)})",
+        f"_at IS NOT NULL AS {IS_RECORD}",
+        f"{OPENS_PAGE} AND coalesce(_at, 0) = 0 AS {OPENS_PAGE}",
         f"IF({' OR '.join(misfits)}, {Fault.BAD_VALUE}, {FAULT}) AS {FAULT}",
         *values,
     )
