@@ -46,6 +46,8 @@ JOBS = (
     employees.flatten_employee_details,
     employees.custom_field_lookup,
     employees.widen_cost_centers,
+    pulls.csv_report_scan,
+    pulls.json_records_scan,
     pulls.csv_type_inference,
     pulls.time_entry_cost_centers,
     pulls.hr_pull_validation,
@@ -53,6 +55,7 @@ JOBS = (
     organisation.employee_directory,
     organisation.manager_chain,
     organisation.cost_center_headcount,
+    avatars.changed_assets,
     avatars.avatar_sync,
     avatars.avatar_store_rebuild,
     avatars.avatar_registry_audit,
@@ -60,6 +63,7 @@ JOBS = (
     folders.terminated_folder_archive,
     folders.file_listing_scan,
     folders.local_business_dates,
+    folders.files_of_entity,
     folders.folder_paths,
     merges.upsert_by_composite_key,
     merges.update_on_conflict,
@@ -67,6 +71,7 @@ JOBS = (
     merges.lookback_refresh,
     merges.monthly_target_refresh,
     merges.refresh_and_snapshot,
+    insights.conform_shared_columns,
     insights.load_counts,
     insights.job_change_feed,
     insights.job_history,
@@ -89,6 +94,7 @@ JOBS = (
     performance.timeframe_rollup,
     performance.timeframe_history,
     performance.approx_timeframe_customers,
+    materials.price_book_load,
     materials.bulk_table_sink,
     materials.fill_null_ids,
     materials.infer_timestamp_columns,

@@ -49,4 +49,6 @@ def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if parameter.annotation in _OPTIONS:
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+            command.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation]
+            )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.text import object_name, object_url
-from freshet.jobs.files.folders import SYNC_TIME, staff_with_status, tagged_folders
+from freshet.jobs.files.folders import SYNC_TIME, staff_tags, tagged_folders
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Key, Merge
 from freshet.plans.files import AVATAR_EXTENSION, AVATAR_URL
@@ -26,19 +26,30 @@ def newest_photos(listing: DataFrame) -> DataFrame:
     """For each ``user_id`` tag whose folder has files, the newest one: ``drive_id`` and ``modified_at``."""
     files = listed_items(listing).where("NOT is_folder")
     newest = files.groupBy(F.expr("parent_id AS folder_id")).agg(F.expr(f"min({PHOTO_RANK}) AS photo"))
-    return tagged_folders(listing).join(newest, "folder_id").selectExpr("user_id", "photo.id AS drive_id", "photo.modified_at")
+    return tagged_folders(listing).join(newest, "folder_id").selectExpr(
+        "user_id", "photo.id AS drive_id", "photo.modified_at"
+    )
 
 
 def changed_photos(employees: DataFrame, listing: DataFrame, registry: DataFrame) -> DataFrame:
     """The photos of active employees who have no avatar yet, or one from before the photo changed."""
-    photos = staff_with_status(employees, "Active").join(newest_photos(listing), "user_id")
+    photos = staff_tags(employees.where("status = 'Active'")).join(newest_photos(listing), "user_id")
     registered = registry.selectExpr("entity_id", "updated_on", "true AS is_registered")
     due = photos.join(registered, "entity_id", "left").where("is_registered IS NULL OR updated_on < modified_at")
     return due.select("entity_id", "drive_id", "modified_at")
 
 
+def changed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photos that are new or changed, and so have to be downloaded before the next sync."""
+    return changed_photos(*(read_table(spark, data_dir, table) for table in ("employees", "file_listing", REGISTRY)))
+
+
 def avatar_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = SYNC_TIME, base_url: str = AVATAR_URL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = SYNC_TIME,
+    base_url: str = AVATAR_URL,
 ) -> DataFrame:
     """Copy new and changed photos to ``<output_dir>/avatars``, then upsert and return the registry.
 
@@ -106,5 +117,7 @@ def avatar_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_content(spark: SparkSession, data_dir: str, photos: DataFrame) -> DataFrame:
     """The ``photos`` whose bytes have been downloaded, with their ``content`` and ``object_name``."""
     contents = read_table(spark, data_dir, "file_contents").toDF("drive_id", "content").dropna()
-    named = photos.select("entity_id", "drive_id", object_name(F.col("entity_id"), AVATAR_EXTENSION).alias("object_name"))
+    named = photos.select(
+        "entity_id", "drive_id", object_name(F.col("entity_id"), AVATAR_EXTENSION).alias("object_name")
+    )
     return lookup(named, contents, ["drive_id"], "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import BUSINESS_ZONE, ISO_DATE, US_DATE, business_date, local_time
 from freshet.functions.values import utc_millisecond_sql
 from freshet.operators.hierarchy import walk_to_top
+from freshet.operators.keys import lookup
 from freshet.plans.files import ARCHIVE_ROOT, LIVE_ROOT
 from freshet.sinks.store import Draft, Store
 from freshet.sources.listing import FOLDER_TYPE, listed_items
@@ -16,10 +17,11 @@ from freshet.sources.tables import read_table
 SYNC_TIME = datetime(2024, 5, 16, 12, tzinfo=UTC)
 
 
-def staff_with_status(employees: DataFrame, status: str) -> DataFrame:
-    """The ``entity_id`` of everyone who has a row of that status, and its text as a ``user_id`` tag."""
-    matching = employees.where(F.col("status") == status)
-    return matching.selectExpr("string(id) AS user_id").distinct().selectExpr("bigint(user_id) AS entity_id", "user_id")
+def staff_tags(employees: DataFrame) -> DataFrame:
+    """Each employee once, as ``entity_id`` and as the ``user_id`` tag that their folder must carry."""
+    return employees.selectExpr("string(id) AS user_id").distinct().selectExpr(
+        "bigint(user_id) AS entity_id", "user_id"
+    )
 
 
 def tagged_folders(listing: DataFrame) -> DataFrame:
@@ -56,6 +58,15 @@ def folder_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_to_top(items.distinct(), path_of="name")
 
 
+def files_of_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that lies directly in an employee's folder, whatever the employee's status."""
+    listing = read_table(spark, data_dir, "file_listing")
+    folders = tagged_folders(listing).join(staff_tags(read_table(spark, data_dir, "employees")), "user_id")
+    items = listed_items(listing).selectExpr("parent_id AS folder_id", "id", "name", "mime_type", "modified_at")
+    owned = lookup(items.distinct(), folders.select("folder_id", "entity_id"), ["folder_id"], "inner")
+    return owned.select("entity_id", *items.columns)
+
+
 def employee_folder_creation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = SYNC_TIME
 ) -> DataFrame:
@@ -67,7 +78,11 @@ def employee_folder_creation(
     active = read_table(spark, data_dir, "employees").where("status = 'Active'")
     named = active.groupBy(F.expr("string(id) AS user_id")).agg(F.expr("min(full_name) AS folder_name"))
     wanted = named.join(tagged_folders(listing), "user_id", "anti").selectExpr(
-        "bigint(user_id) AS entity_id", "folder_name", f"'{LIVE_ROOT}' AS parent_id", f"'{FOLDER_TYPE}' AS mime_type", "user_id"
+        "bigint(user_id) AS entity_id",
+        "folder_name",
+        f"'{LIVE_ROOT}' AS parent_id",
+        f"'{FOLDER_TYPE}' AS mime_type",
+        "user_id",
     )
     created = now.astimezone(UTC).isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
@@ -95,7 +110,7 @@ def terminated_folder_archive(spark: SparkSession, data_dir: str, output_dir: st
     Stores the moves and the listing after them, and returns where every item then lies.
     """
     listing = read_table(spark, data_dir, "file_listing")
-    leavers = staff_with_status(read_table(spark, data_dir, "employees"), "Terminated")
+    leavers = staff_tags(read_table(spark, data_dir, "employees").where("status = 'Terminated'"))
     live = tagged_folders(listing.where(F.array_contains("parents", LIVE_ROOT)))
     moves = live.join(leavers, "user_id").selectExpr(
         "folder_id AS id", "entity_id AS moved_for", f"'{ARCHIVE_ROOT}' AS moved_to"

@@ -1,14 +1,9 @@
-WITH registry AS (
-    SELECT * REPLACE (timezone('UTC', updated_on) AS updated_on) FROM avatar_registry
-), copies AS (
-    SELECT id AS entity_id, photo_id AS drive_id, 'https://assets.example/avatars/' || id || '.jpg' AS avatar_url,
+WITH copies AS (
+    SELECT entity_id, drive_id, 'https://assets.example/avatars/' || entity_id || '.jpg' AS avatar_url,
            TIMESTAMP '2024-05-16 12:00:00' AS updated_on, sha256(content) AS copied_sha256
-    FROM (SELECT DISTINCT id FROM employees WHERE status = 'Active')
-    JOIN {{ newest_photos }} ON user_id = id::VARCHAR
-    JOIN file_contents ON file_id = photo_id
-    LEFT JOIN registry ON registry.entity_id = id
-    WHERE content IS NOT NULL AND (registry.entity_id IS NULL OR registry.updated_on < modified_at)
+    FROM {{ changed_assets }} JOIN file_contents ON file_id = drive_id
+    WHERE content IS NOT NULL
 )
 SELECT * FROM copies
 UNION ALL BY NAME
-SELECT * FROM registry ANTI JOIN copies USING (entity_id)
+SELECT * REPLACE (timezone('UTC', updated_on) AS updated_on) FROM avatar_registry ANTI JOIN copies USING (entity_id)

@@ -74,4 +74,6 @@ def widen_cost_centers(spark: SparkSession, data_dir: str, output_dir: str | Non
     wide = widen_list(lists, "defaults", "value.id", "cost_center_{}").drop("defaults")
     stored = Store(spark, output_dir).replace("employee_cost_centers", wide)
     cells = ", ".join(f"'{name}', {name}" for name in stored.columns[1:])
-    return stored.selectExpr("id", f"explode(CAST(map({cells}) AS map<string, bigint>)) AS (column_name, cost_center_id)")
+    return stored.selectExpr(
+        "id", f"explode(CAST(map({cells}) AS map<string, bigint>)) AS (column_name, cost_center_id)"
+    )

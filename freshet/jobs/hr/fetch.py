@@ -17,37 +17,39 @@ DETAILS = "employee_details"
 
 
 def fetch_employee_documents(
-    employees: DataFrame, fetch: Callable[[str, int], Answer], store: Store, fetched_at: datetime, pacing: Pacing = Pacing()
+    employees: DataFrame, fetch: Callable[[str, int], Answer], store: Store, fetched_at: datetime, pacing: Pacing
 ) -> DataFrame:
-    """Land a detail and a pay document for every employee ``id``, and return this run's responses.
+    """Land a detail and a pay response for every employee ``id``, and return them as HR responses.
 
     ``fetch(endpoint, employee_id)`` makes one request. National identifiers are removed before a
     response leaves its task, and a body that can't be searched for them is not kept. Running again
     with the same ``fetched_at`` asks only for what has no final answer yet.
     """
 
+    def redacted(fields: dict) -> dict:
+        return {name: value for name, value in fields.items() if name not in SENSITIVE_FIELDS}
+
     def fetch_redacted(request: dict) -> Answer:
         status, body = fetch(request["endpoint"], request["employee_id"])
         if status != HTTP_OK or body is None:
             return Answer(status, None)
         try:
-            document = json.loads(body, object_hook=lambda fields: {k: v for k, v in fields.items() if k not in SENSITIVE_FIELDS})
+            return Answer(status, json.dumps(json.loads(body, object_hook=redacted), separators=(",", ":")))
         except ValueError:
             return Answer(status, None)
-        return Answer(status, json.dumps(document, separators=(",", ":"), ensure_ascii=False))
 
-    of_this_run = F.col("fetched_at") == wall_time(fetched_at)
     ids = employees.selectExpr("id AS employee_id").dropna().distinct()
-    requests = ids.select(
-        F.explode(F.lit([DETAILS, PAY_INFO])).alias("endpoint"), "employee_id", wall_time(fetched_at).alias("fetched_at")
-    )
-
-    def land(draft: Draft) -> None:
-        wanted = requests
-        if draft.has(DOCUMENTS):
-            final = draft.read(DOCUMENTS).where(of_this_run & ~F.col("http_status").isin(THROTTLED, *TRANSIENT_STATUSES))
-            wanted = requests.join(final, ["endpoint", "employee_id"], "anti")
-        draft.append(DOCUMENTS, fetch_documents(wanted, fetch_redacted, pacing))
-
-    store.update(land)
-    return store.read(DOCUMENTS).where(of_this_run)
+    requests = ids.select(F.explode(F.lit([DETAILS, PAY_INFO])).alias("endpoint"), "employee_id")
+    requests = requests.withColumn("fetched_at", wall_time(fetched_at)).selectExpr("xxhash64(*) AS response_id", "*")
+    run = f"{fetched_at:%Y%m%dT%H%M%S%f}"
+
+    def land(draft: Draft) -> DataFrame:
+        responses = fetch_documents(requests, fetch_redacted, pacing)
+        if run in draft.parts(DOCUMENTS):
+            final = draft.read(DOCUMENTS, [run]).where(~F.col("http_status").isin(THROTTLED, *TRANSIENT_STATUSES))
+            unanswered = requests.join(final, ["endpoint", "employee_id"], "anti")
+            responses = final.unionByName(fetch_documents(unanswered, fetch_redacted, pacing))
+        draft.replace_parts(DOCUMENTS, responses, run, [run])
+        return draft.read(DOCUMENTS, [run])
+
+    return store.update(land)

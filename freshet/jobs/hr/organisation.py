@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freshet.functions.lists import first_element, first_where
 from freshet.jobs.hr.employees import default_jobs
 from freshet.jobs.hr.pulls import sound_records
-from freshet.operators.hierarchy import walk_to_top, with_ancestors
+from freshet.operators.hierarchy import ancestors, walk_to_top
 from freshet.operators.keys import lookup
 from freshet.plans.hr import COST_CENTER_ENDPOINTS, COST_CENTER_PREFIX
 from freshet.sources.tables import read_table
@@ -25,7 +25,9 @@ def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     people = people.join(default_jobs(responses), "id", "left")
     names = {
         ("job_id", "job_title"): _current(sound_records(responses, "job_lookups"), "display_name").drop("endpoint"),
-        ("department_id", "department"): _current(sound_records(responses, "cost_centers_dept"), "name").drop("endpoint"),
+        ("department_id", "department"): _current(
+            sound_records(responses, "cost_centers_dept"), "name"
+        ).drop("endpoint"),
         ("manager_id", "manager_last_name"): details.select("id", "last_name"),
     }
     for (key, name), table in names.items():
@@ -55,9 +57,10 @@ def cost_center_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = centers.selectExpr(
         "struct(endpoint, id) AS id", "IF(parent_id IS NULL, NULL, struct(endpoint, parent_id AS id)) AS parent_id"
     )
-    reached = with_ancestors(teams.selectExpr("struct(endpoint, id) AS id", "team", "count"), nodes)
-    counts = reached.groupBy("id.endpoint", "id.id").agg(
-        F.expr("sum(IF(array_contains(team, id.id), count, 0)) AS direct"), F.expr("sum(count) AS total")
+    above = ancestors(nodes).selectExpr("id.*", "ancestor_id.id AS above")
+    reached = lookup(teams, above, ["endpoint", "id"], "inner").selectExpr("endpoint", "above AS id", "team", "count")
+    counts = reached.distinct().groupBy("endpoint", "id").agg(
+        F.expr("sum(IF(array_contains(team, id), count, 0)) AS direct"), F.expr("sum(count) AS total")
     )
     return centers.join(counts, ["endpoint", "id"], "left").selectExpr(
         f"replace(endpoint, '{COST_CENTER_PREFIX}') AS tree",

@@ -26,6 +26,16 @@ def sound_records(responses: DataFrame, *names: str) -> DataFrame:
     return of_sound_pulls(parsed_responses(responses, *names), PULL)
 
 
+def csv_report_scan(spark: SparkSession, data_dir: str, endpoint: str = "roster") -> DataFrame:
+    """The typed lines of every unbroken pull of a CSV endpoint, to see what it said at each time."""
+    return sound_records(read_table(spark, data_dir, "hr_responses"), endpoint)
+
+
+def json_records_scan(spark: SparkSession, data_dir: str, endpoint: str = "employees") -> DataFrame:
+    """The flat records of every unbroken pull of a JSON endpoint, to see what it said at each time."""
+    return sound_records(read_table(spark, data_dir, "hr_responses"), endpoint)
+
+
 def hr_pull_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every HR pull against its target's columns and types, and say why it would be refused."""
     responses = read_table(spark, data_dir, "hr_responses")
@@ -57,7 +67,9 @@ def time_entry_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per time entry and cost centre that it is booked on, for every unbroken pull."""
     entries = sound_records(read_table(spark, data_dir, "hr_responses"), "time_entries")
     entries = entries.withColumnsRenamed({"id": "entry_id", "date": "entry_date"})
-    booked = explode_with_meta(entries, ["cost_centers"], ["fetched_at", "employee_account_id", "entry_id", "entry_date"])
+    booked = explode_with_meta(
+        entries, ["cost_centers"], ["fetched_at", "employee_account_id", "entry_id", "entry_date"]
+    )
     return booked.withColumnsRenamed({"index": "cost_center_index", "value_id": "cost_center_id"})
 
 

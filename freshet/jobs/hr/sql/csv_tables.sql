@@ -11,7 +11,8 @@ WITH bodies AS (
 ), lines AS (
     SELECT response_id, line_no, bool_or(regexp_full_match(field, '"([^"]|"")*')) AS has_open_quote,
            list(if(prefix(field, '"'),
-               replace(regexp_extract(field, '^"(([^"]|"")*)"', 1), '""', '"') || regexp_replace(field, '^"([^"]|"")*"', ''),
+               replace(regexp_extract(field, '^"(([^"]|"")*)"', 1), '""', '"') || regexp_replace(field, '^"([^"]|"")*"',
+                   ''),
                field) ORDER BY token_no) AS fields
     FROM tokens GROUP BY ALL HAVING bool_or(regexp_matches(token, '\S'))
 ), tables AS (

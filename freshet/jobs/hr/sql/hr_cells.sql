@@ -2,7 +2,8 @@
 WITH csv_cells AS (
     SELECT *, nullif(replace(line[list_position(names, column_name)], chr(10), ''), '') AS text,
            regexp_full_match(text, '-?\d+(\.\d+)?') AS is_number
-    FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS row_no FROM {{ csv_tables }})
+    FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS row_no
+        FROM {{ csv_tables }})
     JOIN {{ hr_columns }} USING (endpoint)
 ), elements AS (
     SELECT response_id, endpoint, unnest(json_extract(try_cast(body AS JSON), '$.' || list_name)::JSON[]) AS element
@@ -29,7 +30,8 @@ SELECT response_id, row_no, column_name,
            WHEN 'bigint' THEN if(is_number, try_cast(if(contains(text, '.'),
                round_even(try_cast(text AS DECIMAL(38, 18)), 0)::VARCHAR, text) AS BIGINT)::VARCHAR, NULL)
            WHEN 'boolean' THEN if(lower(text) IN ('true', 'false'), text, NULL)
-           WHEN 'date' THEN if(regexp_full_match(text, '\d\d/\d\d/\d{4}'), try_strptime(text, '%m/%d/%Y')::DATE::VARCHAR, NULL)
+           WHEN 'date' THEN if(regexp_full_match(text, '\d\d/\d\d/\d{4}'),
+               try_strptime(text, '%m/%d/%Y')::DATE::VARCHAR, NULL)
        END AS cell_value,
        text IS NULL OR cell_value IS NOT NULL AS fits
 FROM csv_cells

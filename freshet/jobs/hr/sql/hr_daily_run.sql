@@ -3,7 +3,8 @@ WITH loaded AS (
 ), sizes AS (
     SELECT endpoint, count(*) AS row_count, count(DISTINCT id) AS distinct_keys FROM loaded GROUP BY ALL
 ), pulls AS (
-    SELECT endpoint, count(*) FILTER (verdict = 'ok') AS applied, count(*) FILTER (verdict NOT IN ('ok', 'empty')) AS broken
+    SELECT endpoint, count(*) FILTER (verdict = 'ok') AS applied,
+           count(*) FILTER (verdict NOT IN ('ok', 'empty')) AS broken
     FROM {{ hr_pull_validation }} GROUP BY ALL
 )
 SELECT endpoint AS target, coalesce(row_count, 0) AS row_count, coalesce(distinct_keys, 0) AS distinct_keys,

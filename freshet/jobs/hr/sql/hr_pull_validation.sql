@@ -6,7 +6,8 @@ WITH headers AS (
 )
 SELECT endpoint, fetched_at, count(*) AS responses,
        CASE
-           WHEN bool_or(coalesce(is_unparsable, json_type(try_cast(body AS JSON), '$.' || list_name) IS DISTINCT FROM 'ARRAY'))
+           WHEN bool_or(coalesce(is_unparsable,
+               json_type(try_cast(body AS JSON), '$.' || list_name) IS DISTINCT FROM 'ARRAY'))
                THEN 'unparsable'
            WHEN bool_or(lacks_column) THEN 'missing_column'
            WHEN NOT bool_and(fits) THEN 'bad_value'

@@ -8,4 +8,5 @@ SELECT * FROM records WHERE endpoint <> 'time_summary'
 QUALIFY id IS NULL OR fetched_at = max(fetched_at) OVER (PARTITION BY endpoint, id)
 UNION ALL
 SELECT * FROM records AS r
-WHERE endpoint = 'time_summary' AND NOT EXISTS (FROM spans AS s WHERE r.fetched_at < s.fetched_at AND date BETWEEN low AND high)
+WHERE endpoint = 'time_summary' AND NOT EXISTS (FROM spans AS s
+    WHERE r.fetched_at < s.fetched_at AND date BETWEEN low AND high)

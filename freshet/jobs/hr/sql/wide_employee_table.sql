@@ -1,4 +1,5 @@
-SELECT id, nullif(replace(first_name, chr(10), ''), '') AS first_name, nullif(replace(last_name, chr(10), ''), '') AS last_name,
+SELECT id, nullif(replace(first_name, chr(10), ''), '') AS first_name,
+       nullif(replace(last_name, chr(10), ''), '') AS last_name,
        CASE WHEN photo_href <> '' THEN 'https://assets.example/avatars/' || id || '.jpg' END AS photo_href,
        nullif(replace(address.street, chr(10), ''), '') AS address_street,
        nullif(replace(address.city, chr(10), ''), '') AS address_city, job_id,

@@ -20,15 +20,18 @@ def job_cancellation_model(
 
     The model learns from the finished jobs that were created before ``train_before``.
     """
+    is_training = f"status IN ('Completed', 'Canceled') AND to_date(created_date) < DATE '{train_before}'"
     jobs = read_table(spark, data_dir, JOBS).selectExpr(
         "job_id",
         "tenant_id",
         "job_type",
         "status",
         "greatest(datediff(to_date(scheduled_date), to_date(created_date)), 0) AS lead_days",
-        f"(status IN ('Completed', 'Canceled') AND to_date(created_date) < DATE '{train_before}') IS TRUE AS is_training",
+        f"({is_training}) IS TRUE AS is_training",
+    )
+    model = _fit_and_store(
+        jobs.where("is_training"), "status = 'Canceled'", "job_type", ["log1p(lead_days)"], output_dir
     )
-    model = _fit_and_store(jobs.where("is_training"), "status = 'Canceled'", "job_type", ["log1p(lead_days)"], output_dir)
     return with_probability(jobs, model, "cancel_probability")
 
 

@@ -27,4 +27,6 @@ def split_date_range(spark: SparkSession, data_dir: str, slices: int = SLICES) -
         .groupBy("tenant_id", "customer_id")
         .agg(F.expr("to_date(min(scheduled_date)) AS first_day"), F.expr("to_date(max(scheduled_date)) AS last_day"))
     )
-    return ranges.select("tenant_id", "customer_id", F.inline(date_slices(F.col("first_day"), F.col("last_day"), slices)))
+    return ranges.select(
+        "tenant_id", "customer_id", F.inline(date_slices(F.col("first_day"), F.col("last_day"), slices))
+    )

@@ -3,21 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.names import UNDOTTED
 from freshet.functions.text import literal_sql, name_sql
 from freshet.functions.values import has_date_prefix_sql, whole_second_sql
-from freshet.operators.columns import fill_missing_ids
-from freshet.operators.inference import find_time_columns
+from freshet.operators.columns import (
+    fill_missing_ids,
+    rename_columns,
+    sanitize_for_load,
+    sort_columns,
+    strip_control_characters,
+)
+from freshet.operators.inference import convert_time_columns, find_time_columns
+from freshet.operators.merge import Key, Merge
 from freshet.operators.nested import flatten_structs
 from freshet.operators.typed_times import parse_typed_times
-from freshet.sinks.loads import bulk_load
+from freshet.sinks.loads import bulk_load, merge_batch
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
 
+VENDOR_IDS = ("primary_vendor_id", "primary_vendor_vendor_id")
+# Codes may resemble dates and counting times are typed by hand, so only these are ever converted.
+TIME_COLUMNS = ("created_on", "modified_on", "retired_on")
+
+
+def price_book_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flatten and clean the raw materials, give their vendor ids and times real types, and upsert them by id."""
+    batch = (
+        flatten_structs(read_table(spark, data_dir, "materials"), separator=".")
+        .transform(rename_columns, UNDOTTED)
+        .transform(fill_missing_ids, VENDOR_IDS)
+        .transform(strip_control_characters)
+        .transform(convert_time_columns, TIME_COLUMNS)
+        .transform(sanitize_for_load)
+        .transform(sort_columns)
+    )
+    store = Store(spark, output_dir)
+    merge_batch(store, "price_book", batch, Merge([Key("id")]))
+    return store.read("price_book")
+
 
 def fill_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor ids of each material, which arrive as nullable floats, as whole numbers with 0 for none."""
     vendors = flatten_structs(read_table(spark, data_dir, "materials").select("id", "primary_vendor"))
-    return fill_missing_ids(vendors, ["primary_vendor_id", "primary_vendor_vendor_id"])
+    return fill_missing_ids(vendors, VENDOR_IDS)
 
 
 def infer_timestamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +54,10 @@ def infer_timestamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     found = ", ".join(f"{literal_sql(name)}, {name_sql(name)}" for name in find_time_columns(materials))
     cells = materials.selectExpr("id", f"explode(CAST(map({found}) AS map<string, string>)) AS (column_name, text)")
     return cells.selectExpr(
-        "id", "column_name", f"{has_date_prefix_sql('text')} AS has_date_prefix", f"{whole_second_sql('text')} AS parsed"
+        "id",
+        "column_name",
+        f"{has_date_prefix_sql('text')} AS has_date_prefix",
+        f"{whole_second_sql('text')} AS parsed",
     )
 
 

@@ -10,7 +10,8 @@ from freshet.operators.inference import PLAIN_TYPES, infer_types
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Key, Merge
 from freshet.plans.reports import PULL, REQUEST
-from freshet.sinks.pull_target import Feed, PullTarget
+from freshet.sinks.history import Feed
+from freshet.sinks.pull_target import PullTarget
 from freshet.sinks.store import Draft, Store
 from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, envelope_records
 from freshet.sources.grids import Cell

@@ -1,19 +1,21 @@
 """Getting report pages in: planning the requests, and reading pages that have landed as files."""
 
-from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.functions.dates import wall_time
 from freshet.operators.columns import TENANT
 from freshet.operators.conform import conform
+from freshet.plans.reports import PULL
 from freshet.plans.requests import offset_ranges, sliced, timeframe_ranges
 from freshet.sources.envelopes import envelope_cells, envelope_records, read_envelope_files
 from freshet.sources.grids import Cell
 from freshet.sources.records import FAULT, IS_RECORD, Fault
-from freshet.sources.remote import PAGE_SIZE, Page, fetch_report_pages
-from freshet.sources.tables import read_table
+from freshet.sources.remote import PAGE_SIZE, PageFetcher, fetch_report_pages
+from freshet.sources.tables import SCHEMAS, read_table, table_path
 from freshet.workspace import new_folder
 
 
@@ -27,12 +29,23 @@ def period_pull_plan(spark: SparkSession, data_dir: str, today: date = date(2024
     return _requests(spark, data_dir, timeframe_ranges(read_table(spark, data_dir, "report_specs"), today), today)
 
 
+def land_pulls(
+    requests: DataFrame, fetch_page: PageFetcher, pulled_at: datetime, data_dir: str, page_size: int = PAGE_SIZE
+) -> None:
+    """Fetch the ``requests`` of a pull plan and append their pages, failed ones too, to the landing table.
+
+    Each slice is a pull of its own, a microsecond later than the one before, so that it wins a
+    repeated id. Landing again with the same ``pulled_at`` gives copies, which loads ignore.
+    """
+    pages = fetch_report_pages(requests, fetch_page, page_size)
+    pages = pages.withColumn("pulled_at", wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND"))
+    pages = pages.withColumn("page_id", F.xxhash64(*PULL, "page_no"))
+    landed = conform(pages, StructType.fromDDL(SCHEMAS["report_pages"]), require_all=True)
+    landed.write.mode("append").parquet(table_path(data_dir, "report_pages"))
+
+
 def fetch_report(
-    ranges: DataFrame,
-    today: date,
-    fetch_page: Callable[[dict, int, int], Page | None],
-    schema: StructType,
-    page_size: int = PAGE_SIZE,
+    ranges: DataFrame, today: date, fetch_page: PageFetcher, schema: StructType, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Read a report from a paged service, as records of ``schema`` next to the columns of their request.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import wall_time
 from freshet.functions.names import CSV_HEADER, REPORT_LABEL, TRIMMED_LOWER, UNDOTTED
 from freshet.operators.columns import TENANT
-from freshet.plans.reports import CADENCE_MINUTES, PULL, REPORTS
+from freshet.plans.reports import PULL, REPORTS
+from freshet.plans.specs import CADENCE_MINUTES
 from freshet.sinks.store import Store
 from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, invalid_cells
 from freshet.sources.tables import read_table
@@ -57,7 +58,12 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         AS (change, changed)""",
     )
     return changes.selectExpr(
-        TENANT, "spec_name", "pulled_at", "explode(changed) AS column_name", "change", "previous.pulled_at AS previous_pulled_at"
+        TENANT,
+        "spec_name",
+        "pulled_at",
+        "explode(changed) AS column_name",
+        "change",
+        "previous.pulled_at AS previous_pulled_at",
     )
 
 

@@ -1,135 +1,109 @@
 """Loads of single report targets. Broken and empty pulls change nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.plans.reports import PERIOD_COLUMNS, REPORTS, ReportSpec, is_of_specs_sql, read_specs, report_feed
+from freshet.plans.reports import REPORTS, report_feed
+from freshet.plans.specs import PERIOD_COLUMNS, STANDARD_SPECS, ReportSpec, is_of_specs_sql, read_specs
 from freshet.sinks.pull_target import PullTarget
 from freshet.sources.tables import read_table
 
-JOBS_SCHEDULED = ReportSpec("jobs_scheduled", "jobs", id_col="job_id", dates_between_col="scheduled_date")
-CALLS = ReportSpec("calls", "calls", dates_between_col="call_date")
-
 
 def open_target(
     spark: SparkSession,
     data_dir: str,
-    report_name: str,
-    specs: Sequence[ReportSpec],
+    report: str,
     output_dir: str | None = None,
+    specs: Sequence[ReportSpec] = STANDARD_SPECS,
     keep_last_pulls: bool = False,
 ) -> PullTarget:
-    """The target of a report, fed by ``specs`` and seeded from its warehouse table if it has one.
+    """The target of a report, seeded from its warehouse table if it has one.
 
-    Every run on one stored target must know all the specs that have ever fed it.
+    ``specs`` must include all that ever feed the target, since a late page makes a run merge the
+    pulls of other runs again.
     """
-    report = REPORTS[report_name]
-    seed = read_table(spark, data_dir, report.seed) if report.seed else None
-    path = f"{output_dir}/{report_name}" if output_dir else None
-    return PullTarget(spark, report_feed(report, specs), path, seed, keep_last_pulls)
+    layout = REPORTS[report]
+    feed = report_feed(layout, [spec for spec in specs if spec.report == report])
+    seed = read_table(spark, data_dir, layout.seed) if layout.seed else None
+    return PullTarget(spark, feed, f"{output_dir}/{report}" if output_dir else None, seed, keep_last_pulls)
 
 
-def refresh_report(
-    spark: SparkSession,
-    data_dir: str,
-    report_name: str,
-    specs: Sequence[ReportSpec],
-    output_dir: str | None = None,
-    keep_last_pulls: bool = False,
-) -> DataFrame:
-    """Load the landed pulls of ``specs`` into the target of a report, and return that table."""
-    target = open_target(spark, data_dir, report_name, specs, output_dir, keep_last_pulls)
-    target.load(read_table(spark, data_dir, "report_pages").where(is_of_specs_sql(specs)))
-    return target.rows().select(*REPORTS[report_name].columns)
+def landed_pages(spark: SparkSession, data_dir: str, spec_names: Collection[str]) -> DataFrame:
+    """The landed pages of the named specs."""
+    return read_table(spark, data_dir, "report_pages").where(is_of_specs_sql(spec_names))
 
 
 def jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the jobs table current from overlapping pulls.
+    """Keep the jobs table current from overlapping pulls, and keep each tenant's last pull beside it.
 
     Spans catch jobs that were deleted upstream, and ids catch those whose dates have moved.
     """
-    specs = [
-        JOBS_SCHEDULED,
-        ReportSpec("jobs_created", "jobs", id_col="job_id", dates_between_col="created_date"),
-        ReportSpec("jobs_completed", "jobs", id_col="job_id", dates_between_col="completion_date"),
-        ReportSpec("jobs_appointments", "jobs", key_cols=["job_id"]),
-    ]
-    return refresh_report(spark, data_dir, "jobs", specs, output_dir, keep_last_pulls=True)
+    pulled = ["jobs_scheduled", "jobs_created", "jobs_completed", "jobs_appointments"]
+    return _refresh(spark, data_dir, "jobs", pulled, output_dir, keep_last_pulls=True)
 
 
 def jobs_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair a year of jobs from the weekly backfill. Each slice replaces only its own span and ids."""
-    specs = [
-        ReportSpec("jobs_scheduled_backfill", "jobs", id_col="job_id", dates_between_col="scheduled_date"),
-        ReportSpec("jobs_created_backfill", "jobs", id_col="job_id", dates_between_col="created_date"),
-    ]
-    return refresh_report(spark, data_dir, "jobs", specs, output_dir)
+    return _refresh(spark, data_dir, "jobs", ["jobs_scheduled_backfill", "jobs_created_backfill"], output_dir)
 
 
 def estimates_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the estimates table from frequent pulls and sliced backfills, by span and estimate id."""
-    spans = {
-        "estimates_sold": "sold_on",
-        "estimates_sold_backfill": "sold_on",
-        "estimates_created_backfill": "creation_date",
-    }
-    specs = [ReportSpec(name, "estimates", id_col="estimate_id", dates_between_col=span) for name, span in spans.items()]
-    return refresh_report(spark, data_dir, "estimates", specs, output_dir)
+    pulled = ["estimates_sold", "estimates_sold_backfill", "estimates_created_backfill"]
+    return _refresh(spark, data_dir, "estimates", pulled, output_dir)
 
 
 def invoice_items_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the invoice lines, which have no key, by spans of scheduled and of completion time."""
-    specs = [
-        ReportSpec("invoice_items_scheduled", "invoice_items", dates_between_col="scheduled_date"),
-        ReportSpec("invoice_items_completed", "invoice_items", dates_between_col="completion_date"),
-    ]
-    return refresh_report(spark, data_dir, "invoice_items", specs, output_dir)
+    pulled = ["invoice_items_scheduled", "invoice_items_completed"]
+    return _refresh(spark, data_dir, "invoice_items", pulled, output_dir)
 
 
 def invoice_items_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair two years of invoice lines. Lines between the spans of two slices survive."""
-    spec = ReportSpec("invoice_items_backfill", "invoice_items", dates_between_col="scheduled_date")
-    return refresh_report(spark, data_dir, "invoice_items", [spec], output_dir)
+    return _refresh(spark, data_dir, "invoice_items", ["invoice_items_backfill"], output_dir)
 
 
 def calls_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the call log from overlapping pulls, which bring late and corrected calls."""
-    return refresh_report(spark, data_dir, "calls", [CALLS], output_dir)
+    return _refresh(spark, data_dir, "calls", ["calls"], output_dir)
 
 
 def audit_trail_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the office audit trail, each pull replacing its own span of time."""
-    spec = ReportSpec("audit_trail", "audit_trail", dates_between_col="date")
-    return refresh_report(spark, data_dir, "audit_trail", [spec], output_dir)
+    return _refresh(spark, data_dir, "audit_trail", ["audit_trail"], output_dir)
 
 
 def timesheets_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the timesheets from daily pulls of the last week and a weekly backfill of the last year."""
-    specs = [
-        ReportSpec(name, "timesheets", dates_between_col="timesheet_activity_date")
-        for name in ("timesheets", "timesheets_backfill")
-    ]
-    return refresh_report(spark, data_dir, "timesheets", specs, output_dir)
+    return _refresh(spark, data_dir, "timesheets", ["timesheets", "timesheets_backfill"], output_dir)
 
 
 def projects_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the projects current by replacing all rows of each project that a pull mentions."""
-    spec = ReportSpec("projects", "projects", key_cols=["project_number"])
-    return refresh_report(spark, data_dir, "projects", [spec], output_dir)
+    return _refresh(spark, data_dir, "projects", ["projects"], output_dir)
 
 
 def dispatch_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the dispatch figures, matching on month and on day separately."""
-    spec = ReportSpec("dispatch", "dispatch", key_cols=["month", "day"])
-    return refresh_report(spark, data_dir, "dispatch", [spec], output_dir)
+    return _refresh(spark, data_dir, "dispatch", ["dispatch"], output_dir)
 
 
 def technician_performance_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the period reports on technicians: a repeated period is replaced, a new one adds history."""
+    report = "technician_performance"
     specs = [
-        ReportSpec(spec.spec_name, spec.report, key_cols=PERIOD_COLUMNS, timeframe=spec.timeframe)
+        ReportSpec(spec.spec_name, report, key_cols=PERIOD_COLUMNS, timeframe=spec.timeframe)
         for spec in read_specs(read_table(spark, data_dir, "report_specs"))
-        if spec.report == "technician_performance"
+        if spec.report == report
     ]
-    return refresh_report(spark, data_dir, "technician_performance", specs, output_dir)
+    return _refresh(spark, data_dir, report, [spec.spec_name for spec in specs], output_dir, specs=specs)
+
+
+def _refresh(
+    spark: SparkSession, data_dir: str, report: str, spec_names: Collection[str], output_dir: str | None, **options
+) -> DataFrame:
+    target = open_target(spark, data_dir, report, output_dir, **options)
+    target.load(landed_pages(spark, data_dir, spec_names))
+    return target.rows().select(*REPORTS[report].columns)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
-from freshet.jobs.reports.refresh import JOBS_SCHEDULED, open_target
+from freshet.jobs.reports.refresh import landed_pages, open_target
 from freshet.operators.columns import TENANT, union_all
 from freshet.operators.keys import lookup
-from freshet.plans.reports import CADENCE_MINUTES, MANUAL, PULL, REPORTS, ReportSpec, is_of_specs_sql, read_specs
+from freshet.plans.reports import PULL, REPORTS
+from freshet.plans.specs import CADENCE_MINUTES, MANUAL, ReportSpec, is_of_specs_sql, read_specs
 from freshet.session import in_parallel
 from freshet.sinks.pull_target import PullTarget
 from freshet.sources.tables import read_table
@@ -35,9 +36,8 @@ def run_reports(
     pages = _of_tenants(read_table(spark, data_dir, "report_pages"), tenants)
 
     def load(report: str) -> PullTarget:
-        feeding = [spec for spec in specs if spec.report == report]
-        target = open_target(spark, data_dir, report, feeding, output_dir, keep_last_pulls=True)
-        target.load(pages.where(is_of_specs_sql([spec for spec in feeding if spec in due])))
+        target = open_target(spark, data_dir, report, output_dir, specs, keep_last_pulls=True)
+        target.load(pages.where(is_of_specs_sql([spec.spec_name for spec in due if spec.report == report])))
         return target
 
     return dict(zip(reports, in_parallel(spark, load, reports)))
@@ -71,9 +71,9 @@ def report_run_restart(
     outcome, the records that it inserted and how many of them are still in the table.
     """
     output_dir = output_dir or new_folder(spark, "reports")
-    pages = read_table(spark, data_dir, "report_pages").where(is_of_specs_sql([JOBS_SCHEDULED]))
+    pages = landed_pages(spark, data_dir, ["jobs_scheduled"])
     for landed in (pages.where(F.col("pulled_at") < wall_time(stopped_at)), pages, pages):
-        target = open_target(spark, data_dir, "jobs", [JOBS_SCHEDULED], output_dir)
+        target = open_target(spark, data_dir, "jobs", output_dir)
         target.load(landed)
     surviving = target.rows().groupBy(*PULL).count()
     return lookup(target.pulls(), surviving, PULL).selectExpr(
@@ -100,7 +100,9 @@ def overlapping_cadence_runs(
     had loaded all of their pulls.
     """
     output_dir = output_dir or new_folder(spark, "reports")
-    runs = in_parallel(spark, lambda cadence: run_reports(spark, data_dir, output_dir, [cadence], reports=["jobs"]), cadences)
+    runs = in_parallel(
+        spark, lambda cadence: run_reports(spark, data_dir, output_dir, [cadence], reports=["jobs"]), cadences
+    )
     return runs[0]["jobs"].rows().select(*REPORTS["jobs"].columns)
 
 

@@ -2,7 +2,8 @@ WITH loaded AS (
     SELECT *, cell['call_date'].as_time AS call_date
     FROM {{ report_records }} WHERE spec_name = 'calls' AND 'calls' NOT IN unfit_for
 ), pulls AS (
-    SELECT tenant_id, pulled_at, date_from, date_to, min(call_date) AS low, max(call_date) AS high FROM loaded GROUP BY ALL
+    SELECT tenant_id, pulled_at, date_from, date_to, min(call_date) AS low, max(call_date) AS high FROM loaded
+    GROUP BY ALL
 )
 SELECT call_date, cell['direction'].as_text AS direction, cell['call_type'].as_text AS call_type,
        cell['customer_id'].as_bigint AS customer_id, cell['duration_sec'].as_bigint AS duration_sec,

@@ -8,7 +8,8 @@ WITH loaded AS (
       AND 'estimates' NOT IN unfit_for
 ), pulls AS (
     SELECT tenant_id, pulled_at, spec_name = 'estimates_created_backfill' AS by_creation, list(estimate_id) AS ids,
-           if(by_creation, min(creation_date), min(sold_on)) AS low, if(by_creation, max(creation_date), max(sold_on)) AS high
+           if(by_creation, min(creation_date), min(sold_on)) AS low,
+           if(by_creation, max(creation_date), max(sold_on)) AS high
     FROM loaded GROUP BY tenant_id, pulled_at, spec_name, date_from, date_to
 )
 SELECT * EXCLUDE (pulled_at, spec_name, date_from, date_to), pulled_at AS _etl_update_datetime_utc FROM loaded AS r

@@ -28,4 +28,5 @@ WITH typed_columns(report, target_type, prefix, names) AS (
 SELECT page_id, row_no, prefix || column_name AS column_name, report, target_type, cell_value
 FROM {{ report_cells }}
 JOIN (SELECT report, target_type, prefix, unnest(names) AS column_name FROM typed_columns) USING (column_name)
-WHERE CASE target_type WHEN 'bigint' THEN as_bigint IS NULL WHEN 'double' THEN as_double IS NULL ELSE as_time IS NULL END
+WHERE CASE target_type WHEN 'bigint' THEN as_bigint IS NULL WHEN 'double' THEN as_double IS NULL
+    ELSE as_time IS NULL END

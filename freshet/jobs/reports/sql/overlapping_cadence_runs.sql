@@ -17,5 +17,6 @@ WHERE NOT EXISTS (
     WHERE coalesce(r.tenant_id = p.tenant_id, true) AND coalesce(r.pulled_at < p.pulled_at, true)
       AND ((r.row_values ->> p.id_col) IN ids
         OR (r.row_values ->> p.dates_between_col) BETWEEN low AND high
-        OR list_bool_and(list_transform(p.key_cols, lambda name: coalesce(name || '=' || (r.row_values ->> name) IN held, false))))
+        OR list_bool_and(list_transform(p.key_cols,
+            lambda name: coalesce(name || '=' || (r.row_values ->> name) IN held, false))))
 )

@@ -1,7 +1,9 @@
 WITH periods(timeframe, first_day, last_day) AS (
     VALUES ('TDY', DATE '2024-05-19', DATE '2024-05-19'), ('YST', '2024-05-18', '2024-05-18'),
-           ('WTD', '2024-05-13', '2024-05-18'), ('LWK', '2024-05-06', '2024-05-12'), ('MTD', '2024-05-01', '2024-05-18'),
-           ('MTH', '2024-04-01', '2024-04-30'), ('L30', '2024-04-18', '2024-05-18'), ('L90', '2024-02-18', '2024-05-18'),
+           ('WTD', '2024-05-13', '2024-05-18'), ('LWK', '2024-05-06', '2024-05-12'),
+           ('MTD', '2024-05-01', '2024-05-18'),
+           ('MTH', '2024-04-01', '2024-04-30'), ('L30', '2024-04-18', '2024-05-18'),
+           ('L90', '2024-02-18', '2024-05-18'),
            ('YTD', '2024-01-01', '2024-05-18')
 ), ranges AS (
     SELECT *, (last_day - first_day) // if(allow_slicing AND DATE '2024-05-19' - first_day > 90, 10, 1) AS q,

@@ -14,7 +14,8 @@ WITH loaded AS (
     GROUP BY ALL
 )
 SELECT tenant_id, pulled_at, date_from, date_to, if(pulled_at < '2024-05-14', 1, 2) AS run_no,
-       CASE WHEN has_failed OR 'jobs' IN unfit_for THEN 'broken' WHEN records = 0 THEN 'empty' ELSE 'applied' END AS outcome,
+       CASE WHEN has_failed OR 'jobs' IN unfit_for THEN 'broken' WHEN records = 0 THEN 'empty'
+           ELSE 'applied' END AS outcome,
        if(outcome = 'applied', records, 0) AS inserted, coalesce(surviving, 0) AS surviving
 FROM {{ report_pulls }} LEFT JOIN survivors USING (tenant_id, pulled_at, date_from, date_to)
 WHERE spec_name = 'jobs_scheduled'

@@ -18,15 +18,19 @@ WITH pulled AS (
            list(row_values ->> id_col) AS ids,
            min(row_values ->> dates_between_col) AS low, max(row_values ->> dates_between_col) AS high,
            flatten(list(list_transform(key_cols, lambda name: name || '=' || (row_values ->> name)))) AS held
-    FROM pulled GROUP BY report, tenant_id, spec_name, pulled_at, date_from, date_to, id_col, dates_between_col, key_cols
+    FROM pulled GROUP BY report, tenant_id, spec_name, pulled_at, date_from, date_to, id_col, dates_between_col,
+    key_cols
 )
-SELECT report, tenant_id, count(*) AS row_count, count(*) - count(pulled_at) AS kept_rows, max(pulled_at) AS last_pulled_at
+SELECT report, tenant_id, count(*) AS row_count, count(*) - count(pulled_at) AS kept_rows,
+       max(pulled_at) AS last_pulled_at
 FROM loaded AS r
 WHERE NOT EXISTS (
     FROM pulls AS p
-    WHERE r.report = p.report AND coalesce(r.tenant_id = p.tenant_id, true) AND coalesce(r.pulled_at < p.pulled_at, true)
+    WHERE r.report = p.report AND coalesce(r.tenant_id = p.tenant_id, true)
+        AND coalesce(r.pulled_at < p.pulled_at, true)
       AND ((r.row_values ->> id_col) IN ids
         OR (r.row_values ->> dates_between_col) BETWEEN low AND high
-        OR list_bool_and(list_transform(key_cols, lambda name: coalesce(name || '=' || (r.row_values ->> name) IN held, false))))
+        OR list_bool_and(list_transform(key_cols,
+            lambda name: coalesce(name || '=' || (r.row_values ->> name) IN held, false))))
 )
 GROUP BY ALL

@@ -10,6 +10,7 @@ from freshet.functions.dates import wall_time
 from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOB, last_staged, read_jobs_and_batches
 from freshet.operators.changes import net_changes, version_history, with_previous
 from freshet.operators.columns import TENANT, union_all
+from freshet.operators.conform import conform
 from freshet.operators.keys import lookup
 from freshet.operators.lifetimes import REMOVED_BY, with_removals
 from freshet.operators.ranges import count_in_ranges
@@ -19,6 +20,12 @@ from freshet.workspace import materialize
 BATCH = (TENANT, "pulled_at")
 
 
+def conform_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows as the jobs table would store them: stamped, and in its columns and types."""
+    jobs, batches = read_jobs_and_batches(spark, data_dir)
+    return conform(batches, jobs.schema)
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's span, and how many rows it inserts and deletes when all are applied in order."""
     jobs, batches = read_jobs_and_batches(spark, data_dir)

@@ -40,7 +40,10 @@ class Lookback:
         return window.withColumns({"pulled_at": read_at, LOADED_AT: read_at, "loaded_by": F.lit(self.name)})
 
 
-WEEKLY_THEN_DAILY = (Lookback("weekly", date(2024, 5, 13), -365, 365), Lookback("lookback", date(2024, 5, 16), -14, 365))
+WEEKLY_THEN_DAILY = (
+    Lookback("weekly", date(2024, 5, 13), -365, 365),
+    Lookback("lookback", date(2024, 5, 16), -14, 365),
+)
 
 
 def upsert_by_composite_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

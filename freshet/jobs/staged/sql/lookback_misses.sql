@@ -1,5 +1,6 @@
 SELECT tenant_id, job_id,
-       if(EXISTS (FROM service_jobs AS r WHERE r.tenant_id = s.tenant_id AND r.job_id = s.job_id), 'stale', 'missing') AS finding,
+       if(EXISTS (FROM service_jobs AS r WHERE r.tenant_id = s.tenant_id AND r.job_id = s.job_id), 'stale', 'missing')
+           AS finding,
        (DATE '2024-05-15' - scheduled_date::DATE)::INT AS days_back
 FROM {{ last_staged_jobs }} AS s
 WHERE scheduled_date < '2024-05-01' AND NOT EXISTS (

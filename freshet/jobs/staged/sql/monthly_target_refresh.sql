@@ -3,7 +3,8 @@ WITH batches AS (
 ), fates AS (
     SELECT scheduled_date, if(EXISTS (
         FROM batches AS b
-        WHERE coalesce(r.tenant_id = b.tenant_id, true) AND (r.job_id IN ids OR r.scheduled_date BETWEEN span_from AND span_to)
+        WHERE coalesce(r.tenant_id = b.tenant_id, true)
+            AND (r.job_id IN ids OR r.scheduled_date BETWEEN span_from AND span_to)
     ), 'removed', 'kept') AS fate
     FROM service_jobs AS r
     UNION ALL

@@ -36,10 +36,7 @@ def invoice_job_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(*) AS item_rows"),
     )
     drifted = subtotals.join(totals, list(JOB), "full").where("coalesce(abs(job_subtotal - item_total) > 0.01, true)")
+    finding = "CASE WHEN job_subtotal IS NULL THEN 'no_job' WHEN item_total IS NULL THEN 'no_items' ELSE 'differs' END"
     return drifted.selectExpr(
-        *JOB,
-        "CASE WHEN job_subtotal IS NULL THEN 'no_job' WHEN item_total IS NULL THEN 'no_items' ELSE 'differs' END AS finding",
-        "job_subtotal",
-        "item_total",
-        "coalesce(item_rows, 0) AS item_rows",
+        *JOB, f"{finding} AS finding", "job_subtotal", "item_total", "coalesce(item_rows, 0) AS item_rows"
     )

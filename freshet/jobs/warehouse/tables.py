@@ -69,7 +69,10 @@ def reset_target(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def retain_last_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: datetime = datetime(2024, 5, 16)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    second_load_from: datetime = datetime(2024, 5, 16),
 ) -> DataFrame:
     """Keep each tenant's latest batch over two loads; tenants that the second lacks keep theirs."""
     store = Store(spark, output_dir)

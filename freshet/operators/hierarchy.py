@@ -79,18 +79,17 @@ def _plus_weights(walks: DataFrame, handed_up: DataFrame) -> DataFrame:
     return lookup(walks, received, ["id"]).withColumn("subtree_weight", total).drop("_received")
 
 
-def with_ancestors(starts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Repeat each row of ``starts`` for its node ``id`` and for every ancestor, without duplicates.
+def ancestors(nodes: DataFrame) -> DataFrame:
+    """One row per node ``id`` and ``ancestor_id`` that its parent links lead to, itself included.
 
-    The result is as large as the starts times their depth, so reduce the starts first.
+    In a loop, each node is an ancestor of the others, once. The result has as many rows as the
+    nodes times their mean depth, so this is for the shallow trees of dimension tables.
     """
-    jumps = nodes.select("id", "parent_id").dropna()
-    reached = materialize(starts.distinct())
-    size_before, size = None, reached.count()
-    while size != size_before:
-        further = lookup(reached, jumps, ["id"], "inner").drop("id").withColumnRenamed("parent_id", "id")
-        reached = materialize(reached.unionByName(further).distinct())
-        size_before, size = size, reached.count()
-        onward = jumps.toDF("parent_id", "_beyond")
-        jumps = materialize(lookup(jumps, onward, ["parent_id"], "inner").selectExpr("id", "_beyond AS parent_id"))
-    return reached
+    near = nodes.selectExpr("id", "stack(2, id, 0, nullif(parent_id, id), 1) AS (ancestor_id, steps)")
+    reached, furthest = near.dropna(), 1
+    while not (going := reached.where(f"steps = {furthest}")).isEmpty():
+        ahead = reached.where("steps > 0").toDF("ancestor_id", "beyond", "more_steps")
+        further = lookup(going, ahead, ["ancestor_id"], "inner").selectExpr("id", "beyond", "steps + more_steps")
+        nearest = reached.union(further).groupBy("id", "ancestor_id").agg(F.expr("min(steps) AS steps"))
+        reached, furthest = materialize(nearest), 2 * furthest
+    return reached.drop("steps")

@@ -46,12 +46,12 @@ def find_time_columns(rows: DataFrame) -> list[str]:
     return [name for name, has_dates in zip(texts, found) if has_dates]
 
 
-def convert_time_columns(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Convert the text columns that hold ISO times to wall times, to the second.
+def convert_time_columns(rows: DataFrame, columns: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+    """Convert text ``columns``, by default all that hold ISO times, to wall times of whole seconds.
 
     A value that isn't such a time becomes null or, if ``strict``, fails the job.
     """
-    columns = find_time_columns(rows)
+    columns = find_time_columns(rows) if columns is None else columns
 
     def converted(value: str, field) -> str:
         if field.name not in columns:

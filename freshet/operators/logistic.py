@@ -30,11 +30,11 @@ def fit_logistic(examples: DataFrame, label: str, category: str, slopes: Sequenc
     featurize = SQLTransformer(statement=f"SELECT *, {', '.join(features)} FROM __THIS__")
 
     share = f"IF({label}, 1 - {_SMOOTHING}, {_SMOOTHING})"
-    cells = featurize.transform(examples).groupBy("_category", *numbers)
-    counts = cells.agg(F.expr(f"sum({share}) AS yes"), F.expr(f"sum(1 - {share}) AS no"))
+    votes = featurize.transform(examples).selectExpr("_category", *numbers, f"{share} AS yes", f"1 - {share} AS no")
     # A faint, even prior gives a model that answers one half where there are no examples at all.
     prior = examples.sparkSession.sql(f"SELECT 'prior', {'0D, ' * len(numbers)} {_SMOOTHING}, {_SMOOTHING}")
-    weighted = counts.union(prior).selectExpr("_category", *numbers, "stack(2, 1D, yes, 0D, no) AS (_label, _weight)")
+    counts = votes.union(prior).groupBy("_category", *numbers).agg(F.expr("sum(yes) AS yes"), F.expr("sum(no) AS no"))
+    weighted = counts.selectExpr("_category", *numbers, "stack(2, 1D, yes, 0D, no) AS (_label, _weight)")
 
     stages = [
         StringIndexer(inputCol="_category", outputCol="_index", handleInvalid="keep", stringOrderType="alphabetAsc"),

@@ -8,7 +8,8 @@ however many batches and tenants there are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,6 +178,18 @@ class Merge:
     def spans(self) -> list[Span]:
         return [rule for rule in self.rules if isinstance(rule, Span)]
 
+    def used_by(self, extents: DataFrame) -> "Merge":
+        """This merge without the rules that none of the batches falls under, each of which costs a join."""
+        if len({rule.only for rule in self.rules}) < 2:
+            return self
+        used = extents.selectExpr(*[f"any({rule.only})" for rule in self.rules]).first()
+        return replace(self, rules=list(compress(self.rules, used)))
+
+    def sole_span(self, column: str) -> Span | None:
+        """The rule, if a span of ``column`` is the only one; no row outside of it can then change."""
+        is_sole = [(type(rule), rule.columns) for rule in self.rules] in ([(Span, (column,))], [(DaySpan, (column,))])
+        return self.spans[0] if is_sole else None
+
     @property
     def batch_columns(self) -> list[str]:
         """The columns that identify a batch."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from freshet.operators.merge import DaySpan, Key, Merge
 from freshet.operators.nested import leaf_fields
-from freshet.sinks.pull_target import Feed
+from freshet.sinks.history import Feed
 from freshet.sources.csv_bodies import csv_records
 from freshet.sources.grids import Cell
 from freshet.sources.json_bodies import json_records
@@ -118,12 +118,16 @@ ENDPOINTS = {
         key="employee_id",
     ),
     "terminations": Endpoint(
-        CsvLayout("employee_id bigint, termination_date date, reason string, rehire boolean, notes string", padded=False),
+        CsvLayout(
+            "employee_id bigint, termination_date date, reason string, rehire boolean, notes string", padded=False
+        ),
         key="employee_id",
     ),
     **dict.fromkeys(COST_CENTER_ENDPOINTS, _COST_CENTERS),
     "job_lookups": Endpoint(
-        JsonLayout({"items": "id bigint, display_name string, category struct<name: string>, pay_grades array<bigint>"}),
+        JsonLayout(
+            {"items": "id bigint, display_name string, category struct<name: string>, pay_grades array<bigint>"}
+        ),
         key="id",
     ),
 }

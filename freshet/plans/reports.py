@@ -1,16 +1,16 @@
-"""The reports of the report feed, their target tables, and the specs by which they are loaded."""
+"""The reports of the report feed, and the target table of each."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from freshet.functions.text import literal_sql
 from freshet.operators.columns import LOADED_AT, TENANT
 from freshet.operators.merge import EachValue, Key, Merge, Rule, Span
-from freshet.sinks.pull_target import Feed
+from freshet.plans.specs import PERIOD_COLUMNS, ReportSpec, is_of_specs_sql
+from freshet.sinks.history import Feed
 from freshet.sources.envelopes import envelope_records
 from freshet.sources.grids import Cell
 from freshet.sources.tables import JOB_MONEY_PREFIX, SCHEMAS
@@ -18,11 +18,6 @@ from freshet.sources.tables import JOB_MONEY_PREFIX, SCHEMAS
 # With the tenant and pulled_at, these identify a pull.
 REQUEST = ("spec_name", "date_from", "date_to")
 PULL = (TENANT, "pulled_at", *REQUEST)
-PERIOD_COLUMNS = ("data_timeframe", "data_start_date", "data_end_date")
-# How often each cadence pulls, in minutes. Specs of any other cadence are run by hand.
-CADENCE_MINUTES = {"15min": 15, "hourly": 60, "daily": 24 * 60, "weekly": 7 * 24 * 60, "monthly": 31 * 24 * 60}
-MANUAL = "manual"
-MAX_SPECS = 10_000
 
 
 @dataclass(frozen=True)
@@ -89,75 +84,37 @@ REPORTS = {
 }
 
 
-@dataclass(frozen=True)
-class ReportSpec:
-    """One way of pulling a report, and the stored rows that each such pull replaces.
-
-    A pull replaces the rows whose ``id_col`` it holds, those within its span of
-    ``dates_between_col``, and those whose value in each of the ``key_cols`` occurs in it.
-    """
-
-    spec_name: str
-    report: str
-    id_col: str | None = None
-    dates_between_col: str | None = None
-    key_cols: Sequence[str] | None = None
-    timeframe: str | None = None
-    cadence: str = MANUAL
-
-
-def read_specs(table: DataFrame) -> list[ReportSpec]:
-    """Read the configuration table of specs, refusing one that repeats a name."""
-    rows = table.select(*ReportSpec.__dataclass_fields__).take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"The table of specs is configuration and may have at most {MAX_SPECS} rows.")
-    specs = [ReportSpec(*row) for row in rows]
-    _refuse_repeated_names(specs)
-    return sorted(specs, key=lambda spec: spec.spec_name)
-
-
-def is_of_specs_sql(specs: Sequence[ReportSpec]) -> str:
-    """Whether a page or record comes from one of ``specs``."""
-    names = ", ".join(literal_sql(spec.spec_name) for spec in specs)
-    return f"spec_name IN ({names})" if specs else "false"
-
-
 def report_feed(report: Report, specs: Sequence[ReportSpec]) -> Feed:
     """The feed that loads the pulls of ``specs`` into the target of ``report``."""
-    _refuse_repeated_names(specs)
-    cells = report.cells
-    stamps = [f"pulled_at AS {LOADED_AT}"]
-    if report.periodic:
-        labels = [literal_sql(text) for spec in specs if spec.timeframe is not None for text in (spec.spec_name, spec.timeframe)]
-        timeframe = f"try_element_at(CAST(map({', '.join(labels)}) AS map<string, string>), spec_name)"
-        stamps += [f"{value} AS {name}" for value, name in zip((timeframe, "date_from", "date_to"), PERIOD_COLUMNS)]
+    stamps = [f"pulled_at AS {LOADED_AT}", *(_period_stamps(specs) if report.periodic else [])]
     return Feed(
         page_id="page_id",
-        parse=lambda pages: envelope_records(pages, cells).selectExpr("*", *stamps),
+        parse=lambda pages: envelope_records(pages, report.cells).selectExpr("*", *stamps),
         merge=Merge(_rules(report, specs), "pulled_at", TENANT, REQUEST),
         month_of=report.month_of,
     )
 
 
+def _period_stamps(specs: Sequence[ReportSpec]) -> list[str]:
+    labelled = [spec for spec in specs if spec.timeframe is not None]
+    labels = ", ".join(f"{literal_sql(spec.spec_name)}, {literal_sql(spec.timeframe)}" for spec in labelled)
+    timeframe = f"try_element_at(CAST(map({labels}) AS map<string, string>), spec_name)"
+    return [f"{value} AS {name}" for value, name in zip((timeframe, "date_from", "date_to"), PERIOD_COLUMNS)]
+
+
 def _rules(report: Report, specs: Sequence[ReportSpec]) -> list[Rule]:
     """One rule for all the specs that match alike. A rule on an unknown column matches nothing."""
     users = defaultdict(list)
     for spec in specs:
-        users[Key, (spec.id_col,)].append(spec)
-        users[Span, (spec.dates_between_col,)].append(spec)
+        users[Key, (spec.id_col,)].append(spec.spec_name)
+        users[Span, (spec.dates_between_col,)].append(spec.spec_name)
         if spec.key_cols:
             # Where a pull varies in only one of the columns, they can be matched as one key.
             varying = set(spec.key_cols) - {*PERIOD_COLUMNS, TENANT, LOADED_AT}
-            users[EachValue if len(varying) > 1 else Key, tuple(dict.fromkeys(spec.key_cols))].append(spec)
+            users[EachValue if len(varying) > 1 else Key, tuple(spec.key_cols)].append(spec.spec_name)
     known = set(report.columns)
     return [
-        kind(*columns, only=is_of_specs_sql(sharing))
-        for (kind, columns), sharing in users.items()
+        kind(*columns, only=is_of_specs_sql(spec_names))
+        for (kind, columns), spec_names in users.items()
         if known.issuperset(columns)
     ]
-
-
-def _refuse_repeated_names(specs: Sequence[ReportSpec]) -> None:
-    repeated = sorted(name for name, uses in Counter(spec.spec_name for spec in specs).items() if uses > 1)
-    if repeated:
-        raise ValueError(f"Spec names must be unique, but these repeat: {repeated}.")

@@ -22,7 +22,9 @@ def offset_ranges(specs: DataFrame, today: date) -> DataFrame:
 def timeframe_ranges(specs: DataFrame, today: date) -> DataFrame:
     """Give the specs that name a reporting period its ``date_from`` and ``date_to``."""
     periods = specs.select("*", F.inline(timeframes(F.lit(today)))).where("timeframe = data_timeframe")
-    return periods.drop("data_timeframe").withColumnsRenamed({"data_start_date": "date_from", "data_end_date": "date_to"})
+    return periods.drop("data_timeframe").withColumnsRenamed(
+        {"data_start_date": "date_from", "data_end_date": "date_to"}
+    )
 
 
 def sliced(ranges: DataFrame, today: date) -> DataFrame:

@@ -1,11 +1,16 @@
-"""Tables that are stored month by month, so that a refresh rewrites only the months it changes."""
+"""Tables that are stored month by month, so that a refresh rewrites only the months it changes.
+
+Only the labels of months are ever collected, and the calendar bounds their number.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.dates import month_label
+from freshet.functions.dates import NO_MONTH, month_label
 from freshet.operators.columns import select_columns, union_all
-from freshet.operators.merge import Merge
+from freshet.operators.merge import Merge, Span
 from freshet.sinks.store import Draft
 from freshet.workspace import materialize
 
@@ -25,10 +30,16 @@ def month_changes(before: DataFrame, kept: DataFrame, added: DataFrame, column:
 
 
 def months_to_rewrite(changes: DataFrame) -> set[str]:
-    """The labels of the changed months. The calendar bounds their number."""
+    """The labels of the changed months."""
     return {row.month for row in changes.where("rewritten").select("month").collect()}
 
 
+def spanned_months(extents: DataFrame, span: Span, stored: Collection[str]) -> set[str]:
+    """The ``stored`` months that the span of some batch touches, and that of the undated rows."""
+    ranges = extents.select(*map(month_label, span.bounds)).distinct().collect()
+    return {NO_MONTH} | {month for month in stored if any(first <= month <= last for first, last in ranges)}
+
+
 def merge_by_month(draft: Draft, table: str, column: str, merge: Merge, batches: DataFrame) -> DataFrame:
     """Merge ``batches`` into an older table that is stored by the month of ``column``.
 

@@ -2,7 +2,7 @@
 
 A load takes two steps, each of which is published atomically and can be repeated safely:
 
-1. Pages that haven't been seen are parsed, once, and appended to the history of typed records.
+1. Pages that haven't been seen are parsed, once, and appended to the feed's history.
 2. The table is rewound to the oldest pull that has new pages, and the sound pulls from then on are
    merged into it in one pass. With pulls arriving in order, these are just the new ones.
 
@@ -11,38 +11,24 @@ late, twice or split over runs. Runs may overlap: step 1 only appends, and which
 step 2 merges the pages of the others too, so a long backfill can't be starved by short runs.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_label
 from freshet.operators.columns import union_all
-from freshet.operators.keys import latest_batches, lookup
-from freshet.operators.merge import Merge
-from freshet.sinks.monthly import month_changes, months_to_rewrite
-from freshet.sinks.store import Draft, Revision, Store
-from freshet.sources.records import IS_RECORD, MARKS, OPENS_PAGE, Fault, pull_totals
+from freshet.operators.keys import latest_batches
+from freshet.sinks.history import RECORDS, Feed, History, record_pages
+from freshet.sinks.monthly import month_changes, months_to_rewrite, spanned_months
+from freshet.sinks.store import Draft, Store
+from freshet.sources.records import Fault, pull_totals
 from freshet.workspace import new_folder
 
-RECORDS, ROWS, PULLS, LAST_PULLS = "records", "rows", "pulls", "last_pulls"
+ROWS, PULLS, LAST_PULLS = "rows", "pulls", "last_pulls"
 _OUTCOME = f"CASE WHEN fault > {Fault.NONE} THEN 'broken' WHEN records = 0 THEN 'empty' ELSE 'applied' END"
-
-
-@dataclass(frozen=True)
-class Feed:
-    """How landed pages become the rows of one target.
-
-    Pages that are equal in ``page_id`` are copies. ``parse`` turns pages into the form of
-    ``sources.records``, keeping the page id and the batch columns of ``merge``, whose order column
-    is a ``timestamp_ntz``. The target is stored by the month of ``month_of``, if that is given.
-    """
-
-    page_id: str
-    parse: Callable[[DataFrame], DataFrame]
-    merge: Merge
-    month_of: str | None = None
+_IS_APPLIED = "outcome = 'applied'"
+_IS_WITHDRAWN = "was_applied AND outcome = 'broken'"
 
 
 class PullTarget:
@@ -56,17 +42,17 @@ class PullTarget:
         seed: DataFrame | None = None,
         keep_last_pulls: bool = False,
     ):
-        self.path = path or new_folder(spark, "target")
-        self.history = Store(spark, f"{self.path}/history")
-        self.current = Store(spark, f"{self.path}/current")
+        path = path or new_folder(spark, "target")
+        self.history = Store(spark, f"{path}/history")
+        self.current = Store(spark, f"{path}/current")
         self._feed = feed
-        self._order = feed.merge.order
+        self._merge = feed.merge
         self._seeds = [] if seed is None else [seed]
         self._keep_last_pulls = keep_last_pulls
 
     def load(self, pages: DataFrame) -> None:
         """Bring the target up to date with ``pages``, which may include pages of earlier loads."""
-        self.history.update(lambda draft: self._record(draft, pages), commutes=self._shares_no_page)
+        record_pages(self.history, self._feed, pages)
         self.current.update(self._catch_up)
 
     def rows(self) -> DataFrame:
@@ -81,113 +67,84 @@ class PullTarget:
         """The records of each tenant's last applied pull, if the target keeps them."""
         return self.current.read(LAST_PULLS)
 
-    def _record(self, history: Draft, pages: DataFrame) -> None:
-        if history.has(RECORDS):
-            # Decided from ids and times alone, so that the content of old pages is never read.
-            oldest = self._oldest(pages)
-            oldest = oldest and self._oldest(self._unseen(pages, history, oldest))
-            if oldest is None:
-                return
-            pages = self._unseen(pages, history, oldest)
-        records = self._feed.parse(pages.dropDuplicates([self._feed.page_id]))
-        history.append(RECORDS, records, month_label(self._order))
-
-    def _unseen(self, pages: DataFrame, history: Revision, oldest: str) -> DataFrame:
-        seen = self._page_ids(self._recorded_since(history, oldest))
-        return lookup(pages.where(self._since(oldest)), seen, [self._feed.page_id], "anti")
-
-    def _shares_no_page(self, draft: Draft, newer: Revision) -> bool:
-        ours, theirs = (self._page_ids(side.read(RECORDS, since=draft.base)) for side in (draft, newer))
-        return ours.join(theirs, self._feed.page_id, "semi").isEmpty()
-
-    def _page_ids(self, records: DataFrame) -> DataFrame:
-        return records.where(OPENS_PAGE).select(self._feed.page_id)
-
     def _catch_up(self, draft: Draft) -> None:
-        history = self.history.latest()
-        merged = self.history.revision(draft.notes.get("history_revision", 0))
-        if merged.number == history.number:
+        known, merged = self.history.latest(), self._merged_before(draft).revision
+        if known.number == merged.number:
             return
-        draft.notes["history_revision"] = history.number
-        draft.replace(PULLS, self._judge(draft, history.read(RECORDS, since=merged)))
-        pulls = draft.read(PULLS)
+        draft.notes["history_revision"] = known.number
+        draft.replace(PULLS, self._judge_pulls(draft, known.read(RECORDS, since=merged)))
         if draft.has(ROWS):
-            self._replay(draft, history, pulls)
+            self._merge_again(draft, History(self._feed, known))
         else:
-            applied = pulls.where("outcome = 'applied'")
-            batches = self._records_of(applied, history.read(RECORDS))
-            rows = self._feed.merge.survivors(union_all([*self._seeds, batches]), batches, applied)
-            draft.replace(ROWS, rows, month_label(self._feed.month_of) if self._feed.month_of else None)
-            self._keep_last(draft, batches)
+            self._create(draft, History(self._feed, known))
+
+    def _merged_before(self, draft: Draft) -> History:
+        return History(self._feed, self.history.revision(draft.base.notes.get("history_revision", 0)))
 
-    def _judge(self, draft: Draft, arrived: DataFrame) -> DataFrame:
+    def _judge_pulls(self, draft: Draft, arrived: DataFrame) -> DataFrame:
         """The table of pulls, after adding the ``arrived`` records to what is known of each."""
-        merge = self._feed.merge
-        pulls = merge.extents(arrived, *pull_totals()).selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
+        pulls = self._merge.extents(arrived, *pull_totals())
+        pulls = pulls.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
         if draft.has(PULLS):
-            known = draft.read(PULLS).selectExpr("* EXCEPT (was_applied)", "outcome = 'applied' AS was_applied")
-            totals = {"pages": "sum", "records": "sum", "fault": "max"}
-            for span in merge.spans:
-                totals |= dict(zip(span.bounds, ("min", "max")))
-            totals |= {"run_no": "max", "was_applied": "max"}
+            known = draft.read(PULLS).withColumn("was_applied", F.expr(_IS_APPLIED))
+            bounds = {name: edge for span in self._merge.spans for name, edge in zip(span.bounds, ("min", "max"))}
+            totals = {"pages": "sum", "records": "sum", "fault": "max", **bounds, "run_no": "max", "was_applied": "any"}
             combined = [F.expr(f"{combine}({name}) AS {name}") for name, combine in totals.items()]
-            pulls = union_all([known, pulls]).groupBy(*merge.batch_columns).agg(*combined)
+            pulls = union_all([known, pulls]).groupBy(*self._merge.batch_columns).agg(*combined)
         return pulls.selectExpr("*", f"{_OUTCOME} AS outcome")
 
-    def _replay(self, draft: Draft, history: Revision, pulls: DataFrame) -> None:
-        """Merge again from the oldest pull that has new pages, rewriting only the changed months."""
-        merge, month_of = self._feed.merge, self._feed.month_of
-        is_withdrawn = "was_applied AND outcome = 'broken'"
-        news = pulls.where(f"run_no = {draft.number}")
-        oldest, any_withdrawn = news.selectExpr(f"string(min({self._order}))", f"any({is_withdrawn})").first()
+    def _create(self, draft: Draft, history: History) -> None:
+        applied = draft.read(PULLS).where(_IS_APPLIED)
+        batches = history.records_of(applied)
+        rows = self._merge.used_by(applied).survivors(union_all([*self._seeds, batches]), batches, applied)
+        draft.replace(ROWS, rows, month_label(self._feed.month_of) if self._feed.month_of else None)
+        self._keep_last(draft, batches)
+
+    def _merge_again(self, draft: Draft, history: History) -> None:
+        pulls = draft.read(PULLS)
+        news = pulls.where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
+        oldest, any_withdrawn = news.selectExpr(f"min({self._merge.order})", f"any({_IS_WITHDRAWN})").first()
         if oldest is None:
             return
-        is_recent = self._since(oldest)
-        is_settled = f"{self._order} IS NULL OR NOT {is_recent}"
-        applied = pulls.where("outcome = 'applied'")
-        recent_pulls = applied.where(is_recent)
-        arrivals = recent = self._records_of(recent_pulls, self._recorded_since(history, oldest))
-
+        is_recent = self._feed.pulled_since(oldest)
+        arrivals = recent = history.records_of(pulls.where(_IS_APPLIED), oldest)
         if any_withdrawn:
-            # A late page broke a pull that had been applied: what that pull removed comes back.
-            earlier = self._records_of(applied, history.read(RECORDS).where(is_settled))
-            withdrawn = self._records_of(pulls.where(is_withdrawn), self._as_merged(draft, oldest))
-            removed = merge.removed(union_all([*self._seeds, earlier]), withdrawn)
-            arrivals = union_all([recent, merge.survivors(removed, earlier, applied.where(is_settled))])
-            self._keep_last(draft, union_all([earlier, recent]))
-        elif self._keep_last_pulls:
-            self._keep_last(draft, union_all([draft.read(LAST_PULLS).where(is_settled), recent]))
-
-        def survivors(*tables: DataFrame) -> DataFrame:
-            return merge.survivors(union_all(tables), recent, recent_pulls)
-
-        stored = draft.read(ROWS)
-        if month_of is None:
-            draft.replace(ROWS, survivors(stored.where(is_settled), arrivals))
-        elif months := months_to_rewrite(month_changes(stored, survivors(stored.where(is_settled)), arrivals, month_of)):
-            rows = survivors(draft.read(ROWS, months).where(is_settled), arrivals)
-            draft.replace_parts(ROWS, rows, month_label(month_of), months)
-
-    def _as_merged(self, draft: Draft, oldest: str) -> DataFrame:
-        """The recent records as the previous run knew them."""
-        return self._recorded_since(self.history.revision(draft.base.notes["history_revision"]), oldest)
+            arrivals = union_all([recent, self._given_back(draft, history, oldest)])
+            self._keep_last(draft, history.records_of(pulls.where(_IS_APPLIED)))
+        elif draft.has(LAST_PULLS):
+            self._keep_last(draft, union_all([draft.read(LAST_PULLS).where(~is_recent), recent]))
+        self._rewrite(draft, oldest, recent, arrivals)
+
+    def _given_back(self, draft: Draft, history: History, oldest: datetime) -> DataFrame:
+        """The rows from before ``oldest`` that were removed by pulls which a late page has now broken."""
+        pulls = draft.read(PULLS)
+        as_applied = draft.base.read(PULLS).join(pulls.where(_IS_WITHDRAWN), self._merge.batch_columns, "semi")
+        withdrawn = self._merged_before(draft).records_of(as_applied, oldest)
+        earlier_pulls = pulls.where(_IS_APPLIED).where(~self._feed.pulled_since(oldest))
+        earlier = history.records_of(earlier_pulls)
+        removed = self._merge.removed(union_all([*self._seeds, earlier]), withdrawn, as_applied)
+        return self._merge.survivors(removed, earlier, earlier_pulls)
+
+    def _rewrite(self, draft: Draft, oldest: datetime, recent: DataFrame, arrivals: DataFrame) -> None:
+        """Put ``arrivals`` in place of the rows from ``oldest`` on, and apply the ``recent`` records."""
+        is_recent, column = self._feed.pulled_since(oldest), self._feed.month_of
+        recent_pulls = draft.read(PULLS).where(is_recent).where(f"was_applied OR {_IS_APPLIED}")
+        merge = self._merge.used_by(recent_pulls)
+
+        def merged(stored: DataFrame, *added: DataFrame) -> DataFrame:
+            settled = stored.where(F.isnull(self._merge.order) | ~is_recent)
+            return merge.survivors(union_all([settled, *added]), recent, recent_pulls.where(_IS_APPLIED))
+
+        if column is None:
+            draft.replace(ROWS, merged(draft.read(ROWS), arrivals))
+            return
+        if span := merge.sole_span(column):
+            months = spanned_months(recent_pulls, span, draft.parts(ROWS))
+        else:
+            months = months_to_rewrite(month_changes(draft.read(ROWS), merged(draft.read(ROWS)), arrivals, column))
+        draft.replace_parts(ROWS, merged(draft.read(ROWS, months), arrivals), month_label(column), months)
 
     def _keep_last(self, draft: Draft, batches: DataFrame) -> None:
-        if self._keep_last_pulls:
-            merge = self._feed.merge
-            draft.replace(LAST_PULLS, latest_batches(batches, merge.scoped(), [merge.order, *merge.request]))
-
-    def _records_of(self, pulls: DataFrame, recorded: DataFrame) -> DataFrame:
-        identity = self._feed.merge.batch_columns
-        records = lookup(recorded.where(IS_RECORD), pulls.select(*identity), identity, "semi")
-        return records.drop(self._feed.page_id, *MARKS)
-
-    def _recorded_since(self, history: Revision, oldest: str) -> DataFrame:
-        months = {month for month in history.parts(RECORDS) if month >= oldest[: len("yyyy-MM")]}
-        return history.read(RECORDS, months).where(self._since(oldest))
-
-    def _oldest(self, pages: DataFrame) -> str | None:
-        return pages.selectExpr(f"string(min({self._order}))").first()[0]
-
-    def _since(self, oldest: str) -> str:
-        return f"({self._order} >= TIMESTAMP_NTZ '{oldest}')"
+        if self._keep_last_pulls or draft.has(LAST_PULLS):
+            order = [self._merge.order, *self._merge.request]
+            draft.replace(LAST_PULLS, latest_batches(batches, self._merge.scoped(), order))

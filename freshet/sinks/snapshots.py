@@ -38,14 +38,14 @@ def save_snapshot(
     report_date = taken_at.astimezone(ZoneInfo(zone)).date()
     stamps = {TAKEN_AT: F.lit(taken_at), REPORT_DATE: F.lit(report_date), WRITER: F.lit(writer)}
     stamped = filter_rows(rows, conditions).withColumns(stamps)
-    day = F.lit(report_date.isoformat())
+    day = report_date.isoformat()
 
     def write(draft: Draft) -> None:
         if reset:
             draft.drop(table)
         copy = conform(stamped, draft.schema(table)) if draft.has(table) else stamped
         if daily:
-            draft.replace_parts(table, copy, day, {report_date.isoformat()})
+            draft.replace_parts(table, copy, day, {day})
         else:
             draft.append(table, copy, day)
 

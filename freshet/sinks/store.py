@@ -13,12 +13,15 @@ from copy import deepcopy
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.sinks.files import Folder, ScratchFolder
 from freshet.workspace import new_folder
 
 Result = TypeVar("Result")
+# The part that each row belongs to, or that all of them do, in text that can name a folder.
+Label = Column | str
 MAX_ATTEMPTS = 20
 _PART = "_part"
 
@@ -70,20 +73,20 @@ class Draft(Revision):
         self.base = base
         self._data = data
 
-    def replace(self, table: str, rows: DataFrame, part_by: Column | None = None) -> None:
-        """Create a table, or replace its rows and its schema. ``part_by`` gives plain labels."""
+    def replace(self, table: str, rows: DataFrame, part_by: Label | None = None) -> None:
+        """Create a table, or replace its rows and its schema."""
         self._list(table, rows.schema, self._write(rows, part_by, cluster=True))
 
-    def append(self, table: str, rows: DataFrame, part_by: Column | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, part_by: Label | None = None) -> None:
         """Add rows to a table, creating it if need be. Stored files stay as they are."""
         rows = self._as_stored(table, rows)
         self._list(table, rows.schema, self.folders(table) + self._write(rows, part_by, cluster=False))
 
-    def replace_parts(self, table: str, rows: DataFrame, part_by: Column, parts: Collection[str]) -> None:
+    def replace_parts(self, table: str, rows: DataFrame, part_by: Label, parts: Collection[str]) -> None:
         """Put ``rows`` in place of ``parts``; a part that gets none is gone. Other files stay."""
         rows = self._as_stored(table, rows)
         kept = [folder for folder in self.folders(table) if _part_of(folder) not in parts]
-        self._list(table, rows.schema, kept + self._write(rows, part_by, cluster=len(parts) > 1))
+        self._list(table, rows.schema, kept + self._write(rows, part_by, cluster=True))
 
     def drop(self, table: str) -> None:
         self.contents["tables"].pop(table, None)
@@ -106,13 +109,13 @@ class Draft(Revision):
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.contents["tables"][table] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def _write(self, rows: DataFrame, part_by: Column | None, cluster: bool) -> list[str]:
+    def _write(self, rows: DataFrame, part_by: Label | None, cluster: bool) -> list[str]:
         name = self._data.new_name()
         if part_by is None:
             rows.write.parquet(self._data.path(name))
             return [name]
-        labelled = rows.withColumn(_PART, part_by)
-        if cluster:
+        labelled = rows.withColumn(_PART, F.lit(part_by))
+        if cluster and isinstance(part_by, Column):
             # Small parts become one file each, and a large part is split over many tasks.
             labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(self._data.path(name))
@@ -150,6 +153,17 @@ class Store:
         self.update(lambda draft: draft.replace(table, rows))
         return self.read(table)
 
+    def superseded_folders(self, keep_revisions: int) -> list[str]:
+        """The folders that only revisions before the last ``keep_revisions`` list.
+
+        A store never deletes what was once published, as somebody may still be reading it. These
+        are the folders that a retention job may remove.
+        """
+        revisions = [self.revision(number) for number in range(1, self.latest().number + 1)]
+        listed = [{folder for table in each.contents["tables"] for folder in each.folders(table)} for each in revisions]
+        superseded = set().union(*listed).difference(*listed[-max(keep_revisions, 1) :])
+        return [self.folder.path(f"data/{folder}") for folder in sorted(superseded)]
+
     def update(
         self, change: Callable[[Draft], Result], commutes: Callable[[Draft, Revision], bool] | None = None
     ) -> Result:

@@ -31,7 +31,9 @@ def grid_records(grids: DataFrame, cells: Sequence[Cell], deleted: str) -> DataF
     Absent positions and cells are null, and of two positions with one name the first counts.
     """
     carried = _carried(grids)
-    positions = {f"_at{n}": f"int(array_position({NAMES}, {literal_sql(cell.source)})) - 1" for n, cell in enumerate(cells)}
+    positions = {
+        f"_at{n}": f"int(array_position({NAMES}, {literal_sql(cell.source)})) - 1" for n, cell in enumerate(cells)
+    }
     picked = f"array({', '.join(f'get(_line, {at})' for at in positions)})"
     # Few lines need cleaning, and one search of a whole line is cheaper than one of each cell.
     is_dirty = " OR ".join(f"contains(_joined, {literal_sql(character)})" for character in deleted)

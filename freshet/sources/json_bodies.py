@@ -40,7 +40,9 @@ def json_records(bodies: DataFrame, levels: Mapping[str, StructType]) -> DataFra
     # for. That tells a bad value from bad syntax, and from oddities that concern no column.
     rows = (
         bodies.selectExpr("*", f"{document_sql('body', typed)} AS _fitting")
-        .selectExpr("*", f"IF(_fitting IS NULL, try_cast({document_sql('body', 'variant')} AS {untyped}), NULL) AS _loose")
+        .selectExpr(
+            "*", f"IF(_fitting IS NULL, try_cast({document_sql('body', 'variant')} AS {untyped}), NULL) AS _loose"
+        )
         .selectExpr(
             "* EXCEPT (body, _fitting, _loose)",
             f"coalesce(_fitting, {document_sql('to_json(_loose)', typed)}) AS _element",
@@ -85,7 +87,9 @@ def _step_down(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
             value = iso_date_sql(raw)
             misfits.append(f"{value} IS NULL AND {raw} IS NOT NULL")
         values.append(f"{value} AS {name_sql('_'.join(path))}")
-    elements = rows.selectExpr("* EXCEPT (_element)", f"posexplode_outer({name_sql('_element', name)}) AS (_at, _child)")
+    elements = rows.selectExpr(
+        "* EXCEPT (_element)", f"posexplode_outer({name_sql('_element', name)}) AS (_at, _child)"
+    )
     return elements.withColumnRenamed("_child", "_element").selectExpr(
         f"* EXCEPT (_at, {', '.join(MARKS)})",
         f"_at IS NOT NULL AS {IS_RECORD}",

@@ -37,6 +37,10 @@ class Page(NamedTuple):
     total_records: int
 
 
+# Called with a request, a page number from 1 and a page size. None stands for a failed request.
+PageFetcher = Callable[[dict, int, int], Page | None]
+
+
 class Answer(NamedTuple):
     """The status and body of a response."""
 
@@ -87,18 +91,16 @@ class Pacing:
 
 
 def fetch_report_pages(
-    requests: DataFrame,
-    fetch_page: Callable[[dict, int, int], Page | None],
-    page_size: int = PAGE_SIZE,
-    connections: int = 8,
+    requests: DataFrame, fetch_page: PageFetcher, page_size: int = PAGE_SIZE, connections: int | None = None
 ) -> DataFrame:
     """Fetch all pages for each row of ``requests``, such as a tenant with a slice of dates.
 
-    ``fetch_page(request, page_no, page_size)`` counts pages from 1 and gives None for a failure.
     The result has the request's columns, ``page_no`` and the envelope columns ``fields`` and
     ``data``, which are null for a failed page. First pages tell how many follow, and the rest are
-    spread over all connections, so that a very large request doesn't tie up a single one.
+    spread over all connections, so that a very large request doesn't tie up a single one. By
+    default there is one connection per core.
     """
+    connections = connections or requests.sparkSession.sparkContext.defaultParallelism
 
     def fetch(request: dict) -> dict:
         page = fetch_page(request, request["page_no"], page_size)
@@ -115,7 +117,7 @@ def fetch_report_pages(
     return first.union(materialize(_ask(following, fetch, answer, connections, per_batch=4))).drop("_pages")
 
 
-def fetch_documents(requests: DataFrame, fetch: Callable[[dict], Answer], pacing: Pacing = Pacing()) -> DataFrame:
+def fetch_documents(requests: DataFrame, fetch: Callable[[dict], Answer], pacing: Pacing) -> DataFrame:
     """Add ``http_status`` and ``body`` to each row of ``requests``. Write the result before using it."""
     paced = None
 

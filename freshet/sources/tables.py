@@ -68,10 +68,15 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies, as a single file or as a folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema if any."""
+    """Scan a table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    return reader.parquet(table_path(data_dir, table))
 
 
 def scan_table(

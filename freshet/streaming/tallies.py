@@ -46,7 +46,9 @@ def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
     its folder and a tag may move to a folder that is listed later.
     """
     facts = listed_items(listing).dropDuplicates(["id"]).selectExpr(
-        "id", "modified_at", "stack(2, 'tag', properties_user_id, 'folder', IF(is_folder, NULL, parent_id)) AS (kind, key)"
+        "id",
+        "modified_at",
+        "stack(2, 'tag', properties_user_id, 'folder', IF(is_folder, NULL, parent_id)) AS (kind, key)",
     )
     tallies = (
         facts.where("key IS NOT NULL")

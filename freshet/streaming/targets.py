@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.hr.loads import open_endpoint
-from freshet.jobs.reports.refresh import CALLS, open_target
+from freshet.jobs.reports.refresh import landed_pages, open_target
 from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOBS, STAGED_COLUMNS, stamped
 from freshet.plans.hr import ENDPOINTS, responses_of
-from freshet.plans.reports import REPORTS, is_of_specs_sql
-from freshet.sinks.pull_target import Feed, PullTarget
+from freshet.plans.reports import REPORTS
+from freshet.sinks.history import Feed
+from freshet.sinks.pull_target import PullTarget
 from freshet.sources.records import as_records
 from freshet.sources.tables import read_table
 from freshet.streaming.replay import replay
@@ -37,9 +38,8 @@ def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_calls_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream raw report pages into the call log. A late page that breaks a pull takes it back."""
-    target = open_target(spark, data_dir, "calls", [CALLS], output_dir)
-    pages = read_table(spark, data_dir, "report_pages").where(is_of_specs_sql([CALLS]))
-    replay(pages, lambda landing: keep_current(landing, target))
+    target = open_target(spark, data_dir, "calls", output_dir)
+    replay(landed_pages(spark, data_dir, ["calls"]), lambda landing: keep_current(landing, target))
     return target.rows().select(*REPORTS["calls"].columns)
 
 

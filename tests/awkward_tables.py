@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime, timedelta
 from random import Random
 
 from freshet.plans.hr import ENDPOINTS, CsvLayout
-from freshet.plans.reports import PERIOD_COLUMNS, REPORTS
+from freshet.plans.reports import REPORTS
+from freshet.plans.specs import PERIOD_COLUMNS
 from freshet.sources.listing import FOLDER_TYPE
 
 TENANTS = ["a", "B", "é/1", ""]
@@ -33,7 +34,18 @@ TIMES = [
 SPECS = [
     ("jobs_scheduled", "jobs", "15min", -14, 365, None, True, "job_id", "scheduled_date", []),
     ("jobs_created", "jobs", "15min", 0, -7, None, True, "job_id", "created_date", None),
-    ("jobs_completed", "jobs", "hourly", -21, None, None, True, "no_such_column", "completion_date", ["status", "job_id"]),
+    (
+        "jobs_completed",
+        "jobs",
+        "hourly",
+        -21,
+        None,
+        None,
+        True,
+        "no_such_column",
+        "completion_date",
+        ["status", "job_id"],
+    ),
     ("jobs_appointments", "jobs", "daily", -89, 7, None, True, None, None, ["job_id"]),
     ("jobs_scheduled_backfill", "jobs", "weekly", -90, -87, None, True, "job_id", "scheduled_date", [None]),
     ("jobs_created_backfill", "jobs", "manual", -365, 0, None, False, "job_id", "created_date", []),
@@ -84,7 +96,9 @@ def _with_copies(random: Random, rows: list) -> list:
 
 def _some(random: Random, make, most: int = 3) -> list | None:
     """A list that may be null or empty and may hold nulls."""
-    return None if random.random() < 0.1 else [make() if random.random() < 0.9 else None for _ in range(random.randint(0, most))]
+    return None if random.random() < 0.1 else [
+        make() if random.random() < 0.9 else None for _ in range(random.randint(0, most))
+    ]
 
 
 def _job(random: Random) -> dict:
@@ -132,7 +146,9 @@ def _report_pages(random: Random) -> list[dict]:
 def _envelope(random: Random, cells: list) -> dict:
     spellings = [str, str.upper, lambda name: name.replace("_by_", " / ").replace("pct", "%").replace("_", " ").title()]
     columns = [(random.choice(spellings)(cell.source), cell.data_type) for cell in cells if random.random() < 0.95]
-    columns += random.sample([*columns, (None, "string"), ("Tenant ID", "string"), ("\t Zone (Svc.) - A ", "string")], 2)
+    columns += random.sample(
+        [*columns, (None, "string"), ("Tenant ID", "string"), ("\t Zone (Svc.) - A ", "string")], 2
+    )
     random.shuffle(columns)
 
     def record() -> list:
@@ -147,8 +163,19 @@ def _envelope(random: Random, cells: list) -> dict:
 
 def _material(random: Random, number: int) -> dict:
     vendor_ids = [None, 7.75, -7.75, float("nan"), float("inf"), 2.0**40, 2.0**63, -(2.0**62)]
-    times = [None, "2024-02-29", "2024-2-9", "2023-02-29T10:00:00", "2024-03-10T02:30:00.5-04:00", "2024-03-10T25:00:00"]
-    vendor = {"id": random.choice(vendor_ids), "vendor_id": random.choice(vendor_ids), "vendor_name": random.choice(TEXTS)}
+    times = [
+        None,
+        "2024-02-29",
+        "2024-2-9",
+        "2023-02-29T10:00:00",
+        "2024-03-10T02:30:00.5-04:00",
+        "2024-03-10T25:00:00",
+    ]
+    vendor = {
+        "id": random.choice(vendor_ids),
+        "vendor_id": random.choice(vendor_ids),
+        "vendor_name": random.choice(TEXTS),
+    }
     return {
         "id": number,
         "code": random.choice(["2024-13-01", "2024-1-1 x", " 2024-01-01"]),
@@ -166,13 +193,22 @@ def _hr_responses(random: Random) -> list[dict]:
     responses = []
     for name, endpoint in ENDPOINTS.items():
         for fetched_at in PULL_TIMES + random.sample(PULL_TIMES, 4):
-            body = _csv_body(random, endpoint.layout) if isinstance(endpoint.layout, CsvLayout) else _json_body(random, name)
+            body = _csv_body(random, endpoint.layout) if isinstance(
+                endpoint.layout, CsvLayout
+            ) else _json_body(random, name)
             body = random.choices([body, None, "", body[: len(body) // 2]], [40, 1, 1, 1])[0]
             responses.append({"endpoint": name, "fetched_at": fetched_at, "body": body})
     for employee_id in [None, *PEOPLE, *PEOPLE]:
         job = json.dumps({"default_job": {"id": random.choice([*IDS, "3", 2.5])}})
         body = random.choices([job, job[:-1], job + "}", "[]", None], [9, 1, 1, 1, 1])[0]
-        responses.append({"endpoint": "pay_info", "employee_id": employee_id, "fetched_at": random.choice(PULL_TIMES[:2]), "body": body})
+        responses.append(
+            {
+                "endpoint": "pay_info",
+                "employee_id": employee_id,
+                "fetched_at": random.choice(PULL_TIMES[:2]),
+                "body": body,
+            }
+        )
     return [
         response | {"response_id": number, "http_status": 200 if random.random() < 0.9 else 503}
         for number, response in enumerate(responses)
@@ -194,7 +230,9 @@ def _csv_body(random: Random, layout: CsvLayout) -> str:
     def field(data_type: str) -> str:
         text = random.choice(values[data_type]) if random.random() < 0.995 else "5/1/2024"
         needs_quotes = any(character in text for character in ',"\n') or random.random() < 0.1
-        return " " * (layout.padded * random.randint(0, 2)) + ('"' + text.replace('"', '""') + '"' if needs_quotes else text)
+        return " " * (layout.padded * random.randint(0, 2)) + (
+            '"' + text.replace('"', '""') + '"' if needs_quotes else text
+        )
 
     lines = [",".join(f" {name.replace('_', ' ').title()} " for name, _ in columns)]
     for _ in range(random.randint(0, 6)):
@@ -227,10 +265,16 @@ def _json_body(random: Random, endpoint: str) -> str:
         return {name: value for name, value in fields.items() if random.random() < 0.9}
 
     def entry_set() -> dict:
-        return {"employee": {"account_id": pick([None, 1, 2, 3])}, "start_date": day(), "time_entries": _some(random, record, 6)}
+        return {
+            "employee": {"account_id": pick([None, 1, 2, 3])},
+            "start_date": day(),
+            "time_entries": _some(random, record, 6),
+        }
 
     name = next(iter(ENDPOINTS[endpoint].layout.levels))
-    return json.dumps({name: _some(random, entry_set if endpoint == "time_entries" else record, 5)}, indent=random.choice([None, 1]))
+    return json.dumps(
+        {name: _some(random, entry_set if endpoint == "time_entries" else record, 5)}, indent=random.choice([None, 1])
+    )
 
 
 def _cost_center(random: Random) -> dict:
@@ -242,7 +286,10 @@ def _people(random: Random) -> dict[str, list]:
         return {"name": random.choice([None, "Technician Level", "technician level"]), "value": random.choice(TEXTS)}
 
     def manager(person: int) -> dict:
-        return {"index": random.choice([None, 0]), "empl_ref": {"account_id": random.choice([None, 99, *[person - 1] * 9, person + 1])}}
+        return {
+            "index": random.choice([None, 0]),
+            "empl_ref": {"account_id": random.choice([None, 99, *[person - 1] * 9, person + 1])},
+        }
 
     statuses = [None, "Active", "Active", "active ", "Terminated"]
     details = [
@@ -266,7 +313,13 @@ def _people(random: Random) -> dict[str, list]:
 
 def _files(random: Random) -> dict[str, list]:
     ids = ["root-live", *(f"{random.choice('aZé😀')}{number}" for number in range(90))]
-    times = ["2024-03-10T06:59:59.999Z", "2024-03-24T04:30:00.000Z", "2024-11-03T05:30:00.000Z", "2024-02-30T00:00:00.000Z", "soon"]
+    times = [
+        "2024-03-10T06:59:59.999Z",
+        "2024-03-24T04:30:00.000Z",
+        "2024-11-03T05:30:00.000Z",
+        "2024-02-30T00:00:00.000Z",
+        "soon",
+    ]
 
     def item(number: int) -> dict:
         is_staff_folder = number < 30
@@ -287,6 +340,7 @@ def _files(random: Random) -> dict[str, list]:
         "file_listing": _with_copies(random, [item(number) for number in range(len(ids))]),
         "file_contents": [(id, random.choice([None, b"", b"\x00\xff", id.encode(), b"same"])) for id in ids[:-5]],
         "avatar_registry": [
-            (person, random.choice([None, "gone", *ids[28:]]), "old", random.choice(updated)) for person in range(10, 28)
+            (person, random.choice([None, "gone", *ids[28:]]), "old", random.choice(updated))
+            for person in range(10, 28)
         ],
     }

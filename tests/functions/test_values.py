@@ -35,7 +35,13 @@ READINGS = {
         **dict.fromkeys(["2024-11-03T05:30:00Z", "2024-11-03T05:30:00.250", "2024-11-31T05:30:00.250Z"]),
     },
     values.us_date_sql: {"02/29/2024": date(2024, 2, 29), **dict.fromkeys(["2/9/2024", "29/02/2024", "02/29/2023"])},
-    values.has_date_prefix_sql: {"2024-2-9": True, "2024-02-09 x": True, "2024-2-9 x": False, "2024-13-01": False, None: False},
+    values.has_date_prefix_sql: {
+        "2024-2-9": True,
+        "2024-02-09 x": True,
+        "2024-2-9 x": False,
+        "2024-13-01": False,
+        None: False,
+    },
 }
 
 

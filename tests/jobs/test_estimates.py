@@ -22,7 +22,8 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize(
-    "job, statement", [(approx_column_profile, "exact_column_profile"), (approx_timeframe_customers, "exact_timeframe_customers")]
+    "job, statement",
+    [(approx_column_profile, "exact_column_profile"), (approx_timeframe_customers, "exact_timeframe_customers")],
 )
 def test_distinct_counts_are_within_five_percent(spark, data_dir, job, statement):
     estimated = {row[:-1]: row[-1] for row in bag(job(spark, data_dir))}

@@ -21,7 +21,9 @@ from tests.awkward_tables import SPECS
 from tests.support import assert_rows, run_sql, write_tables
 
 
-@pytest.mark.parametrize("job", [hr_daily_run, wide_employee_table, avatar_sync, refresh_and_snapshot, stream_calls_refresh])
+@pytest.mark.parametrize(
+    "job", [hr_daily_run, wide_employee_table, avatar_sync, refresh_and_snapshot, stream_calls_refresh]
+)
 def test_running_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = job(spark, awkward_dir, str(tmp_path)).toArrow()
     assert first.num_rows
@@ -36,14 +38,18 @@ def test_no_national_identifier_is_stored(spark, awkward_dir, tmp_path):
 
 def test_runs_by_tenant_and_cadence_add_up_to_a_whole_run(spark, awkward_dir, tmp_path):
     def run(folder, cadences, tenants):
-        return run_reports(spark, awkward_dir, str(tmp_path / folder), cadences, tenants, ["invoice_items"])["invoice_items"]
+        return run_reports(
+            spark, awkward_dir, str(tmp_path / folder), cadences, tenants, ["invoice_items"]
+        )["invoice_items"]
 
     only_some = run("parts", ["daily"], ["a"]).pulls()
     assert_rows(only_some.select("tenant_id", only_some.spec_name.endswith("backfill")).distinct(), [("a", False)])
     assert_rows(run("parts", None, None).rows(), run("whole", None, None).rows())
 
 
-@pytest.mark.parametrize("options, named", [({"tenants": ["a", "nobody"]}, "nobody"), ({"cadences": ["yearly"]}, "yearly")])
+@pytest.mark.parametrize(
+    "options, named", [({"tenants": ["a", "nobody"]}, "nobody"), ({"cadences": ["yearly"]}, "yearly")]
+)
 def test_unknown_tenants_and_cadences_are_refused(spark, awkward_dir, tmp_path, options, named):
     with pytest.raises(ValueError, match=named):
         run_reports(spark, awkward_dir, str(tmp_path), **options)
@@ -63,11 +69,15 @@ def test_the_first_pull_fixes_the_schema_for_good(spark, tmp_path):
         data_dir = write_tables(tmp_path / "in", report_pages=pages)
         return first_load_inferred_target(spark, data_dir, str(tmp_path / "out"), "new", ["no."])
 
-    first = page(3, ["No.", "Rate %", "Seen", "Blank", "Tenant ID"], ["1", "0.5", "2024-05-01T08:00:00Z", "", "x"], ["2", "7"])
+    first = page(
+        3, ["No.", "Rate %", "Seen", "Blank", "Tenant ID"], ["1", "0.5", "2024-05-01T08:00:00Z", "", "x"], ["2", "7"]
+    )
     types = load(page(2, ["Empty"]), first).dtypes
     assert types[:4] == [("no.", "bigint"), ("rate_pct", "double"), ("seen", "timestamp_ntz"), ("blank", "string")]
 
-    late, extended, unfit = page(1, ["No."], ["3"]), page(4, ["Extra", "NO."], ["x", "2.0"]), page(5, ["No."], ["1"], ["junk"])
+    late, extended, unfit = page(1, ["No."], ["3"]), page(4, ["Extra", "NO."], ["x", "2.0"]), page(
+        5, ["No."], ["1"], ["junk"]
+    )
     table = load(late, first, extended, unfit)
     assert table.dtypes == types
     assert_rows(table.select("`no.`", "rate_pct", "tenant_id"), [(1, 0.5, "a"), (2, None, "a"), (3, None, "a")])
@@ -84,12 +94,16 @@ def test_created_folders_are_not_created_again(spark, awkward_dir, tmp_path):
     assert employee_folder_creation(spark, awkward_dir, str(tmp_path / "out")).count()
     listing = Store(spark, str(tmp_path / "out")).read("file_listing").toArrow().to_pylist()
     employees = run_sql(awkward_dir, "FROM employees").to_pylist()
-    assert employee_folder_creation(spark, write_tables(tmp_path / "in", file_listing=listing, employees=employees)).isEmpty()
+    assert employee_folder_creation(
+        spark, write_tables(tmp_path / "in", file_listing=listing, employees=employees)
+    ).isEmpty()
 
 
 def test_a_probe_shows_one_real_row(spark, awkward_dir, empty_dir):
     (probe,) = table_probe(spark, awkward_dir).toArrow().to_pylist()
-    assert probe in run_sql(awkward_dir, "SELECT 0 copy_rows, 23 copy_columns, job_id, tenant_id, status FROM service_jobs").to_pylist()
+    assert probe in run_sql(
+        awkward_dir, "SELECT 0 copy_rows, 23 copy_columns, job_id, tenant_id, status FROM service_jobs"
+    ).to_pylist()
     assert table_probe(spark, empty_dir).isEmpty()
 
 

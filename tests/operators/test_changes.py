@@ -31,7 +31,9 @@ def test_net_changes_count_copies_and_treat_nulls_as_equal(spark):
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
-    seen = frame(spark, "id int, pull int, value double", [(1, *row) for row in enumerate([None, None, NAN, NAN, NAN, None])])
+    seen = frame(
+        spark, "id int, pull int, value double", [(1, *row) for row in enumerate([None, None, NAN, NAN, NAN, None])]
+    )
     assert_rows(
         version_history(seen, ["id"], "pull", ["value"]),
         [(1, 1, None, 0, 2, 2), (1, 2, NAN, 2, 5, 3), (1, 3, None, 5, None, 1)],

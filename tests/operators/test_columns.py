@@ -32,7 +32,9 @@ def test_constants_and_stamps_override_cells(spark):
 
 
 def test_cleaning_touches_only_what_it_should(spark):
-    rows = frame(spark, "`a.b` string, number double, list array<int>", [("a\tb\n", float("nan"), [1, None]), ("\n", 1.5, [])])
+    rows = frame(
+        spark, "`a.b` string, number double, list array<int>", [("a\tb\n", float("nan"), [1, None]), ("\n", 1.5, [])]
+    )
     assert_rows(columns.sanitize_for_load(rows), [("a\tb", None, "[1,null]"), (None, 1.5, "[]")])
     assert_rows(columns.strip_control_characters(rows), [("ab", float("nan"), [1, None]), (None, 1.5, [])])
 
@@ -55,7 +57,9 @@ def test_batches_take_the_columns_and_types_of_their_target(spark):
 def test_children_two_levels_down_carry_their_parent(spark):
     schema = "owner struct<id: int>, sets array<struct<entries: array<struct<value: struct<id: int>>>>>"
     sets = [{"entries": [{"value": {"id": 5}}, None]}, {"entries": []}, None]
-    children = explode_with_meta(frame(spark, schema, [({"id": 1}, sets), ({"id": 2}, None)]), ["sets", "entries"], ["owner.id"])
+    children = explode_with_meta(
+        frame(spark, schema, [({"id": 1}, sets), ({"id": 2}, None)]), ["sets", "entries"], ["owner.id"]
+    )
     assert children.columns == ["owner_id", "value_id"]
     assert_rows(children, [(1, 5), (1, None)])
 

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from freshet.operators.hierarchy import walk_to_top, with_ancestors
+from freshet.operators.hierarchy import ancestors, walk_to_top
 from tests.support import assert_rows, frame
 
 
@@ -40,9 +40,9 @@ def test_walks_equal_following_links_one_by_one(spark, shape):
     assert_rows(walk_to_top(nodes, path_of="id", weight="id"), expected)
 
 
-@pytest.mark.parametrize("shape", ["tangle", "loops with tails"])
+@pytest.mark.parametrize("shape", PARENTS)
 def test_every_ancestor_is_reached_once(spark, shape):
     parents = PARENTS[shape]
     nodes = frame(spark, "id int, parent_id int", parents.items())
-    reached = with_ancestors(nodes.selectExpr("id", "id AS start"), nodes).where("id >= 0")
+    reached = ancestors(nodes).join(nodes.selectExpr("id AS ancestor_id"), "ancestor_id", "semi")
     assert_rows(reached, [(above, node) for node in parents for above in walk(parents, node)[0]])

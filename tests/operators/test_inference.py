@@ -36,7 +36,9 @@ def test_typed_times_agree_with_strptime(spark):
 
 def test_counting_times_of_the_sample_agree_with_strptime(spark, sample_dir):
     materials = run_sql(sample_dir, "SELECT id, last_counted FROM materials").to_pylist()
-    assert_rows(validate_datetimes(spark, sample_dir), [(row["id"], *by_strptime(row["last_counted"])) for row in materials])
+    assert_rows(
+        validate_datetimes(spark, sample_dir), [(row["id"], *by_strptime(row["last_counted"])) for row in materials]
+    )
 
 
 def test_the_first_type_that_fits_every_value_wins(spark):
@@ -49,7 +51,9 @@ def test_the_first_type_that_fits_every_value_wins(spark):
 
 
 def test_one_time_anywhere_converts_its_column(spark):
-    rows = frame(spark, "`seen.on` string, code string", [*[("junk", "2024-13-01")] * 30, ("2024-05-01T10:00:00.9-04:00", None)])
+    rows = frame(
+        spark, "`seen.on` string, code string", [*[("junk", "2024-13-01")] * 30, ("2024-05-01T10:00:00.9-04:00", None)]
+    )
     assert_rows(convert_time_columns(rows), [*[(None, "2024-13-01")] * 30, (datetime(2024, 5, 1, 10), None)])
     with pytest.raises(PySparkException, match="junk"):
         convert_time_columns(rows, strict=True).collect()

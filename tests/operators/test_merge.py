@@ -46,14 +46,18 @@ def random_tables(seed):
     random = Random(seed)
 
     def row(tenant, pulled_at, times):
-        return Row(tenant, pulled_at, random.choice([None, *range(5)]), random.choice([None, *range(3)]), random.choice(times))
+        return Row(
+            tenant, pulled_at, random.choice([None, *range(5)]), random.choice([None, *range(3)]), random.choice(times)
+        )
 
     target = [row(random.choice(["a", "b", "c", None]), None, TIMES) for _ in range(300)]
     batches = []
     for pulled_at in range(6):
         for tenant in "ab":
             start = random.randrange(len(TIMES))
-            batches += [row(tenant, pulled_at, [None, *TIMES[max(start - 25, 0) : start]]) for _ in range(random.randint(0, 4))]
+            batches += [
+                row(tenant, pulled_at, [None, *TIMES[max(start - 25, 0) : start]]) for _ in range(random.randint(0, 4))
+            ]
     return target, batches + batches[:3]
 
 
@@ -77,7 +81,9 @@ def test_one_pass_equals_applying_batches_one_by_one(spark, case, seed):
     table, removed = one_by_one(target_rows, batch_rows, matches)
     assert table and removed
 
-    merge, target, batches = Merge(rules, tenant="tenant"), frame(spark, SCHEMA, target_rows), frame(spark, SCHEMA, batch_rows)
+    merge, target, batches = Merge(rules, tenant="tenant"), frame(spark, SCHEMA, target_rows), frame(
+        spark, SCHEMA, batch_rows
+    )
     assert_rows(merge.apply(target, batches), table)
     assert_rows(merge.removed(target.union(batches), batches), [row[:-1] for row in removed])
     if case != "each value":
@@ -137,7 +143,11 @@ def test_rows_are_counted_in_ranges_exactly(spark):
         ["tenant"],
     )
     expected = [
-        (number, tenant, sum(low <= time <= high for time in values([row for row in rows if row.tenant == tenant], "time")))
+        (
+            number,
+            tenant,
+            sum(low <= time <= high for time in values([row for row in rows if row.tenant == tenant], "time")),
+        )
         for number, tenant, low, high in ranges
         if low and high
     ]

@@ -4,9 +4,11 @@ from random import Random
 
 import pytest
 
-from freshet.plans.reports import Report, ReportSpec, report_feed
+from freshet.plans.reports import Report, report_feed
+from freshet.plans.specs import ReportSpec
 from freshet.session import in_parallel
-from freshet.sinks.pull_target import RECORDS, ROWS, PullTarget
+from freshet.sinks.history import RECORDS
+from freshet.sinks.pull_target import ROWS, PullTarget
 from freshet.sinks.store import Draft
 from freshet.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame
@@ -20,13 +22,20 @@ def page(page_id, pull, months, tenant="a"):
     """A page that holds each id in ``months`` on the first of its month; None is a failed page."""
     records = months and [[str(id), f"2024-{month:02}-01T00:00:00"] for id, month in months.items()]
     day = date(2024, 5, 1)
-    return page_id, tenant, "spec", datetime(2024, 4 + pull // 2, pull), day, day, [{"label": "ID"}, {"label": "Day"}], records
+    return page_id, tenant, "spec", datetime(2024, 4 + pull // 2, pull), day, day, [
+        {"label": "ID"},
+        {"label": "Day"},
+    ], records
 
 
 @pytest.fixture
 def open_target(spark, tmp_path):
     seed = frame(spark, "id bigint, day timestamp_ntz, tenant_id string", SEED)
-    return lambda name="target", report=REPORT: PullTarget(spark, report_feed(report, [SPEC]), str(tmp_path / name), seed, True)
+
+    def opened(name="target", report=REPORT, spec=SPEC):
+        return PullTarget(spark, report_feed(report, [spec]), str(tmp_path / name), seed, keep_last_pulls=True)
+
+    return opened
 
 
 @pytest.fixture
@@ -105,8 +114,8 @@ def test_runs_that_overlap_in_time_and_in_pages_load_each_page_once(spark, open_
     assert open_target().current.read(ROWS).count() == 4 + len(SEED)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_any_order_of_arrival_ends_as_one_load_does(open_target, load, seed):
+@pytest.mark.parametrize("seed, spec", [*[(seed, SPEC) for seed in range(3)], (3, replace(SPEC, id_col=None))])
+def test_any_order_of_arrival_ends_as_one_load_does(open_target, load, seed, spec):
     random = Random(seed)
 
     def random_page(number):
@@ -114,8 +123,8 @@ def test_any_order_of_arrival_ends_as_one_load_does(open_target, load, seed):
         return page(number, random.randint(1, 6), months, random.choice("ab"))
 
     pages = [random_page(number) for number in range(28)]
-    load(at_once := open_target("at once"), *pages)
-    piecemeal = open_target("piecemeal")
+    load(at_once := open_target("at once", spec=spec), *pages)
+    piecemeal = open_target("piecemeal", spec=spec)
     for first in range(0, len(pages), 7):
         load(piecemeal, *pages[first : first + 9])
     assert_rows(piecemeal.rows(), at_once.rows())

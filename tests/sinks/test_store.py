@@ -2,7 +2,6 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_label
 from freshet.operators.merge import Key, Merge
@@ -67,13 +66,17 @@ def test_appends_must_have_the_stored_schema(spark, store):
 
 def test_only_changed_months_are_rewritten_and_emptied_ones_vanish(spark, store):
     rows = [(1, datetime(2024, 1, 5)), (2, datetime(2024, 2, 5)), (3, None)]
-    store.update(lambda draft: draft.replace("jobs", frame(spark, "id int, day timestamp_ntz", rows), month_label("day")))
+    store.update(
+        lambda draft: draft.replace("jobs", frame(spark, "id int, day timestamp_ntz", rows), month_label("day"))
+    )
     before = store.latest()
     batch = frame(spark, "id int, day timestamp_ntz, pulled_at int", [(2, datetime(2024, 3, 5), 1)])
     store.update(lambda draft: merge_by_month(draft, "jobs", "day", Merge([Key("id")]), batch))
     after, unchanged = store.latest(), ["2024-01", "none"]
     assert after.parts("jobs") == {"2024-03", *unchanged}
     assert set(after.read("jobs", unchanged).inputFiles()) == set(before.read("jobs", unchanged).inputFiles())
+    assert [folder[-7:] for folder in store.superseded_folders(keep_revisions=1)] == ["2024-02"]
+    assert store.superseded_folders(keep_revisions=2) == []
     assert_rows(after.read("jobs"), [rows[0], rows[2], (2, datetime(2024, 3, 5))])
 
 

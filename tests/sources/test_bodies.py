@@ -34,11 +34,15 @@ def test_csv_lines_agree_with_the_standard_library(spark, padded):
             consumed = reader.line_num
         return lines[1:-1] if lines[-1] == ["end"] and max(map(len, lines)) <= 3 else None
 
-    assert_rows(csv_grids(bodies_of(spark, texts), padded).select("number", LINES), list(enumerate(map(lines_of, texts))))
+    assert_rows(
+        csv_grids(bodies_of(spark, texts), padded).select("number", LINES), list(enumerate(map(lines_of, texts)))
+    )
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
-    records = csv_records(bodies_of(spark, ['Note\n"' + 'a"",\n' * 200_000 + '"']), [Cell("note", "string", "note")], True)
+    records = csv_records(
+        bodies_of(spark, ['Note\n"' + 'a"",\n' * 200_000 + '"']), [Cell("note", "string", "note")], True
+    )
     assert records.first().note == 'a",' * 200_000
 
 
@@ -61,9 +65,28 @@ def test_csv_faults(spark):
 def test_json_values_must_have_their_own_type(spark):
     fitting = ['{"id":12.0}', '{"id":null,"other":[]}', "null", '{"tags":[{"n":1},null,{}]}', '{"day":"2024-02-29"}']
     misfits = ['{"id":"1"}', '{"id":1.5}', '{"id":true}', '{"id":9223372036854775808}', '{"name":5}', '{"name":{}}']
-    misfits += ['{"ok":"true"}', '{"day":"2024-2-9"}', '{"day":""}', '{"tags":"[]"}', '{"tags":[1]}', '{"tags":[{"n":"1"}]}']
-    unparsable = [None, "", "{}", "[]", '{"items":{}}', '{"items":[{"id":1}', '{"items":[]} x', '{"items":[]}]', "{'items':[]}"]
-    faults = {f'{{"items":[{record}]}}': Fault.BAD_VALUE if record in misfits else Fault.NONE for record in fitting + misfits}
+    misfits += [
+        '{"ok":"true"}',
+        '{"day":"2024-2-9"}',
+        '{"day":""}',
+        '{"tags":"[]"}',
+        '{"tags":[1]}',
+        '{"tags":[{"n":"1"}]}',
+    ]
+    unparsable = [
+        None,
+        "",
+        "{}",
+        "[]",
+        '{"items":{}}',
+        '{"items":[{"id":1}',
+        '{"items":[]} x',
+        '{"items":[]}]',
+        "{'items':[]}",
+    ]
+    faults = {
+        f'{{"items":[{record}]}}': Fault.BAD_VALUE if record in misfits else Fault.NONE for record in fitting + misfits
+    }
     faults |= dict.fromkeys(unparsable, Fault.UNPARSABLE)
     schema = StructType.fromDDL("id bigint, name string, ok boolean, day date, tags array<struct<n: int>>")
     records = json_records(bodies_of(spark, faults), {"items": schema})

@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from freshet.jobs.hr.fetch import DETAILS, fetch_employee_documents
-from freshet.jobs.reports.landing import fetch_report
+from freshet.jobs.reports.landing import fetch_report, land_pulls
+from freshet.jobs.reports.refresh import projects_refresh
+from freshet.plans.requests import sliced
 from freshet.sinks.store import Store
 from freshet.sources.remote import Answer, Pacing, Page
 from tests.support import assert_rows, frame
@@ -40,8 +42,23 @@ def test_a_failed_page_fails_the_scan(spark):
         fetch_report(ranges, TODAY, fetch_page, StructType.fromDDL("id int"), page_size=1).collect()
 
 
+def test_fetched_slices_land_as_pulls_of_which_the_last_sound_one_wins(spark, tmp_path):
+    def fetch_page(request, page_no, page_size):
+        if (request["slice_no"], page_no) == (9, 2):
+            return None
+        return Page(["Project Number", "Job ID"], [["P-1", f"{request['slice_no']}{page_no}"]], 2)
+
+    ranges = frame(spark, RANGES, [("a", TODAY - timedelta(365), TODAY, True)]).selectExpr(
+        "*", "'projects' AS spec_name"
+    )
+    for _ in range(2):
+        land_pulls(sliced(ranges, TODAY), fetch_page, datetime(2024, 5, 16), str(tmp_path), page_size=1)
+    assert_rows(projects_refresh(spark, str(tmp_path)).select("job_id"), [(81,), (82,)])
+
+
 @pytest.mark.parametrize(
-    "statuses, expected, left", [([503, 429, 200, 0], 200, 1), ([404, 0], 404, 1), ([500] * 5, 500, 1), ([OSError, 200], 200, 0)]
+    "statuses, expected, left",
+    [([503, 429, 200, 0], 200, 1), ([404, 0], 404, 1), ([500] * 5, 500, 1), ([OSError, 200], 200, 0)],
 )
 def test_only_passing_failures_are_retried(statuses, expected, left):
     def request():
@@ -64,12 +81,18 @@ def test_a_second_run_asks_only_for_what_is_unanswered(spark):
     def overloaded(endpoint, employee_id):
         # A made-up national identifier.
         body = json.dumps({"id": employee_id, "personal": {"social_security": "000-00-0000"}})
-        return {1: Answer(200, body), 2: Answer(404, "gone"), 3: Answer(503, None), 4: Answer(200, body[:-1])}[employee_id]
+        return {
+            1: Answer(200, body),
+            2: Answer(404, "gone"),
+            3: Answer(503, None),
+            4: Answer(200, body[:-1]),
+        }[employee_id]
 
     employees, store, now = frame(spark, "id bigint", zip([1, 1, 2, 3, 4, None])), Store(spark), datetime(2024, 5, 16)
-    fetch_employee_documents(employees, overloaded, store, now, HURRIED)
+    landed = fetch_employee_documents(employees, overloaded, store, now, HURRIED)
+    assert landed.where("http_status = 503").count() == 2
     landed = fetch_employee_documents(employees, lambda *_: Answer(200, "{}"), store, now, HURRIED)
     assert_rows(
         landed.where(landed.endpoint == DETAILS).select("employee_id", "http_status", "body"),
-        [(1, 200, '{"id":1,"personal":{}}'), (2, 404, None), (3, 503, None), (3, 200, "{}"), (4, 200, None)],
+        [(1, 200, '{"id":1,"personal":{}}'), (2, 404, None), (3, 200, "{}"), (4, 200, None)],
     )

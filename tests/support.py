@@ -18,7 +18,9 @@ from freshet.sources.tables import SCHEMAS
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table from tuples, or from dicts whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
