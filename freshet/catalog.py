@@ -1,7 +1,7 @@
 """The jobs that need only a session and a folder of tables, and so can be run from the command line."""
 
 from freshet.jobs.files import avatars, folders
-from freshet.jobs.hr import employees, loads, organisation, pulls
+from freshet.jobs.hr import employees, hours, loads, organisation, pulls
 from freshet.jobs.models import risk
 from freshet.jobs.periods import bounds, performance
 from freshet.jobs.pricebook import materials
@@ -51,7 +51,7 @@ JOBS = (
     pulls.csv_type_inference,
     pulls.time_entry_cost_centers,
     pulls.hr_pull_validation,
-    pulls.hours_reconciliation,
+    hours.hours_reconciliation,
     organisation.employee_directory,
     organisation.manager_chain,
     organisation.cost_center_headcount,

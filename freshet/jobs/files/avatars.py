@@ -61,14 +61,14 @@ def avatar_sync(
 
     def sync(draft: Draft) -> DataFrame:
         registry = draft.read(REGISTRY) if draft.has(REGISTRY) else read_table(spark, data_dir, REGISTRY)
-        copies = materialize(_with_content(spark, data_dir, changed_photos(employees, listing, registry)))
-        write_objects(copies, store.folder.path("avatars"))
+        changed = materialize(changed_photos(employees, listing, registry))
+        copies = write_objects(_with_content(spark, data_dir, changed), store.folder.path("avatars"))
         entries = copies.select(
             "entity_id",
             "drive_id",
             object_url(base_url, F.col("object_name")).alias("avatar_url"),
             F.lit(now).alias("updated_on"),
-            F.sha2("content", 256).alias("copied_sha256"),
+            F.col("sha256").alias("copied_sha256"),
         )
         draft.replace(REGISTRY, Merge([Key("entity_id")]).apply_one(registry, entries))
         return draft.read(REGISTRY)

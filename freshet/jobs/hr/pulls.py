@@ -1,7 +1,6 @@
 """Views and checks of the landed HR pulls themselves, before any of them is merged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshet.operators.columns import union_all
 from freshet.operators.inference import infer_types
@@ -10,9 +9,6 @@ from freshet.plans.hr import ENDPOINTS, PULL, CsvLayout, responses_of
 from freshet.sources.csv_bodies import csv_cells
 from freshet.sources.records import MARKS, Fault, of_sound_pulls, pull_totals
 from freshet.sources.tables import read_table
-from freshet.workspace import materialize
-
-MILLISECONDS_PER_HOUR = 3_600_000
 
 
 def parsed_responses(responses: DataFrame, *names: str) -> DataFrame:
@@ -71,44 +67,3 @@ def time_entry_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
         entries, ["cost_centers"], ["fetched_at", "employee_account_id", "entry_id", "entry_date"]
     )
     return booked.withColumnsRenamed({"index": "cost_center_index", "value_id": "cost_center_id"})
-
-
-def hours_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
-    """Employee days on which the latest time summary and time entries differ by over ``tolerance`` hours.
-
-    Only the days that both pulls cover are compared. A side without any record is null.
-    """
-    responses = read_table(spark, data_dir, "hr_responses")
-    summary = parsed_responses(responses, "time_summary").selectExpr("*", "coalesce(total_hours, 0) AS hours")
-    entries = parsed_responses(responses, "time_entries").selectExpr(
-        "*", "employee_account_id AS employee_id", "double(coalesce(total, 0)) AS milliseconds"
-    )
-    days = materialize(
-        union_all([summary, entries])
-        .groupBy(*PULL, "employee_id", F.col("date").alias("work_date"))
-        .agg(
-            F.expr("sum(hours) AS summary_hours"),
-            F.expr(f"sum(milliseconds) / {MILLISECONDS_PER_HOUR} AS entry_hours"),
-            *pull_totals(),
-        )
-    )
-    pulls = days.groupBy(*PULL).agg(
-        F.expr(f"max(fault) = {Fault.NONE} AND sum(records) > 0 AS is_applied"),
-        F.expr("struct(fetched_at, min(work_date) AS first_day, max(work_date) AS last_day) AS pull"),
-    )
-    latest = pulls.where("is_applied").groupBy("endpoint").agg(F.expr("max(pull) AS pull")).select("endpoint", "pull.*")
-    # Two rows at most, one per endpoint.
-    shared_days = latest.selectExpr(
-        *PULL,
-        "max(first_day) OVER () AS first_day",
-        "min(last_day) OVER () AS last_day",
-        "count(first_day) OVER () AS dated_pulls",
-    ).where("dated_pulls = 2")
-    compared = days.join(F.broadcast(shared_days), list(PULL)).where(
-        "employee_id IS NOT NULL AND work_date BETWEEN first_day AND last_day"
-    )
-    hours = compared.groupBy("employee_id", "work_date").agg(
-        F.expr("max(summary_hours) AS summary_hours"), F.expr("max(entry_hours) AS entry_hours")
-    )
-    # Rounding keeps a difference of exactly the tolerance from being tipped over by float error.
-    return hours.where(f"coalesce(round(abs(summary_hours - entry_hours), 9) > {tolerance}, true)")

@@ -1,16 +1,16 @@
 """How likely a job is to be canceled, and how likely to change upstream after it was loaded."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.jobs.staged.batches import JOB, JOBS, last_staged, read_jobs_and_batches
 from freshet.operators.keys import lookup
 from freshet.operators.logistic import fit_logistic, with_probability
+from freshet.sinks.models import save_model
+from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
-from freshet.workspace import materialize, new_folder
+from freshet.workspace import materialize
 
 
 def job_cancellation_model(
@@ -29,9 +29,8 @@ def job_cancellation_model(
         "greatest(datediff(to_date(scheduled_date), to_date(created_date)), 0) AS lead_days",
         f"({is_training}) IS TRUE AS is_training",
     )
-    model = _fit_and_store(
-        jobs.where("is_training"), "status = 'Canceled'", "job_type", ["log1p(lead_days)"], output_dir
-    )
+    model = fit_logistic(jobs.where("is_training"), "status = 'Canceled'", "job_type", ["log1p(lead_days)"])
+    save_model(Store(spark, output_dir), "job_cancellation", model)
     return with_probability(jobs, model, "cancel_probability")
 
 
@@ -54,15 +53,6 @@ def late_change_model(
         f"{watched} != upstream AS changed",
     )
     labelled = materialize(labelled)
-    slopes = ["unpaid", "log1p(age_days)"]
-    model = _fit_and_store(labelled.where("changed IS NOT NULL"), "changed", "status", slopes, output_dir)
+    model = fit_logistic(labelled.where("changed IS NOT NULL"), "changed", "status", ["unpaid", "log1p(age_days)"])
+    save_model(Store(spark, output_dir), "late_change", model)
     return with_probability(labelled, model, "change_probability")
-
-
-def _fit_and_store(
-    examples: DataFrame, label: str, category: str, slopes: Sequence[str], folder: str | None
-) -> PipelineModel:
-    """Fit a model and save it to a new ``folder``, from which ``PipelineModel.load`` reads it."""
-    model = fit_logistic(examples, label, category, slopes)
-    model.save(folder or new_folder(examples.sparkSession, "model"))
-    return model

@@ -11,9 +11,7 @@ from freshet.operators.columns import TENANT
 from freshet.operators.conform import conform
 from freshet.plans.reports import PULL
 from freshet.plans.requests import offset_ranges, sliced, timeframe_ranges
-from freshet.sources.envelopes import envelope_cells, envelope_records, read_envelope_files
-from freshet.sources.grids import Cell
-from freshet.sources.records import FAULT, IS_RECORD, Fault
+from freshet.sources.envelopes import envelope_cells, envelope_texts, read_envelope_files
 from freshet.sources.remote import PAGE_SIZE, PageFetcher, fetch_report_pages
 from freshet.sources.tables import SCHEMAS, read_table, table_path
 from freshet.workspace import new_folder
@@ -53,15 +51,13 @@ def fetch_report(
     is requested on its own, page by page. A failed page or a value that doesn't fit fails the job.
     """
     requests = sliced(ranges, today).drop("allow_slicing")
-    pages = fetch_report_pages(requests, fetch_page, page_size)
-    texts = envelope_records(pages, [Cell(name, "string", name) for name in schema.names])
-    complete = texts.where(f"assert_true({FAULT} = {Fault.NONE}, 'A page of the report could not be fetched.') IS NULL")
-    return conform(complete.where(IS_RECORD), StructType(requests.schema.fields + schema.fields))
+    texts = envelope_texts(fetch_report_pages(requests, fetch_page, page_size), schema.names)
+    return conform(texts, StructType(requests.schema.fields + schema.fields))
 
 
-def report_envelope_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pages to a new folder of JSON files, and read that as one table of cleaned cells."""
-    folder = output_dir or new_folder(spark, "envelopes")
+    folder = new_folder(spark, "envelopes")
     read_table(spark, data_dir, "report_pages").dropDuplicates(["page_id"]).write.json(folder)
     cells = envelope_cells(read_envelope_files(spark, folder))
     return cells.select("page_id", "row_no", "column_name", "spec_name", "cell_value")

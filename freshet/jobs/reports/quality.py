@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import wall_time
 from freshet.functions.names import CSV_HEADER, REPORT_LABEL, TRIMMED_LOWER, UNDOTTED
 from freshet.operators.columns import TENANT
+from freshet.operators.keys import lookup
 from freshet.plans.reports import PULL, REPORTS
 from freshet.plans.specs import CADENCE_MINUTES
 from freshet.sinks.store import Store
 from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, invalid_cells
 from freshet.sources.tables import read_table
+from freshet.workspace import materialize
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,25 +48,29 @@ def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = datetime(
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that appear in or vanish from a tenant's report, which its target would pass over."""
-    layouts = read_table(spark, data_dir, "report_pages").select(TENANT, "spec_name", "pulled_at", "fields")
-    named = layouts.dropna().distinct().selectExpr("*", f"explode_outer({COLUMN_NAMES}) AS name")
-    # A set holds the columns of one report, however many pages and records the pull has.
-    columns = named.groupBy(TENANT, "spec_name", "pulled_at").agg(F.collect_set("name").alias("names"))
-    in_order = Window.partitionBy(TENANT, "spec_name").orderBy("pulled_at")
-    compared = columns.withColumn("previous", F.lag(F.struct("pulled_at", "names")).over(in_order))
-    changes = compared.selectExpr(
-        "*",
-        """stack(2, 'added', array_except(names, previous.names), 'dropped', array_except(previous.names, names))
-        AS (change, changed)""",
-    )
-    return changes.selectExpr(
-        TENANT,
-        "spec_name",
+    feed = [TENANT, "spec_name"]
+    layouts = read_table(spark, data_dir, "report_pages").select(*feed, "pulled_at", "fields").dropna().distinct()
+    # Each pull is listed once under each of its names, and once under null even if it has no others.
+    listed = layouts.selectExpr(*feed, "pulled_at", f"explode(array_append({COLUMN_NAMES}, NULL)) AS column_name")
+    listed = materialize(listed.distinct())
+    in_order = Window.partitionBy(*feed).orderBy("pulled_at")
+    neighbours = listed.where("column_name IS NULL").select(
+        *feed,
         "pulled_at",
-        "explode(changed) AS column_name",
-        "change",
-        "previous.pulled_at AS previous_pulled_at",
+        F.lag("pulled_at").over(in_order).alias("before"),
+        F.lead("pulled_at").over(in_order).alias("after"),
+    )
+    # A name counts as added by its pull and dropped by the next. Where a pull does both, it has kept it.
+    moves = lookup(listed.dropna(), neighbours, [*feed, "pulled_at"], "inner").selectExpr(
+        *feed,
+        "column_name",
+        "stack(2, 'added', pulled_at, before, 'dropped', after, pulled_at) AS (change, pulled_at, previous_pulled_at)",
+    )
+    changes = moves.dropna().groupBy(*feed, "pulled_at", "column_name").agg(
+        F.expr("IF(count(*) = 1, first(change), NULL) AS change"),
+        F.expr("first(previous_pulled_at) AS previous_pulled_at"),
     )
+    return changes.dropna()
 
 
 def column_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
-from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOB, last_staged, read_jobs_and_batches
+from freshet.jobs.staged.batches import BATCH, BY_SPAN_AND_ID, JOB, last_staged, read_jobs_and_batches
 from freshet.operators.changes import net_changes, version_history, with_previous
 from freshet.operators.columns import TENANT, union_all
 from freshet.operators.conform import conform
@@ -17,8 +17,6 @@ from freshet.operators.ranges import count_in_ranges
 from freshet.sources.tables import read_table
 from freshet.workspace import materialize
 
-BATCH = (TENANT, "pulled_at")
-
 
 def conform_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows as the jobs table would store them: stamped, and in its columns and types."""

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import BUSINESS_ZONE, business_date, month_label, wall_time
-from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOB, JOBS, STAGED_COLUMNS, last_staged, read_jobs_and_batches
+from freshet.jobs.staged.batches import (
+    BATCH,
+    BY_SPAN_AND_ID,
+    JOB,
+    JOBS,
+    STAGED_COLUMNS,
+    last_staged,
+    read_jobs_and_batches,
+)
 from freshet.operators.changes import update_or_insert
 from freshet.operators.columns import LOADED_AT, TENANT, union_all
 from freshet.operators.keys import latest_batches, lookup
@@ -19,6 +27,7 @@ from freshet.sinks.snapshots import REPORT_DATE
 from freshet.sinks.store import Draft, Store
 from freshet.workspace import materialize
 
+JOBS_BY_MONTH, MERGED_BATCHES, OPEN_JOBS = "service_jobs_by_month", "merged_batches", "open_jobs_snapshot"
 OPEN_STATUSES = ("Scheduled", "In Progress", "Hold")
 
 
@@ -82,15 +91,24 @@ def update_on_conflict(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def monthly_target_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each tenant's latest batch into jobs stored by month, and report what each month saw."""
+    """Merge each tenant's latest batch, once, into jobs stored by month, and report what each month saw."""
     jobs, stage = read_jobs_and_batches(spark, data_dir)
-    batches = materialize(latest_batches(stage.select(*STAGED_COLUMNS, "pulled_at"), [TENANT], ["pulled_at"]))
     month = month_label("scheduled_date")
+
+    def refresh(draft: Draft) -> DataFrame:
+        batches = latest_batches(stage.select(*STAGED_COLUMNS, "pulled_at"), [TENANT], ["pulled_at"])
+        if draft.has(MERGED_BATCHES):
+            batches = lookup(batches, draft.read(MERGED_BATCHES), BATCH, "anti")
+        batches = materialize(batches)
+        draft.append(MERGED_BATCHES, BY_SPAN_AND_ID.extents(batches))
+        extents = draft.read(MERGED_BATCHES, since=draft.base)
+        return merge_by_month(draft, JOBS_BY_MONTH, "scheduled_date", BY_SPAN_AND_ID, batches, extents)
+
     store = Store(spark, output_dir)
-    if not store.latest().has(JOBS):
-        store.update(lambda draft: draft.replace(JOBS, jobs, month))
-    changes = store.update(lambda draft: merge_by_month(draft, JOBS, "scheduled_date", BY_SPAN_AND_ID, batches))
-    after = store.read(JOBS).groupBy(month.alias("month")).count()
+    if not store.latest().has(JOBS_BY_MONTH):
+        store.update(lambda draft: draft.replace(JOBS_BY_MONTH, jobs, month))
+    changes = store.update(refresh)
+    after = store.read(JOBS_BY_MONTH).groupBy(month.alias("month")).count()
     return lookup(changes, after, ["month"]).selectExpr(
         "month AS scheduled_month", "rows_before", "removed", "added", "coalesce(count, 0) AS rows_after", "rewritten"
     )
@@ -124,8 +142,8 @@ def refresh_and_snapshot(
 
     def write(draft: Draft) -> DataFrame:
         draft.replace(JOBS, rows.where("_removed_on IS NULL").select(*jobs.columns))
-        draft.replace_parts("open_jobs_snapshot", snapshots, F.col(REPORT_DATE).cast("string"), days)
-        return draft.read("open_jobs_snapshot")
+        draft.replace_parts(OPEN_JOBS, snapshots, F.col(REPORT_DATE).cast("string"), days)
+        return draft.read(OPEN_JOBS)
 
     backlog = Store(spark, output_dir).update(write).groupBy(REPORT_DATE, TENANT, "status")
     return backlog.agg(F.expr("count(*) AS open_rows"), F.expr("min(scheduled_date) AS earliest_scheduled"))

@@ -63,8 +63,8 @@ def reset_target(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store = Store(spark, output_dir)
     store.replace(JOBS, read_table(spark, data_dir, JOBS))
     stage = read_table(spark, data_dir, "job_stage")
-    last_day = stage.select(F.to_date(F.max("pulled_at"))).scalar()
-    merge_batch(store, JOBS, stage.where(F.to_date("pulled_at") == last_day), BY_SPAN_AND_ID, reset=True)
+    last_day = stage.select(F.to_date(F.max("pulled_at")).cast("timestamp_ntz")).scalar()
+    merge_batch(store, JOBS, stage.where(F.col("pulled_at") >= last_day), BY_SPAN_AND_ID, reset=True)
     return store.read(JOBS)
 
 

@@ -98,7 +98,7 @@ def sanitize_for_load(rows: DataFrame) -> DataFrame:
             case T.DoubleType() | T.FloatType():
                 return f"IF(isnan({value}), NULL, {value})"
             case T.ArrayType() | T.MapType() | T.StructType():
-                return f"to_json({value})"
+                return f"to_json({value}, map('ignoreNullFields', 'true'))"
         return value
 
     return rewrite_columns(rows, sanitized)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.text import name_sql
+from freshet.workspace import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
@@ -40,4 +41,4 @@ def lookup(
 def latest_batches(batches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, all the rows that share its greatest values of the ``order`` columns."""
     latest = batches.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
-    return lookup(batches, latest.select(*keys, "_latest.*"), [*keys, *order], "semi")
+    return lookup(batches, materialize(latest.select(*keys, "_latest.*")), [*keys, *order], "semi")

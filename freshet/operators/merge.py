@@ -35,6 +35,7 @@ class Rule:
             raise ValueError("A merge rule needs at least one column.")
         self.columns = columns
         self.only = only
+        self.is_complete_sql = " AND ".join(f"{name_sql(column)} IS NOT NULL" for column in columns)
 
     def claims(self, merge: "Merge", rows: DataFrame, batches: DataFrame, extents: DataFrame) -> DataFrame:
         """What ``batches`` match among ``rows``, each thing once, with its latest ``CLAIMED_AT``."""
@@ -42,7 +43,8 @@ class Rule:
 
     def join(self, merge: "Merge", rows: DataFrame, claims: DataFrame, how: str) -> DataFrame:
         """The rows that a later claim covers (``semi``) or that none does (``anti``)."""
-        return lookup(rows, claims, merge.scoped(*self.columns), how, merge.is_later_sql)
+        covered = f"{merge.is_later_sql} AND {self.is_complete_sql}"
+        return lookup(rows, claims, merge.scoped(*self.columns), how, covered)
 
 
 class Key(Rule):
@@ -53,8 +55,7 @@ class Key(Rule):
 
     def held(self, batches: DataFrame) -> DataFrame:
         """The rows of ``batches`` that have a complete key and fall under this rule."""
-        complete = " AND ".join(f"{name_sql(column)} IS NOT NULL" for column in self.columns)
-        return batches.where(self.only).where(complete)
+        return batches.where(self.only).where(self.is_complete_sql)
 
 
 class EachValue(Rule):

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.dates import month_label, wall_time
+from freshet.functions.dates import wall_time
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Revision, Store
@@ -20,8 +20,8 @@ RECORDS = "records"
 class Feed:
     """How landed pages become the rows of one target.
 
-    Pages that are equal in ``page_id`` are copies. ``parse`` turns pages into the form of
-    ``sources.records``, keeping the page id and the batch columns of ``merge``, whose order column
+    Pages of one moment that are equal in ``page_id`` are copies. ``parse`` turns pages into the form
+    of ``sources.records``, keeping the page id and the batch columns of ``merge``, whose order column
     is a ``timestamp_ntz``. The target is stored by the month of ``month_of``, if that is given.
     """
 
@@ -30,6 +30,11 @@ class Feed:
     merge: Merge
     month_of: str | None = None
 
+    @property
+    def page(self) -> list[str]:
+        """The columns that identify a page."""
+        return [self.page_id, self.merge.order]
+
     def pulled_since(self, moment: datetime) -> Column:
         """Whether a page, record or pull is from ``moment`` or later."""
         return F.col(self.merge.order) >= wall_time(moment)
@@ -43,46 +48,44 @@ class History:
     revision: Revision
 
     def records_of(self, pulls: DataFrame, since: datetime | None = None) -> DataFrame:
-        """The records of ``pulls``. If none is older than ``since``, older months aren't even listed."""
+        """The records of ``pulls``. If none is older than ``since``, older days aren't even listed."""
         pull = self.feed.merge.batch_columns
         records = lookup(self._read(since).where(IS_RECORD), pulls.select(*pull), pull, "semi")
         return records.drop(self.feed.page_id, *MARKS)
 
     def unseen(self, pages: DataFrame) -> DataFrame | None:
-        """The ``pages`` that aren't recorded yet, or None if there are none.
+        """Those of the distinct ``pages`` that aren't recorded yet, or None if there are none.
 
         Two passes over ids and times narrow the search, first to the part of the history that could
         hold any of the pages and then to the pages that could be new. Old content is never read.
         """
-        page = [self.feed.page_id, self.feed.merge.order]
         candidates = pages
         for _ in range(2):
             (oldest,) = candidates.select(F.min(self.feed.merge.order)).first()
             if oldest is None:
                 return None
-            seen = self._read(oldest).where(OPENS_PAGE).select(*page)
-            candidates = lookup(pages.where(self.feed.pulled_since(oldest)), seen, page, "anti")
-        return candidates
+            seen = self._read(oldest).where(OPENS_PAGE)
+            candidates = pages.where(self.feed.pulled_since(oldest)).join(seen, self.feed.page, "anti")
+        return candidates.select(*pages.columns)
 
     def _read(self, since: datetime | None) -> DataFrame:
         if since is None:
             return self.revision.read(RECORDS)
-        first_month = f"{since.year:04}-{since.month:02}"
-        months = {month for month in self.revision.parts(RECORDS) if month >= first_month}
-        return self.revision.read(RECORDS, months).where(self.feed.pulled_since(since))
+        days = {day for day in self.revision.parts(RECORDS) if day >= since.date().isoformat()}
+        return self.revision.read(RECORDS, days).where(self.feed.pulled_since(since))
 
 
 def record_pages(store: Store, feed: Feed, pages: DataFrame) -> None:
     """Parse the ``pages`` that the history in ``store`` lacks, and append their records to it."""
-    page = [feed.page_id, feed.merge.order]
+    distinct = pages.dropDuplicates(feed.page)
 
     def append(draft: Draft) -> None:
-        unseen = History(feed, draft).unseen(pages) if draft.has(RECORDS) else pages
+        unseen = History(feed, draft).unseen(distinct) if draft.has(RECORDS) else distinct
         if unseen is not None:
-            draft.append(RECORDS, feed.parse(unseen.dropDuplicates(page)), month_label(feed.merge.order))
+            draft.append(RECORDS, feed.parse(unseen), F.to_date(feed.merge.order).cast("string"))
 
     def shares_no_page(draft: Draft, newer: Revision) -> bool:
         ours, theirs = (side.read(RECORDS, since=draft.base).where(OPENS_PAGE) for side in (draft, newer))
-        return ours.join(theirs, page, "semi").isEmpty()
+        return ours.join(theirs, feed.page, "semi").isEmpty()
 
     store.update(append, commutes=shares_no_page)

@@ -40,14 +40,16 @@ def spanned_months(extents: DataFrame, span: Span, stored: Collection[str]) -> s
     return {NO_MONTH} | {month for month in stored if any(first <= month <= last for first, last in ranges)}
 
 
-def merge_by_month(draft: Draft, table: str, column: str, merge: Merge, batches: DataFrame) -> DataFrame:
+def merge_by_month(
+    draft: Draft, table: str, column: str, merge: Merge, batches: DataFrame, extents: DataFrame | None = None
+) -> DataFrame:
     """Merge ``batches`` into an older table that is stored by the month of ``column``.
 
     The changed months are found from the matched columns alone; only they are read in full and
     written again. Returns the ``month_changes``.
     """
     columns = draft.schema(table).names
-    extents = merge.stored_extents(batches)
+    extents = merge.stored_extents(batches) if extents is None else extents
     stored = union_all([draft.read(table), batches.where("false")])
     kept, added = (merge.survivors(rows, batches, extents) for rows in (stored, batches))
     changes = materialize(month_changes(stored, kept, added, column))

@@ -9,16 +9,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from freshet.sinks.files import Folder
+from freshet.workspace import materialize
 
 # File system schemes that Spark and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def write_objects(objects: DataFrame, folder: str) -> None:
+def write_objects(objects: DataFrame, folder: str) -> DataFrame:
     """Store each row's ``content`` under its unique ``object_name`` in ``folder``, overwriting.
 
     An object is written under a hidden name and then moved into place, so readers never see half
-    of one, and a task that runs twice leaves the same result.
+    of one, and a task that runs twice leaves the same result. Once all are stored, returns the rows
+    with the ``sha256`` of their content in place of it.
     """
     spark = objects.sparkSession
     destination = Folder(spark, folder)
@@ -35,10 +37,10 @@ def write_objects(objects: DataFrame, folder: str) -> None:
                 with files.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_buffer())
                 files.move(unfinished, f"{root}/{name}")
-            yield batch.select(["object_name"])
+            yield batch.drop_columns(["content"])
 
-    stored = objects.select("object_name", "content").hint("rebalance").mapInArrow(store, "object_name string")
-    stored.write.format("noop").mode("append").save()
+    digested = objects.hint("rebalance").selectExpr("*", "sha2(content, 256) AS sha256")
+    return materialize(digested.mapInArrow(store, digested.drop("content").schema))
 
 
 def arrow_uri(folder: Folder) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_label
 from freshet.operators.columns import union_all
-from freshet.operators.keys import latest_batches
+from freshet.operators.keys import greatest_per_key, lookup
 from freshet.sinks.history import RECORDS, Feed, History, record_pages
 from freshet.sinks.monthly import month_changes, months_to_rewrite, spanned_months
 from freshet.sinks.store import Draft, Store
@@ -144,7 +144,8 @@ class PullTarget:
             months = months_to_rewrite(month_changes(draft.read(ROWS), merged(draft.read(ROWS)), arrivals, column))
         draft.replace_parts(ROWS, merged(draft.read(ROWS, months), arrivals), month_label(column), months)
 
-    def _keep_last(self, draft: Draft, batches: DataFrame) -> None:
+    def _keep_last(self, draft: Draft, records: DataFrame) -> None:
         if self._keep_last_pulls or draft.has(LAST_PULLS):
-            order = [self._merge.order, *self._merge.request]
-            draft.replace(LAST_PULLS, latest_batches(batches, self._merge.scoped(), order))
+            pull = self._merge.batch_columns
+            last = greatest_per_key(draft.read(PULLS).where(_IS_APPLIED).select(*pull), self._merge.scoped(), pull)
+            draft.replace(LAST_PULLS, lookup(records, last, pull, "semi"))

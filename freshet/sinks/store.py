@@ -68,10 +68,10 @@ class Revision:
 class Draft(Revision):
     """The next revision while it is being made. It reads its own writes; nobody else does."""
 
-    def __init__(self, base: Revision, data: ScratchFolder):
+    def __init__(self, base: Revision):
         super().__init__(base.store, base.number + 1, deepcopy(base.contents))
         self.base = base
-        self._data = data
+        self._data = ScratchFolder(self.store.spark, self.store.folder.path("data"))
 
     def replace(self, table: str, rows: DataFrame, part_by: Label | None = None) -> None:
         """Create a table, or replace its rows and its schema."""
@@ -79,19 +79,45 @@ class Draft(Revision):
 
     def append(self, table: str, rows: DataFrame, part_by: Label | None = None) -> None:
         """Add rows to a table, creating it if need be. Stored files stay as they are."""
-        rows = self._as_stored(table, rows)
+        self._check_schema(table, rows)
         self._list(table, rows.schema, self.folders(table) + self._write(rows, part_by, cluster=False))
 
     def replace_parts(self, table: str, rows: DataFrame, part_by: Label, parts: Collection[str]) -> None:
         """Put ``rows`` in place of ``parts``; a part that gets none is gone. Other files stay."""
-        rows = self._as_stored(table, rows)
+        self._check_schema(table, rows)
+        if "" in self.parts(table):
+            raise ValueError(f"{table!r} is not stored in parts.")
         kept = [folder for folder in self.folders(table) if _part_of(folder) not in parts]
         self._list(table, rows.schema, kept + self._write(rows, part_by, cluster=True))
 
     def drop(self, table: str) -> None:
         self.contents["tables"].pop(table, None)
 
-    def rebase(self, newer: Revision) -> None:
+    def publish(self, commutes: "Commutes | None") -> bool:
+        """Make this the latest revision, unless another writer got there first."""
+        while self.contents != self.base.contents and not self._take_number():
+            newer = self.store.latest()
+            if commutes is None or not commutes(self, newer):
+                return False
+            self._rebase(newer)
+        return True
+
+    def discard(self) -> None:
+        """Remove the folders that this draft wrote."""
+        self._data.discard()
+
+    def _take_number(self) -> bool:
+        folder, target = self.store.folder, f"revisions/{self.number}"
+        if folder.exists(target):
+            return False
+        name = self._data.new_name()
+        self._data.write_text(f"{name}/tables.json", json.dumps(self.contents | {"writer": name}))
+        folder.make("revisions")
+        # A folder is never renamed over another, so the file of the first writer stays in place.
+        folder.rename(f"data/{name}", target)
+        return self.store.revision(self.number).contents["writer"] == name
+
+    def _rebase(self, newer: Revision) -> None:
         """Move what this draft has appended on top of a ``newer`` revision."""
         appended = {
             table: (self.schema(table), self.folders(table)[len(self.base.folders(table)) :])
@@ -101,10 +127,9 @@ class Draft(Revision):
         for table, (schema, folders) in appended.items():
             self._list(table, schema, self.folders(table) + folders)
 
-    def _as_stored(self, table: str, rows: DataFrame) -> DataFrame:
+    def _check_schema(self, table: str, rows: DataFrame) -> None:
         if self.has(table) and rows.schema.simpleString() != self.schema(table).simpleString():
             raise ValueError(f"{table!r} is {self.schema(table).simpleString()}, not {rows.schema.simpleString()}.")
-        return rows
 
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.contents["tables"][table] = {"schema": schema.jsonValue(), "folders": folders}
@@ -122,6 +147,10 @@ class Draft(Revision):
         return [f"{name}/{part}" for part in sorted(self._data.names_in(name)) if part.startswith(f"{_PART}=")]
 
 
+# Whether what a draft has appended still holds after the changes of a newer revision.
+Commutes = Callable[[Draft, Revision], bool]
+
+
 class Store:
     """A folder of named tables. Several writers may share one if its file system renames atomically."""
 
@@ -164,46 +193,24 @@ class Store:
         superseded = set().union(*listed).difference(*listed[-max(keep_revisions, 1) :])
         return [self.folder.path(f"data/{folder}") for folder in sorted(superseded)]
 
-    def update(
-        self, change: Callable[[Draft], Result], commutes: Callable[[Draft, Revision], bool] | None = None
-    ) -> Result:
+    def update(self, change: Callable[[Draft], Result], commutes: Commutes | None = None) -> Result:
         """Run ``change`` on a draft of the next revision and publish all that it wrote, or nothing.
 
         If another writer publishes first, ``change`` runs again on top of that writer's revision.
         A change that only appends is spared this where ``commutes`` accepts the newer revision.
         """
         for _ in range(MAX_ATTEMPTS):
-            data = ScratchFolder(self.spark, self.folder.path("data"))
-            draft = Draft(self.latest(), data)
+            draft = Draft(self.latest())
             try:
                 result = change(draft)
             except Exception:
-                data.discard()
+                draft.discard()
                 raise
-            if draft.contents == draft.base.contents:
-                data.discard()
-                return result
-            while not (published := self._publish(draft, data)):
-                newer = self.latest()
-                if commutes is None or not commutes(draft, newer):
-                    break
-                draft.rebase(newer)
-            if published:
+            if draft.publish(commutes):
                 return result
-            data.discard()
+            draft.discard()
         raise RuntimeError(f"Other writers of {self.folder.uri} got ahead {MAX_ATTEMPTS} times in a row.")
 
-    def _publish(self, draft: Draft, data: ScratchFolder) -> bool:
-        target = f"revisions/{draft.number}"
-        if self.folder.exists(target):
-            return False
-        name = data.new_name()
-        data.write_text(f"{name}/tables.json", json.dumps(draft.contents | {"writer": name}))
-        self.folder.make("revisions")
-        # A folder is never renamed over another, so the file of the first writer stays in place.
-        self.folder.rename(f"data/{name}", target)
-        return self.revision(draft.number).contents["writer"] == name
-
 
 def _part_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.names import REPORT_LABEL
-from freshet.functions.text import CONTROL_CHARACTERS, cleaned_sql, literal_sql
+from freshet.functions.text import CONTROL_CHARACTERS, cleaned_sql, literal_sql, name_sql
 from freshet.functions.values import cell_sql
 from freshet.sources.grids import LINES, NAMES, Cell, grid_cells, grid_records
 from freshet.sources.records import FAULT, Fault
@@ -25,6 +25,19 @@ def envelope_records(pages: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     return grid_records(_grids(pages), cells, CONTROL_CHARACTERS)
 
 
+def envelope_texts(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per record with the named ``columns`` exactly as they were sent. A failed page fails the job."""
+    records = f"IF({IS_FAILED_PAGE}, raise_error('A page of the report could not be fetched.'), data)"
+    positions = ", ".join(f"int(array_position({NAMES}, {literal_sql(name)})) - 1" for name in columns)
+    texts = [f"get(_record, _positions[{at}]) AS {name_sql(name)}" for at, name in enumerate(columns)]
+    return (
+        pages.selectExpr("*", f"{COLUMN_NAMES} AS {NAMES}")
+        .selectExpr("*", f"array({positions}) AS _positions")
+        .selectExpr("*", f"explode({records}) AS _record")
+        .selectExpr(*_carried(pages), *texts)
+    )
+
+
 def envelope_cells(pages: DataFrame) -> DataFrame:
     """Every cleaned, non-null cell of report pages, as text, under its column name."""
     return grid_cells(_grids(pages), CONTROL_CHARACTERS).where("cell_value IS NOT NULL")
@@ -46,7 +59,6 @@ def invalid_cells(pages: DataFrame, layout_column: str, layouts: Mapping[str, Se
         for data_type in sorted({cell.data_type for _, cell in typed})
     )
     is_invalid = f"_text IS NOT NULL AND CASE target_type {misfits} END"
-    carried = [name for name in pages.columns if name not in ("fields", "data")]
     return (
         _grids(pages)
         .selectExpr("*", f"inline(IF({NAMES} IS NULL, NULL, {located})) AS (column_name, target_type, _at)")
@@ -54,13 +66,17 @@ def invalid_cells(pages: DataFrame, layout_column: str, layouts: Mapping[str, Se
         .selectExpr("*", f"{cleaned_sql('get(_line, _at)', CONTROL_CHARACTERS)} AS _text")
         # A filter would be pushed below the cleaning, which would then be done for every mention.
         .selectExpr("*", f"explode(IF({is_invalid}, array(_text), NULL)) AS cell_value")
-        .selectExpr(*carried, "_line_no + 1 AS row_no", "column_name", "target_type", "cell_value")
+        .selectExpr(*_carried(pages), "_line_no + 1 AS row_no", "column_name", "target_type", "cell_value")
     )
 
 
+def _carried(pages: DataFrame) -> list[str]:
+    return [name for name in pages.columns if name not in ("fields", "data")]
+
+
 def _grids(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(
-        "* EXCEPT (fields, data)",
+        *_carried(pages),
         f"{COLUMN_NAMES} AS {NAMES}",
         f"data AS {LINES}",
         f"IF({IS_FAILED_PAGE}, {Fault.UNPARSABLE}, {Fault.NONE}) AS {FAULT}",

@@ -41,5 +41,5 @@ def pull_totals() -> list[Column]:
 def of_sound_pulls(records: DataFrame, pull: Sequence[str]) -> DataFrame:
     """The records of the pulls without any fault. The pages behind them are parsed only once."""
     parsed = materialize(records)
-    broken = parsed.where(f"{FAULT} > {Fault.NONE}").select(*pull).distinct()
+    broken = materialize(parsed.where(f"{FAULT} > {Fault.NONE}").select(*pull).distinct())
     return lookup(parsed.where(IS_RECORD), broken, pull, "anti").drop(*MARKS)

@@ -32,7 +32,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
-    The copy outlives lost executors, allows column pruning and tells Spark its true size.
+    The copy outlives lost executors and allows column pruning. It also tells Spark its true size,
+    so that a large table need not be shuffled just to find out that its join partner is tiny.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

@@ -17,7 +17,7 @@ IDS = [None, *range(8)]
 PEOPLE = list(range(-1, 25))
 TEXTS = [None, "", " ", "\n", "plain", "Plain ", "two\nlines", 'say "hi", then', "tab\there\r", "nul\x00", "ß😀"]
 AMOUNTS = [None, 0.0, 1.005, 2.675, -0.125, 19.99, 20.0, float("nan"), float("inf")]
-STATUSES = [None, "Scheduled", "Hold", "In Progress", "Completed", "Canceled", "completed"]
+STATUSES = [None, "Scheduled", "Hold", "In Progress", "Completed", "Canceled", "completed\t", ""]
 PULL_TIMES = [
     datetime(2024, 5, day, hour, minute)
     for day, hour, minute in [(12, 3, 59), (12, 4, 0), (13, 9, 14), (14, 0, 0), (15, 22, 0), (16, 18, 55), (16, 20, 0)]

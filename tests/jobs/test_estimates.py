@@ -5,13 +5,14 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from freshet.jobs.models.risk import job_cancellation_model, late_change_model
 from freshet.jobs.periods.performance import approx_timeframe_customers
 from freshet.jobs.reports.quality import approx_column_profile
 from freshet.jobs.staged.insights import approx_change_age
 from freshet.operators.logistic import with_probability
+from freshet.sinks.models import load_model
+from freshet.sinks.store import Store
 from freshet.sql_files import load_sql
 from tests.support import assert_matches_sql, assert_rows, bag, run_sql
 
@@ -84,8 +85,8 @@ def test_the_late_change_model_is_as_good_as_the_best_logistic_one(spark, data_d
 
 
 def test_the_stored_model_scores_alike_and_beats_the_base_rate_on_held_out_jobs(spark, sample_dir, tmp_path):
-    scored = job_cancellation_model(spark, sample_dir, str(tmp_path / "model"))
-    model = PipelineModel.load(str(tmp_path / "model"))
+    scored = job_cancellation_model(spark, sample_dir, str(tmp_path))
+    model = load_model(Store(spark, str(tmp_path)), "job_cancellation")
     assert_rows(with_probability(scored.drop("cancel_probability"), model, "cancel_probability"), scored)
     finished = scored.where("status IN ('Completed', 'Canceled')").toPandas()
     labels, held_out = finished.status == "Canceled", ~finished.is_training

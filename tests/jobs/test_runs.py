@@ -13,7 +13,7 @@ from freshet.jobs.hr.employees import wide_employee_table
 from freshet.jobs.hr.loads import hr_daily_run
 from freshet.jobs.reports.first_load import first_load_inferred_target
 from freshet.jobs.reports.runs import run_reports
-from freshet.jobs.staged.merges import refresh_and_snapshot
+from freshet.jobs.staged.merges import monthly_target_refresh, refresh_and_snapshot
 from freshet.jobs.warehouse.tables import table_probe
 from freshet.sinks.store import Store
 from freshet.streaming.targets import stream_calls_refresh
@@ -30,6 +30,14 @@ def test_running_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
+def test_a_second_monthly_refresh_rewrites_nothing(spark, awkward_dir, tmp_path):
+    first = monthly_target_refresh(spark, awkward_dir, str(tmp_path)).where("rows_after > 0")
+    second = monthly_target_refresh(spark, awkward_dir, str(tmp_path))
+    assert_rows(
+        second, first.selectExpr("scheduled_month", "rows_after AS before", "0", "0 AS added", "rows_after", "false")
+    )
+
+
 def test_no_national_identifier_is_stored(spark, awkward_dir, tmp_path):
     wide_employee_table(spark, awkward_dir, str(tmp_path))
     stored = [str(pq.read_table(path).to_pylist()) for path in tmp_path.rglob("*.parquet")]

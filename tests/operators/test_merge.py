@@ -125,6 +125,11 @@ def test_an_empty_batch_changes_nothing(spark, case):
     assert_rows(merge.apply(frame(spark, SCHEMA, target_rows), frame(spark, SCHEMA, [])), target_rows)
 
 
+def test_a_null_tenant_never_matches_where_the_tenant_is_part_of_the_key(spark):
+    target, batch = (frame(spark, "tenant string, id int", rows) for rows in ([(None, 1), ("A", 1)], [("A", 1)]))
+    assert_rows(Merge([Key("tenant", "id")], tenant="tenant").apply_one(target, batch), target)
+
+
 def test_a_rule_needs_a_column():
     with pytest.raises(ValueError, match="at least one column"):
         Key()

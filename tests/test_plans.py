@@ -8,7 +8,7 @@ from freshet.jobs.files.avatars import avatar_registry_audit
 from freshet.jobs.hr.employees import flatten_employee_details
 from freshet.jobs.hr.pulls import hr_pull_validation
 from freshet.jobs.periods.performance import timeframe_history, timeframe_rollup
-from freshet.jobs.reports.quality import feed_freshness, schema_drift
+from freshet.jobs.reports.quality import column_name_cleaning, feed_freshness
 from freshet.jobs.staged.insights import job_change_feed, load_counts, span_edge_gaps
 from freshet.jobs.warehouse.tables import filtered_table_scan, latest_rows
 from freshet.operators.merge import EachValue, Key, Merge, Span
@@ -75,7 +75,8 @@ def test_conditions_reach_the_scan(spark, sample_dir, capsys, job, pushed):
 
 
 @pytest.mark.parametrize(
-    "job, unread", [(schema_drift, "data:"), (load_counts, "summary"), (flatten_employee_details, "social_security")]
+    "job, unread",
+    [(column_name_cleaning, "data:"), (load_counts, "summary"), (flatten_employee_details, "social_security")],
 )
 def test_unneeded_columns_are_not_read(spark, sample_dir, capsys, job, unread):
     job(spark, sample_dir).explain("formatted")
