@@ -31,7 +31,7 @@ def hours_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
 
 
 def _daily_hours(responses: DataFrame) -> DataFrame:
-    """The hours per pull, employee and day of both endpoints, with what is needed to judge each pull."""
+    """The hours per pull, employee and day of both endpoints, with what is needed to assess each pull."""
     summary = parsed_responses(responses, "time_summary").selectExpr("*", "coalesce(total_hours, 0) AS hours")
     entries = parsed_responses(responses, "time_entries").selectExpr(
         "*", "employee_account_id AS employee_id", "double(coalesce(total, 0)) AS milliseconds"

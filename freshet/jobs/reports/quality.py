@@ -12,25 +12,22 @@ from freshet.operators.keys import lookup
 from freshet.plans.reports import PULL, REPORTS
 from freshet.plans.specs import CADENCE_MINUTES
 from freshet.sinks.store import Store
-from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, invalid_cells
+from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, check_pages, envelope_cells
 from freshet.sources.tables import read_table
 from freshet.workspace import materialize
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every cell that doesn't fit its target column, so that its pull can be fixed."""
-    cells = _invalid_cells(_known_pages(spark, data_dir))
+    cells = _checked_pages(spark, data_dir).where("cell_value IS NOT NULL")
     rejected = cells.select("page_id", "row_no", "column_name", "report", TENANT, "target_type", "cell_value")
-    # Copies of a page are merged only now, when all that is left to shuffle are the few bad cells.
-    return Store(spark, output_dir).replace("rejected_cells", rejected.distinct())
+    return Store(spark, output_dir).replace("rejected_cells", rejected)
 
 
 def feed_freshness(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 5, 16, 19, 10)) -> DataFrame:
     """Per tenant and spec, when the last sound pull landed and whether the next one is overdue."""
-    pages = _known_pages(spark, data_dir).where(F.col("pulled_at") <= wall_time(now))
-    failures = pages.selectExpr(*PULL, "cadence", f"{IS_FAILED_PAGE} AS is_broken")
-    misfits = _invalid_cells(pages).selectExpr(*PULL, "cadence", "true")
-    pulls = failures.union(misfits).groupBy(*PULL, "cadence").agg(F.expr("any(is_broken) AS is_broken"))
+    pages = _checked_pages(spark, data_dir).where(F.col("pulled_at") <= wall_time(now))
+    pulls = pages.groupBy(*PULL, "cadence").agg(F.expr("any(is_failed OR cell_value IS NOT NULL) AS is_broken"))
     last_good = F.expr("max(IF(is_broken, NULL, pulled_at))").over(Window.partitionBy(TENANT, "spec_name"))
     feeds = pulls.withColumn("good_at", last_good).groupBy(TENANT, "spec_name", "cadence").agg(
         F.expr("max(pulled_at) AS last_attempt"),
@@ -97,11 +94,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _known_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages whose spec names a known report, with that report and the spec's cadence."""
-    specs = read_table(spark, data_dir, "report_specs").select("spec_name", "report", "cadence")
-    return read_table(spark, data_dir, "report_pages").join(specs.where(F.col("report").isin(*REPORTS)), "spec_name")
-
-
-def _invalid_cells(pages: DataFrame) -> DataFrame:
-    return invalid_cells(pages, "report", {name: report.cells for name, report in REPORTS.items()})
+def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of ``check_pages`` for the distinct pages of known reports, with report and cadence."""
+    specs = read_table(spark, data_dir, "report_specs").where(F.col("report").isin(*REPORTS))
+    pages = read_table(spark, data_dir, "report_pages").dropDuplicates(["page_id"])
+    known = lookup(pages, specs.select("spec_name", "report", "cadence"), ["spec_name"], "inner")
+    return check_pages(known, "report", {name: report.cells for name, report in REPORTS.items()})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from freshet.functions.text import literal_sql
 from freshet.operators.merge import DaySpan, Key, Merge
 from freshet.operators.nested import leaf_fields
 from freshet.sinks.history import Feed
@@ -133,6 +134,11 @@ ENDPOINTS = {
 }
 
 
+def is_of_endpoints_sql(*endpoints: str) -> str:
+    """Whether a response belongs to a pull of one of ``endpoints``; failed requests belong to none."""
+    return f"endpoint IN ({', '.join(map(literal_sql, endpoints))}) AND http_status = {HTTP_OK}"
+
+
 def responses_of(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """The responses that belong to pulls of ``endpoints``; failed requests belong to none."""
-    return responses.where(F.col("endpoint").isin(*endpoints)).where(f"http_status = {HTTP_OK}")
+    """The responses that belong to pulls of ``endpoints``."""
+    return responses.where(is_of_endpoints_sql(*endpoints))

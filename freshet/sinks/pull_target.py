@@ -42,9 +42,9 @@ class PullTarget:
         seed: DataFrame | None = None,
         keep_last_pulls: bool = False,
     ):
-        path = path or new_folder(spark, "target")
-        self.history = Store(spark, f"{path}/history")
-        self.current = Store(spark, f"{path}/current")
+        self.path = path or new_folder(spark, "target")
+        self.history = Store(spark, f"{self.path}/history")
+        self.current = Store(spark, f"{self.path}/current")
         self._feed = feed
         self._merge = feed.merge
         self._seeds = [] if seed is None else [seed]
@@ -72,7 +72,7 @@ class PullTarget:
         if known.number == merged.number:
             return
         draft.notes["history_revision"] = known.number
-        draft.replace(PULLS, self._judge_pulls(draft, known.read(RECORDS, since=merged)))
+        draft.replace(PULLS, self._assess_pulls(draft, known.read(RECORDS, since=merged)))
         if draft.has(ROWS):
             self._merge_again(draft, History(self._feed, known))
         else:
@@ -81,7 +81,7 @@ class PullTarget:
     def _merged_before(self, draft: Draft) -> History:
         return History(self._feed, self.history.revision(draft.base.notes.get("history_revision", 0)))
 
-    def _judge_pulls(self, draft: Draft, arrived: DataFrame) -> DataFrame:
+    def _assess_pulls(self, draft: Draft, arrived: DataFrame) -> DataFrame:
         """The table of pulls, after adding the ``arrived`` records to what is known of each."""
         pulls = self._merge.extents(arrived, *pull_totals())
         pulls = pulls.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")

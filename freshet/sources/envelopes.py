@@ -43,30 +43,38 @@ def envelope_cells(pages: DataFrame) -> DataFrame:
     return grid_cells(_grids(pages), CONTROL_CHARACTERS).where("cell_value IS NOT NULL")
 
 
-def invalid_cells(pages: DataFrame, layout_column: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
-    """The cells that don't fit their ``target_type``, with ``row_no``, ``column_name`` and ``cell_value``.
+def check_pages(pages: DataFrame, layout_column: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
+    """Check the pages of many reports in one pass, each against the layout that ``layout_column`` names.
 
-    Pages of many reports are checked in one pass, each against the layout that ``layout_column`` names.
+    Every page gives a row that tells whether it ``is_failed``. Rows with a ``cell_value`` are the
+    cells that don't fit their ``target_type``, with their ``row_no`` and ``column_name``.
     """
-    typed = [(name, cell) for name, cells in layouts.items() for cell in cells if cell.data_type != "string"]
-    columns = ", ".join(f"({', '.join(map(literal_sql, (name, *cell)))})" for name, cell in typed)
-    located = f"""transform(
-        filter(array({columns}), listed -> listed.col1 = {layout_column}),
-        listed -> (listed.col2, listed.col3, int(array_position({NAMES}, listed.col4)) - 1)
-    )"""
-    misfits = " ".join(
-        f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NULL"
-        for data_type in sorted({cell.data_type for _, cell in typed})
-    )
-    is_invalid = f"_text IS NOT NULL AND CASE target_type {misfits} END"
+    typed = [(name, *cell) for name, cells in layouts.items() for cell in cells if cell.data_type != "string"]
+    listed = ", ".join(f"({', '.join(map(literal_sql, entry))})" for entry in typed)
+    columns = f"CAST(array({listed}) AS array<struct<layout: string, name: string, type: string, source: string>>)"
+    own = f"filter({columns}, cell -> cell.layout = {layout_column})"
+    located = f"transform({own}, cell -> (cell.name, cell.type, int(array_position({NAMES}, cell.source)) - 1 AS at))"
+    types = sorted({data_type for _, _, data_type, _ in typed})
+    misfits = " ".join(f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NULL" for data_type in types)
+    # Rows are picked by exploding, as a filter would be pushed below the cleaning and repeat it.
+    picked = f"""CASE
+        WHEN _text IS NOT NULL AND CASE _cell.type {misfits} END THEN array(_text)
+        WHEN coalesce(_cell_no, 0) + coalesce(_line_no, 0) = 0 THEN array(NULL)
+    END"""
     return (
         _grids(pages)
-        .selectExpr("*", f"inline(IF({NAMES} IS NULL, NULL, {located})) AS (column_name, target_type, _at)")
-        .selectExpr("*", f"posexplode({LINES}) AS (_line_no, _line)")
-        .selectExpr("*", f"{cleaned_sql('get(_line, _at)', CONTROL_CHARACTERS)} AS _text")
-        # A filter would be pushed below the cleaning, which would then be done for every mention.
-        .selectExpr("*", f"explode(IF({is_invalid}, array(_text), NULL)) AS cell_value")
-        .selectExpr(*_carried(pages), "_line_no + 1 AS row_no", "column_name", "target_type", "cell_value")
+        .selectExpr("*", f"{located} AS _cells")
+        .selectExpr("*", "posexplode_outer(_cells) AS (_cell_no, _cell)")
+        .selectExpr("*", f"posexplode_outer({LINES}) AS (_line_no, _line)")
+        .selectExpr("*", f"{cleaned_sql('get(_line, _cell.at)', CONTROL_CHARACTERS)} AS _text")
+        .selectExpr(
+            *_carried(pages),
+            f"{FAULT} > {Fault.NONE} AS is_failed",
+            "_line_no + 1 AS row_no",
+            "_cell.name AS column_name",
+            "_cell.type AS target_type",
+            f"explode({picked}) AS cell_value",
+        )
     )
 
 

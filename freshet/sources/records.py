@@ -2,8 +2,8 @@
 
 A reader gives one row per record, and one row for which ``IS_RECORD`` is false for a page without
 records, so that empty and failed pages are accounted for as well. ``OPENS_PAGE`` is true in exactly
-one row of each page. ``FAULT`` says what is wrong with the record or its page, and a pull is judged
-by its gravest fault.
+one row of each page. ``FAULT`` says what is wrong with the record or its page, and the gravest
+fault of a pull counts for all of it.
 """
 
 from collections.abc import Sequence

@@ -13,8 +13,7 @@ from freshet.operators.merge import Key, Merge
 from freshet.sinks.store import Draft, Store
 from freshet.sources.envelopes import IS_FAILED_PAGE
 from freshet.sources.listing import listed_items
-from freshet.sources.tables import read_table
-from freshet.streaming.replay import replay
+from freshet.streaming.deliveries import drain
 
 FEED_VOLUME, NEWEST_PHOTOS = "feed_volume", "newest_photos"
 
@@ -73,14 +72,16 @@ def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
 def stream_feed_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the report pages and return their totals. A page that lands twice counts once."""
     store = Store(spark, output_dir)
-    replay(read_table(spark, data_dir, "report_pages"), lambda pages: count_feed_volume(pages, store))
+    checkpoint = store.folder.path(f"streams/{FEED_VOLUME}")
+    drain(spark, data_dir, "report_pages", lambda pages: count_feed_volume(pages, store), checkpoint)
     return store.read(FEED_VOLUME)
 
 
 def stream_newest_photo(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the file listing and return the newest file in each employee's folder."""
     store = Store(spark, output_dir)
-    replay(read_table(spark, data_dir, "file_listing"), lambda listing: track_newest_photos(listing, store))
+    checkpoint = store.folder.path(f"streams/{NEWEST_PHOTOS}")
+    drain(spark, data_dir, "file_listing", lambda listing: track_newest_photos(listing, store), checkpoint)
     return store.read(NEWEST_PHOTOS)
 
 

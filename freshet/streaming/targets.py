@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.hr.loads import open_endpoint
-from freshet.jobs.reports.refresh import landed_pages, open_target
+from freshet.jobs.reports.refresh import open_target
 from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOBS, STAGED_COLUMNS, stamped
-from freshet.plans.hr import ENDPOINTS, responses_of
+from freshet.plans.hr import ENDPOINTS, is_of_endpoints_sql
 from freshet.plans.reports import REPORTS
+from freshet.plans.specs import is_of_specs_sql
 from freshet.sinks.history import Feed
 from freshet.sinks.pull_target import PullTarget
 from freshet.sources.records import as_records
 from freshet.sources.tables import read_table
-from freshet.streaming.replay import replay
+from freshet.streaming.deliveries import drain
 
 
 def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
@@ -21,7 +22,14 @@ def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
     The target recognises pages that it has seen, so a micro-batch that is repeated after a failure
     changes nothing. Give the writer a checkpoint location and a trigger, and start it.
     """
-    return pages.writeStream.foreachBatch(lambda delivery, _: target.load(delivery))
+
+    def load(delivery: DataFrame, _: int) -> None:
+        try:
+            target.load(delivery.persist())
+        finally:
+            delivery.unpersist()
+
+    return pages.writeStream.foreachBatch(load)
 
 
 def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,21 +39,25 @@ def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
         return as_records(stamped(rows).select("stage_id", "pulled_at", *STAGED_COLUMNS))
 
     feed = Feed("stage_id", parse, BY_SPAN_AND_ID, month_of="scheduled_date")
-    target = PullTarget(spark, feed, output_dir, seed=read_table(spark, data_dir, JOBS))
-    replay(read_table(spark, data_dir, "job_stage"), lambda rows: keep_current(rows, target))
-    return target.rows().select(*STAGED_COLUMNS)
+    path = f"{output_dir}/staged_jobs" if output_dir else None
+    target = PullTarget(spark, feed, path, seed=read_table(spark, data_dir, JOBS))
+    return _drained(spark, data_dir, "job_stage", target).select(*STAGED_COLUMNS)
 
 
 def stream_calls_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream raw report pages into the call log. A late page that breaks a pull takes it back."""
     target = open_target(spark, data_dir, "calls", output_dir)
-    replay(landed_pages(spark, data_dir, ["calls"]), lambda landing: keep_current(landing, target))
-    return target.rows().select(*REPORTS["calls"].columns)
+    calls = _drained(spark, data_dir, "report_pages", target, is_of_specs_sql(["calls"]))
+    return calls.select(*REPORTS["calls"].columns)
 
 
 def stream_time_entries_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream HR responses into the time entries, by id. A late response never overrides a newer one."""
     target = open_endpoint(spark, "time_entries", output_dir)
-    responses = responses_of(read_table(spark, data_dir, "hr_responses"), "time_entries")
-    replay(responses, lambda landing: keep_current(landing, target))
-    return target.rows().select(*ENDPOINTS["time_entries"].layout.columns).drop("cost_centers")
+    entries = _drained(spark, data_dir, "hr_responses", target, is_of_endpoints_sql("time_entries"))
+    return entries.select(*ENDPOINTS["time_entries"].layout.columns).drop("cost_centers")
+
+
+def _drained(spark: SparkSession, data_dir: str, table: str, target: PullTarget, where: str = "true") -> DataFrame:
+    drain(spark, data_dir, table, lambda pages: keep_current(pages, target), f"{target.path}/stream", where)
+    return target.rows()

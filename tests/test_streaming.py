@@ -8,7 +8,13 @@ from freshet.plans.hr import ENDPOINTS, responses_of
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
 from freshet.sql_files import load_sql
-from freshet.streaming.tallies import FEED_VOLUME, NEWEST_PHOTOS, count_feed_volume, track_newest_photos
+from freshet.streaming.tallies import (
+    FEED_VOLUME,
+    NEWEST_PHOTOS,
+    count_feed_volume,
+    stream_feed_volume,
+    track_newest_photos,
+)
 from freshet.streaming.targets import keep_current
 from tests.support import assert_matches_sql
 
@@ -55,3 +61,12 @@ def test_a_repeated_micro_batch_is_loaded_once(spark, awkward_dir, crash_and_res
     target = open_endpoint(spark, "roster")
     crash_and_resume("hr_responses", lambda stream: keep_current(responses_of(stream, "roster"), target), dies_after)
     assert_matches_sql(target.rows().select(*ENDPOINTS["roster"].layout.columns), awkward_dir, load_sql("roster_load"))
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_only_new_files_are_read(spark, awkward_dir, tmp_path):
+    pages, output_dir = read_table(spark, awkward_dir, "report_pages"), str(tmp_path / "out")
+    for landing in (pages.where("page_id < 200"), pages.where("page_id >= 100")):
+        landing.repartition(3).write.mode("append").parquet(str(tmp_path / "report_pages.parquet"))
+        totals = stream_feed_volume(spark, str(tmp_path), output_dir)
+    assert_matches_sql(totals, awkward_dir, load_sql("stream_feed_volume"))
+    assert Store(spark, output_dir).latest().number == 6
