@@ -1,4 +1,4 @@
-"""Fetching the documents that the HR service gives out one employee at a time."""
+"""Fetching from the HR service: whole pulls, and the documents that it gives out per employee."""
 
 import json
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
 from freshet.plans.hr import HTTP_OK, PAY_INFO, SENSITIVE_FIELDS
+from freshet.sinks.loads import append_to_table
 from freshet.sinks.store import Draft, Store
 from freshet.sources.remote import THROTTLED, TRANSIENT_STATUSES, Answer, Pacing, fetch_documents
 
@@ -16,6 +17,17 @@ DOCUMENTS = "employee_documents"
 DETAILS = "employee_details"
 
 
+def land_responses(
+    requests: DataFrame, fetch: Callable[[dict], Answer], fetched_at: datetime, data_dir: str, pacing: Pacing
+) -> None:
+    """Make one request per row of ``requests``, and append the responses to the landing table.
+
+    A request has an ``endpoint`` and whatever else ``fetch`` needs, such as a page or a range of days.
+    """
+    responses = fetch_documents(_identified(requests, fetched_at), fetch, pacing)
+    append_to_table(responses, data_dir, "hr_responses")
+
+
 def fetch_employee_documents(
     employees: DataFrame, fetch: Callable[[str, int], Answer], store: Store, fetched_at: datetime, pacing: Pacing
 ) -> DataFrame:
@@ -40,7 +52,7 @@ def fetch_employee_documents(
 
     ids = employees.selectExpr("id AS employee_id").dropna().distinct()
     requests = ids.select(F.explode(F.lit([DETAILS, PAY_INFO])).alias("endpoint"), "employee_id")
-    requests = requests.withColumn("fetched_at", wall_time(fetched_at)).selectExpr("xxhash64(*) AS response_id", "*")
+    requests = _identified(requests, fetched_at)
     run = f"{fetched_at:%Y%m%dT%H%M%S%f}"
 
     def land(draft: Draft) -> DataFrame:
@@ -53,3 +65,8 @@ def fetch_employee_documents(
         return draft.read(DOCUMENTS, [run])
 
     return store.update(land)
+
+
+def _identified(requests: DataFrame, fetched_at: datetime) -> DataFrame:
+    """Stamp requests with their time and with an id that a repeat of the same request shares."""
+    return requests.withColumn("fetched_at", wall_time(fetched_at)).selectExpr("xxhash64(*) AS response_id", "*")

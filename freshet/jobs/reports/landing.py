@@ -11,9 +11,10 @@ from freshet.operators.columns import TENANT
 from freshet.operators.conform import conform
 from freshet.plans.reports import PULL
 from freshet.plans.requests import offset_ranges, sliced, timeframe_ranges
+from freshet.sinks.loads import append_to_table
 from freshet.sources.envelopes import envelope_cells, envelope_texts, read_envelope_files
 from freshet.sources.remote import PAGE_SIZE, PageFetcher, fetch_report_pages
-from freshet.sources.tables import SCHEMAS, read_table, table_path
+from freshet.sources.tables import read_table
 from freshet.workspace import new_folder
 
 
@@ -37,9 +38,7 @@ def land_pulls(
     """
     pages = fetch_report_pages(requests, fetch_page, page_size)
     pages = pages.withColumn("pulled_at", wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND"))
-    pages = pages.withColumn("page_id", F.xxhash64(*PULL, "page_no"))
-    landed = conform(pages, StructType.fromDDL(SCHEMAS["report_pages"]), require_all=True)
-    landed.write.mode("append").parquet(table_path(data_dir, "report_pages"))
+    append_to_table(pages.withColumn("page_id", F.xxhash64(*PULL, "page_no")), data_dir, "report_pages")
 
 
 def fetch_report(

@@ -3,7 +3,10 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.text import literal_sql
@@ -87,12 +90,20 @@ REPORTS = {
 def report_feed(report: Report, specs: Sequence[ReportSpec]) -> Feed:
     """The feed that loads the pulls of ``specs`` into the target of ``report``."""
     stamps = [f"pulled_at AS {LOADED_AT}", *(_period_stamps(specs) if report.periodic else [])]
-    return Feed(
-        page_id="page_id",
-        parse=lambda pages: envelope_records(pages, report.cells).selectExpr("*", *stamps),
-        merge=Merge(_rules(report, specs), "pulled_at", TENANT, REQUEST),
-        month_of=report.month_of,
-    )
+
+    def parse(pages: DataFrame) -> DataFrame:
+        return reduce(_with_constants, specs, envelope_records(pages, report.cells).selectExpr("*", *stamps))
+
+    return Feed("page_id", parse, Merge(_rules(report, specs), "pulled_at", TENANT, REQUEST), report.month_of)
+
+
+def _with_constants(records: DataFrame, spec: ReportSpec) -> DataFrame:
+    for column, text in (spec.constants or {}).items():
+        constant = F.lit(text).cast(records.schema[column].dataType)
+        records = records.withColumn(
+            column, F.when(F.col("spec_name") == spec.spec_name, constant).otherwise(records[column])
+        )
+    return records
 
 
 def _period_stamps(specs: Sequence[ReportSpec]) -> list[str]:

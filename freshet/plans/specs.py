@@ -1,7 +1,7 @@
 """Load specs: the ways in which reports are pulled, and which stored rows each such pull replaces."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ class ReportSpec:
     """One way of pulling a report.
 
     A pull replaces the rows whose ``id_col`` it holds, those within its span of
-    ``dates_between_col``, and those whose value in each of the ``key_cols`` occurs in it.
+    ``dates_between_col``, and those whose value in each of the ``key_cols`` occurs in it. Its records
+    get the ``constants``, by target column, in place of any cells.
     """
 
     spec_name: str
@@ -30,6 +31,7 @@ class ReportSpec:
     key_cols: Sequence[str] | None = None
     timeframe: str | None = None
     cadence: str = MANUAL
+    constants: Mapping[str, str] | None = None
 
 
 # The specs of the single-target loads. Scheduled runs read theirs from the table of specs.

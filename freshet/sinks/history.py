@@ -11,7 +11,7 @@ from freshet.functions.dates import wall_time
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Revision, Store
-from freshet.sources.records import IS_RECORD, MARKS, OPENS_PAGE
+from freshet.sources.records import IS_RECORD, MARKS, OPENS_PAGE, pull_totals
 
 RECORDS = "records"
 
@@ -42,10 +42,15 @@ class Feed:
 
 @dataclass(frozen=True)
 class History:
-    """The history of ``feed`` as of one revision of its store."""
+    """The history of ``feed`` as of one revision of its store, or only what came ``after`` another."""
 
     feed: Feed
     revision: Revision
+    after: Revision | None = None
+
+    def pulls(self) -> DataFrame:
+        """One row per pull, with its totals and the bounds of its spans."""
+        return self.feed.merge.extents(self._read(), *pull_totals())
 
     def records_of(self, pulls: DataFrame, since: datetime | None = None) -> DataFrame:
         """The records of ``pulls``. If none is older than ``since``, older days aren't even listed."""
@@ -68,11 +73,11 @@ class History:
             candidates = pages.where(self.feed.pulled_since(oldest)).join(seen, self.feed.page, "anti")
         return candidates.select(*pages.columns)
 
-    def _read(self, since: datetime | None) -> DataFrame:
+    def _read(self, since: datetime | None = None) -> DataFrame:
         if since is None:
-            return self.revision.read(RECORDS)
+            return self.revision.read(RECORDS, after=self.after)
         days = {day for day in self.revision.parts(RECORDS) if day >= since.date().isoformat()}
-        return self.revision.read(RECORDS, days).where(self.feed.pulled_since(since))
+        return self.revision.read(RECORDS, days, self.after).where(self.feed.pulled_since(since))
 
 
 def record_pages(store: Store, feed: Feed, pages: DataFrame) -> None:
@@ -85,7 +90,7 @@ def record_pages(store: Store, feed: Feed, pages: DataFrame) -> None:
             draft.append(RECORDS, feed.parse(unseen), F.to_date(feed.merge.order).cast("string"))
 
     def shares_no_page(draft: Draft, newer: Revision) -> bool:
-        ours, theirs = (side.read(RECORDS, since=draft.base).where(OPENS_PAGE) for side in (draft, newer))
+        ours, theirs = (side.read(RECORDS, after=draft.base).where(OPENS_PAGE) for side in (draft, newer))
         return ours.join(theirs, feed.page, "semi").isEmpty()
 
     store.update(append, commutes=shares_no_page)

@@ -3,15 +3,22 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from freshet.operators.columns import TENANT, sanitize_for_load
 from freshet.operators.conform import conform
 from freshet.operators.keys import latest_batches
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Store
+from freshet.sources.tables import SCHEMAS, table_path
 from freshet.workspace import materialize
 
 
+def append_to_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Append ``rows`` to a landing table, in its declared columns and types."""
+    conform(rows, StructType.fromDDL(SCHEMAS[table])).write.mode("append").parquet(table_path(data_dir, table))
+
+
 def bulk_load(store: Store, table: str, batch: DataFrame, mode: Literal["replace", "append"] = "replace") -> None:
     """Clean ``batch`` and load it into ``table``. An empty batch leaves an existing table untouched."""
     if mode not in ("replace", "append"):

@@ -3,15 +3,15 @@
 A load takes two steps, each of which is published atomically and can be repeated safely:
 
 1. Pages that haven't been seen are parsed, once, and appended to the feed's history.
-2. The table is rewound to the oldest pull that has new pages, and the sound pulls from then on are
-   merged into it in one pass. With pulls arriving in order, these are just the new ones.
+2. The new records of sound pulls are merged into the table in one pass. A late record is also held
+   against the pulls that came after it, and a late page that breaks a pull takes that pull back.
 
 The table therefore always equals one merge of everything that has landed, whether pages come
 late, twice or split over runs. Runs may overlap: step 1 only appends, and whichever run completes
 step 2 merges the pages of the others too, so a long backfill can't be starved by short runs.
 """
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import month_label
 from freshet.operators.columns import union_all
 from freshet.operators.keys import greatest_per_key, lookup
-from freshet.sinks.history import RECORDS, Feed, History, record_pages
+from freshet.sinks.history import Feed, History, record_pages
 from freshet.sinks.monthly import month_changes, months_to_rewrite, spanned_months
 from freshet.sinks.store import Draft, Store
-from freshet.sources.records import Fault, pull_totals
+from freshet.sources.records import Fault
 from freshet.workspace import new_folder
 
 ROWS, PULLS, LAST_PULLS = "rows", "pulls", "last_pulls"
@@ -68,23 +68,21 @@ class PullTarget:
         return self.current.read(LAST_PULLS)
 
     def _catch_up(self, draft: Draft) -> None:
-        known, merged = self.history.latest(), self._merged_before(draft).revision
-        if known.number == merged.number:
+        latest = self.history.latest()
+        merged = self.history.revision(draft.notes.get("history_revision", 0))
+        if merged.number == latest.number:
             return
-        draft.notes["history_revision"] = known.number
-        draft.replace(PULLS, self._assess_pulls(draft, known.read(RECORDS, since=merged)))
+        draft.notes["history_revision"] = latest.number
+        arrived = History(self._feed, latest, after=merged)
+        draft.replace(PULLS, self._assess(draft, arrived.pulls()))
         if draft.has(ROWS):
-            self._merge_again(draft, History(self._feed, known))
+            self._refresh(draft, arrived)
         else:
-            self._create(draft, History(self._feed, known))
+            self._create(draft, arrived)
 
-    def _merged_before(self, draft: Draft) -> History:
-        return History(self._feed, self.history.revision(draft.base.notes.get("history_revision", 0)))
-
-    def _assess_pulls(self, draft: Draft, arrived: DataFrame) -> DataFrame:
-        """The table of pulls, after adding the ``arrived`` records to what is known of each."""
-        pulls = self._merge.extents(arrived, *pull_totals())
-        pulls = pulls.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
+    def _assess(self, draft: Draft, arrived: DataFrame) -> DataFrame:
+        """The table of pulls, after adding the totals of the ``arrived`` pages to what is known of each."""
+        pulls = arrived.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
         if draft.has(PULLS):
             known = draft.read(PULLS).withColumn("was_applied", F.expr(_IS_APPLIED))
             bounds = {name: edge for span in self._merge.spans for name, edge in zip(span.bounds, ("min", "max"))}
@@ -93,56 +91,57 @@ class PullTarget:
             pulls = union_all([known, pulls]).groupBy(*self._merge.batch_columns).agg(*combined)
         return pulls.selectExpr("*", f"{_OUTCOME} AS outcome")
 
-    def _create(self, draft: Draft, history: History) -> None:
+    def _create(self, draft: Draft, arrived: History) -> None:
         applied = draft.read(PULLS).where(_IS_APPLIED)
-        batches = history.records_of(applied)
-        rows = self._merge.used_by(applied).survivors(union_all([*self._seeds, batches]), batches, applied)
+        records = arrived.records_of(applied)
+        rows = self._merge.used_by(applied).survivors(union_all([*self._seeds, records]), records, applied)
         draft.replace(ROWS, rows, month_label(self._feed.month_of) if self._feed.month_of else None)
-        self._keep_last(draft, batches)
+        self._keep_last(draft, records)
 
-    def _merge_again(self, draft: Draft, history: History) -> None:
-        pulls = draft.read(PULLS)
-        news = pulls.where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
-        oldest, any_withdrawn = news.selectExpr(f"min({self._merge.order})", f"any({_IS_WITHDRAWN})").first()
+    def _refresh(self, draft: Draft, arrived: History) -> None:
+        applied = draft.read(PULLS).where(_IS_APPLIED)
+        changed = draft.read(PULLS).where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
+        oldest, any_withdrawn = changed.selectExpr(f"min({self._merge.order})", f"any({_IS_WITHDRAWN})").first()
         if oldest is None:
             return
-        is_recent = self._feed.pulled_since(oldest)
-        arrivals = recent = history.records_of(pulls.where(_IS_APPLIED), oldest)
+        # Pulls from before the oldest changed one have done their removing and can't reach new records.
+        whole = History(self._feed, arrived.revision)
+        recent = applied.where(self._feed.pulled_since(oldest))
+        merge, claimants = self._merge.used_by(recent), whole.records_of(recent, oldest)
+        withdrawn = changed.where(_IS_WITHDRAWN).select(*self._merge.batch_columns)
+
+        def surviving(stored: DataFrame, *added: DataFrame) -> DataFrame:
+            if any_withdrawn:
+                stored = lookup(stored, withdrawn, withdrawn.columns, "anti")
+            return merge.survivors(union_all([stored, *added]), claimants, recent)
+
+        arrivals = arrived.records_of(applied)
         if any_withdrawn:
-            arrivals = union_all([recent, self._given_back(draft, history, oldest)])
-            self._keep_last(draft, history.records_of(pulls.where(_IS_APPLIED)))
+            arrivals = union_all([arrivals, self._given_back(draft, History(self._feed, arrived.after), withdrawn)])
+            self._keep_last(draft, whole.records_of(applied))
         elif draft.has(LAST_PULLS):
-            self._keep_last(draft, union_all([draft.read(LAST_PULLS).where(~is_recent), recent]))
-        self._rewrite(draft, oldest, recent, arrivals)
-
-    def _given_back(self, draft: Draft, history: History, oldest: datetime) -> DataFrame:
-        """The rows from before ``oldest`` that were removed by pulls which a late page has now broken."""
-        pulls = draft.read(PULLS)
-        as_applied = draft.base.read(PULLS).join(pulls.where(_IS_WITHDRAWN), self._merge.batch_columns, "semi")
-        withdrawn = self._merged_before(draft).records_of(as_applied, oldest)
-        earlier_pulls = pulls.where(_IS_APPLIED).where(~self._feed.pulled_since(oldest))
-        earlier = history.records_of(earlier_pulls)
-        removed = self._merge.removed(union_all([*self._seeds, earlier]), withdrawn, as_applied)
-        return self._merge.survivors(removed, earlier, earlier_pulls)
-
-    def _rewrite(self, draft: Draft, oldest: datetime, recent: DataFrame, arrivals: DataFrame) -> None:
-        """Put ``arrivals`` in place of the rows from ``oldest`` on, and apply the ``recent`` records."""
-        is_recent, column = self._feed.pulled_since(oldest), self._feed.month_of
-        recent_pulls = draft.read(PULLS).where(is_recent).where(f"was_applied OR {_IS_APPLIED}")
-        merge = self._merge.used_by(recent_pulls)
-
-        def merged(stored: DataFrame, *added: DataFrame) -> DataFrame:
-            settled = stored.where(F.isnull(self._merge.order) | ~is_recent)
-            return merge.survivors(union_all([settled, *added]), recent, recent_pulls.where(_IS_APPLIED))
-
+            self._keep_last(draft, union_all([draft.read(LAST_PULLS), arrivals]))
+        self._rewrite(draft, changed, surviving, arrivals)
+
+    def _given_back(self, draft: Draft, merged: History, withdrawn: DataFrame) -> DataFrame:
+        """The rows that the ``withdrawn`` pulls had removed, and that no other pull had."""
+        as_merged = draft.base.read(PULLS).where(_IS_APPLIED)
+        removers, others = (as_merged.join(withdrawn, withdrawn.columns, how) for how in ("semi", "anti"))
+        records = merged.records_of(others)
+        removed = self._merge.removed(union_all([*self._seeds, records]), merged.records_of(removers), removers)
+        return self._merge.survivors(removed, records, others)
+
+    def _rewrite(self, draft: Draft, changed: DataFrame, surviving: Callable, arrivals: DataFrame) -> None:
+        """Store what is ``surviving`` of the rows and ``arrivals``, in the months that ``changed`` pulls touch."""
+        column, stored = self._feed.month_of, draft.read(ROWS)
         if column is None:
-            draft.replace(ROWS, merged(draft.read(ROWS), arrivals))
+            draft.replace(ROWS, surviving(stored, arrivals))
             return
-        if span := merge.sole_span(column):
-            months = spanned_months(recent_pulls, span, draft.parts(ROWS))
+        if span := self._merge.sole_span(column):
+            months = spanned_months(changed, span, draft.parts(ROWS))
         else:
-            months = months_to_rewrite(month_changes(draft.read(ROWS), merged(draft.read(ROWS)), arrivals, column))
-        draft.replace_parts(ROWS, merged(draft.read(ROWS, months), arrivals), month_label(column), months)
+            months = months_to_rewrite(month_changes(stored, surviving(stored), arrivals, column))
+        draft.replace_parts(ROWS, surviving(draft.read(ROWS, months), arrivals), month_label(column), months)
 
     def _keep_last(self, draft: Draft, records: DataFrame) -> None:
         if self._keep_last_pulls or draft.has(LAST_PULLS):

@@ -54,9 +54,9 @@ class Revision:
         """The labels, such as months, of the parts in which a table is stored."""
         return {_part_of(folder) for folder in self.folders(table)}
 
-    def read(self, table: str, parts: Collection[str] | None = None, since: "Revision | None" = None) -> DataFrame:
-        """Scan a table, or only some ``parts`` of it, or only what was written ``since`` a revision."""
-        known = set(since.folders(table)) if since else set()
+    def read(self, table: str, parts: Collection[str] | None = None, after: "Revision | None" = None) -> DataFrame:
+        """Scan a table, or only some ``parts`` of it, or only what was written ``after`` a revision."""
+        known = set(after.folders(table)) if after else set()
         paths = [
             self.store.folder.path(f"data/{folder}")
             for folder in self.folders(table)

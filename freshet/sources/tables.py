@@ -27,7 +27,7 @@ SCHEMAS = {
     "report_specs": """
         spec_name string, report string, cadence string, from_offset int, to_offset int,
         timeframe string, allow_slicing boolean, id_col string, dates_between_col string,
-        key_cols array<string>""",
+        key_cols array<string>, constants map<string, string>""",
     "report_pages": """
         page_id bigint, tenant_id string, spec_name string, pulled_at timestamp_ntz,
         date_from date, date_to date, fields array<struct<label: string>>, data array<array<string>>""",

@@ -63,6 +63,26 @@ def test_unknown_tenants_and_cadences_are_refused(spark, awkward_dir, tmp_path,
         run_reports(spark, awkward_dir, str(tmp_path), **options)
 
 
+def test_the_constants_of_a_spec_override_its_cells_and_no_others(spark, tmp_path):
+    specs = [
+        {"spec_name": "plain", "report": "projects", "cadence": "daily"},
+        {
+            "spec_name": "fixed",
+            "report": "projects",
+            "cadence": "daily",
+            "constants": {"job_id": "7", "project_name": "n/a"},
+        },
+    ]
+    day = date(2024, 5, 1)
+    pages = [
+        (number, "a", spec["spec_name"], datetime(2024, 5, 1), day, day, [{"label": "Job ID"}], [["1"]])
+        for number, spec in enumerate(specs)
+    ]
+    data_dir = write_tables(tmp_path, report_specs=specs, report_pages=pages)
+    projects = run_reports(spark, data_dir, str(tmp_path / "out"), reports=["projects"])["projects"].rows()
+    assert_rows(projects.select("spec_name", "job_id", "project_name"), [("plain", 1, None), ("fixed", 7, "n/a")])
+
+
 def test_repeated_spec_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="jobs_scheduled"):
         run_reports(spark, write_tables(tmp_path, report_specs=SPECS + SPECS[:1]), str(tmp_path / "out"))

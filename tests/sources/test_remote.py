@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from freshet.jobs.hr.fetch import DETAILS, fetch_employee_documents
+from freshet.jobs.hr.fetch import DETAILS, fetch_employee_documents, land_responses
+from freshet.jobs.hr.loads import job_lookups_load
 from freshet.jobs.reports.landing import fetch_report, land_pulls
 from freshet.jobs.reports.refresh import projects_refresh
 from freshet.plans.requests import sliced
@@ -77,6 +78,16 @@ def test_each_connection_keeps_to_its_share_of_the_rate():
     assert time.monotonic() - started >= 5 * 4 / 200
 
 
+def test_fetched_responses_land_as_one_pull_however_often_they_are_fetched(spark, tmp_path):
+    def fetch(request):
+        return Answer(200, json.dumps({"items": [{"display_name": f"Page {request['page']}"}]}))
+
+    requests = frame(spark, "endpoint string, page int", [("job_lookups", 1), ("job_lookups", 2)])
+    for _ in range(2):
+        land_responses(requests, fetch, datetime(2024, 5, 16), str(tmp_path), HURRIED)
+    assert_rows(job_lookups_load(spark, str(tmp_path)).select("display_name"), [("Page 1",), ("Page 2",)])
+
+
 def test_a_second_run_asks_only_for_what_is_unanswered(spark):
     def overloaded(endpoint, employee_id):
         # A made-up national identifier.

@@ -69,4 +69,5 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_new_files_are_read(
         landing.repartition(3).write.mode("append").parquet(str(tmp_path / "report_pages.parquet"))
         totals = stream_feed_volume(spark, str(tmp_path), output_dir)
     assert_matches_sql(totals, awkward_dir, load_sql("stream_feed_volume"))
-    assert Store(spark, output_dir).latest().number == 6
+    # Three deliveries of one file, then two for the three new files; all six would take three again.
+    assert Store(spark, output_dir).latest().number == 3 + 2
