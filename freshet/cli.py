@@ -3,13 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
 from freshet.catalog import JOBS
+from freshet.functions.dates import BUSINESS_ZONE
 from freshet.session import build_session
 
+
+def _instant(text: str) -> datetime:
+    """An ISO time, taken as UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _TEXT_LIST = {"nargs": "+"}
 # How the parameters of jobs are given on the command line, by their annotation.
 _OPTIONS = {
@@ -18,7 +27,7 @@ _OPTIONS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
-    datetime: {"type": datetime.fromisoformat},
+    datetime: {"type": _instant},
     Sequence[str]: _TEXT_LIST,
     Iterable[str]: _TEXT_LIST,
     Collection[str] | None: _TEXT_LIST,
@@ -46,9 +55,9 @@ def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     command.set_defaults(job=job)
     command.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet for each table")
     command.add_argument("--result-dir", help="a new folder to save the result in, instead of showing its first rows")
+    now = datetime.now(UTC)
+    clock = {"now": now, "today": now.astimezone(ZoneInfo(BUSINESS_ZONE)).date()}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if parameter.annotation in _OPTIONS:
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(
-                flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation]
-            )
+        if (option := _OPTIONS.get(parameter.annotation)) is not None:
+            default = clock.get(name, parameter.default)
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **option)

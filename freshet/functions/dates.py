@@ -1,6 +1,6 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone or on the clock."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ ROLLING_DAYS = {"L30": 30, "L90": 90}
 
 
 def wall_time(moment: datetime | date) -> Column:
-    """A ``timestamp_ntz`` literal. ``lit`` would read the value in the machine's time zone."""
+    """A ``timestamp_ntz`` literal, in UTC if ``moment`` has a zone. ``lit`` would use the machine's zone."""
+    if isinstance(moment, datetime) and moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 

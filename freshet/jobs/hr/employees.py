@@ -44,8 +44,8 @@ def load_wide_employees(spark: SparkSession, data_dir: str, ids: DataFrame, outp
     """Upsert the wide rows of ``ids`` by id, and return the stored table."""
     details, responses = (read_table(spark, data_dir, table) for table in ("employee_details", "hr_responses"))
     store = Store(spark, f"{output_dir}/{WIDE_TABLE}" if output_dir else None)
-    merge_batch(store, WIDE_TABLE, wide_employees(ids, details, responses), Merge([Key("id")]))
-    return store.read(WIDE_TABLE)
+    batch = wide_employees(ids, details, responses)
+    return store.update(lambda draft: merge_batch(draft, WIDE_TABLE, batch, Merge([Key("id")])))
 
 
 def wide_employee_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,9 +37,7 @@ def price_book_load(spark: SparkSession, data_dir: str, output_dir: str | None =
         .transform(sanitize_for_load)
         .transform(sort_columns)
     )
-    store = Store(spark, output_dir)
-    merge_batch(store, "price_book", batch, Merge([Key("id")]))
-    return store.read("price_book")
+    return Store(spark, output_dir).update(lambda draft: merge_batch(draft, "price_book", batch, Merge([Key("id")])))
 
 
 def fill_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:

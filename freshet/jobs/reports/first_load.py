@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.text import literal_sql
 from freshet.operators.columns import LOADED_AT, TENANT, select_columns, stamp_load
 from freshet.operators.inference import PLAIN_TYPES, infer_types
 from freshet.operators.keys import lookup
@@ -35,13 +36,13 @@ def first_load_inferred_target(
 
     The columns and types of the first pull are stored and never change. Later pulls lose their
     extra columns, get nulls for missing ones, and are refused if a value doesn't fit. Each pull
-    replaces its tenant's rows with the same ``key``.
+    replaces its tenant's rows with the same ``key``. Until a usable pull lands, there are no rows.
     """
     path = f"{output_dir or new_folder(spark, 'reports')}/{spec_name}"
     pages = read_table(spark, data_dir, "report_pages").where(F.col("spec_name") == spec_name)
 
     def frozen_cells(draft: Draft) -> list[Cell]:
-        if "cells" not in draft.notes and (inferred := infer_cells(first_pull(pages))):
+        if "cells" not in draft.notes and (inferred := infer_cells(first_pull(pages, key))):
             draft.notes["cells"] = inferred
         return [Cell(*cell) for cell in draft.notes.get("cells", [])]
 
@@ -49,8 +50,6 @@ def first_load_inferred_target(
     columns = [cell.column for cell in cells]
     if not cells:
         return stamp_load(pages.where("false"), F.col("pulled_at")).select(TENANT, LOADED_AT)
-    if not set(key) <= set(columns):
-        raise ValueError(f"The first pull of {spec_name} has {columns}, which lacks the key {list(key)}.")
 
     def parse(fresh: DataFrame) -> DataFrame:
         return stamp_load(envelope_records(fresh, cells), F.col("pulled_at"))
@@ -60,9 +59,10 @@ def first_load_inferred_target(
     return select_columns(target.rows(), [*columns, TENANT, LOADED_AT])
 
 
-def first_pull(pages: DataFrame) -> DataFrame:
-    """The pages of the earliest pull that has records and no failed page."""
-    usable = F.expr(f"NOT any({IS_FAILED_PAGE}) AND any(array_size(data) > 0) AS usable")
+def first_pull(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The pages of the earliest pull that has records, the ``key`` columns and no failed page."""
+    has_key = f"array_size(array_except(array({', '.join(map(literal_sql, key))}), {COLUMN_NAMES})) = 0"
+    usable = F.expr(f"NOT any({IS_FAILED_PAGE}) AND any(array_size(data) > 0 AND {has_key}) AS usable")
     first = pages.groupBy(*PULL).agg(usable).where("usable").orderBy("pulled_at", *PULL).limit(1)
     return pages.join(first, list(PULL), "semi")
 

@@ -110,9 +110,10 @@ def span_edge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_misses(
-    spark: SparkSession, data_dir: str, anchor: date = date(2024, 5, 15), lookback_days: int = 14
+    spark: SparkSession, data_dir: str, today: date = date(2024, 5, 16), lookback_days: int = 14
 ) -> DataFrame:
     """Jobs that are missing or stale too far back for the lookback, which only a backfill repairs."""
+    anchor = today - timedelta(days=1)
     jobs, stage = read_jobs_and_batches(spark, data_dir)
     compared = ["status", "scheduled_date", "jobs_total", "jobs_payments"]
     values = f"struct({', '.join(compared)})"

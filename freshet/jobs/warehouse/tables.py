@@ -64,8 +64,8 @@ def reset_target(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store.replace(JOBS, read_table(spark, data_dir, JOBS))
     stage = read_table(spark, data_dir, "job_stage")
     last_day = stage.select(F.to_date(F.max("pulled_at")).cast("timestamp_ntz")).scalar()
-    merge_batch(store, JOBS, stage.where(F.col("pulled_at") >= last_day), BY_SPAN_AND_ID, reset=True)
-    return store.read(JOBS)
+    batch = stage.where(F.col("pulled_at") >= last_day)
+    return store.update(lambda draft: merge_batch(draft, JOBS, batch, BY_SPAN_AND_ID, reset=True))
 
 
 def retain_last_batch(

@@ -2,7 +2,8 @@
 
 Walks advance by pointer jumping: in each pass a node takes over the progress of the ancestor that
 it has reached, so the distance covered doubles and depth d needs about log2(d) passes. Each pass
-is written to the shared folder, and only unfinished walks enter the next.
+is written to the shared folder, and only unfinished walks enter the next. Leaves, which are most
+nodes, take no part in the passes: they are attached to their parents at the end.
 """
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ def walk_to_top(nodes: DataFrame, path_of: str | None = None, weight: str | None
     node and ``depth`` its number of steps. With ``path_of``, ``full_path`` joins that column from
     the top down. With ``weight``, ``subtree_weight`` sums that column over the node and all below.
     """
-    walks = nodes.selectExpr(
+    starts = nodes.selectExpr(
         "id",
         "parent_id AS next_id",
         "'rooted' AS state",
@@ -32,24 +33,8 @@ def walk_to_top(nodes: DataFrame, path_of: str | None = None, weight: str | None
         f"string({path_of or 'NULL'}) AS full_path",
         f"bigint({weight or 'NULL'}) AS subtree_weight",
     )
-    walks = materialize(walks)
-    finished, handed_up = [], []
-    open_before, still_open = None, walks.where(_IS_OPEN).count()
-    # The shallowest unfinished walk of a tree ends in every pass; if none does, only loops are left.
-    while still_open and still_open != open_before:
-        going = walks.where(_IS_OPEN)
-        if weight:
-            handed_up.append(going.selectExpr("next_id AS id", "subtree_weight"))
-            going = _plus_weights(going, handed_up[-1])
-        known = union_all([*finished, walks])
-        finished.append(walks.where(f"NOT {_IS_OPEN}"))
-        walks = materialize(_jump(going, known))
-        open_before, still_open = still_open, walks.where(_IS_OPEN).count()
-
-    walks = union_all([*finished, walks])
-    if weight:
-        own = nodes.selectExpr("id", f"bigint({weight}) AS subtree_weight")
-        walks = _plus_weights(walks.withColumn("subtree_weight", F.lit(0)), union_all([own, *handed_up]))
+    parents, handed_up = _walk_parents(starts, is_weighted=bool(weight))
+    walks = _jump(_plus_weights(starts, handed_up) if weight else starts, parents, "left")
     results = ["top_id", "depth", *(["full_path"] if path_of else []), *(["subtree_weight"] if weight else [])]
     return walks.selectExpr(
         "id",
@@ -58,16 +43,34 @@ def walk_to_top(nodes: DataFrame, path_of: str | None = None, weight: str | None
     )
 
 
-def _jump(going: DataFrame, known: DataFrame) -> DataFrame:
+def _walk_parents(starts: DataFrame, is_weighted: bool) -> tuple[DataFrame, DataFrame]:
+    """The complete walk of every parent, and rows that add up to the weight below each."""
+    below = starts.where(_IS_OPEN).groupBy(F.expr("next_id AS id")).agg(F.expr("sum(subtree_weight) AS subtree_weight"))
+    # An unknown parent takes part as an end that adds no step, name or id to a walk.
+    parents = below.join(starts.drop("subtree_weight"), "id", "left").fillna({"state": "orphan", "depth": -1})
+    walks = materialize(parents)
+    finished, handed_up = [], [walks.select("id", "subtree_weight")]
+    open_before, still_open = None, walks.where(_IS_OPEN).count()
+    # The shallowest unfinished walk of a tree ends in every pass; if none does, only loops are left.
+    while still_open and still_open != open_before:
+        going, known = walks.where(_IS_OPEN), union_all([*finished, walks])
+        finished.append(walks.where(f"NOT {_IS_OPEN}"))
+        handed_up.append(going.selectExpr("next_id AS id", "subtree_weight"))
+        walks = materialize(_jump(_plus_weights(going, handed_up[-1]) if is_weighted else going, known, "inner"))
+        open_before, still_open = still_open, walks.where(_IS_OPEN).count()
+    return union_all([*finished, walks]), union_all(handed_up)
+
+
+def _jump(going: DataFrame, known: DataFrame, how: str) -> DataFrame:
     """Extend each walk by the walk of the node that it has come to."""
     ahead = known.selectExpr("id AS next_id", "struct(next_id, state, top_id, depth, full_path) AS ahead")
-    return lookup(going, ahead, ["next_id"]).selectExpr(
+    return lookup(going, ahead, ["next_id"], how).selectExpr(
         "id",
         "ahead.next_id",
-        "coalesce(ahead.state, 'orphan') AS state",
+        "coalesce(ahead.state, state) AS state",
         "coalesce(ahead.top_id, top_id) AS top_id",
         "depth + coalesce(ahead.depth + 1, 0) AS depth",
-        "IF(ahead IS NULL, full_path, concat(ahead.full_path, '/', full_path)) AS full_path",
+        "coalesce(ahead.full_path || '/', '') || full_path AS full_path",
         "subtree_weight",
     )
 
@@ -76,7 +79,7 @@ def _plus_weights(walks: DataFrame, handed_up: DataFrame) -> DataFrame:
     """Add to each node the weight that was gathered by the walks that have come to it."""
     received = handed_up.groupBy("id").agg(F.expr("sum(subtree_weight) AS _received"))
     total = F.expr("subtree_weight + coalesce(_received, 0)")
-    return lookup(walks, received, ["id"]).withColumn("subtree_weight", total).drop("_received")
+    return walks.join(received, "id", "left").withColumn("subtree_weight", total).drop("_received")
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

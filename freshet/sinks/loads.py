@@ -11,7 +11,6 @@ from freshet.operators.keys import latest_batches
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Store
 from freshet.sources.tables import SCHEMAS, table_path
-from freshet.workspace import materialize
 
 
 def append_to_table(rows: DataFrame, data_dir: str, table: str) -> None:
@@ -36,19 +35,16 @@ def bulk_load(store: Store, table: str, batch: DataFrame, mode: Literal["replace
     store.update(write)
 
 
-def merge_batch(store: Store, table: str, batch: DataFrame, merge: Merge, reset: bool = False) -> None:
-    """Merge one batch per tenant into ``table``, whose columns and types prevail.
+def merge_batch(draft: Draft, table: str, batch: DataFrame, merge: Merge, reset: bool = False) -> DataFrame:
+    """Merge one batch per tenant into ``table``, whose columns and types prevail, and return the table.
 
     A missing table is created from the batch. With ``reset``, so is an existing one, for all tenants.
     """
-
-    def write(draft: Draft) -> None:
-        if reset or not draft.has(table):
-            draft.replace(table, batch)
-        else:
-            draft.replace(table, merge.apply_one(draft.read(table), materialize(conform(batch, draft.schema(table)))))
-
-    store.update(write)
+    if reset or not draft.has(table):
+        draft.replace(table, batch)
+    else:
+        draft.replace(table, merge.apply_one(draft.read(table), conform(batch, draft.schema(table))))
+    return draft.read(table)
 
 
 def keep_last_batches(store: Store, table: str, batches: DataFrame, order: str = "pulled_at") -> None:

@@ -1,4 +1,4 @@
-"""Running a streaming job until it has caught up with a landing table."""
+"""Handling a stream one delivery at a time, until it has caught up with its landing table."""
 
 from collections.abc import Callable
 
@@ -15,6 +15,18 @@ DELIVERIES = 3
 MAX_FILES_PER_DELIVERY = 10_000
 
 
+def for_each_delivery(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A writer that computes each micro-batch once, however often ``handle`` then reads it."""
+
+    def handle_cached(delivery: DataFrame, _: int) -> None:
+        try:
+            handle(delivery.persist())
+        finally:
+            delivery.unpersist()
+
+    return stream.writeStream.foreachBatch(handle_cached)
+
+
 def drain(
     spark: SparkSession, data_dir: str, table: str, job: StreamingJob, checkpoint: str, where: str = "true"
 ) -> None:

@@ -4,16 +4,19 @@ Each micro-batch emits the whole new value of the groups that it changed, so wri
 harmless. The state holds every id seen; on a cluster, keep it in the RocksDB state store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.files.avatars import PHOTO_RANK
 from freshet.operators.merge import Key, Merge
+from freshet.sinks.loads import merge_batch
 from freshet.sinks.store import Draft, Store
 from freshet.sources.envelopes import IS_FAILED_PAGE
 from freshet.sources.listing import listed_items
-from freshet.streaming.deliveries import drain
+from freshet.streaming.deliveries import drain, for_each_delivery
 
 FEED_VOLUME, NEWEST_PHOTOS = "feed_volume", "newest_photos"
 
@@ -32,10 +35,10 @@ def count_feed_volume(pages: DataFrame, store: Store) -> DataStreamWriter:
         .selectExpr("spec_name", "window.start AS window_start", "* EXCEPT (spec_name, window)")
     )
 
-    def write(changed: DataFrame, _: int) -> None:
-        store.update(lambda draft: _upsert(draft, FEED_VOLUME, changed, Key("spec_name", "window_start")))
+    def write(changed: DataFrame) -> None:
+        store.update(lambda draft: merge_batch(draft, FEED_VOLUME, changed, Merge([Key("spec_name", "window_start")])))
 
-    return totals.writeStream.outputMode("update").foreachBatch(write)
+    return for_each_delivery(totals, write).outputMode("update")
 
 
 def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
@@ -55,8 +58,8 @@ def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
         .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS items"), F.expr(f"min({PHOTO_RANK}) AS photo"))
     )
 
-    def write(draft: Draft, changed: DataFrame) -> None:
-        _upsert(draft, "tallies", changed, Key("kind", "key"))
+    def write(changed: DataFrame, draft: Draft) -> None:
+        merge_batch(draft, "tallies", changed, Merge([Key("kind", "key")]))
         tags = draft.read("tallies").where("kind = 'tag'").selectExpr("key AS user_id", "first_id AS folder_id")
         folders = draft.read("tallies").where("kind = 'folder'").selectExpr("key AS folder_id", "items", "photo")
         photos = tags.join(folders, "folder_id", "left").selectExpr(
@@ -64,9 +67,7 @@ def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
         )
         draft.replace(NEWEST_PHOTOS, photos)
 
-    return tallies.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: store.update(lambda draft: write(draft, changed))
-    )
+    return for_each_delivery(tallies, lambda changed: store.update(partial(write, changed))).outputMode("update")
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,11 +84,3 @@ def stream_newest_photo(spark: SparkSession, data_dir: str, output_dir: str | No
     checkpoint = store.folder.path(f"streams/{NEWEST_PHOTOS}")
     drain(spark, data_dir, "file_listing", lambda listing: track_newest_photos(listing, store), checkpoint)
     return store.read(NEWEST_PHOTOS)
-
-
-def _upsert(draft: Draft, table: str, changed: DataFrame, key: Key) -> None:
-    """Upsert a micro-batch, which must be computed only once because that advances the state."""
-    if draft.has(table):
-        draft.replace(f"{table}_changes", changed)
-        changed = Merge([key]).apply_one(draft.read(table), draft.read(f"{table}_changes"))
-    draft.replace(table, changed)

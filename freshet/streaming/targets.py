@@ -13,7 +13,7 @@ from freshet.sinks.history import Feed
 from freshet.sinks.pull_target import PullTarget
 from freshet.sources.records import as_records
 from freshet.sources.tables import read_table
-from freshet.streaming.deliveries import drain
+from freshet.streaming.deliveries import drain, for_each_delivery
 
 
 def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
@@ -22,14 +22,7 @@ def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
     The target recognises pages that it has seen, so a micro-batch that is repeated after a failure
     changes nothing. Give the writer a checkpoint location and a trigger, and start it.
     """
-
-    def load(delivery: DataFrame, _: int) -> None:
-        try:
-            target.load(delivery.persist())
-        finally:
-            delivery.unpersist()
-
-    return pages.writeStream.foreachBatch(load)
+    return for_each_delivery(pages, target.load)
 
 
 def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ def test_appended_and_merged_batches_take_the_stored_types(spark, store):
     bulk_load(store, "table", frame(spark, "extra int, id double", [(0, 2.5)]), "append")
     bulk_load(store, "table", frame(spark, "other int", []), "replace")
     assert_rows(store.read("table"), [(1, "a"), (2, None)])
-    merge_batch(store, "table", frame(spark, "id string, note int", [("1.0", 5)]), Merge([Key("id")]))
+    batch = frame(spark, "id string, note int", [("1.0", 5)])
+    store.update(lambda draft: merge_batch(draft, "table", batch, Merge([Key("id")])))
     assert_rows(store.read("table"), [(1, "5"), (2, None)])
 
 
