@@ -25,7 +25,7 @@ def land_responses(
     A request has an ``endpoint`` and whatever else ``fetch`` needs, such as a page or a range of days.
     """
     responses = fetch_documents(_identified(requests, fetched_at), fetch, pacing)
-    append_to_table(responses, data_dir, "hr_responses")
+    append_to_table(responses, data_dir, "hr_responses", "endpoint")
 
 
 def fetch_employee_documents(

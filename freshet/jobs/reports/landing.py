@@ -38,7 +38,7 @@ def land_pulls(
     """
     pages = fetch_report_pages(requests, fetch_page, page_size)
     pages = pages.withColumn("pulled_at", wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND"))
-    append_to_table(pages.withColumn("page_id", F.xxhash64(*PULL, "page_no")), data_dir, "report_pages")
+    append_to_table(pages.withColumn("page_id", F.xxhash64(*PULL, "page_no")), data_dir, "report_pages", "spec_name")
 
 
 def fetch_report(

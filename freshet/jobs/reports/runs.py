@@ -18,29 +18,34 @@ from freshet.sources.tables import read_table
 from freshet.workspace import new_folder
 
 
-def run_reports(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str,
-    cadences: Collection[str] | None = None,
-    tenants: Collection[str] | None = None,
-    reports: Collection[str] = tuple(REPORTS),
-) -> dict[str, PullTarget]:
-    """Load the landed pulls of the configured specs into their targets under ``output_dir``.
+class ReportRun:
+    """The targets of ``reports`` under ``output_dir``, fed by the configured specs of some ``cadences``.
 
-    By default that is every tenant, and every spec that isn't run by hand. The targets are loaded
-    side by side, and running again finishes whatever a stopped run left undone.
+    By default that is every spec that isn't run by hand.
     """
-    specs = read_specs(read_table(spark, data_dir, "report_specs"))
-    due = _due_specs(specs, cadences)
-    pages = _of_tenants(read_table(spark, data_dir, "report_pages"), tenants)
 
-    def load(report: str) -> PullTarget:
-        target = open_target(spark, data_dir, report, output_dir, specs, keep_last_pulls=True)
-        target.load(pages.where(is_of_specs_sql([spec.spec_name for spec in due if spec.report == report])))
-        return target
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        cadences: Collection[str] | None = None,
+        reports: Collection[str] = tuple(REPORTS),
+    ):
+        specs = read_specs(read_table(spark, data_dir, "report_specs"))
+        self._due = _due_specs(specs, cadences)
+        self.targets: dict[str, PullTarget] = {
+            report: open_target(spark, data_dir, report, output_dir, specs, keep_last_pulls=True) for report in reports
+        }
+
+    def load(self, pages: DataFrame) -> None:
+        """Load ``pages`` into their targets, side by side. Loading again finishes what a stop left undone."""
 
-    return dict(zip(reports, in_parallel(spark, load, reports)))
+        def load_target(report: str) -> None:
+            spec_names = [spec.spec_name for spec in self._due if spec.report == report]
+            self.targets[report].load(pages.where(is_of_specs_sql(spec_names)))
+
+        in_parallel(pages.sparkSession, load_target, self.targets)
 
 
 def scheduled_report_run(
@@ -51,9 +56,10 @@ def scheduled_report_run(
     tenants: Collection[str] | None = None,
 ) -> DataFrame:
     """Run the scheduled report loads and sum up what each target then holds for each tenant."""
-    targets = run_reports(spark, data_dir, output_dir or new_folder(spark, "reports"), cadences, tenants)
+    run = ReportRun(spark, data_dir, output_dir, cadences)
+    run.load(_of_tenants(read_table(spark, data_dir, "report_pages"), tenants))
     rows = union_all(
-        target.rows().selectExpr(f"'{report}' AS report", TENANT, "pulled_at") for report, target in targets.items()
+        target.rows().selectExpr(f"'{report}' AS report", TENANT, "pulled_at") for report, target in run.targets.items()
     )
     return rows.groupBy("report", TENANT).agg(
         F.expr("count(*) AS row_count"),
@@ -100,10 +106,14 @@ def overlapping_cadence_runs(
     had loaded all of their pulls.
     """
     output_dir = output_dir or new_folder(spark, "reports")
-    runs = in_parallel(
-        spark, lambda cadence: run_reports(spark, data_dir, output_dir, [cadence], reports=["jobs"]), cadences
-    )
-    return runs[0]["jobs"].rows().select(*REPORTS["jobs"].columns)
+
+    def run_cadence(cadence: str) -> PullTarget:
+        run = ReportRun(spark, data_dir, output_dir, [cadence], reports=["jobs"])
+        run.load(read_table(spark, data_dir, "report_pages"))
+        return run.targets["jobs"]
+
+    jobs, *_ = in_parallel(spark, run_cadence, cadences)
+    return jobs.rows().select(*REPORTS["jobs"].columns)
 
 
 def _due_specs(specs: Sequence[ReportSpec], cadences: Collection[str] | None) -> list[ReportSpec]:

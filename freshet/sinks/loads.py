@@ -13,9 +13,13 @@ from freshet.sinks.store import Draft, Store
 from freshet.sources.tables import SCHEMAS, table_path
 
 
-def append_to_table(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Append ``rows`` to a landing table, in its declared columns and types."""
-    conform(rows, StructType.fromDDL(SCHEMAS[table])).write.mode("append").parquet(table_path(data_dir, table))
+def append_to_table(rows: DataFrame, data_dir: str, table: str, cluster_by: str) -> None:
+    """Append ``rows`` to a landing table, in its declared columns and types.
+
+    Files are sorted by ``cluster_by``, so that a reader of one value can skip the rows of the others.
+    """
+    declared = conform(rows, StructType.fromDDL(SCHEMAS[table]))
+    declared.sortWithinPartitions(cluster_by).write.mode("append").parquet(table_path(data_dir, table))
 
 
 def bulk_load(store: Store, table: str, batch: DataFrame, mode: Literal["replace", "append"] = "replace") -> None:

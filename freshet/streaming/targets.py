@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.hr.loads import open_endpoint
 from freshet.jobs.reports.refresh import open_target
+from freshet.jobs.reports.runs import ReportRun
 from freshet.jobs.staged.batches import BY_SPAN_AND_ID, JOBS, STAGED_COLUMNS, stamped
 from freshet.plans.hr import ENDPOINTS, is_of_endpoints_sql
 from freshet.plans.reports import REPORTS
@@ -16,10 +17,10 @@ from freshet.sources.tables import read_table
 from freshet.streaming.deliveries import drain, for_each_delivery
 
 
-def keep_current(pages: DataFrame, target: PullTarget) -> DataStreamWriter:
-    """A writer that loads each micro-batch of a stream of ``pages`` into ``target``.
+def keep_current(pages: DataFrame, target: PullTarget | ReportRun) -> DataStreamWriter:
+    """A writer that loads each micro-batch of a stream of ``pages`` into one target, or all of a run.
 
-    The target recognises pages that it has seen, so a micro-batch that is repeated after a failure
+    A target recognises pages that it has seen, so a micro-batch that is repeated after a failure
     changes nothing. Give the writer a checkpoint location and a trigger, and start it.
     """
     return for_each_delivery(pages, target.load)

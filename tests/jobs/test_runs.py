@@ -12,13 +12,15 @@ from freshet.jobs.files.folders import employee_folder_creation
 from freshet.jobs.hr.employees import wide_employee_table
 from freshet.jobs.hr.loads import hr_daily_run
 from freshet.jobs.reports.first_load import first_load_inferred_target
-from freshet.jobs.reports.runs import run_reports
+from freshet.jobs.reports.runs import ReportRun, scheduled_report_run
 from freshet.jobs.staged.merges import monthly_target_refresh, refresh_and_snapshot
 from freshet.jobs.warehouse.tables import table_probe
 from freshet.sinks.store import Store
+from freshet.sources.tables import read_table
+from freshet.sql_files import load_sql
 from freshet.streaming.targets import stream_calls_refresh
 from tests.awkward_tables import SPECS
-from tests.support import assert_rows, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, run_sql, write_tables
 
 
 @pytest.mark.parametrize(
@@ -45,14 +47,10 @@ def test_no_national_identifier_is_stored(spark, awkward_dir, tmp_path):
 
 
 def test_runs_by_tenant_and_cadence_add_up_to_a_whole_run(spark, awkward_dir, tmp_path):
-    def run(folder, cadences, tenants):
-        return run_reports(
-            spark, awkward_dir, str(tmp_path / folder), cadences, tenants, ["invoice_items"]
-        )["invoice_items"]
-
-    only_some = run("parts", ["daily"], ["a"]).pulls()
-    assert_rows(only_some.select("tenant_id", only_some.spec_name.endswith("backfill")).distinct(), [("a", False)])
-    assert_rows(run("parts", None, None).rows(), run("whole", None, None).rows())
+    some = scheduled_report_run(spark, awkward_dir, str(tmp_path), ["weekly"], ["a"]).dropna(subset="last_pulled_at")
+    assert_rows(some.select("report", "tenant_id"), [("jobs", "a"), ("estimates", "a"), ("invoice_items", "a")])
+    whole = scheduled_report_run(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(whole, awkward_dir, load_sql("scheduled_report_run"))
 
 
 @pytest.mark.parametrize(
@@ -60,7 +58,7 @@ def test_runs_by_tenant_and_cadence_add_up_to_a_whole_run(spark, awkward_dir, tm
 )
 def test_unknown_tenants_and_cadences_are_refused(spark, awkward_dir, tmp_path, options, named):
     with pytest.raises(ValueError, match=named):
-        run_reports(spark, awkward_dir, str(tmp_path), **options)
+        scheduled_report_run(spark, awkward_dir, str(tmp_path), **options)
 
 
 def test_the_constants_of_a_spec_override_its_cells_and_no_others(spark, tmp_path):
@@ -79,13 +77,15 @@ def test_the_constants_of_a_spec_override_its_cells_and_no_others(spark, tmp_pat
         for number, spec in enumerate(specs)
     ]
     data_dir = write_tables(tmp_path, report_specs=specs, report_pages=pages)
-    projects = run_reports(spark, data_dir, str(tmp_path / "out"), reports=["projects"])["projects"].rows()
+    run = ReportRun(spark, data_dir, reports=["projects"])
+    run.load(read_table(spark, data_dir, "report_pages"))
+    projects = run.targets["projects"].rows()
     assert_rows(projects.select("spec_name", "job_id", "project_name"), [("plain", 1, None), ("fixed", 7, "n/a")])
 
 
 def test_repeated_spec_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="jobs_scheduled"):
-        run_reports(spark, write_tables(tmp_path, report_specs=SPECS + SPECS[:1]), str(tmp_path / "out"))
+        scheduled_report_run(spark, write_tables(tmp_path, report_specs=SPECS + SPECS[:1]), str(tmp_path / "out"))
 
 
 def test_the_first_pull_fixes_the_schema_for_good(spark, tmp_path):

@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from freshet.jobs.hr.loads import open_endpoint
+from freshet.jobs.reports.runs import ReportRun
 from freshet.plans.hr import ENDPOINTS, responses_of
+from freshet.plans.reports import REPORTS
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
 from freshet.sql_files import load_sql
+from freshet.streaming.deliveries import drain
 from freshet.streaming.tallies import (
     FEED_VOLUME,
     NEWEST_PHOTOS,
@@ -71,3 +74,10 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_new_files_are_read(
     assert_matches_sql(totals, awkward_dir, load_sql("stream_feed_volume"))
     # Three deliveries of one file, then two for the three new files; all six would take three again.
     assert Store(spark, output_dir).latest().number == 3 + 2
+
+
+def test_one_stream_feeds_all_targets_of_a_run(spark, awkward_dir, tmp_path):
+    run = ReportRun(spark, awkward_dir, reports=["projects", "dispatch", "technician_performance"])
+    drain(spark, awkward_dir, "report_pages", lambda pages: keep_current(pages, run), str(tmp_path))
+    for report, target in run.targets.items():
+        assert_matches_sql(target.rows().select(*REPORTS[report].columns), awkward_dir, load_sql(f"{report}_refresh"))
