@@ -22,12 +22,13 @@ MANAGER_COLUMNS = 2
 
 
 def default_jobs(responses: DataFrame) -> DataFrame:
-    """The ``job_id`` in the latest pay document of each employee ``id``; null if that one is unusable."""
-    job = document_sql("body", "struct<default_job: struct<id: bigint>>") + ".default_job.id"
-    jobs = responses.where(f"endpoint = '{PAY_INFO}' AND employee_id IS NOT NULL").selectExpr(
-        "employee_id AS id", "fetched_at", "response_id", f"IF(http_status = {HTTP_OK}, {job}, NULL) AS job_id"
+    """The ``job_id`` in the latest pay document of each employee ``id``; older ones are no fallback."""
+    answers = responses.where(f"endpoint = '{PAY_INFO}' AND employee_id IS NOT NULL")
+    latest = greatest_per_key(answers, ["employee_id"], ["fetched_at", "response_id"])
+    document = document_sql("body", "struct<default_job: struct<id: bigint>>")
+    return latest.where(f"http_status = {HTTP_OK}").selectExpr(
+        "employee_id AS id", f"{document}.default_job.id AS job_id"
     )
-    return greatest_per_key(jobs, ["id"], ["fetched_at", "response_id"]).select("id", "job_id")
 
 
 def wide_employees(ids: DataFrame, details: DataFrame, responses: DataFrame, base_url: str = AVATAR_URL) -> DataFrame:

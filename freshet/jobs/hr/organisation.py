@@ -23,15 +23,11 @@ def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     department = first_where("cost_centers_info.defaults", "index", DEPARTMENT_INDEX)["value"]["id"]
     people = details.select("id", department.alias("department_id"), _first_manager().alias("manager_id"))
     people = people.join(default_jobs(responses), "id", "left")
-    names = {
-        ("job_id", "job_title"): _current(sound_records(responses, "job_lookups"), "display_name").drop("endpoint"),
-        ("department_id", "department"): _current(
-            sound_records(responses, "cost_centers_dept"), "name"
-        ).drop("endpoint"),
-        ("manager_id", "manager_last_name"): details.select("id", "last_name"),
-    }
-    for (key, name), table in names.items():
-        people = lookup(people, table.toDF(key, name), [key])
+    titles = _current(sound_records(responses, "job_lookups"), "display_name")
+    people = lookup(people, titles.selectExpr("id AS job_id", "display_name AS job_title"), ["job_id"])
+    departments = _current(sound_records(responses, "cost_centers_dept"), "name")
+    people = lookup(people, departments.selectExpr("id AS department_id", "name AS department"), ["department_id"])
+    people = lookup(people, details.selectExpr("id AS manager_id", "last_name AS manager_last_name"), ["manager_id"])
     return people.select("id", "job_title", "department", "manager_id", "manager_last_name")
 
 

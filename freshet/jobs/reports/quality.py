@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
 from freshet.functions.names import CSV_HEADER, REPORT_LABEL, TRIMMED_LOWER, UNDOTTED
+from freshet.jobs.reports.refresh import landed_pages
 from freshet.operators.columns import TENANT
 from freshet.operators.keys import lookup
 from freshet.plans.reports import PULL, REPORTS
-from freshet.plans.specs import CADENCE_MINUTES
+from freshet.plans.specs import CADENCE_MINUTES, of_spec_sql, read_specs
 from freshet.sinks.store import Store
 from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, check_pages, envelope_cells
 from freshet.sources.tables import read_table
@@ -96,7 +97,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of ``check_pages`` for the distinct pages of known reports, with report and cadence."""
-    specs = read_table(spark, data_dir, "report_specs").where(F.col("report").isin(*REPORTS))
-    pages = read_table(spark, data_dir, "report_pages").dropDuplicates(["page_id"])
-    known = lookup(pages, specs.select("spec_name", "report", "cadence"), ["spec_name"], "inner")
+    specs = [spec for spec in read_specs(read_table(spark, data_dir, "report_specs")) if spec.report in REPORTS]
+    pages = landed_pages(spark, data_dir, [spec.spec_name for spec in specs]).dropDuplicates(["page_id"])
+    known = pages.selectExpr("*", *[f"{of_spec_sql(specs, name)} AS {name}" for name in ("report", "cadence")])
     return check_pages(known, "report", {name: report.cells for name, report in REPORTS.items()})

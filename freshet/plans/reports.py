@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freshet.functions.text import literal_sql
 from freshet.operators.columns import LOADED_AT, TENANT
 from freshet.operators.merge import EachValue, Key, Merge, Rule, Span
-from freshet.plans.specs import PERIOD_COLUMNS, ReportSpec, is_of_specs_sql
+from freshet.plans.specs import PERIOD_COLUMNS, ReportSpec, is_of_specs_sql, of_spec_sql
 from freshet.sinks.history import Feed
 from freshet.sources.envelopes import envelope_records
 from freshet.sources.grids import Cell
@@ -107,10 +106,8 @@ def _with_constants(records: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def _period_stamps(specs: Sequence[ReportSpec]) -> list[str]:
-    labelled = [spec for spec in specs if spec.timeframe is not None]
-    labels = ", ".join(f"{literal_sql(spec.spec_name)}, {literal_sql(spec.timeframe)}" for spec in labelled)
-    timeframe = f"try_element_at(CAST(map({labels}) AS map<string, string>), spec_name)"
-    return [f"{value} AS {name}" for value, name in zip((timeframe, "date_from", "date_to"), PERIOD_COLUMNS)]
+    values = of_spec_sql(specs, "timeframe"), "date_from", "date_to"
+    return [f"{value} AS {name}" for value, name in zip(values, PERIOD_COLUMNS)]
 
 
 def _rules(report: Report, specs: Sequence[ReportSpec]) -> list[Rule]:

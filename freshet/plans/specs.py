@@ -71,3 +71,10 @@ def read_specs(table: DataFrame) -> list[ReportSpec]:
 def is_of_specs_sql(spec_names: Collection[str]) -> str:
     """Whether a page, record or pull comes from one of the named specs."""
     return f"spec_name IN ({', '.join(map(literal_sql, spec_names))})" if spec_names else "false"
+
+
+def of_spec_sql(specs: Sequence[ReportSpec], setting: str) -> str:
+    """A text ``setting`` of the spec that a page or record comes from, looked up without a join."""
+    pairs = [(spec.spec_name, getattr(spec, setting)) for spec in specs]
+    entries = ", ".join(literal_sql(text) for pair in pairs if None not in pair for text in pair)
+    return f"try_element_at(CAST(map({entries}) AS map<string, string>), spec_name)"

@@ -16,6 +16,10 @@ from freshet.sources.records import FAULT, Fault
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _QUOTED = '"(?:[^"]++|"")*+"'
+_UP_TO_FIELD_END = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++'
+_BLANK_LINES = r"(?:[^\S\n]*+\n)*+"
+_REST_OF_BODY = "(?s:.++)"
 
 
 def csv_grids(bodies: DataFrame, padded: bool) -> DataFrame:
@@ -25,9 +29,10 @@ def csv_grids(bodies: DataFrame, padded: bool) -> DataFrame:
     lines, if it is null, ends inside quotes or has a line with more fields than its header.
     """
     padding = " *+" if padded else ""
-    field = rf'{padding}(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-    # Blank lines are skipped. Where no well-formed line starts, the rest is taken as an empty one.
-    line = rf'\G(?:[^\S\n]*+\n)*+(?:{padding}([^"\r\n]++|{field}(?:,{field})*+)\r?\n|(?s:.++))'
+    field = f'{padding}(?:{_QUOTED}|(?!")){_UP_TO_FIELD_END}'
+    well_formed = rf"{padding}({_LINE_WITHOUT_QUOTES}|{field}(?:,{field})*+)\r?\n"
+    # Where no well-formed line starts, a quote is open; the rest of the body then gives an empty line.
+    line = rf"\G{_BLANK_LINES}(?:{well_formed}|{_REST_OF_BODY})"
     lines = bodies.selectExpr("* EXCEPT (body)", f"regexp_extract_all(concat(body, chr(10)), r'{line}') AS _text")
     table = lines.selectExpr(
         "* EXCEPT (_text)",

@@ -1,18 +1,15 @@
-"""Running aggregates that live in streaming state and are upserted into stored tables.
+"""Running totals over streams in which anything may arrive twice, however far apart.
 
-Each micro-batch emits the whole new value of the groups that it changed, so writing one twice is
-harmless. The state holds every id seen; on a cluster, keep it in the RocksDB state store.
+The ids seen are kept in a stored table that is published together with the totals, so a repeated
+micro-batch adds nothing. A streaming ``dropDuplicates`` would hold them in state that never
+expires, and would send all the copies of a row to one task.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.files.avatars import PHOTO_RANK
-from freshet.operators.merge import Key, Merge
-from freshet.sinks.loads import merge_batch
 from freshet.sinks.store import Draft, Store
 from freshet.sources.envelopes import IS_FAILED_PAGE
 from freshet.sources.listing import listed_items
@@ -23,55 +20,45 @@ FEED_VOLUME, NEWEST_PHOTOS = "feed_volume", "newest_photos"
 
 def count_feed_volume(pages: DataFrame, store: Store) -> DataStreamWriter:
     """A writer that keeps the pages, failures and records per spec and quarter hour in ``store``."""
-    sized = pages.selectExpr("page_id", "spec_name", "pulled_at", f"IF({IS_FAILED_PAGE}, NULL, size(data)) AS records")
-    totals = (
-        sized.dropDuplicates(["page_id"])
-        .groupBy("spec_name", F.window("pulled_at", "15 minutes"))
-        .agg(
-            F.expr("count(*) AS page_count"),
-            F.expr("count_if(records IS NULL) AS failed_pages"),
-            F.expr("coalesce(sum(records), 0) AS record_count"),
-        )
-        .selectExpr("spec_name", "window.start AS window_start", "* EXCEPT (spec_name, window)")
-    )
 
-    def write(changed: DataFrame) -> None:
-        store.update(lambda draft: merge_batch(draft, FEED_VOLUME, changed, Merge([Key("spec_name", "window_start")])))
+    def count(delivery: DataFrame, draft: Draft) -> None:
+        counts = _first_sightings(draft, "seen_pages", delivery, "page_id", rising="pulled_at").selectExpr(
+            "spec_name",
+            "window(pulled_at, '15 minutes').start AS window_start",
+            "1 AS page_count",
+            "int(records IS NULL) AS failed_pages",
+            "coalesce(records, 0) AS record_count",
+        )
+        _add(draft, FEED_VOLUME, counts, page_count="sum", failed_pages="sum", record_count="sum")
 
-    return for_each_delivery(totals, write).outputMode("update")
+    sized = pages.selectExpr("page_id", "spec_name", "pulled_at", f"IF({IS_FAILED_PAGE}, NULL, size(data)) AS records")
+    return for_each_delivery(sized, lambda delivery: store.update(lambda draft: count(delivery, draft)))
 
 
 def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
     """A writer that keeps the folder, file count and newest file of each ``user_id`` tag in ``store``.
 
-    Tags and folder contents are tallied apart and joined on writing, as a file may come before
-    its folder and a tag may move to a folder that is listed later.
+    Tags and folder contents are tallied apart and joined afterwards, as a file may come before its
+    folder and a tag may move to a folder that is listed later.
     """
-    facts = listed_items(listing).dropDuplicates(["id"]).selectExpr(
-        "id",
-        "modified_at",
-        "stack(2, 'tag', properties_user_id, 'folder', IF(is_folder, NULL, parent_id)) AS (kind, key)",
-    )
-    tallies = (
-        facts.where("key IS NOT NULL")
-        .groupBy("kind", "key")
-        .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS items"), F.expr(f"min({PHOTO_RANK}) AS photo"))
-    )
-
-    def write(changed: DataFrame, draft: Draft) -> None:
-        merge_batch(draft, "tallies", changed, Merge([Key("kind", "key")]))
-        tags = draft.read("tallies").where("kind = 'tag'").selectExpr("key AS user_id", "first_id AS folder_id")
-        folders = draft.read("tallies").where("kind = 'folder'").selectExpr("key AS folder_id", "items", "photo")
-        photos = tags.join(folders, "folder_id", "left").selectExpr(
-            "user_id", "folder_id", "coalesce(items, 0) AS file_count", "photo.id AS photo_id", "photo.modified_at"
+
+    def track(delivery: DataFrame, draft: Draft) -> None:
+        new = _first_sightings(draft, "seen_items", delivery, "id")
+        tags = new.selectExpr("properties_user_id AS user_id", "id AS folder_id").dropna()
+        files = new.where("NOT is_folder").selectExpr("parent_id AS folder_id", "1 AS files", f"{PHOTO_RANK} AS photo")
+        folders = _add(draft, "tagged_folders", tags, folder_id="min")
+        contents = _add(draft, "folder_contents", files, files="sum", photo="min")
+        photos = folders.join(contents, "folder_id", "left").selectExpr(
+            "user_id", "folder_id", "coalesce(files, 0) AS file_count", "photo.id AS photo_id", "photo.modified_at"
         )
         draft.replace(NEWEST_PHOTOS, photos)
 
-    return for_each_delivery(tallies, lambda changed: store.update(partial(write, changed))).outputMode("update")
+    items = listed_items(listing).select("id", "parent_id", "is_folder", "modified_at", "properties_user_id")
+    return for_each_delivery(items, lambda delivery: store.update(lambda draft: track(delivery, draft)))
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the report pages and return their totals. A page that lands twice counts once."""
+    """Stream the report pages and count them per spec and quarter hour. A page that lands twice counts once."""
     store = Store(spark, output_dir)
     checkpoint = store.folder.path(f"streams/{FEED_VOLUME}")
     drain(spark, data_dir, "report_pages", lambda pages: count_feed_volume(pages, store), checkpoint)
@@ -84,3 +71,28 @@ def stream_newest_photo(spark: SparkSession, data_dir: str, output_dir: str | No
     checkpoint = store.folder.path(f"streams/{NEWEST_PHOTOS}")
     drain(spark, data_dir, "file_listing", lambda listing: track_newest_photos(listing, store), checkpoint)
     return store.read(NEWEST_PHOTOS)
+
+
+def _first_sightings(draft: Draft, table: str, delivery: DataFrame, key: str, rising: str | None = None) -> DataFrame:
+    """Append to ``table``, once each, the delivered rows whose ``key`` it lacks, and return just those.
+
+    ``rising`` names a column that tends to grow over time, by which older files are skipped.
+    """
+    new = delivery.dropDuplicates([key])
+    if draft.has(table):
+        seen = draft.read(table)
+        if rising:
+            seen = seen.where(F.col(rising) >= delivery.select(F.min(rising)).scalar())
+        # Narrowed to the delivered keys first, so that a small delivery doesn't shuffle all seen ones.
+        new = new.join(seen.select(key).join(new, key, "semi"), key, "anti")
+    draft.append(table, new.select(*delivery.columns))
+    return draft.read(table, after=draft.base)
+
+
+def _add(draft: Draft, table: str, rows: DataFrame, **combine: str) -> DataFrame:
+    """Fold ``rows`` into ``table``, combining each named column by its aggregate; the others are the key."""
+    key = [name for name in rows.columns if name not in combine]
+    everything = draft.read(table).unionByName(rows) if draft.has(table) else rows
+    totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in combine.items()]
+    draft.replace(table, everything.groupBy(*key).agg(*totals))
+    return draft.read(table)
