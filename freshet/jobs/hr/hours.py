@@ -1,17 +1,36 @@
 """Cross-checking the two ways in which the HR feed reports worked time."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.dates import wall_time
 from freshet.jobs.hr.pulls import parsed_responses
-from freshet.operators.columns import union_all
-from freshet.operators.keys import greatest_per_key
-from freshet.plans.hr import PULL
+from freshet.plans.hr import responses_of
+from freshet.session import in_parallel
 from freshet.sources.records import Fault, pull_totals
 from freshet.sources.tables import read_table
 from freshet.workspace import materialize
 
 MILLISECONDS_PER_HOUR = 3_600_000
+# For each endpoint, the column that names the employee and the sum of their hours.
+_HOURS = {
+    "time_summary": ("employee_id", "coalesce(sum(total_hours), 0) AS summary_hours"),
+    "time_entries": (
+        "employee_account_id",
+        f"coalesce(sum(double(total)), 0) / {MILLISECONDS_PER_HOUR} AS entry_hours",
+    ),
+}
+
+
+class _DailyHours(NamedTuple):
+    """The hours of one pull per employee and day, and the days that the pull spans."""
+
+    rows: DataFrame
+    first_day: date | None
+    last_day: date | None
 
 
 def hours_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
@@ -19,47 +38,38 @@ def hours_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
 
     Only the days that both pulls cover are compared. A side without any record is null.
     """
-    days = materialize(_daily_hours(read_table(spark, data_dir, "hr_responses")))
-    hours = (
-        days.where(_on_shared_days_sql(_last_applied_pulls(days)))
-        .dropna(subset="employee_id")
-        .groupBy("employee_id", "work_date")
-        .agg(F.expr("max(summary_hours) AS summary_hours"), F.expr("max(entry_hours) AS entry_hours"))
-    )
+    responses = read_table(spark, data_dir, "hr_responses")
+    summary, entries = in_parallel(spark, lambda endpoint: _last_applied_pull(responses, endpoint), _HOURS)
+    hours = summary.rows.join(entries.rows, ["employee_id", "work_date"], "full")
+    for pull in (summary, entries):
+        hours = hours.where(F.col("work_date").between(pull.first_day, pull.last_day))
     # Rounding keeps a difference of exactly the tolerance from being tipped over by float error.
     return hours.where(f"coalesce(bround(abs(summary_hours - entry_hours), 9) > {tolerance}, true)")
 
 
-def _daily_hours(responses: DataFrame) -> DataFrame:
-    """The hours per pull, employee and day of both endpoints, with what is needed to assess each pull."""
-    summary = parsed_responses(responses, "time_summary").selectExpr("*", "coalesce(total_hours, 0) AS hours")
-    entries = parsed_responses(responses, "time_entries").selectExpr(
-        "*", "employee_account_id AS employee_id", "double(coalesce(total, 0)) AS milliseconds"
-    )
-    return (
-        union_all([summary, entries])
-        .groupBy(*PULL, "employee_id", F.col("date").alias("work_date"))
-        .agg(
-            F.expr("sum(hours) AS summary_hours"),
-            F.expr(f"sum(milliseconds) / {MILLISECONDS_PER_HOUR} AS entry_hours"),
-            *pull_totals(),
-        )
-    )
+def _last_applied_pull(responses: DataFrame, endpoint: str, tried: int = 2) -> _DailyHours:
+    """The latest pull that is neither broken nor empty; without one, no rows and no days.
 
+    Only the newest pulls are parsed, and twice as many older ones whenever none of them will do.
+    """
+    responses = responses_of(responses, endpoint)
+    newest = responses.select("fetched_at").distinct().orderBy(F.desc("fetched_at")).limit(tried)
+    since, found = newest.selectExpr("min(fetched_at)", "count(*)").first()
+    is_tried = F.col("fetched_at") >= wall_time(since) if found else F.lit(False)
 
-def _last_applied_pulls(days: DataFrame) -> list[Row]:
-    """The latest pull that is neither broken nor empty, with its span, for each of the two endpoints."""
-    pulls = days.groupBy(*PULL).agg(
+    employee, hours = _HOURS[endpoint]
+    records = parsed_responses(responses.where(is_tried), endpoint)
+    grouped = records.groupBy("fetched_at", F.col(employee).alias("employee_id"), F.col("date").alias("work_date"))
+    days = materialize(grouped.agg(F.expr(hours), *pull_totals()))
+    pulls = days.groupBy("fetched_at").agg(
         F.expr(f"max(fault) = {Fault.NONE} AND sum(records) > 0 AS is_applied"),
         F.expr("min(work_date) AS first_day"),
         F.expr("max(work_date) AS last_day"),
     )
-    return greatest_per_key(pulls.where("is_applied"), ["endpoint"], ["fetched_at"]).collect()
-
-
-def _on_shared_days_sql(pulls: list[Row]) -> str:
-    if len(pulls) < 2 or not all(pull.first_day for pull in pulls):
-        return "false"
-    of_pulls = [f"endpoint = '{pull.endpoint}' AND fetched_at = TIMESTAMP_NTZ '{pull.fetched_at}'" for pull in pulls]
-    first, last = max(pull.first_day for pull in pulls), min(pull.last_day for pull in pulls)
-    return f"({' OR '.join(of_pulls)}) AND work_date BETWEEN DATE '{first}' AND DATE '{last}'"
+    rows = days.dropna(subset=["employee_id", "work_date"]).drop("pages", "records", "fault")
+    if pull := pulls.where("is_applied").orderBy(F.desc("fetched_at")).first():
+        of_pull = rows.where(F.col("fetched_at") == wall_time(pull.fetched_at))
+        return _DailyHours(of_pull.drop("fetched_at"), pull.first_day, pull.last_day)
+    if found == tried:
+        return _last_applied_pull(responses.where(~is_tried), endpoint, 2 * tried)
+    return _DailyHours(rows.where("false").drop("fetched_at"), None, None)

@@ -9,14 +9,14 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in an unusual time zone, so that any dependence on the zone shows."""
+    """A local session that retries failed tasks, in an unusual time zone so that dependence on it shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
