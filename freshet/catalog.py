@@ -78,6 +78,7 @@ JOBS = (
     insights.span_edge_gaps,
     insights.lookback_misses,
     insights.approx_change_age,
+    snapshots.take_snapshot,
     snapshots.daily_snapshot,
     snapshots.append_snapshot,
     tables.filtered_table_scan,

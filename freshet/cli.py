@@ -32,6 +32,11 @@ _OPTIONS = {
     Iterable[str]: _TEXT_LIST,
     Collection[str] | None: _TEXT_LIST,
 }
+_HELP = {
+    "output_dir": "where the job keeps its tables (default: a new folder under spark.checkpoint.dir)",
+    "cadences": "default: every cadence but manual",
+    "tenants": "default: every tenant",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,5 +64,5 @@ def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     clock = {"now": now, "today": now.astimezone(ZoneInfo(BUSINESS_ZONE)).date()}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if (option := _OPTIONS.get(parameter.annotation)) is not None:
-            default = clock.get(name, parameter.default)
-            command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **option)
+            flag, text = f"--{name.replace('_', '-')}", _HELP.get(name, "default: %(default)s")
+            command.add_argument(flag, default=clock.get(name, parameter.default), help=text, **option)

@@ -33,6 +33,20 @@ JOB_RUNS = (
 OPEN_LINE_RUNS = tuple(SnapshotRun(time, "writer-1", ["completion_date IS NULL"]) for time in _TIMES)
 
 
+def take_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "service_jobs",
+    now: datetime = _TIMES[0],
+    writer: str = "freshet",
+    conditions: Sequence[str] = (),
+) -> DataFrame:
+    """Take the day's snapshot of any table, and return how many rows each stored copy has."""
+    copies = _take(spark, data_dir, table, output_dir, [SnapshotRun(now, writer, conditions)], daily=True)
+    return copies.groupBy(REPORT_DATE, TAKEN_AT, WRITER).count()
+
+
 def daily_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[SnapshotRun] = JOB_RUNS
 ) -> DataFrame:

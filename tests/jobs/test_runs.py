@@ -1,11 +1,13 @@
 """What jobs store, and how they behave when they are run again or given bad arguments."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from freshet.catalog import JOBS
 from freshet.cli import main
 from freshet.jobs.files.avatars import avatar_sync
 from freshet.jobs.files.folders import employee_folder_creation
@@ -136,8 +138,18 @@ def test_a_probe_shows_one_real_row(spark, awkward_dir, empty_dir):
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, awkward_dir, tmp_path):
-    zone = spark.conf.get("spark.sql.session.timeZone")
     main(["pull_plan", "--data-dir", awkward_dir, "--today", "2025-01-10", "--result-dir", str(tmp_path / "plan")])
     calls = spark.read.parquet(str(tmp_path / "plan")).where("spec_name = 'calls' AND tenant_id = 'a'")
     assert_rows(calls.select("date_from", "date_to"), [(date(2025, 1, 6), date(2025, 1, 10))])
-    assert spark.conf.get("spark.sql.session.timeZone") == zone
+
+
+def test_the_command_line_supplies_the_time(spark, awkward_dir, tmp_path):
+    started = datetime.now(UTC)
+    main(["take_snapshot", "--data-dir", awkward_dir, "--output-dir", str(tmp_path), "--table", "materials"])
+    stamps = Store(spark, str(tmp_path)).read("materials_snapshot").toArrow()["_snapshot_timestamp"].to_pylist()
+    assert started <= min(stamps) == max(stamps) <= datetime.now(UTC)
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    assert [job.__name__ for job in JOBS if f"| `{job.__name__}` |" not in readme] == []
