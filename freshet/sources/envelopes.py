@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.names import REPORT_LABEL
-from freshet.functions.text import CONTROL_CHARACTERS, cleaned_sql, literal_sql, name_sql
-from freshet.functions.values import cell_sql
-from freshet.sources.grids import LINES, NAMES, Cell, grid_cells, grid_records
+from freshet.functions.text import CONTROL_CHARACTERS, literal_sql, name_sql
+from freshet.sources.grids import LINES, NAMES, Cell, check_grids, grid_cells, grid_records, position_sql
 from freshet.sources.records import FAULT, Fault
 from freshet.sources.tables import SCHEMAS
 
@@ -28,7 +27,7 @@ def envelope_records(pages: DataFrame, cells: Sequence[Cell]) -> DataFrame:
 def envelope_texts(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record with the named ``columns`` exactly as they were sent. A failed page fails the job."""
     records = f"IF({IS_FAILED_PAGE}, raise_error('A page of the report could not be fetched.'), data)"
-    positions = ", ".join(f"int(array_position({NAMES}, {literal_sql(name)})) - 1" for name in columns)
+    positions = ", ".join(position_sql(literal_sql(name)) for name in columns)
     texts = [f"get(_record, _positions[{at}]) AS {name_sql(name)}" for at, name in enumerate(columns)]
     return (
         pages.selectExpr("*", f"{COLUMN_NAMES} AS {NAMES}")
@@ -43,39 +42,9 @@ def envelope_cells(pages: DataFrame) -> DataFrame:
     return grid_cells(_grids(pages), CONTROL_CHARACTERS).where("cell_value IS NOT NULL")
 
 
-def check_pages(pages: DataFrame, layout_column: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
-    """Check the pages of many reports in one pass, each against the layout that ``layout_column`` names.
-
-    Every page gives a row that tells whether it ``is_failed``. Rows with a ``cell_value`` are the
-    cells that don't fit their ``target_type``, with their ``row_no`` and ``column_name``.
-    """
-    typed = [(name, *cell) for name, cells in layouts.items() for cell in cells if cell.data_type != "string"]
-    listed = ", ".join(f"({', '.join(map(literal_sql, entry))})" for entry in typed)
-    columns = f"CAST(array({listed}) AS array<struct<layout: string, name: string, type: string, source: string>>)"
-    own = f"filter({columns}, cell -> cell.layout = {layout_column})"
-    located = f"transform({own}, cell -> (cell.name, cell.type, int(array_position({NAMES}, cell.source)) - 1 AS at))"
-    types = sorted({data_type for _, _, data_type, _ in typed})
-    misfits = " ".join(f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NULL" for data_type in types)
-    # Rows are picked by exploding, as a filter would be pushed below the cleaning and repeat it.
-    picked = f"""CASE
-        WHEN _text IS NOT NULL AND CASE _cell.type {misfits} END THEN array(_text)
-        WHEN coalesce(_cell_no, 0) + coalesce(_line_no, 0) = 0 THEN array(NULL)
-    END"""
-    return (
-        _grids(pages)
-        .selectExpr("*", f"{located} AS _cells")
-        .selectExpr("*", "posexplode_outer(_cells) AS (_cell_no, _cell)")
-        .selectExpr("*", f"posexplode_outer({LINES}) AS (_line_no, _line)")
-        .selectExpr("*", f"{cleaned_sql('get(_line, _cell.at)', CONTROL_CHARACTERS)} AS _text")
-        .selectExpr(
-            *_carried(pages),
-            f"{FAULT} > {Fault.NONE} AS is_failed",
-            "_line_no + 1 AS row_no",
-            "_cell.name AS column_name",
-            "_cell.type AS target_type",
-            f"explode({picked}) AS cell_value",
-        )
-    )
+def check_pages(pages: DataFrame, layout: str, layouts: Mapping[str, Sequence[Cell]]) -> DataFrame:
+    """The failed pages and unfit cells of many reports at once, as ``check_grids`` gives them."""
+    return check_grids(_grids(pages), layout, layouts, CONTROL_CHARACTERS)
 
 
 def _carried(pages: DataFrame) -> list[str]:

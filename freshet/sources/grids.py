@@ -5,12 +5,12 @@ cells, and ``FAULT``. Its other columns are carried along. Each grid is resolved
 names, so any number of layouts can be read in one pass and none has to be known beforehand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from freshet.functions.text import cleaned_sql, literal_sql, without_sql
+from freshet.functions.text import literal_sql, without_sql
 from freshet.functions.values import cell_sql
 from freshet.sources.records import FAULT, MARKS, Fault
 
@@ -31,13 +31,9 @@ def grid_records(grids: DataFrame, cells: Sequence[Cell], deleted: str) -> DataF
     Absent positions and cells are null, and of two positions with one name the first counts.
     """
     carried = _carried(grids)
-    positions = {
-        f"_at{n}": f"int(array_position({NAMES}, {literal_sql(cell.source)})) - 1" for n, cell in enumerate(cells)
-    }
+    positions = {f"_at{n}": position_sql(literal_sql(cell.source)) for n, cell in enumerate(cells)}
     picked = f"array({', '.join(f'get(_line, {at})' for at in positions)})"
-    # Few lines need cleaning, and one search of a whole line is cheaper than one of each cell.
-    is_dirty = " OR ".join(f"contains(_joined, {literal_sql(character)})" for character in deleted)
-    texts = f"IF({is_dirty}, transform(_picked, text -> {without_sql('text', deleted)}), _picked)"
+    texts = f"IF(_is_dirty, transform(_picked, text -> {without_sql('text', deleted)}), _picked)"
     values = {f"_value{n}": cell_sql(f"_texts[{n}]", cell.data_type) for n, cell in enumerate(cells)}
     # Counting with a lambda also keeps this wide step out of whole-stage code generation, which
     # would make a single method of it that is too long for the JVM to compile.
@@ -45,9 +41,8 @@ def grid_records(grids: DataFrame, cells: Sequence[Cell], deleted: str) -> DataF
     read = " + ".join(f"int({name} IS NOT NULL)" for name in values)
     fault = f"greatest({FAULT}, IF({read} < _filled, {Fault.BAD_VALUE}, {Fault.NONE}))"
     return (
-        grids.selectExpr(*carried, FAULT, LINES, *_named(positions))
-        .selectExpr("*", f"posexplode_outer({LINES}) AS (_line_no, _line)")
-        .selectExpr(*carried, FAULT, "_line_no", f"{picked} AS _picked", "concat_ws('', _line) AS _joined")
+        _lines(grids.selectExpr("*", *_named(positions)), deleted)
+        .selectExpr("*", f"{picked} AS _picked")
         .selectExpr("*", f"{texts} AS _texts")
         .selectExpr("*", *_named(values), f"{filled} AS _filled")
         .selectExpr(*carried, "_line_no IS NOT NULL", "coalesce(_line_no, 0) = 0", fault, *values)
@@ -61,18 +56,70 @@ def grid_cells(grids: DataFrame, deleted: str) -> DataFrame:
     Values lose the ``deleted`` characters and are null if empty or absent. A grid without lines
     still lists its names, with a null ``row_no``.
     """
-    carried = _carried(grids)
     first_of_name = f"transform({NAMES}, (name, at) -> IF(array_position({NAMES}, name) = at + 1, name, NULL))"
-    value = cleaned_sql("get(_line, _at)", deleted)
     return (
-        grids.selectExpr(*carried, LINES, f"{first_of_name} AS {NAMES}")
-        .selectExpr(*carried, NAMES, f"posexplode_outer({LINES}) AS (_line_no, _line)")
-        .selectExpr("*", f"posexplode_outer({NAMES}) AS (_at, column_name)")
+        _lines(grids.selectExpr("*", f"{first_of_name} AS _firsts"), deleted)
+        .selectExpr("*", "posexplode_outer(_firsts) AS (_at, column_name)")
         .where("column_name IS NOT NULL")
-        .selectExpr(*carried, "_line_no + 1 AS row_no", "column_name", f"{value} AS cell_value")
+        .selectExpr("*", "_line_no + 1 AS row_no", f"{_text_sql('_at', deleted)} AS cell_value")
+        .select(*_carried(grids), "row_no", "column_name", "cell_value")
     )
 
 
+def check_grids(grids: DataFrame, layout: str, layouts: Mapping[str, Sequence[Cell]], deleted: str) -> DataFrame:
+    """Check grids of many layouts in one pass, each against the one that its column ``layout`` names.
+
+    Every grid gives a row that tells whether it ``is_failed``. Rows with a ``cell_value`` are the
+    cells that don't fit their ``target_type``, with their ``row_no`` and ``column_name``.
+    """
+    typed = [(name, *cell) for name, cells in layouts.items() for cell in cells if cell.data_type != "string"]
+    listed = ", ".join(f"({', '.join(map(literal_sql, entry))})" for entry in typed)
+    columns = f"CAST(array({listed}) AS array<struct<layout: string, name: string, type: string, source: string>>)"
+    # Mentioned only inside the lambda below, the names would be inlined and worked out for every cell.
+    own = f"IF({NAMES} IS NULL, NULL, filter({columns}, cell -> cell.layout = {layout}))"
+    located = f"transform({own}, cell -> (cell.name, cell.type, {position_sql('cell.source')} AS at))"
+    types = sorted({data_type for _, _, data_type, _ in typed})
+    misfits = " ".join(f"WHEN '{data_type}' THEN {cell_sql('_text', data_type)} IS NULL" for data_type in types)
+    # Rows are picked by exploding, as a filter would be pushed below the cleaning and repeat it.
+    picked = f"""CASE
+        WHEN _text IS NOT NULL AND CASE _cell.type {misfits} END THEN array(_text)
+        WHEN coalesce(_cell_no, 0) + coalesce(_line_no, 0) = 0 THEN array(NULL)
+    END"""
+    return (
+        _lines(grids.selectExpr("*", f"{located} AS _cells"), deleted)
+        .selectExpr("*", "posexplode_outer(_cells) AS (_cell_no, _cell)")
+        .selectExpr("*", f"{_text_sql('_cell.at', deleted)} AS _text")
+        .selectExpr(
+            *_carried(grids),
+            f"{FAULT} > {Fault.NONE} AS is_failed",
+            "_line_no + 1 AS row_no",
+            "_cell.name AS column_name",
+            "_cell.type AS target_type",
+            f"explode({picked}) AS cell_value",
+        )
+    )
+
+
+def position_sql(name: str) -> str:
+    """The first position, from 0, that has the column name ``name``; -1 if none has."""
+    return f"int(array_position({NAMES}, {name})) - 1"
+
+
+def _lines(grids: DataFrame, deleted: str) -> DataFrame:
+    """Repeat each grid for every line, or once if it has none, and say whether the line needs cleaning.
+
+    Few do, and one search of a whole line is cheaper than one of each cell.
+    """
+    is_dirty = " OR ".join(f"contains(_joined, {literal_sql(character)})" for character in deleted)
+    lines = grids.selectExpr("*", f"posexplode_outer({LINES}) AS (_line_no, _line)")
+    return lines.selectExpr("*", "concat_ws('', _line) AS _joined").selectExpr("*", f"{is_dirty} AS _is_dirty")
+
+
+def _text_sql(position: str, deleted: str) -> str:
+    text = f"get(_line, {position})"
+    return f"nullif(IF(_is_dirty, {without_sql(text, deleted)}, {text}), '')"
+
+
 def _carried(grids: DataFrame) -> list[str]:
     return [name for name in grids.columns if name not in (NAMES, LINES, FAULT)]
 

@@ -84,6 +84,12 @@ def test_unneeded_columns_are_not_read(spark, sample_dir, capsys, job, unread):
     assert schemas and not any(unread in schema for schema in schemas)
 
 
+def test_labels_are_named_once_per_page_in_a_step_of_their_own(spark, sample_dir, capsys):
+    feed_freshness(spark, sample_dir).explain("formatted")
+    (naming,) = [line for line in capsys.readouterr().out.splitlines() if "lower(" in line]
+    assert "array_position" not in naming
+
+
 def test_the_newest_rows_need_no_sort_of_the_table(spark, sample_dir):
     plan = executed_plan(latest_rows(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
