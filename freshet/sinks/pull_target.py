@@ -32,7 +32,10 @@ _IS_WITHDRAWN = "was_applied AND outcome = 'broken'"
 
 
 class PullTarget:
-    """The target of a feed in ``path``, which starts out as the rows of ``seed`` or empty."""
+    """The target of a feed in ``path``, which starts out as the rows of ``seed`` or empty.
+
+    Every run must be given the same ``seed``, as it is read again whenever a pull is taken back.
+    """
 
     def __init__(
         self,

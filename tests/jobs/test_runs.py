@@ -1,5 +1,6 @@
 """What jobs store, and how they behave when they are run again or given bad arguments."""
 
+import json
 from datetime import UTC, date, datetime
 from hashlib import sha256
 from pathlib import Path
@@ -12,11 +13,13 @@ from freshet.cli import main
 from freshet.jobs.files.avatars import avatar_sync
 from freshet.jobs.files.folders import employee_folder_creation
 from freshet.jobs.hr.employees import wide_employee_table
+from freshet.jobs.hr.hours import hours_reconciliation
 from freshet.jobs.hr.loads import hr_daily_run
 from freshet.jobs.reports.first_load import first_load_inferred_target
 from freshet.jobs.reports.runs import ReportRun, scheduled_report_run
 from freshet.jobs.staged.merges import monthly_target_refresh, refresh_and_snapshot
 from freshet.jobs.warehouse.tables import table_probe
+from freshet.plans.hr import ENDPOINTS
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
 from freshet.sql_files import load_sql
@@ -113,6 +116,24 @@ def test_the_first_pull_fixes_the_schema_for_good(spark, tmp_path):
     assert_rows(table.select("`no.`", "rate_pct", "tenant_id"), [(1, 0.5, "a"), (2, None, "a"), (3, None, "a")])
 
 
+def test_hours_are_compared_in_the_last_applied_pulls_however_far_back(spark, tmp_path):
+    header = ",".join(ENDPOINTS["time_summary"].layout.columns)
+    entries = [{"date": f"2024-05-0{day}", "total": 3_600_000} for day in (1, 2, 3)]
+    summaries = [
+        f"{header}\n1,,,05/01/2024,9",
+        f"{header}\n1,,,05/01/2024,1.01\n1,,,05/02/2024,1.02",
+        header,
+        None,
+        None,
+    ]
+    pulls = [("time_summary", day, body) for day, body in enumerate(summaries, start=1)]
+    sets = [{"employee": {"account_id": 1}, "time_entries": entries}]
+    pulls.append(("time_entries", 1, json.dumps({"time_entry_sets": sets})))
+    responses = [(id, name, None, datetime(2024, 5, day), 200, body) for id, (name, day, body) in enumerate(pulls)]
+    differences = hours_reconciliation(spark, write_tables(tmp_path, hr_responses=responses))
+    assert_rows(differences, [(1, date(2024, 5, 2), 1.02, 1.0)])
+
+
 def test_copied_avatars_are_the_stored_objects(spark, sample_dir, tmp_path):
     copied = avatar_sync(spark, sample_dir, str(tmp_path)).select("entity_id", "copied_sha256").dropna()
     objects = [(int(path.stem), sha256(path.read_bytes()).hexdigest()) for path in (tmp_path / "avatars").iterdir()]

@@ -64,6 +64,12 @@ def test_appends_must_have_the_stored_schema(spark, store):
         store.update(lambda draft: draft.append("table", frame(spark, "id string", [("x",)])))
 
 
+def test_parts_of_a_table_that_has_none_cannot_be_replaced(spark, store):
+    store.replace("table", spark.range(1))
+    with pytest.raises(ValueError, match="not stored in parts"):
+        store.update(lambda draft: draft.replace_parts("table", spark.range(1), "2024-05", ["2024-05"]))
+
+
 def test_only_changed_months_are_rewritten_and_emptied_ones_vanish(spark, store):
     rows = [(1, datetime(2024, 1, 5)), (2, datetime(2024, 2, 5)), (3, None)]
     store.update(

@@ -16,6 +16,14 @@ def test_work_goes_to_the_folder_that_the_cluster_names():
     ).startswith("hdfs:///shared/step-")
 
 
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = Mock(master="local[8]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folders = [new_folder(Mock(conf={}, sparkContext=context), "step") for _ in range(2)]
+    assert len(chosen) == len(set(folders)) == 2
+    assert all(folder.startswith(chosen[-1]) for folder in folders)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         new_folder(cluster_session({}), "step")
