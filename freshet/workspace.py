@@ -2,12 +2,20 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.sinks.files import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_steps: ContextVar[ScratchFolder | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the checkpoint folder of the session, which every executor can reach.
@@ -35,7 +43,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives lost executors and allows column pruning. It also tells Spark its true size,
     so that a large table need not be shuffled just to find out that its join partner is tiny.
     """
+    return _write_step(_temporary_steps.get(), rows)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the copies that this thread has materialized in it.
+
+    Yields a function that materializes a result which is to outlast the block.
+    """
+    keep = partial(_write_step, _temporary_steps.get())
+    steps = ScratchFolder(spark, shared_folder(spark))
+    token = _temporary_steps.set(steps)
+    try:
+        yield keep
+    finally:
+        _temporary_steps.reset(token)
+        steps.discard()
+
+
+def _write_step(steps: ScratchFolder | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = steps.path(steps.new_name()) if steps else new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
