@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import row_sums, slices
-from freshet.llm.ordering import running_totals
+from freshet.llm.ordering import with_running_total
 from freshet.llm.tokens import WORDS_AND_MARKS, ngram_hashes, token_hashes
 from freshet.workspace import materialize, temporary_steps
 
@@ -51,21 +51,21 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, min_weight: float = 1
     agree; ties go to the smaller id. Rows that share an id, or lack one, count as the heaviest of them.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
+    order = [F.desc(F.col("log_weight") - F.log(-F.log(uniform))), "doc_id"]
     with temporary_steps(weights.sparkSession) as keep:
         heaviest = weights.groupBy("doc_id").agg(F.max(F.struct("log_weight", "n_tokens")).alias("row"))
-        keyed = heaviest.select("doc_id", "row.n_tokens", "row.log_weight")
-        keyed = materialize(keyed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
+        ranged = heaviest.select("doc_id", "row.n_tokens", "row.log_weight").repartitionByRange(*order)
+        # Spark samples the bounds of the ranges, so they are written down before they are read twice.
+        ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
         if k is None:
-            k = keyed.where(F.col("log_weight") >= math.log(min_weight)).count()
-        ranked = running_totals(keyed, [F.desc("key"), "doc_id"], {"rank": F.lit(1)})
-        return keep(ranked.drop("key").withColumn("kept", F.col("rank") <= k))
+            k = ranged.select(F.count_if(F.col("log_weight") >= math.log(min_weight))).scalar()
+        ranked = with_running_total(ranged, "rank", F.lit(1), order, F.col("range"))
+        return keep(ranked.drop("range").withColumn("kept", F.col("rank") <= k))
 
 
 def sample_by_id(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     """The documents of at most ``limit`` of the given ids, picked by hash. The texts aren't shuffled."""
-    ids, draw = ids.select("doc_id"), F.xxhash64("doc_id")
-    thinned = ids.where(F.pmod(draw, F.lit(max(ids.count(), 1))) < 2 * limit)
-    return docs.join(F.broadcast(thinned.orderBy(draw, "doc_id").limit(limit)), "doc_id", "semi")
+    return docs.join(F.broadcast(ids.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(limit)), "doc_id", "semi")
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.ordering import running_totals
+from freshet.llm.ordering import with_running_total
 from freshet.operators.keys import lookup
 from freshet.workspace import materialize, temporary_steps
 
@@ -37,25 +37,27 @@ def plan_mix(
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
     words = F.col("size") * F.col("rows")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with temporary_steps(docs.sparkSession) as keep:
         sized = docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), size)
         sized = materialize(sized.groupBy(*_DOCUMENT, "size").agg(F.count("*").alias("rows")))
         sources = sized.groupBy("source").agg(F.sum(words).alias("source_size"))
-        sources = materialize(lookup(sources, weights.select("source", "weight").where("weight > 0"), ["source"]))
-        if budget is None:
-            budget = sources.agg(F.sum("source_size")).first()[0] or 0
-        targeted = lookup(sized, _with_targets(sources, budget, max_epochs), ["source"])
-
-        shuffled = [F.xxhash64(F.lit(seed), "doc_id", "digest"), "doc_id", "digest"]
-        queues = running_totals(targeted.where("size > 0 AND target > 0"), shuffled, {"queued": words}, by=["source"])
-        epochs = materialize(queues).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+        sources = lookup(sources, weights.selectExpr("source", "double(weight)").where("weight > 0"), ["source"])
+        targeted = lookup(sized, materialize(_with_targets(sources, budget, max_epochs)), ["source"])
+
+        # Hashes are spread evenly, and so are words over finish times. Neither sort needs sampled bounds.
+        draw = F.xxhash64(F.lit(seed), "doc_id", "digest")
+        shuffled, of_draws = [draw, "doc_id", "digest"], F.floor(draw / 2.0**64 * ranges)
+        queues = materialize(with_running_total(targeted, "queued", words, shuffled, of_draws, by=["source"]))
+        epochs = queues.where("size > 0 AND target > 0").withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
         timed = epochs.withColumn("finish", F.expr("(epoch * source_size + queued) / target"))
-        stream = running_totals(timed, ["finish", "source", "epoch", "queued"], {"streamed": words})
+        served, of_times = ["finish", "source", "epoch", "queued"], F.floor(F.col("finish") * ranges)
+        stream = with_running_total(timed, "streamed", words, served, of_times)
 
         positions = F.array_sort(F.collect_list(F.col("streamed") - words)).alias("positions")
-        placed = stream.where(F.col("streamed") <= budget).groupBy(*_DOCUMENT).agg(positions)
-        plan = lookup(targeted, placed, _DOCUMENT).withColumn("positions", F.coalesce("positions", F.array()))
-        return keep(plan.withColumn("taken", F.col("size") * F.size("positions")))
+        placed = stream.where("streamed <= budget").groupBy(*_DOCUMENT).agg(positions)
+        plan = lookup(queues, placed, _DOCUMENT).withColumn("positions", F.coalesce("positions", F.array()))
+        return keep(plan.drop("budget", "queued").withColumn("taken", F.col("size") * F.size("positions")))
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -67,22 +69,24 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, ordered by name with null last, the weights of ``cycle`` in turn."""
-    sources = materialize(docs.select("source").distinct())
-    ranked = running_totals(sources, [F.asc_nulls_last("source")], {"rank": F.lit(1)})
-    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
-    return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
+    return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
 
 
-def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
-    """Give each source the lesser of its supply and its weight times a level that uses up the budget.
+def _with_targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFrame:
+    """Give each source the lesser of its supply and its weight times a level that uses up the ``budget``.
 
     As the level rises, sources run dry in order of supply per weight. Supposing that just those before
     a given source have run dry never overstates the level, so the greatest such estimate is exact.
+    These windows span one narrow row per source, however many documents there are.
     """
-    supply, weight = F.col("source_size") * max_epochs, F.col("weight").cast("double")
-    weighted = sources.where(weight.isNotNull())
-    ordered = running_totals(weighted, [supply / weight, "source"], {"supplied": supply, "weighed": weight})
-    all_weight = weighted.agg(F.sum(weight)).first()[0] or 0.0
-    estimate = (budget - F.col("supplied") + supply) / F.greatest(all_weight - F.col("weighed") + weight, weight)
-    level = ordered.agg(F.max(estimate)).first()[0] or 0.0
-    return sources.select("source", "source_size", F.least(supply, level * F.zeroifnull(weight)).alias("target"))
+    supply, weight = F.col("source_size") * max_epochs, F.col("weight")
+    drying = Window.orderBy(F.asc_nulls_last(supply / weight), "source")
+    before = drying.rowsBetween(Window.unboundedPreceding, -1)
+    whole = drying.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    budgeted = sources.withColumn("budget", F.sum("source_size").over(whole) if budget is None else F.lit(budget))
+    words_left = F.col("budget") - F.zeroifnull(F.sum(supply).over(before))
+    weight_left = F.greatest(F.sum(weight).over(whole) - F.zeroifnull(F.sum(weight).over(before)), weight)
+    estimated = budgeted.withColumn("level", F.when(weight.isNotNull(), words_left / weight_left))
+    target = F.least(supply, F.zeroifnull(weight * F.max("level").over(whole)))
+    return estimated.select("source", "source_size", target.alias("target"), "budget")

@@ -1,4 +1,4 @@
-"""Running totals over a whole table, or over groups of any size, without a single-task window."""
+"""Running totals over a whole table, or over groups of any size, without sorting them in one task."""
 
 from collections.abc import Sequence
 
@@ -6,26 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.keys import lookup
-from freshet.workspace import materialize
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[str | Column], totals: dict[str, Column], by: Sequence[str] = ()
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], ranges: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its values up to and including the row.
+    """Add, as ``name``, the sum of ``value`` up to and including each row.
 
-    The sums start anew for each value of ``by``, within which ``order`` must leave no ties.
-
-    Rows are dealt into sorted ranges of even size, so a hot group spans many. Each range is summed up
-    by itself and then raised by the total of the ranges before it. The ranges are written down first
-    because Spark draws their bounds from a sample; it reads ``rows`` a second time for that.
+    The sum starts anew for each value of ``by``, within which ``order`` must leave no ties. ``ranges``
+    numbers stretches of that order, each small enough for one task. Every range is sorted and summed by
+    itself, and then raised by the totals of the ranges before it. ``rows`` is read twice.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    keys = [*by, "_range"]
+    ranged, keys = rows.withColumn("_range", ranges), [*by, "_range"]
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = ranged.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals))
-    local = ranged.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
-    raised = lookup(local, materialize(sums.select(*keys, before.alias("_before"))), keys)
-    return raised.withColumns({name: F.col(name) + F.col("_before")[name] for name in totals}).drop("_range", "_before")
+    totals = ranged.groupBy(*keys).agg(F.sum(value).alias(name))
+    before = totals.select(*keys, F.zeroifnull(F.sum(name).over(earlier)).alias("_before"))
+    raised = lookup(ranged.withColumn(name, F.sum(value).over(within)), before, keys)
+    return raised.withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
