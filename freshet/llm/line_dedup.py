@@ -13,7 +13,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """Delete every run of at least ``min_lines`` lines, or ``min_words`` words, that has occurred earlier.
 
     Earlier means under a smaller ``doc_id``, null first, or further up in the same text. Lines are
-    compared by a 64-bit hash, without the blanks around them. Blank lines neither count nor end a run.
+    compared by a 64-bit hash, whatever their spacing. Blank lines neither count nor end a run.
 
     1. From each line on, the shortest run that is long enough is a window, and its least hash is a
        fingerprint. Each occurrence of a long enough run holds a whole window, and so a shared fingerprint.
@@ -59,11 +59,15 @@ class _Runs:
     min_words: int
 
     def hashed_lines(self) -> Column:
-        """The number, hash and words of each line that isn't blank. Words are counted only until they suffice."""
-        trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
+        """The number, hash and words of each line that isn't blank."""
+        # Few texts need their spacing evened out, and plain searches are far cheaper than the pattern.
+        text = F.col("text")
+        is_uneven = text.contains("  ") | text.contains("\t") | text.contains("\r")
+        evened = F.when(is_uneven, F.regexp_replace(text, r"[ \t\r]+", " ")).otherwise(text)
+        trimmed = F.transform(F.split(evened, "\n"), lambda line: F.trim(line))
 
         def describe(line: Column, number: Column) -> Column:
-            words = F.size(F.split(line, r"\s+", self.min_words)).alias("words")
+            words = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1).alias("words")
             return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words))
 
         return F.array_compact(F.transform(trimmed, describe))
@@ -78,8 +82,10 @@ class _Runs:
 
     def extensions(self) -> Column:
         """The hash and the first and last line number of each long enough run that an anchor grows into."""
-        heads = f"sequence(greatest(anchor - {self.min_lines} + 1, 0), anchor)"
-        tails = f"sequence(anchor, least(head + {self.min_lines}, size(lines)) - 1)"
+        # Runs of two lines at least, so that neighbours overlap and take the blank lines between them along.
+        longest = max(self.min_lines, 2)
+        heads = f"sequence(greatest(anchor - {longest} + 1, 0), anchor)"
+        tails = f"sequence(anchor, least(head + {longest}, size(lines)) - 1)"
         run = """struct(
             xxhash64(transform(sequence(head, tail), i -> lines[i].hash)) AS run,
             lines[head].number AS first, lines[tail].number AS last)"""

@@ -38,7 +38,7 @@ def test_hand_worked_and_odd_rows(spark):
         (2, f"menu\na\nb\n{passage}\ntail", None),
         (3, "own\nmenu\n\n a \nb\nend", ("own\nend", [1, 2, 3, 4])),
         (4, f"other\n{passage}\ntail\nmenu", ("other\nmenu", [1, 2])),
-        (5, passage, ("", [0])),
+        (5, passage.replace(" ", " \t", 9), ("", [0])),
         (6, "again\n" * 30_000 + "end", ("again\nend", list(range(1, 30_000)))),
         *[(7, "x\ny\nz", None)] * 2,
         (None, "p\nq\nr", None),
