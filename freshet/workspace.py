@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -37,13 +37,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     The copy outlives lost executors and allows column pruning. It also tells Spark its true size,
     so that a large table need not be shuffled just to find out that its join partner is tiny.
     """
-    return _write_step(_temporary_steps.get(), rows)
+    return _write_step(_temporary_steps.get(), rows, partition_by)
 
 
 @contextmanager
@@ -62,8 +62,8 @@ def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
         steps.discard()
 
 
-def _write_step(steps: ScratchFolder | None, rows: DataFrame) -> DataFrame:
+def _write_step(steps: ScratchFolder | None, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = steps.path(steps.new_name()) if steps else new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -39,11 +39,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
+def with_tables(data_dir: str, folder: Path, **statements: str) -> str:
+    """A copy of the tables in ``data_dir`` in which the named ones are the results of ``statements``."""
+    folder.mkdir(parents=True)
+    for name in SCHEMAS:
+        pq.write_table(run_sql(data_dir, statements.get(name, f"FROM {name}")), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def bag(table: DataFrame | pa.Table | list) -> Counter:
     """The rows of a table with their numbers of copies."""
     if isinstance(table, DataFrame):

@@ -1,9 +1,10 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from freshet.session import in_parallel
-from freshet.workspace import CHECKPOINT_SETTING, new_folder
+from freshet.workspace import CHECKPOINT_SETTING, materialize, new_folder, temporary_steps
 
 
 def cluster_session(settings):
@@ -34,3 +35,11 @@ def test_one_failing_load_stops_no_other(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda number: finished.append(1 / number), range(40))
     assert len(finished) == 39
+
+
+def test_a_block_removes_its_own_steps_and_leaves_its_result(spark):
+    before = materialize(spark.range(1))
+    with temporary_steps(spark) as keep:
+        step = materialize(before)
+        result = keep(step)
+    assert [Path.from_uri(rows.inputFiles()[0]).exists() for rows in (before, step, result)] == [True, False, True]
