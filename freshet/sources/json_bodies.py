@@ -5,6 +5,7 @@ lists, but takes anything for text and reads dates loosely, so those two are che
 """
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, StringType, StructType
@@ -16,14 +17,18 @@ from freshet.sources.records import FAULT, IS_RECORD, MARKS, OPENS_PAGE, Fault
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'refused')"
 _READ_AS = {"string": "variant", "date": "string"}
+# A key that no body can know, and so can't forge.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def document_sql(body: str, data_type: str) -> str:
     """``body`` as ``data_type``; null unless the whole of it is one JSON document that fits."""
-    # The parser ignores text after a document, so the body is read inside an object that must end.
-    wrapped = f"""concat('{{"document":', {body}, ',"ends":true}}')"""
-    parsed = f"from_json({wrapped}, {literal_sql(f'document {data_type}, ends boolean, refused string')}, {_STRICT})"
-    return f"get(filter(array({parsed}), parsed -> parsed.ends AND parsed.refused IS NULL), 0).document"
+    # The parser ignores text after a document. So the body is read as the first value of an object,
+    # and it is exactly one document if the seal comes out as the very next key.
+    wrapped = f"""concat('{{"{_SEAL}":{{"document":', {body}, ',"{_SEAL}":null}}}}')"""
+    parsed = f"from_json({wrapped}, {literal_sql(f'{_SEAL} map<string, {data_type}>, refused string')}, {_STRICT})"
+    is_whole = f"parsed.refused IS NULL AND map_keys(parsed.{_SEAL}) = array('document', '{_SEAL}')"
+    return f"get(filter(array({parsed}), parsed -> {is_whole}), 0).{_SEAL}.document"
 
 
 def json_records(bodies: DataFrame, levels: Mapping[str, StructType]) -> DataFrame:
@@ -36,17 +41,16 @@ def json_records(bodies: DataFrame, levels: Mapping[str, StructType]) -> DataFra
     typed = _document_type(levels, lambda leaf: _READ_AS.get(leaf.simpleString(), leaf.simpleString()))
     untyped = _document_type(levels, lambda _: "variant")
     top = name_sql(next(iter(levels)))
-    # The rare body that fails is read again without types, and cut down to the paths that are asked
-    # for. That tells a bad value from bad syntax, and from oddities that concern no column.
+    any_list = f"{document_sql('body', f'struct<{top}: array<string>>')}.{top}"
+    # The rare body that fails is read again with untyped values and written out anew, which turns 12.0
+    # into 12. If even its lists and objects don't fit, a last reading tells that from bad syntax.
     rows = (
         bodies.selectExpr("*", f"{document_sql('body', typed)} AS _fitting")
-        .selectExpr(
-            "*", f"IF(_fitting IS NULL, try_cast({document_sql('body', 'variant')} AS {untyped}), NULL) AS _loose"
-        )
+        .selectExpr("*", f"IF(_fitting IS NULL, {document_sql('body', untyped)}, NULL) AS _loose")
         .selectExpr(
             "* EXCEPT (body, _fitting, _loose)",
             f"coalesce(_fitting, {document_sql('to_json(_loose)', typed)}) AS _element",
-            f"_fitting.{top} IS NOT NULL OR _loose.{top} IS NOT NULL AS _parses",
+            f"_fitting.{top} IS NOT NULL OR _loose.{top} IS NOT NULL OR {any_list} IS NOT NULL AS _parses",
         )
         .selectExpr(
             "* EXCEPT (_parses)",

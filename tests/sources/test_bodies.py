@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from datetime import date
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from freshet.sources.csv_bodies import csv_grids, csv_records
 from freshet.sources.grids import LINES, Cell
-from freshet.sources.json_bodies import json_records
+from freshet.sources.json_bodies import document_sql, json_records
 from freshet.sources.records import FAULT, IS_RECORD, Fault, pull_totals
 from tests.support import assert_rows, frame
 
@@ -100,3 +101,53 @@ def test_nested_records_carry_their_set_and_count_as_one_page(spark):
     assert_rows(records.agg(*pull_totals()), [(1, 3, Fault.NONE)])
     day = date(2024, 5, 1)
     assert_rows(records.where(IS_RECORD).select("from_day", "note"), [(day, "ab"), (day, None), (None, None)])
+
+
+def test_a_body_cannot_pass_by_trailing_text_or_by_another_shape(spark):
+    faults = {
+        '{"sets":[{"id":1}]},"x":1': Fault.UNPARSABLE,
+        '{"sets":[{"id":1}]},"ends":true} junk': Fault.UNPARSABLE,
+        '{},"document":{"sets":[{"id":1}]}': Fault.UNPARSABLE,
+        '{"sets":[{"entries":{"n":5}}]}': Fault.BAD_VALUE,
+        '{"sets":[1,"x"]}': Fault.BAD_VALUE,
+        '{"sets":[{"id":"x","k":1,"k":2}]}': Fault.BAD_VALUE,
+        ' {"sets":[{"id":1.0,"k":1,"k":2}]}\n': Fault.NONE,
+    }
+    levels = {"sets": StructType.fromDDL("id bigint"), "entries": StructType.fromDDL("n bigint")}
+    records = json_records(bodies_of(spark, faults), levels)
+    assert_rows(records.select("number", FAULT), list(enumerate(faults.values())))
+    pay = bodies_of(spark, ['{"job":{"id":7}}', '{"job":{"id":7}},"x":1'])
+    assert_rows(pay.selectExpr(f"{document_sql('body', 'struct<job: struct<id: bigint>>')}.job.id"), [(7,), (None,)])
+
+
+def test_json_faults_agree_with_the_standard_library(spark):
+    def fits(value, shape):
+        if value is None or not isinstance(value, type(shape)):
+            return value is None
+        if isinstance(shape, dict):
+            return all(fits(value.get(name), inner) for name, inner in shape.items())
+        return not isinstance(shape, list) or all(fits(element, shape[0]) for element in value)
+
+    def fault_of(text):
+        try:
+            sets = json.loads(text)["sets"]
+        except (ValueError, TypeError, KeyError):
+            return Fault.UNPARSABLE
+        if not isinstance(sets, list):
+            return Fault.UNPARSABLE
+        return Fault.NONE if fits(sets, [{"of": {"id": 0}, "entries": [{"note": ""}]}]) else Fault.BAD_VALUE
+
+    def reshaped(value):
+        if random.random() < 0.07:
+            return random.choice([None, 5, "x", "", [], {}, [5], {"a": 1}])
+        if isinstance(value, dict):
+            return {name: reshaped(inner) for name, inner in value.items()}
+        return list(map(reshaped, value)) if isinstance(value, list) else value
+
+    random, endings = Random(0), ["", "", "", " ", "}", "]", ',"x":1', ",{}", '},"y":{"z":1', " junk"]
+    texts = [json.dumps(reshaped({"sets": [{"of": {"id": 1}, "entries": [{"note": "a"}]}] * 2})) for _ in range(1500)]
+    texts = [text[: random.choice([None, None, random.randrange(len(text))])] for text in texts]
+    texts = [text + random.choice(endings) for text in texts]
+    levels = {"sets": StructType.fromDDL("of struct<id: bigint>"), "entries": StructType.fromDDL("note string")}
+    faults = json_records(bodies_of(spark, texts), levels).groupBy("number").max(FAULT).collect()
+    assert {texts[number]: fault for number, fault in faults} == {text: fault_of(text) for text in texts}
