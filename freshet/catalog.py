@@ -1,9 +1,10 @@
 """The jobs that need only a session and a folder of tables, and so can be run from the command line."""
 
 from freshet.jobs.files import avatars, folders
+from freshet.jobs.files.runs import file_hourly_run, file_store_run
 from freshet.jobs.hr import employees, hours, loads, organisation, pulls
 from freshet.jobs.models import risk
-from freshet.jobs.periods import bounds, performance
+from freshet.jobs.periods import bounds, performance, restatement
 from freshet.jobs.pricebook import materials
 from freshet.jobs.reports import first_load, landing, quality, refresh, runs
 from freshet.jobs.staged import insights, merges
@@ -25,6 +26,8 @@ JOBS = (
     runs.scheduled_report_run,
     runs.report_run_restart,
     runs.overlapping_cadence_runs,
+    runs.late_page_refresh,
+    runs.spec_reset_reload,
     first_load.first_load_inferred_target,
     landing.report_envelope_scan,
     landing.pull_plan,
@@ -55,6 +58,8 @@ JOBS = (
     organisation.employee_directory,
     organisation.manager_chain,
     organisation.cost_center_headcount,
+    file_store_run,
+    file_hourly_run,
     avatars.changed_assets,
     avatars.avatar_sync,
     avatars.avatar_store_rebuild,
@@ -95,6 +100,7 @@ JOBS = (
     performance.timeframe_rollup,
     performance.timeframe_history,
     performance.approx_timeframe_customers,
+    restatement.period_restatement,
     materials.price_book_load,
     materials.bulk_table_sink,
     materials.fill_null_ids,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from freshet.catalog import JOBS
 from freshet.functions.dates import BUSINESS_ZONE
 from freshet.session import build_session
+from freshet.workspace import temporary_steps
 
 
 def _instant(text: str) -> datetime:
@@ -28,12 +29,14 @@ _OPTIONS = {
     float: {"type": float},
     date: {"type": date.fromisoformat},
     datetime: {"type": _instant},
+    datetime | None: {"type": _instant},
     Sequence[str]: _TEXT_LIST,
     Iterable[str]: _TEXT_LIST,
     Collection[str] | None: _TEXT_LIST,
 }
 _HELP = {
     "output_dir": "where the job keeps its tables (default: a new folder under spark.checkpoint.dir)",
+    "database": "a catalog database in which to name the stored tables",
     "cadences": "default: every cadence but manual",
     "tenants": "default: every tenant",
 }
@@ -47,22 +50,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
-    result = job(build_session(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(truncate=40)
 
 
 def _add_command(commands, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("--data-dir", required=True, help="the folder that holds <table>.parquet for each table")
+    command.add_argument("--data-dir", required=True, help="a folder of <table>.parquet, or catalog:<database>")
     command.add_argument("--result-dir", help="a new folder to save the result in, instead of showing its first rows")
     now = datetime.now(UTC)
     clock = {"now": now, "today": now.astimezone(ZoneInfo(BUSINESS_ZONE)).date()}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if (option := _OPTIONS.get(parameter.annotation)) is not None:
-            flag, text = f"--{name.replace('_', '-')}", _HELP.get(name, "default: %(default)s")
-            command.add_argument(flag, default=clock.get(name, parameter.default), help=text, **option)
+        flag, text = f"--{name.replace('_', '-')}", _HELP.get(name, "default: %(default)s")
+        default = clock.get(name, parameter.default)
+        command.add_argument(flag, default=default, help=text, **_OPTIONS[parameter.annotation])

@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONEY = "decimal(28, 2)"
 # Sketches of 2^14 registers have a standard error of 0.8 percent and take at most 16 kB.
 _SKETCH_BITS = 14
 
 
 def cents(amount: Column) -> Column:
-    """An amount rounded half up to two decimals, for exact sums. Null, NaN and infinity are 0."""
-    return F.coalesce(amount.try_cast("decimal(28, 2)"), F.lit(0))
+    """An amount rounded half up to two decimals, for exact sums. Null, NaN and infinity are 0.
+
+    A finite amount that is too large for ``MONEY`` fails the job.
+    """
+    too_large = F.raise_error(F.format_string("The amount %s is too large to be summed exactly.", amount))
+    return F.when(F.abs(amount) < float("inf"), F.coalesce(amount.try_cast(MONEY), too_large)).otherwise(0)
 
 
 def distinct_sketch(values: Column | str) -> Column:

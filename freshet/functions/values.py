@@ -36,6 +36,12 @@ def bigint_sql(text: str) -> str:
     )
 
 
+def exact_bigint_sql(text: str) -> str:
+    """A number as for ``bigint_sql`` that needs no rounding."""
+    is_whole = matches_sql(text, r"-?\d+(\.0+)?")
+    return f"IF({is_whole}, {bigint_sql(text)}, NULL)"
+
+
 def boolean_sql(text: str) -> str:
     """``true`` or ``false`` in any case."""
     return _cast_if_sql(text, BOOLEAN, "boolean")
@@ -78,6 +84,7 @@ def has_date_prefix_sql(text: str) -> str:
 _CELL_READERS = {
     "string": lambda text: f"nullif({text}, '')",
     "bigint": bigint_sql,
+    "exact bigint": exact_bigint_sql,
     "double": double_sql,
     "boolean": boolean_sql,
     "date": us_date_sql,

@@ -9,13 +9,13 @@ from freshet.functions.text import object_name, object_url
 from freshet.jobs.files.folders import SYNC_TIME, staff_tags, tagged_folders
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Key, Merge
-from freshet.plans.files import AVATAR_EXTENSION, AVATAR_URL
+from freshet.plans.files import AVATAR_EXTENSION, AVATAR_TYPE, AVATAR_URL
 from freshet.sinks.objects import write_objects
 from freshet.sinks.store import Draft, Store
 from freshet.sources.listing import listed_items
 from freshet.sources.objects import read_objects
 from freshet.sources.tables import read_table
-from freshet.workspace import materialize, new_folder
+from freshet.workspace import materialize, new_folder, temporary_steps
 
 REGISTRY = "avatar_registry"
 # The least of these is the newest file. Unreadable times rank last, and the lowest id wins a tie.
@@ -39,6 +39,24 @@ def changed_photos(employees: DataFrame, listing: DataFrame, registry: DataFrame
     return due.select("entity_id", "drive_id", "modified_at")
 
 
+def copy_photos(draft: Draft, data_dir: str, listing: DataFrame, now: datetime, base_url: str) -> DataFrame:
+    """Store the new and changed photos in the store's folder ``avatars``, register them, and return them."""
+    spark = draft.store.spark
+    registry = draft.read(REGISTRY) if draft.has(REGISTRY) else read_table(spark, data_dir, REGISTRY)
+    changed = materialize(changed_photos(read_table(spark, data_dir, "employees"), listing, registry))
+    photos = _with_content(spark, data_dir, changed).selectExpr("*", "bigint(length(content)) AS size_bytes")
+    copies = write_objects(photos, draft.store.folder.path("avatars"), AVATAR_TYPE)
+    entries = copies.select(
+        "entity_id",
+        "drive_id",
+        object_url(base_url, F.col("object_name")).alias("avatar_url"),
+        F.lit(now).alias("updated_on"),
+        F.col("sha256").alias("copied_sha256"),
+    )
+    draft.replace(REGISTRY, Merge([Key("entity_id")]).apply_one(registry, entries))
+    return copies
+
+
 def changed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos that are new or changed, and so have to be downloaded before the next sync."""
     return changed_photos(*(read_table(spark, data_dir, table) for table in ("employees", "file_listing", REGISTRY)))
@@ -56,24 +74,10 @@ def avatar_sync(
     The registry is written last, so a stopped run copies the same photos again. ``copied_sha256``
     is the digest of the object, for the avatars that this job has stored.
     """
-    store = Store(spark, output_dir)
-    employees, listing = (read_table(spark, data_dir, table) for table in ("employees", "file_listing"))
-
-    def sync(draft: Draft) -> DataFrame:
-        registry = draft.read(REGISTRY) if draft.has(REGISTRY) else read_table(spark, data_dir, REGISTRY)
-        changed = materialize(changed_photos(employees, listing, registry))
-        copies = write_objects(_with_content(spark, data_dir, changed), store.folder.path("avatars"))
-        entries = copies.select(
-            "entity_id",
-            "drive_id",
-            object_url(base_url, F.col("object_name")).alias("avatar_url"),
-            F.lit(now).alias("updated_on"),
-            F.col("sha256").alias("copied_sha256"),
-        )
-        draft.replace(REGISTRY, Merge([Key("entity_id")]).apply_one(registry, entries))
-        return draft.read(REGISTRY)
-
-    return store.update(sync)
+    store, listing = Store(spark, output_dir), read_table(spark, data_dir, "file_listing")
+    with temporary_steps(spark):
+        store.update(lambda draft: copy_photos(draft, data_dir, listing, now, base_url))
+    return store.read(REGISTRY)
 
 
 def avatar_store_rebuild(
@@ -82,8 +86,8 @@ def avatar_store_rebuild(
     """Store every registered photo again, then list the store and read the bytes back to verify them."""
     folder = f"{output_dir or new_folder(spark, 'objects')}/avatars"
     photos = _with_content(spark, data_dir, read_table(spark, data_dir, REGISTRY))
-    write_objects(photos.where("length(content) > 0"), folder)
-    return read_objects(spark, folder, f"*{AVATAR_EXTENSION}").select(
+    write_objects(photos.where("length(content) > 0"), folder, AVATAR_TYPE)
+    return read_objects(spark, folder).where(F.col("object_name").endswith(AVATAR_EXTENSION)).select(
         F.expr(f"bigint(replace(object_name, '{AVATAR_EXTENSION}')) AS entity_id"),
         "object_name",
         object_url(base_url, F.col("object_name")).alias("avatar_url"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import BUSINESS_ZONE, ISO_DATE, US_DATE, business_date, local_time
+from freshet.functions.text import literal_sql
 from freshet.functions.values import utc_millisecond_sql
 from freshet.operators.hierarchy import walk_to_top
 from freshet.operators.keys import lookup
@@ -15,6 +16,7 @@ from freshet.sources.listing import FOLDER_TYPE, listed_items
 from freshet.sources.tables import read_table
 
 SYNC_TIME = datetime(2024, 5, 16, 12, tzinfo=UTC)
+LISTING, CREATED_FOLDERS, FOLDER_MOVES = "file_listing", "created_folders", "folder_moves"
 
 
 def staff_tags(employees: DataFrame) -> DataFrame:
@@ -67,41 +69,85 @@ def files_of_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return owned.select("entity_id", *items.columns)
 
 
+class StoredListing:
+    """The landed listing, with the folders that runs on this store have created and moved since.
+
+    Decisions are taken from the listing as it was ``before`` the present run.
+    """
+
+    def __init__(self, draft: Draft, landed: DataFrame):
+        self._draft, self._landed = draft, landed
+        self.before = self._current()
+
+    def create_folders(self, employees: DataFrame, now: datetime, live_root: str) -> DataFrame:
+        """Record and return a named, tagged folder for each active employee whose id tags nothing."""
+        created = now.astimezone(UTC).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+        active = employees.where("status = 'Active'")
+        named = active.groupBy(F.expr("string(id) AS user_id")).agg(F.expr("min(full_name) AS folder_name"))
+        wanted = named.join(tagged_folders(self.before), "user_id", "anti").selectExpr(
+            "bigint(user_id) AS entity_id",
+            "folder_name",
+            f"{literal_sql(live_root)} AS parent_id",
+            f"'{FOLDER_TYPE}' AS mime_type",
+            "user_id",
+            f"'{created}' AS created_time",
+        )
+        # An id is derived, not drawn, so that a repeated task or run gives a folder the same one.
+        derived = "sha2(concat_ws('/', parent_id, user_id, created_time), 256) AS id"
+        return self._record(CREATED_FOLDERS, wanted.selectExpr("*", derived))
+
+    def archive_folders(self, employees: DataFrame, live_root: str, archive_root: str) -> DataFrame:
+        """Record and return the move of each terminated employee's first folder in the live root."""
+        leavers = staff_tags(employees.where("status = 'Terminated'"))
+        live = tagged_folders(self.before.where(F.array_contains("parents", live_root)))
+        moves = live.join(leavers, "user_id").selectExpr("folder_id AS id", "entity_id AS moved_for")
+        return self._record(FOLDER_MOVES, moves.withColumn("moved_to", F.lit(archive_root)))
+
+    def save(self) -> DataFrame:
+        """Store and return the listing as this run leaves it, with each item once."""
+        self._draft.replace(LISTING, self._current().dropDuplicates(["id"]))
+        return self._draft.read(LISTING)
+
+    def _record(self, table: str, rows: DataFrame) -> DataFrame:
+        self._draft.append(table, rows)
+        return self._draft.read(table, after=self._draft.base)
+
+    def _current(self) -> DataFrame:
+        items = self._landed
+        if self._draft.has(CREATED_FOLDERS):
+            # Once the file store lists a folder itself, under whatever id, that entry takes over.
+            unlisted = self._draft.read(CREATED_FOLDERS).join(tagged_folders(items), "user_id", "anti")
+            entries = unlisted.selectExpr(
+                "id",
+                "coalesce(folder_name, user_id) AS name",
+                "created_time",
+                "created_time AS modified_time",
+                "mime_type",
+                "map('user_id', user_id) AS properties",
+                "array(parent_id) AS parents",
+            )
+            items = items.unionByName(entries)
+        if not self._draft.has(FOLDER_MOVES):
+            return items.selectExpr("*", "bigint(NULL) AS moved_for")
+        moved = lookup(items, self._draft.read(FOLDER_MOVES), ["id"])
+        return moved.withColumn("parents", F.expr("IF(moved_to IS NULL, parents, array(moved_to))")).drop("moved_to")
+
+
 def employee_folder_creation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = SYNC_TIME
 ) -> DataFrame:
     """Make a named, tagged folder for each active employee whose id tags nothing yet.
 
-    Stores the folders to create, which are returned, and the listing that includes them.
+    Stores the new folders, which are returned, and the listing that includes them.
     """
-    listing = read_table(spark, data_dir, "file_listing")
-    active = read_table(spark, data_dir, "employees").where("status = 'Active'")
-    named = active.groupBy(F.expr("string(id) AS user_id")).agg(F.expr("min(full_name) AS folder_name"))
-    wanted = named.join(tagged_folders(listing), "user_id", "anti").selectExpr(
-        "bigint(user_id) AS entity_id",
-        "folder_name",
-        f"'{LIVE_ROOT}' AS parent_id",
-        f"'{FOLDER_TYPE}' AS mime_type",
-        "user_id",
-    )
-    created = now.astimezone(UTC).isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
-    def write(draft: Draft) -> DataFrame:
-        draft.replace("folders_to_create", wanted)
-        # An id is derived, not drawn, so that a repeated task or run gives a folder the same one.
-        folders = draft.read("folders_to_create").selectExpr(
-            f"sha2(concat_ws('/', parent_id, user_id, '{created}'), 256) AS id",
-            "coalesce(folder_name, user_id) AS name",
-            f"'{created}' AS created_time",
-            f"'{created}' AS modified_time",
-            "mime_type",
-            "map('user_id', user_id) AS properties",
-            "array(parent_id) AS parents",
-        )
-        draft.replace("file_listing", listing.unionByName(folders))
-        return draft.read("folders_to_create")
+    def create(draft: Draft) -> DataFrame:
+        listing = StoredListing(draft, read_table(spark, data_dir, LISTING))
+        created = listing.create_folders(read_table(spark, data_dir, "employees"), now, LIVE_ROOT)
+        listing.save()
+        return created.drop("created_time", "id")
 
-    return Store(spark, output_dir).update(write)
+    return Store(spark, output_dir).update(create)
 
 
 def terminated_folder_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,21 +155,13 @@ def terminated_folder_archive(spark: SparkSession, data_dir: str, output_dir: st
 
     Stores the moves and the listing after them, and returns where every item then lies.
     """
-    listing = read_table(spark, data_dir, "file_listing")
-    leavers = staff_tags(read_table(spark, data_dir, "employees").where("status = 'Terminated'"))
-    live = tagged_folders(listing.where(F.array_contains("parents", LIVE_ROOT)))
-    moves = live.join(leavers, "user_id").selectExpr(
-        "folder_id AS id", "entity_id AS moved_for", f"'{ARCHIVE_ROOT}' AS moved_to"
-    )
 
-    def write(draft: Draft) -> DataFrame:
-        draft.replace("folder_moves", moves)
-        items = listing.dropDuplicates(["id"]).join(draft.read("folder_moves"), "id", "left")
-        parents = F.expr("IF(moved_to IS NULL, parents, array(moved_to))")
-        draft.replace("file_listing", items.withColumn("parents", parents).drop("moved_to"))
-        return draft.read("file_listing")
+    def archive(draft: Draft) -> DataFrame:
+        listing = StoredListing(draft, read_table(spark, data_dir, LISTING))
+        listing.archive_folders(read_table(spark, data_dir, "employees"), LIVE_ROOT, ARCHIVE_ROOT)
+        return listing.save()
 
-    moved = Store(spark, output_dir).update(write)
+    moved = Store(spark, output_dir).update(archive)
     return moved.selectExpr(
         "id", "name", "get(parents, 0) AS parent_id", "coalesce(array_size(parents), 0) AS parent_count", "moved_for"
     )

@@ -41,12 +41,16 @@ def wide_employees(ids: DataFrame, details: DataFrame, responses: DataFrame, bas
     return sanitize_for_load(people.withColumn("photo_href", photo).drop("cost_centers_info_defaults", "managers"))
 
 
+def store_wide_employees(batch: DataFrame, output_dir: str | None) -> DataFrame:
+    """Upsert wide rows by id, and return the stored table."""
+    store = Store(batch.sparkSession, f"{output_dir}/{WIDE_TABLE}" if output_dir else None)
+    return store.update(lambda draft: merge_batch(draft, WIDE_TABLE, batch, Merge([Key("id")])))
+
+
 def load_wide_employees(spark: SparkSession, data_dir: str, ids: DataFrame, output_dir: str | None) -> DataFrame:
-    """Upsert the wide rows of ``ids`` by id, and return the stored table."""
+    """Upsert the wide rows of ``ids`` from the documents that have landed, and return the stored table."""
     details, responses = (read_table(spark, data_dir, table) for table in ("employee_details", "hr_responses"))
-    store = Store(spark, f"{output_dir}/{WIDE_TABLE}" if output_dir else None)
-    batch = wide_employees(ids, details, responses)
-    return store.update(lambda draft: merge_batch(draft, WIDE_TABLE, batch, Merge([Key("id")])))
+    return store_wide_employees(wide_employees(ids, details, responses), output_dir)
 
 
 def wide_employee_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,18 +3,27 @@
 import json
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freshet.functions.dates import wall_time
+from freshet.jobs.hr.employees import store_wide_employees, wide_employees
+from freshet.jobs.hr.loads import employee_list_load
 from freshet.plans.hr import HTTP_OK, PAY_INFO, SENSITIVE_FIELDS
 from freshet.sinks.loads import append_to_table
 from freshet.sinks.store import Draft, Store
+from freshet.sources.json_bodies import document_sql
 from freshet.sources.remote import THROTTLED, TRANSIENT_STATUSES, Answer, Pacing, fetch_documents
+from freshet.sources.tables import SCHEMAS
+from freshet.workspace import new_folder
 
 DOCUMENTS = "employee_documents"
 DETAILS = "employee_details"
+# Called with an endpoint and an employee id.
+DocumentFetcher = Callable[[str, int], Answer]
 
 
 def land_responses(
@@ -29,13 +38,14 @@ def land_responses(
 
 
 def fetch_employee_documents(
-    employees: DataFrame, fetch: Callable[[str, int], Answer], store: Store, fetched_at: datetime, pacing: Pacing
+    employees: DataFrame, fetch: DocumentFetcher, store: Store, fetched_at: datetime, pacing: Pacing, steps: int = 4
 ) -> DataFrame:
     """Land a detail and a pay response for every employee ``id``, and return them as HR responses.
 
     ``fetch(endpoint, employee_id)`` makes one request. National identifiers are removed before a
-    response leaves its task, and a body that can't be searched for them is not kept. Running again
-    with the same ``fetched_at`` asks only for what has no final answer yet.
+    response leaves its task, and a body that can't be searched for them is not kept. The answers are
+    published in ``steps``, a share of the ids at a time. Running again with the same ``fetched_at``
+    and ``steps`` asks only for what has no final answer yet.
     """
 
     def redacted(fields: dict) -> dict:
@@ -47,24 +57,44 @@ def fetch_employee_documents(
             return Answer(status, None)
         try:
             return Answer(status, json.dumps(json.loads(body, object_hook=redacted), separators=(",", ":")))
-        except ValueError:
+        except (ValueError, RecursionError):
             return Answer(status, None)
 
     ids = employees.selectExpr("id AS employee_id").dropna().distinct()
     requests = ids.select(F.explode(F.lit([DETAILS, PAY_INFO])).alias("endpoint"), "employee_id")
     requests = _identified(requests, fetched_at)
-    run = f"{fetched_at:%Y%m%dT%H%M%S%f}"
-
-    def land(draft: Draft) -> DataFrame:
-        responses = fetch_documents(requests, fetch_redacted, pacing)
-        if run in draft.parts(DOCUMENTS):
-            final = draft.read(DOCUMENTS, [run]).where(~F.col("http_status").isin(THROTTLED, *TRANSIENT_STATUSES))
-            unanswered = requests.join(final, ["endpoint", "employee_id"], "anti")
+    parts = [f"{fetched_at:%Y%m%dT%H%M%S%f}-{step + 1}-of-{steps}" for step in range(steps)]
+
+    def land(share: DataFrame, part: str, draft: Draft) -> None:
+        responses = fetch_documents(share, fetch_redacted, pacing)
+        if part in draft.parts(DOCUMENTS):
+            final = draft.read(DOCUMENTS, [part]).where(~F.col("http_status").isin(THROTTLED, *TRANSIENT_STATUSES))
+            unanswered = share.join(final, ["endpoint", "employee_id"], "anti")
+            if unanswered.isEmpty():
+                return
             responses = final.unionByName(fetch_documents(unanswered, fetch_redacted, pacing))
-        draft.replace_parts(DOCUMENTS, responses, run, [run])
-        return draft.read(DOCUMENTS, [run])
+        draft.replace_parts(DOCUMENTS, responses, part, [part])
+
+    for step, part in enumerate(parts):
+        store.update(partial(land, requests.where(f"pmod(xxhash64(employee_id), {steps}) = {step}"), part))
+    return store.latest().read(DOCUMENTS, parts)
 
-    return store.update(land)
+
+def fetch_wide_employees(
+    spark: SparkSession,
+    data_dir: str,
+    fetch: DocumentFetcher,
+    fetched_at: datetime,
+    pacing: Pacing,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load the employee list, fetch the documents of everyone on it, and upsert the wide table from them."""
+    output_dir = output_dir or new_folder(spark, "employees")
+    listed = employee_list_load(spark, data_dir, output_dir)
+    responses = fetch_employee_documents(listed, fetch, Store(spark, f"{output_dir}/{DOCUMENTS}"), fetched_at, pacing)
+    document = document_sql("body", StructType.fromDDL(SCHEMAS[DETAILS]).simpleString())
+    details = responses.where(F.col("endpoint") == DETAILS).selectExpr(f"inline(array_compact(array({document})))")
+    return store_wide_employees(wide_employees(listed, details, responses), output_dir)
 
 
 def _identified(requests: DataFrame, fetched_at: datetime) -> DataFrame:

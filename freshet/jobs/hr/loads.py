@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from freshet.jobs.hr.employees import WIDE_TABLE, load_wide_employees
 from freshet.operators.columns import union_all
 from freshet.plans.hr import COST_CENTER_ENDPOINTS, COST_CENTER_PREFIX, ENDPOINTS, responses_of
-from freshet.session import in_parallel
-from freshet.sinks.pull_target import PullTarget
+from freshet.sinks.pull_target import PullTarget, load_targets
 from freshet.sources.tables import read_table
 
 
@@ -22,14 +21,9 @@ def load_endpoints(
     spark: SparkSession, data_dir: str, names: Collection[str], output_dir: str | None = None
 ) -> dict[str, PullTarget]:
     """Load the landed pulls of the named endpoints into their targets, side by side."""
-    responses = read_table(spark, data_dir, "hr_responses")
-
-    def load(name: str) -> PullTarget:
-        target = open_endpoint(spark, name, output_dir)
-        target.load(responses_of(responses, name))
-        return target
-
-    return dict(zip(names, in_parallel(spark, load, names)))
+    targets = {name: open_endpoint(spark, name, output_dir) for name in names}
+    load_targets(responses_of(read_table(spark, data_dir, "hr_responses"), *names), F.col("endpoint"), targets)
+    return targets
 
 
 def hr_daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

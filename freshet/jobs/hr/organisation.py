@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freshet.functions.lists import first_element, first_where
 from freshet.jobs.hr.employees import default_jobs
 from freshet.jobs.hr.pulls import sound_records
+from freshet.operators.columns import union_all
 from freshet.operators.hierarchy import ancestors, walk_to_top
 from freshet.operators.keys import lookup
 from freshet.plans.hr import COST_CENTER_ENDPOINTS, COST_CENTER_PREFIX
@@ -50,14 +51,20 @@ def cost_center_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     # Employees with the same centres in a tree travel up it as one team. A list is one employee's.
     lists = in_trees.groupBy("employee_id", "endpoint").agg(F.expr("sort_array(collect_list(id)) AS team"))
     teams = lists.groupBy("endpoint", "team").count().selectExpr("*", "explode(team) AS id")
+    teams = materialize(teams.selectExpr("struct(endpoint, id) AS id", "team", "count"))
     nodes = centers.selectExpr(
         "struct(endpoint, id) AS id", "IF(parent_id IS NULL, NULL, struct(endpoint, parent_id AS id)) AS parent_id"
     )
-    above = ancestors(nodes).selectExpr("id.*", "ancestor_id.id AS above")
-    reached = lookup(teams, above, ["endpoint", "id"], "inner").selectExpr("endpoint", "above AS id", "team", "count")
-    counts = reached.distinct().groupBy("endpoint", "id").agg(
-        F.expr("sum(IF(array_contains(team, id), count, 0)) AS direct"), F.expr("sum(count) AS total")
-    )
+
+    # A team of one centre can't be counted twice unless it walks into a loop, so it is simply summed upward.
+    weighted = nodes.join(teams.where("size(team) = 1"), "id", "left")
+    walks = materialize(walk_to_top(weighted, weight="coalesce(count, 0)"))
+    traced = lookup(teams, walks.select("id", "state"), ["id"], "semi", "size(team) > 1 OR state = 'loop'")
+    above = ancestors(nodes, materialize(traced.select("id").distinct()))
+    reached = lookup(traced, above, ["id"], "inner").selectExpr("ancestor_id AS id", "team", "count AS total")
+    shares = [teams.selectExpr("id", "count AS direct"), walks.selectExpr("id", "subtree_weight AS total")]
+    counts = union_all([*shares, reached.distinct()]).selectExpr("id.*", "direct", "total").groupBy("endpoint", "id")
+    counts = counts.agg(F.expr("sum(direct) AS direct"), F.expr("sum(total) AS total"))
     return centers.join(counts, ["endpoint", "id"], "left").selectExpr(
         f"replace(endpoint, '{COST_CENTER_PREFIX}') AS tree",
         "id",

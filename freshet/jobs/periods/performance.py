@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import ROLLING_DAYS, TO_DATE_PERIODS
-from freshet.functions.measures import cents, distinct_sketch
+from freshet.functions.measures import MONEY, cents, distinct_sketch
 from freshet.operators.timeframes import rollup_by_timeframe, running_timeframes
 from freshet.sources.tables import read_table
 
-_MONEY = "decimal(28, 2)"
-
 
 def timeframe_rollup(spark: SparkSession, data_dir: str, today: date = date(2024, 5, 9)) -> DataFrame:
     """Each technician's completed jobs, customers and revenue in the nine periods of ``today``."""
     measures = [
         F.expr("count(*) AS completed_jobs"),
         F.expr("count(DISTINCT customer_id) AS customers"),
-        F.sum(cents(F.col("jobs_total_revenue"))).cast(_MONEY).alias("revenue"),
+        F.sum(cents(F.col("jobs_total_revenue"))).cast(MONEY).alias("revenue"),
     ]
     jobs = read_table(spark, data_dir, "service_jobs")
     return rollup_by_timeframe(jobs, "completion_date", today, ["tenant_id", "technician_id"], measures)
@@ -33,7 +31,7 @@ def timeframe_history(spark: SparkSession, data_dir: str) -> DataFrame:
         daily,
         ["tenant_id"],
         [*TO_DATE_PERIODS, *ROLLING_DAYS],
-        lambda days: {"completed_jobs": F.sum("jobs").over(days), "revenue": F.sum("revenue").over(days).cast(_MONEY)},
+        lambda days: {"completed_jobs": F.sum("jobs").over(days), "revenue": F.sum("revenue").over(days).cast(MONEY)},
     )
 
 

@@ -13,12 +13,12 @@ from freshet.operators.columns import (
     sort_columns,
     strip_control_characters,
 )
-from freshet.operators.inference import convert_time_columns, find_time_columns
+from freshet.operators.inference import convert_time_columns, find_time_columns, unreadable_times
 from freshet.operators.merge import Key, Merge
 from freshet.operators.nested import flatten_structs
 from freshet.operators.typed_times import parse_typed_times
 from freshet.sinks.loads import bulk_load, merge_batch
-from freshet.sinks.store import Store
+from freshet.sinks.store import Draft, Store
 from freshet.sources.tables import read_table
 
 VENDOR_IDS = ("primary_vendor_id", "primary_vendor_vendor_id")
@@ -27,17 +27,23 @@ TIME_COLUMNS = ("created_on", "modified_on", "retired_on")
 
 
 def price_book_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten and clean the raw materials, give their vendor ids and times real types, and upsert them by id."""
-    batch = (
+    """Flatten and clean the raw materials, give their vendor ids and times real types, and upsert them by id.
+
+    Times that can't be read are null in the price book, and are kept in the table ``unreadable_times``.
+    """
+    cleaned = (
         flatten_structs(read_table(spark, data_dir, "materials"), separator=".")
         .transform(rename_columns, UNDOTTED)
         .transform(fill_missing_ids, VENDOR_IDS)
         .transform(strip_control_characters)
-        .transform(convert_time_columns, TIME_COLUMNS)
-        .transform(sanitize_for_load)
-        .transform(sort_columns)
     )
-    return Store(spark, output_dir).update(lambda draft: merge_batch(draft, "price_book", batch, Merge([Key("id")])))
+    batch = sort_columns(sanitize_for_load(convert_time_columns(cleaned, TIME_COLUMNS)))
+
+    def load(draft: Draft) -> DataFrame:
+        draft.replace("unreadable_times", unreadable_times(cleaned, "id", TIME_COLUMNS))
+        return merge_batch(draft, "price_book", batch, Merge([Key("id")]))
+
+    return Store(spark, output_dir).update(load)
 
 
 def fill_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from freshet.plans.reports import PULL, REQUEST
 from freshet.sinks.history import Feed
 from freshet.sinks.pull_target import PullTarget
 from freshet.sinks.store import Draft, Store
-from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, envelope_cells, envelope_records
+from freshet.sources.envelopes import COLUMN_NAMES, IS_FAILED_PAGE, check_pages, envelope_cells, envelope_records
 from freshet.sources.grids import Cell
 from freshet.sources.records import MARKS
 from freshet.sources.tables import read_table
 from freshet.workspace import new_folder
 
-MAX_COLUMNS = 2_000
+REFUSED_CELLS = "refused_cells"
 # The load fills these columns itself, so cells of the same names are ignored.
 _RESERVED = (*PULL, "page_id", LOADED_AT, *MARKS, "")
 
@@ -31,22 +31,25 @@ def first_load_inferred_target(
     output_dir: str | None = None,
     spec_name: str = "jobs_scheduled",
     key: Sequence[str] = ("job_id",),
+    max_columns: int = 2_000,
 ) -> DataFrame:
     """Create the target of a new report from its first pull, load all its pulls and return the table.
 
     The columns and types of the first pull are stored and never change. Later pulls lose their
-    extra columns, get nulls for missing ones, and are refused if a value doesn't fit. Each pull
-    replaces its tenant's rows with the same ``key``. Until a usable pull lands, there are no rows.
+    extra columns, get nulls for missing ones, and are refused if a value doesn't fit; a fraction is
+    never rounded to fit. Such values are listed in the table ``refused_cells`` of the store ``layout``.
+    Each pull replaces its tenant's rows with the same ``key``. Until a usable pull lands, there are no rows.
     """
     path = f"{output_dir or new_folder(spark, 'reports')}/{spec_name}"
     pages = read_table(spark, data_dir, "report_pages").where(F.col("spec_name") == spec_name)
 
     def frozen_cells(draft: Draft) -> list[Cell]:
-        if "cells" not in draft.notes and (inferred := infer_cells(first_pull(pages, key))):
+        if "cells" not in draft.notes and (inferred := infer_cells(first_pull(pages, key), max_columns)):
             draft.notes["cells"] = inferred
         return [Cell(*cell) for cell in draft.notes.get("cells", [])]
 
-    cells = Store(spark, f"{path}/layout").update(frozen_cells)
+    layout = Store(spark, f"{path}/layout")
+    cells = layout.update(frozen_cells)
     columns = [cell.column for cell in cells]
     if not cells:
         return stamp_load(pages.where("false"), F.col("pulled_at")).select(TENANT, LOADED_AT)
@@ -56,6 +59,10 @@ def first_load_inferred_target(
 
     target = PullTarget(spark, Feed("page_id", parse, Merge([Key(*key)], "pulled_at", TENANT, REQUEST)), path)
     target.load(pages)
+    if any(cell.data_type != "string" for cell in cells):
+        refused = lookup(pages, target.pulls().where("outcome = 'broken'").select(*PULL), PULL, "semi")
+        checked = check_pages(refused.dropDuplicates(["page_id"]), "spec_name", {spec_name: cells})
+        layout.replace(REFUSED_CELLS, checked.where("cell_value IS NOT NULL").drop("is_failed"))
     return select_columns(target.rows(), [*columns, TENANT, LOADED_AT])
 
 
@@ -67,12 +74,13 @@ def first_pull(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     return pages.join(first, list(PULL), "semi")
 
 
-def infer_cells(pages: DataFrame) -> list[Cell]:
+def infer_cells(pages: DataFrame, max_columns: int) -> list[Cell]:
     """The columns of report pages in the order of their labels, each typed by all of its values."""
     types = infer_types(envelope_cells(pages), ["column_name"], [*PLAIN_TYPES, "timestamp_ntz"])
     labelled = pages.selectExpr(f"posexplode({COLUMN_NAMES}) AS (position, column_name)")
     positions = labelled.where(~F.col("column_name").isin(*_RESERVED)).groupBy("column_name").min("position")
-    found = lookup(positions, types, ["column_name"]).orderBy("min(position)", "column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"A report may have at most {MAX_COLUMNS} columns.")
-    return [Cell(row.column_name, row.inferred_type or "string", row.column_name) for row in found]
+    found = lookup(positions, types, ["column_name"]).orderBy("min(position)", "column_name").take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"A report may have at most {max_columns} columns.")
+    read_as = {None: "string", "bigint": "exact bigint"}
+    return [Cell(row.column_name, read_as.get(row.inferred_type, row.inferred_type), row.column_name) for row in found]

@@ -28,16 +28,25 @@ def period_pull_plan(spark: SparkSession, data_dir: str, today: date = date(2024
     return _requests(spark, data_dir, timeframe_ranges(read_table(spark, data_dir, "report_specs"), today), today)
 
 
+def requests_of(tenants: DataFrame, ranges: DataFrame, today: date) -> DataFrame:
+    """One request per tenant and slice of the specs' ``ranges``, with the spec's report and parameters."""
+    request = F.struct("spec_name", "report", "parameters", "slice_no", "date_from", "date_to")
+    # Specs are configuration, so their slices fit into one list.
+    slices = sliced(ranges, today).select(F.collect_list(request)).scalar()
+    return tenants.select(TENANT).distinct().withColumn("slices", slices).select(TENANT, F.inline("slices"))
+
+
 def land_pulls(
     requests: DataFrame, fetch_page: PageFetcher, pulled_at: datetime, data_dir: str, page_size: int = PAGE_SIZE
 ) -> None:
     """Fetch the ``requests`` of a pull plan and append their pages, failed ones too, to the landing table.
 
     Each slice is a pull of its own, a microsecond later than the one before, so that it wins a
-    repeated id. Landing again with the same ``pulled_at`` gives copies, which loads ignore.
+    repeated id; but a time that the service names prevails. Landing again with the same ``pulled_at``
+    gives copies, which loads ignore.
     """
-    pages = fetch_report_pages(requests, fetch_page, page_size)
-    pages = pages.withColumn("pulled_at", wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND"))
+    asked_at = wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND")
+    pages = fetch_report_pages(requests, fetch_page, page_size).withColumn("pulled_at", F.coalesce("as_of", asked_at))
     append_to_table(pages.withColumn("page_id", F.xxhash64(*PULL, "page_no")), data_dir, "report_pages", "spec_name")
 
 

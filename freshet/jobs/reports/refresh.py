@@ -4,9 +4,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.plans.reports import REPORTS, report_feed
+from freshet.plans.reports import REPORTS, Report, report_feed
 from freshet.plans.specs import PERIOD_COLUMNS, STANDARD_SPECS, ReportSpec, is_of_specs_sql, read_specs
-from freshet.sinks.pull_target import PullTarget
+from freshet.sinks.named import publish_name
+from freshet.sinks.pull_target import ROWS, PullTarget
 from freshet.sources.tables import read_table
 
 
@@ -17,18 +18,24 @@ def open_target(
     output_dir: str | None = None,
     specs: Sequence[ReportSpec] = STANDARD_SPECS,
     keep_last_pulls: bool = False,
+    layout: Report | None = None,
 ) -> PullTarget:
     """The target of a report, seeded from its warehouse table if it has one.
 
     ``specs`` must include all that ever feed the target, since a late page makes a run merge the
-    pulls of other runs again.
+    pulls of other runs again. A ``layout`` takes the place of the report's declared one.
     """
-    layout = REPORTS[report]
+    layout = layout or REPORTS[report]
     feed = report_feed(layout, [spec for spec in specs if spec.report == report])
     seed = read_table(spark, data_dir, layout.seed) if layout.seed else None
     return PullTarget(spark, feed, f"{output_dir}/{report}" if output_dir else None, seed, keep_last_pulls)
 
 
+def publish_target(target: PullTarget, report: str, database: str) -> None:
+    """Name a target's table in ``database``: like the warehouse table that it started from, or its report."""
+    publish_name(target.current, ROWS, database, REPORTS[report].seed or report, REPORTS[report].columns)
+
+
 def landed_pages(spark: SparkSession, data_dir: str, spec_names: Collection[str]) -> DataFrame:
     """The landed pages of the named specs."""
     return read_table(spark, data_dir, "report_pages").where(is_of_specs_sql(spec_names))

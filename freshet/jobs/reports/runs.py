@@ -1,21 +1,35 @@
-"""Whole runs of the report loads: scheduled, resumed, overlapping, and the first for a new report."""
+"""Whole runs of the report loads: fetched, scheduled, resumed, overlapping, late and reset."""
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
-from freshet.jobs.reports.refresh import landed_pages, open_target
-from freshet.operators.columns import TENANT, union_all
+from freshet.jobs.reports.landing import land_pulls, requests_of
+from freshet.jobs.reports.refresh import landed_pages, open_target, publish_target
+from freshet.jobs.staged.batches import STAGED_COLUMNS
+from freshet.operators.columns import LOADED_AT, TENANT, union_all
 from freshet.operators.keys import lookup
 from freshet.plans.reports import PULL, REPORTS
-from freshet.plans.specs import CADENCE_MINUTES, MANUAL, ReportSpec, is_of_specs_sql, read_specs
+from freshet.plans.requests import offset_ranges, timeframe_ranges
+from freshet.plans.specs import (
+    CADENCE_MINUTES,
+    MANUAL,
+    STANDARD_SPECS,
+    ReportSpec,
+    is_of_specs_sql,
+    of_spec_sql,
+    read_specs,
+)
 from freshet.session import in_parallel
-from freshet.sinks.pull_target import PullTarget
+from freshet.sinks.pull_target import PullTarget, load_targets
+from freshet.sources.envelopes import IS_FAILED_PAGE
+from freshet.sources.remote import PageFetcher
 from freshet.sources.tables import read_table
-from freshet.workspace import new_folder
+from freshet.workspace import new_folder, temporary_steps
 
 
 class ReportRun:
@@ -33,19 +47,47 @@ class ReportRun:
         reports: Collection[str] = tuple(REPORTS),
     ):
         specs = read_specs(read_table(spark, data_dir, "report_specs"))
-        self._due = _due_specs(specs, cadences)
+        self.due = [spec for spec in _due_specs(specs, cadences) if spec.report in reports]
         self.targets: dict[str, PullTarget] = {
             report: open_target(spark, data_dir, report, output_dir, specs, keep_last_pulls=True) for report in reports
         }
 
     def load(self, pages: DataFrame) -> None:
         """Load ``pages`` into their targets, side by side. Loading again finishes what a stop left undone."""
+        due_pages = pages.where(is_of_specs_sql([spec.spec_name for spec in self.due]))
+        load_targets(due_pages, F.expr(of_spec_sql(self.due, "report")), self.targets)
 
-        def load_target(report: str) -> None:
-            spec_names = [spec.spec_name for spec in self._due if spec.report == report]
-            self.targets[report].load(pages.where(is_of_specs_sql(spec_names)))
+    def stored_rows(self) -> DataFrame:
+        """The ``report``, tenant and ``pulled_at`` of every row of every target; the last is null for seed rows."""
+        return union_all(
+            target.rows().selectExpr(f"'{report}' AS report", TENANT, "pulled_at")
+            for report, target in self.targets.items()
+        )
 
-        in_parallel(pages.sparkSession, load_target, self.targets)
+
+def fetch_and_load(
+    data_dir: str,
+    output_dir: str,
+    today: date,
+    pulled_at: datetime,
+    cadences: Collection[str],
+    tenants: DataFrame,
+    fetch_page: PageFetcher,
+    periods: bool = True,
+) -> ReportRun:
+    """Plan the requests of ``today``, fetch them into ``<output_dir>/landing``, and merge what has landed there.
+
+    Without ``periods``, the specs that name a reporting period are left out. A run that is started
+    again with the same ``pulled_at`` lands copies, and so applies no pull twice.
+    """
+    spark, landing = tenants.sparkSession, f"{output_dir}/landing"
+    run = ReportRun(spark, data_dir, output_dir, cadences)
+    specs = read_table(spark, data_dir, "report_specs").where(is_of_specs_sql([spec.spec_name for spec in run.due]))
+    ranges = union_all([offset_ranges(specs, today), *([timeframe_ranges(specs, today)] if periods else [])])
+    with temporary_steps(spark):
+        land_pulls(requests_of(tenants, ranges, today), fetch_page, pulled_at, landing)
+    run.load(read_table(spark, landing, "report_pages"))
+    return run
 
 
 def scheduled_report_run(
@@ -54,14 +96,15 @@ def scheduled_report_run(
     output_dir: str | None = None,
     cadences: Collection[str] | None = None,
     tenants: Collection[str] | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the scheduled report loads and sum up what each target then holds for each tenant."""
     run = ReportRun(spark, data_dir, output_dir, cadences)
     run.load(_of_tenants(read_table(spark, data_dir, "report_pages"), tenants))
-    rows = union_all(
-        target.rows().selectExpr(f"'{report}' AS report", TENANT, "pulled_at") for report, target in run.targets.items()
-    )
-    return rows.groupBy("report", TENANT).agg(
+    if database:
+        for report, target in run.targets.items():
+            publish_target(target, report, database)
+    return run.stored_rows().groupBy("report", TENANT).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(pulled_at IS NULL) AS kept_rows"),
         F.expr("max(pulled_at) AS last_pulled_at"),
@@ -116,6 +159,41 @@ def overlapping_cadence_runs(
     return jobs.rows().select(*REPORTS["jobs"].columns)
 
 
+def late_page_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3) -> DataFrame:
+    """Load the jobs in several runs over which the pages of each pull are spread, and show the table after each.
+
+    Failed pages come in the last run, which then takes back the pulls that they break.
+    """
+    output_dir, tables = output_dir or new_folder(spark, "reports"), []
+    pages = landed_pages(spark, data_dir, ["jobs_scheduled"])
+    for run_no in range(1, runs + 1):
+        target = open_target(spark, data_dir, "jobs", output_dir)
+        target.load(pages.where(f"IF({IS_FAILED_PAGE}, {runs}, 1 + pmod(page_id, {runs})) <= {run_no}"))
+        tables.append(target.rows().select(F.lit(run_no).alias("run_no"), *STAGED_COLUMNS))
+    return union_all(tables)
+
+
+def spec_reset_reload(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    new_column: str = "follow_up",
+    reset_on: date = date(2024, 5, 14),
+    resumed_on: date = date(2024, 5, 16),
+) -> DataFrame:
+    """Load the jobs until their report gains a text column, then reset the target to reload it, and carry on."""
+    output_dir, spec_name = output_dir or new_folder(spark, "reports"), "jobs_scheduled"
+    pages = landed_pages(spark, data_dir, [spec_name])
+    open_target(spark, data_dir, "jobs", output_dir).load(pages.where(F.col("pulled_at") < wall_time(reset_on)))
+
+    widened = replace(REPORTS["jobs"], schema=f"{REPORTS['jobs'].schema}, {new_column} string")
+    specs = [replace(spec, reset=new_column) if spec.spec_name == spec_name else spec for spec in STANDARD_SPECS]
+    for landed in (pages.where(F.col("pulled_at") < wall_time(resumed_on)), pages):
+        target = open_target(spark, data_dir, "jobs", output_dir, specs, layout=widened)
+        target.load(landed)
+    return target.rows().select(*(name for name in widened.columns if name != LOADED_AT), LOADED_AT)
+
+
 def _due_specs(specs: Sequence[ReportSpec], cadences: Collection[str] | None) -> list[ReportSpec]:
     if cadences is None:
         return [spec for spec in specs if spec.cadence != MANUAL]

@@ -1,6 +1,5 @@
-"""Ways to merge staged batches into the jobs table. Each stores the merged table."""
+"""Ways to merge staged batches into the jobs table. Each carries on from the table that is stored."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -17,12 +16,14 @@ from freshet.jobs.staged.batches import (
     last_staged,
     read_jobs_and_batches,
 )
+from freshet.jobs.staged.stored import ORIGIN, StoredJobs, update_jobs
 from freshet.operators.changes import update_or_insert
 from freshet.operators.columns import LOADED_AT, TENANT, union_all
 from freshet.operators.keys import latest_batches, lookup
 from freshet.operators.lifetimes import REMOVED_BY, with_removals
 from freshet.operators.merge import Key, Merge, RequestedDays
 from freshet.sinks.monthly import merge_by_month
+from freshet.sinks.parts import labels_of
 from freshet.sinks.snapshots import REPORT_DATE
 from freshet.sinks.store import Draft, Store
 from freshet.workspace import materialize
@@ -49,45 +50,63 @@ class Lookback:
         return window.withColumns({"pulled_at": read_at, LOADED_AT: read_at, "loaded_by": F.lit(self.name)})
 
 
-WEEKLY_THEN_DAILY = (
-    Lookback("weekly", date(2024, 5, 13), -365, 365),
-    Lookback("lookback", date(2024, 5, 16), -14, 365),
-)
-
-
 def upsert_by_composite_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the batches on tenant and job id together. Jobs that vanish upstream stay."""
-    jobs, batches = read_jobs_and_batches(spark, data_dir)
-    merged = Merge([Key(*JOB)]).apply(jobs, batches)
-    return Store(spark, output_dir).replace(JOBS, merged.select(*jobs.columns)).select(*STAGED_COLUMNS)
+    return _merge_new_batches(spark, data_dir, output_dir, Merge([Key(*JOB)]))
 
 
 def replace_requested_window(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge by job id and by the days that were asked for, which catches deletes at a batch's edges."""
-    jobs, batches = read_jobs_and_batches(spark, data_dir)
     merge = Merge([RequestedDays("scheduled_date", "date_from", "date_to"), Key("job_id")], tenant=TENANT)
-    merged = merge.apply(jobs, batches)
-    return Store(spark, output_dir).replace(JOBS, merged.select(*jobs.columns)).select(*STAGED_COLUMNS)
+    return _merge_new_batches(spark, data_dir, output_dir, merge)
 
 
 def lookback_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: Sequence[Lookback] = WEEKLY_THEN_DAILY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    today: date = date(2024, 5, 17),
+    lookback_days: int = 14,
+    weekly_days: int = 365,
+    days_ahead: int = 365,
 ) -> DataFrame:
-    """Catch late and corrected jobs by reading windows of the source again; no row is too late."""
-    jobs, stage = read_jobs_and_batches(spark, data_dir)
-    jobs = jobs.withColumn("loaded_by", F.lit("start"))
-    stage = stage.select(*STAGED_COLUMNS, "pulled_at", "stage_id")
-    batches = materialize(union_all(lookback.read(stage) for lookback in passes))
-    merged = BY_SPAN_AND_ID.apply(jobs, batches)
-    stored = Store(spark, output_dir).replace(JOBS, merged.select(*jobs.columns))
+    """Catch late and corrected jobs by reading windows of the source again; no row is too late.
+
+    A wide window is read as of the last Monday before yesterday, and then a short one as of yesterday.
+    """
+    yesterday = today - timedelta(days=1)
+    passes = (
+        Lookback("weekly", yesterday - timedelta(days=yesterday.weekday() or 7), -weekly_days, days_ahead),
+        Lookback("lookback", yesterday, -lookback_days, days_ahead),
+    )
+
+    def merge(jobs: StoredJobs, stage: DataFrame) -> None:
+        stage = stage.select(*STAGED_COLUMNS, "pulled_at", "stage_id")
+        # A pass from before the last one would undo what that has corrected.
+        due = [each for each in passes if each.anchor.isoformat() >= jobs.draft.notes.get("last_lookback", "")]
+        if due:
+            jobs.draft.notes["last_lookback"] = yesterday.isoformat()
+            batches = materialize(union_all(lookback.read(stage) for lookback in due))
+            older = F.nullif(F.col("pulled_at"), wall_time(today))
+            jobs.rewrite(batches, lambda rows: BY_SPAN_AND_ID.apply(rows.withColumn("pulled_at", older), batches))
+
+    stored = update_jobs(spark, data_dir, output_dir, merge).read(JOBS)
     return stored.select(*STAGED_COLUMNS, "loaded_by").drop(LOADED_AT)
 
 
 def update_on_conflict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update only the staged columns of known jobs, keep their other columns, and insert new jobs."""
-    jobs, stage = read_jobs_and_batches(spark, data_dir)
-    source = last_staged(stage.select(*STAGED_COLUMNS, "pulled_at", "stage_id"))
-    return Store(spark, output_dir).replace(JOBS, update_or_insert(jobs, source, JOB))
+
+    def updated(rows: DataFrame, batches: DataFrame) -> DataFrame:
+        source = last_staged(batches.select(*STAGED_COLUMNS, "pulled_at", "stage_id"))
+        loaded = rows.selectExpr(*JOB, "pulled_at AS loaded_from").dropna()
+        return update_or_insert(rows, lookup(source, loaded, JOB, "anti", "loaded_from > pulled_at"), JOB)
+
+    def merge(jobs: StoredJobs, stage: DataFrame) -> None:
+        if (new := jobs.take_new(stage)) is not None:
+            jobs.rewrite(new, lambda rows: updated(rows, new))
+
+    return update_jobs(spark, data_dir, output_dir, merge).read(JOBS).drop(*ORIGIN)
 
 
 def monthly_target_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,28 +141,36 @@ def refresh_and_snapshot(
     A row is in the snapshots from the day of its batch until the day of the batch that removes it,
     so all days come from one pass instead of one merge per day.
     """
-    jobs, batches = read_jobs_and_batches(spark, data_dir)
-    extents = BY_SPAN_AND_ID.stored_extents(batches)
-    # The calendar bounds the number of business days.
-    days = sorted(str(day) for (day,) in extents.select(business_date(F.col("pulled_at"), zone)).distinct().collect())
-    is_open = F.col("status").isin(*OPEN_STATUSES)
-    rows = with_removals(BY_SPAN_AND_ID, jobs, batches, extents).select(
-        *jobs.columns,
-        business_date(F.col("pulled_at"), zone).alias("_added_on"),
-        business_date(F.col(f"{REMOVED_BY}.pulled_at"), zone).alias("_removed_on"),
-    )
-    rows = materialize(rows.where(is_open | F.isnull("_removed_on")))
-    snapshots = (
-        rows.where(is_open)
-        .withColumn(REPORT_DATE, F.explode(F.lit(days).cast("array<date>")))
-        .where(f"coalesce(_added_on <= {REPORT_DATE}, true) AND coalesce({REPORT_DATE} < _removed_on, true)")
-        .select(*jobs.columns, REPORT_DATE)
-    )
-
-    def write(draft: Draft) -> DataFrame:
-        draft.replace(JOBS, rows.where("_removed_on IS NULL").select(*jobs.columns))
-        draft.replace_parts(OPEN_JOBS, snapshots, F.col(REPORT_DATE).cast("string"), days)
-        return draft.read(OPEN_JOBS)
 
-    backlog = Store(spark, output_dir).update(write).groupBy(REPORT_DATE, TENANT, "status")
+    def merge(jobs: StoredJobs, stage: DataFrame) -> None:
+        if (batches := jobs.take_new(stage)) is None:
+            return
+        extents = BY_SPAN_AND_ID.stored_extents(batches)
+        days = sorted(labels_of(extents, business_date(F.col("pulled_at"), zone).cast("string")))
+        stored, is_open = jobs.rows(), F.col("status").isin(*OPEN_STATUSES)
+        traced = with_removals(BY_SPAN_AND_ID, stored.withColumnRenamed("pulled_at", "_stored_at"), batches, extents)
+        rows = traced.select(
+            *stored.drop("pulled_at").columns,
+            F.coalesce("pulled_at", "_stored_at").alias("pulled_at"),
+            business_date(F.col("pulled_at"), zone).alias("_added_on"),
+            business_date(F.col(f"{REMOVED_BY}.pulled_at"), zone).alias("_removed_on"),
+        )
+        rows = materialize(rows.where(is_open | F.isnull("_removed_on")))
+        present = "filter(_days, day -> coalesce(_added_on <= day, true) AND coalesce(day < _removed_on, true))"
+        dated = rows.where(is_open).withColumn("_days", F.lit(days).cast("array<date>"))
+        snapshots = dated.select(*stored.drop(*ORIGIN).columns, F.explode(F.expr(present)).alias(REPORT_DATE))
+        jobs.replace(rows.where("_removed_on IS NULL"))
+        jobs.draft.replace_parts(OPEN_JOBS, snapshots, F.col(REPORT_DATE).cast("string"), days)
+
+    backlog = update_jobs(spark, data_dir, output_dir, merge).read(OPEN_JOBS).groupBy(REPORT_DATE, TENANT, "status")
     return backlog.agg(F.expr("count(*) AS open_rows"), F.expr("min(scheduled_date) AS earliest_scheduled"))
+
+
+def _merge_new_batches(spark: SparkSession, data_dir: str, output_dir: str | None, rules: Merge) -> DataFrame:
+    """Merge each batch once. A late one is also held against the newer ones that are still staged."""
+
+    def merge(jobs: StoredJobs, stage: DataFrame) -> None:
+        if (new := jobs.take_new(stage)) is not None:
+            jobs.rewrite(new, lambda rows: rules.survivors(union_all([rows, new]), stage))
+
+    return update_jobs(spark, data_dir, output_dir, merge).read(JOBS).select(*STAGED_COLUMNS)

@@ -6,9 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.sinks.named import publish_name
 from freshet.sinks.snapshots import REPORT_DATE, TAKEN_AT, WRITER, save_snapshot
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
+from freshet.workspace import new_folder
 
 
 class SnapshotRun(NamedTuple):
@@ -30,7 +32,8 @@ JOB_RUNS = (
     SnapshotRun(_TIMES[1], "writer-2", ["status = 'Scheduled'", "technician_id IS NOT NULL"]),
     SnapshotRun(_TIMES[2], "writer-3"),
 )
-OPEN_LINE_RUNS = tuple(SnapshotRun(time, "writer-1", ["completion_date IS NULL"]) for time in _TIMES)
+_IS_OPEN = ("completion_date IS NULL",)
+OPEN_LINE_RUNS = tuple(SnapshotRun(time, "writer-1", _IS_OPEN) for time in _TIMES)
 
 
 def take_snapshot(
@@ -41,25 +44,45 @@ def take_snapshot(
     now: datetime = _TIMES[0],
     writer: str = "freshet",
     conditions: Sequence[str] = (),
+    database: str | None = None,
 ) -> DataFrame:
     """Take the day's snapshot of any table, and return how many rows each stored copy has."""
+    output_dir = output_dir or new_folder(spark, "snapshots")
     copies = _take(spark, data_dir, table, output_dir, [SnapshotRun(now, writer, conditions)], daily=True)
+    if database:
+        publish_name(Store(spark, output_dir), f"{table}_snapshot", database, f"{table}_snapshot")
     return copies.groupBy(REPORT_DATE, TAKEN_AT, WRITER).count()
 
 
 def daily_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[SnapshotRun] = JOB_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    writer: str = "freshet",
 ) -> DataFrame:
-    """Keep one copy of the jobs per business day; a later run on a day replaces the earlier copy."""
+    """Keep one copy of the jobs per business day; a later run on a day replaces the earlier copy.
+
+    Takes one copy as of ``now``, or without it the three that suit the sample data.
+    """
+    runs = [SnapshotRun(now, writer)] if now else JOB_RUNS
     return _take(spark, data_dir, "service_jobs", output_dir, runs, daily=True).select(
         "job_id", "tenant_id", "status", "technician_id", "scheduled_date", "jobs_total", TAKEN_AT, REPORT_DATE, WRITER
     )
 
 
 def append_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[SnapshotRun] = OPEN_LINE_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    writer: str = "freshet",
 ) -> DataFrame:
-    """Keep a copy of the invoice lines of unfinished jobs for every run, also several on one day."""
+    """Keep a copy of the invoice lines of unfinished jobs for every run, also several on one day.
+
+    Takes one copy as of ``now``, or without it the three that suit the sample data.
+    """
+    runs = [SnapshotRun(now, writer, _IS_OPEN)] if now else OPEN_LINE_RUNS
     return _take(spark, data_dir, "invoice_items", output_dir, runs, daily=False)
 
 

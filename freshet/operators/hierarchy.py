@@ -82,17 +82,18 @@ def _plus_weights(walks: DataFrame, handed_up: DataFrame) -> DataFrame:
     return walks.join(received, "id", "left").withColumn("subtree_weight", total).drop("_received")
 
 
-def ancestors(nodes: DataFrame) -> DataFrame:
-    """One row per node ``id`` and ``ancestor_id`` that its parent links lead to, itself included.
+def ancestors(nodes: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """One row per ``id`` of ``starts``, by default all nodes, and ``ancestor_id`` that its parent links lead to.
 
-    In a loop, each node is an ancestor of the others, once. The result has as many rows as the
-    nodes times their mean depth, so this is for the shallow trees of dimension tables.
+    A node is its own ancestor, and in a loop that of the others, once. The result has as many rows as
+    the starts times their mean depth, so use ``walk_to_top`` wherever a sum will do.
     """
-    near = nodes.selectExpr("id", "stack(2, id, 0, nullif(parent_id, id), 1) AS (ancestor_id, steps)")
-    reached, furthest = near.dropna(), 1
-    while not (going := reached.where(f"steps = {furthest}")).isEmpty():
-        ahead = reached.where("steps > 0").toDF("ancestor_id", "beyond", "more_steps")
-        further = lookup(going, ahead, ["ancestor_id"], "inner").selectExpr("id", "beyond", "steps + more_steps")
-        nearest = reached.union(further).groupBy("id", "ancestor_id").agg(F.expr("min(steps) AS steps"))
-        reached, furthest = materialize(nearest), 2 * furthest
-    return reached.drop("steps")
+    reached = (nodes if starts is None else starts).selectExpr("id", "id AS ancestor_id")
+    jumps = nodes.selectExpr("id AS ancestor_id", "parent_id AS beyond").dropna()
+
+    def jumped(pairs: DataFrame) -> DataFrame:
+        return lookup(pairs.toDF("id", "ancestor_id"), jumps, ["ancestor_id"], "inner").select("id", "beyond")
+
+    while not (further := materialize(jumped(reached).subtract(reached))).isEmpty():
+        reached, jumps = reached.union(further), materialize(jumped(jumps).toDF(*jumps.columns))
+    return reached

@@ -11,6 +11,7 @@ from freshet.functions.values import (
     NUMBER,
     WHOLE_NUMBER,
     has_date_prefix_sql,
+    iso_date_sql,
     matches_sql,
     wall_time_sql,
     whole_second_sql,
@@ -49,7 +50,7 @@ def find_time_columns(rows: DataFrame) -> list[str]:
 def convert_time_columns(rows: DataFrame, columns: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
     """Convert text ``columns``, by default all that hold ISO times, to wall times of whole seconds.
 
-    A value that isn't such a time becomes null or, if ``strict``, fails the job.
+    A date alone is read as midnight. Any other value becomes null or, if ``strict``, fails the job.
     """
     columns = find_time_columns(rows) if columns is None else columns
 
@@ -57,6 +58,16 @@ def convert_time_columns(rows: DataFrame, columns: Sequence[str] | None = None,
         if field.name not in columns:
             return value
         refusal = f"IF({value} IS NULL, NULL, raise_error('Not an ISO time: ' || {value}))"
-        return f"coalesce({whole_second_sql(value)}, {refusal})" if strict else whole_second_sql(value)
+        return f"coalesce({_time_or_day_sql(value)}, {refusal})" if strict else _time_or_day_sql(value)
 
     return rewrite_columns(rows, converted)
+
+
+def unreadable_times(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The ``key``, ``column_name`` and ``text`` of each value that ``convert_time_columns`` would lose."""
+    cells = rows.unpivot(key, list(columns), "column_name", "text")
+    return cells.where(f"text != '' AND {_time_or_day_sql('text')} IS NULL")
+
+
+def _time_or_day_sql(text: str) -> str:
+    return f"coalesce({whole_second_sql(text)}, CAST({iso_date_sql(text)} AS timestamp_ntz))"

@@ -9,7 +9,7 @@ from freshet.operators.merge import Key, Merge, Span
 from freshet.operators.ranges import END, START, WEEK, week_sql, within_piece_sql
 
 REMOVED_BY = "removed_by"
-_BATCH, _MOMENT, _SINCE = "_batch", "_moment", "_since"
+_BATCH, _MOMENT, _SINCE, _IN_TARGET = "_batch", "_moment", "_since", "_in_target"
 
 
 def with_removals(merge: Merge, target: DataFrame, batches: DataFrame, extents: DataFrame | None = None) -> DataFrame:
@@ -44,32 +44,36 @@ def _next_holding(merge: Merge, rule: Key, batches: DataFrame) -> DataFrame:
     """For each key and moment at which it was loaded, the next batch that holds it."""
     key = merge.scoped(*rule.columns)
     holders = merge.in_scope(rule.held(batches).withColumn(_BATCH, _batch(merge)))
-    holders = holders.select(*key, merge.order, _BATCH).distinct()
     # A key now has one row per batch that holds it, however many records repeat it.
+    return _next_batches(merge, holders.select(*key, merge.order, _BATCH).distinct(), key)
+
+
+def _next_batches(merge: Merge, claims: DataFrame, key: list[str]) -> DataFrame:
+    """The first claim of each moment on a ``key``, under the moment of the claims before it; null if none."""
     previous = F.lag(merge.order).over(Window.partitionBy(*key).orderBy(_BATCH))
-    firsts = holders.withColumn(_SINCE, previous).where(f"NOT {_SINCE} <=> {merge.order}")
-    return firsts.select(*key, F.col(_SINCE).alias(merge.order), _BATCH)
+    firsts = claims.withColumn(_SINCE, previous).where(f"NOT {_SINCE} <=> {merge.order}")
+    return firsts.drop(merge.order).withColumnRenamed(_SINCE, merge.order)
 
 
 def _first_covering(merge: Merge, rule: Span, rows: DataFrame, extents: DataFrame) -> DataFrame:
-    """For each time and moment at which it was loaded, the first later batch that spans it."""
-    pieces = merge.in_scope(rule.pieces(merge, extents).withColumn(_BATCH, _batch(merge)))
-    # A piece can be first only for rows loaded since the last batch that covered its whole week.
-    earlier = Window.partitionBy(*merge.scoped(WEEK)).orderBy(_BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    last_cover = F.expr(f"max(IF({START} IS NULL AND {END} IS NULL, {merge.order}, NULL))").over(earlier)
-    pieces = pieces.select(*merge.scoped(WEEK, START, END, _BATCH), last_cover.alias(_SINCE))
-
-    point = merge.scoped(merge.order, _MOMENT)
-    points = rows.withColumn(_MOMENT, F.expr(rule.value)).select(*point).dropna(subset=_MOMENT)
-    in_time = (
-        f"({merge.order} IS NULL OR {merge.order} < {_BATCH}.{merge.order}) "
-        f"AND ({_SINCE} IS NULL OR {_SINCE} <= {merge.order})"
-    )
-    covering = lookup(
-        points.withColumn(WEEK, F.expr(week_sql(_MOMENT))),
-        pieces,
-        merge.scoped(WEEK),
-        "inner",
-        f"{in_time} AND {within_piece_sql(_MOMENT)}",
-    )
-    return covering.groupBy(*point).agg(F.min(_BATCH).alias(_BATCH))
+    """For each time and moment at which it was loaded, the first later batch that spans it.
+
+    Pulls overlap, so that is nearly always its tenant's very next batch in the same week, which an
+    equi-join finds. Only the times that this leaves over are compared with the other pieces of their week.
+    """
+    week, point, covers = merge.scoped(WEEK), merge.scoped(merge.order, _MOMENT), within_piece_sql(_MOMENT)
+    pieces = rule.pieces(merge, extents).select(*week, START, END, merge.order, _batch(merge).alias(_BATCH))
+    points = rows.withColumn(_MOMENT, F.expr(rule.value)).select(*point).dropna(subset=_MOMENT).distinct()
+    points = points.withColumn(WEEK, F.expr(week_sql(_MOMENT)))
+    tried = lookup(points, _next_batches(merge, pieces, week), [*week, merge.order], where=covers)
+
+    # The target's rows are older than all batches, so of equal pieces they need only the first. Rows
+    # without a tenant, which meet the pieces of all tenants, are nearly all among these.
+    in_scope = merge.in_scope(pieces.drop(merge.order))
+    firsts = in_scope.groupBy(*week, START, END).agg(F.min(_BATCH).alias(_BATCH), F.lit(True).alias(_IN_TARGET))
+    others = firsts.unionByName(in_scope.withColumn(_IN_TARGET, F.lit(False)))
+    left_over = tried.where(F.isnull(_BATCH)).drop(_BATCH, START, END).withColumn(_IN_TARGET, F.isnull(merge.order))
+    is_later = f"({_IN_TARGET} OR {merge.order} < {_BATCH}.{merge.order})"
+    covering = lookup(left_over, others, [*week, _IN_TARGET], "inner", f"{is_later} AND {covers}")
+    found_late = covering.groupBy(*point).agg(F.min(_BATCH).alias(_BATCH))
+    return tried.where(F.isnotnull(_BATCH)).select(*point, _BATCH).union(found_late)

@@ -126,13 +126,15 @@ class Merge:
     ``order`` names the column that says when a batch was pulled. Batches of the same moment never
     remove each other's rows, and rows without a value there are older than every batch. With a
     ``tenant`` column, a batch reaches only the rows of its own tenant and those without any.
-    ``request`` names further columns that tell apart the batches of one tenant and moment.
+    ``request`` names further columns that tell apart the batches of one tenant and moment. Turning
+    off ``tenantless_rows`` halves the claims, for a table in which every row has a tenant.
     """
 
     rules: Sequence[Rule]
     order: str = "pulled_at"
     tenant: str | None = None
     request: Sequence[str] = ()
+    tenantless_rows: bool = True
 
     def apply(self, target: DataFrame, batches: DataFrame, extents: DataFrame | None = None) -> DataFrame:
         """The table after all ``batches``, as if they had been applied one by one in ``order``."""
@@ -140,7 +142,7 @@ class Merge:
 
     def apply_one(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         """The table after a single batch per tenant, for tables that have no ``order`` column."""
-        single = Merge(self.rules, "_is_new", self.tenant, self.request)
+        single = replace(self, order="_is_new")
         return single.apply(target, batch.withColumn("_is_new", F.lit(1))).drop("_is_new")
 
     def survivors(self, rows: DataFrame, batches: DataFrame, extents: DataFrame | None = None) -> DataFrame:
@@ -191,6 +193,11 @@ class Merge:
         is_sole = [(type(rule), rule.columns) for rule in self.rules] in ([(Span, (column,))], [(DaySpan, (column,))])
         return self.spans[0] if is_sole else None
 
+    @property
+    def sole_key_column(self) -> str | None:
+        """The first column of the key, if that is the only rule; no row with another value there can change."""
+        return self.rules[0].columns[0] if [type(rule) for rule in self.rules] == [Key] else None
+
     @property
     def batch_columns(self) -> list[str]:
         """The columns that identify a batch."""
@@ -207,7 +214,7 @@ class Merge:
 
     def in_scope(self, claims: DataFrame) -> DataFrame:
         """Repeat each claim for the null tenant, so that "own or none" is a plain equi-join."""
-        if not self.tenant:
+        if not (self.tenant and self.tenantless_rows):
             return claims
         return claims.withColumn(self.tenant, F.expr(f"explode(array_distinct(array({self.tenant}, NULL)))"))
 

@@ -4,3 +4,4 @@ LIVE_ROOT = "root-live"
 ARCHIVE_ROOT = "root-archive"
 AVATAR_URL = "https://assets.example/avatars"
 AVATAR_EXTENSION = ".jpg"
+AVATAR_TYPE = "image/jpeg"

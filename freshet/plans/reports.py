@@ -93,7 +93,8 @@ def report_feed(report: Report, specs: Sequence[ReportSpec]) -> Feed:
     def parse(pages: DataFrame) -> DataFrame:
         return reduce(_with_constants, specs, envelope_records(pages, report.cells).selectExpr("*", *stamps))
 
-    return Feed("page_id", parse, Merge(_rules(report, specs), "pulled_at", TENANT, REQUEST), report.month_of)
+    resets = frozenset(f"{spec.spec_name}: {spec.reset}" for spec in specs if spec.reset)
+    return Feed("page_id", parse, Merge(_rules(report, specs), "pulled_at", TENANT, REQUEST), report.month_of, resets)
 
 
 def _with_constants(records: DataFrame, spec: ReportSpec) -> DataFrame:

@@ -12,7 +12,6 @@ PERIOD_COLUMNS = ("data_timeframe", "data_start_date", "data_end_date")
 # The longest time between two pulls of each cadence, in minutes.
 CADENCE_MINUTES = {"15min": 15, "hourly": 60, "daily": 24 * 60, "weekly": 7 * 24 * 60, "monthly": 31 * 24 * 60}
 MANUAL = "manual"
-MAX_SPECS = 10_000
 
 
 @dataclass(frozen=True)
@@ -22,6 +21,9 @@ class ReportSpec:
     A pull replaces the rows whose ``id_col`` it holds, those within its span of
     ``dates_between_col``, and those whose value in each of the ``key_cols`` occurs in it. Its records
     get the ``constants``, by target column, in place of any cells.
+
+    Each new value of ``reset``, such as a date or a reason, asks for one reset: the next pull that is
+    applied drops all stored rows first, and the target takes on the report's present columns.
     """
 
     spec_name: str
@@ -32,6 +34,7 @@ class ReportSpec:
     timeframe: str | None = None
     cadence: str = MANUAL
     constants: Mapping[str, str] | None = None
+    reset: str | None = None
 
 
 # The specs of the single-target loads. Scheduled runs read theirs from the table of specs.
@@ -57,11 +60,11 @@ STANDARD_SPECS = (
 )
 
 
-def read_specs(table: DataFrame) -> list[ReportSpec]:
+def read_specs(table: DataFrame, max_specs: int = 10_000) -> list[ReportSpec]:
     """Read the configuration table of specs, refusing one that repeats a name."""
-    rows = table.select(*[field.name for field in fields(ReportSpec)]).take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"The table of specs is configuration and may have at most {MAX_SPECS} rows.")
+    rows = table.select(*[field.name for field in fields(ReportSpec)]).take(max_specs + 1)
+    if len(rows) > max_specs:
+        raise ValueError(f"The table of specs is configuration and may have at most {max_specs} rows.")
     repeated = sorted(name for name, uses in Counter(row.spec_name for row in rows).items() if uses > 1)
     if repeated:
         raise ValueError(f"Spec names must be unique, but these repeat: {repeated}.")

@@ -1,6 +1,6 @@
 """The append-only history of a feed: the typed records of every page that has landed, each once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import wall_time
+from freshet.operators.columns import union_all
 from freshet.operators.keys import lookup
 from freshet.operators.merge import Merge
 from freshet.sinks.store import Draft, Revision, Store
 from freshet.sources.records import IS_RECORD, MARKS, OPENS_PAGE, pull_totals
+from freshet.workspace import materialize
 
 RECORDS = "records"
+# The note that names the last revision from before the latest reset.
+RESET_AFTER = "reset_after"
 
 
 @dataclass(frozen=True)
@@ -23,12 +27,14 @@ class Feed:
     Pages of one moment that are equal in ``page_id`` are copies. ``parse`` turns pages into the form
     of ``sources.records``, keeping the page id and the batch columns of ``merge``, whose order column
     is a ``timestamp_ntz``. The target is stored by the month of ``month_of``, if that is given.
+    It is reset once for each label in ``resets``.
     """
 
     page_id: str
     parse: Callable[[DataFrame], DataFrame]
     merge: Merge
     month_of: str | None = None
+    resets: frozenset[str] = frozenset()
 
     @property
     def page(self) -> list[str]:
@@ -52,6 +58,10 @@ class History:
         """One row per pull, with its totals and the bounds of its spans."""
         return self.feed.merge.extents(self._read(), *pull_totals())
 
+    def pages(self, since: datetime | None = None) -> DataFrame:
+        """The id and time of each recorded page, or only of those ``since`` a moment."""
+        return self._read(since).where(OPENS_PAGE).select(*self.feed.page)
+
     def records_of(self, pulls: DataFrame, since: datetime | None = None) -> DataFrame:
         """The records of ``pulls``. If none is older than ``since``, older days aren't even listed."""
         pull = self.feed.merge.batch_columns
@@ -69,8 +79,7 @@ class History:
             (oldest,) = candidates.select(F.min(self.feed.merge.order)).first()
             if oldest is None:
                 return None
-            seen = self._read(oldest).where(OPENS_PAGE)
-            candidates = pages.where(self.feed.pulled_since(oldest)).join(seen, self.feed.page, "anti")
+            candidates = pages.where(self.feed.pulled_since(oldest)).join(self.pages(oldest), self.feed.page, "anti")
         return candidates.select(*pages.columns)
 
     def _read(self, since: datetime | None = None) -> DataFrame:
@@ -80,17 +89,51 @@ class History:
         return self.revision.read(RECORDS, days, self.after).where(self.feed.pulled_since(since))
 
 
-def record_pages(store: Store, feed: Feed, pages: DataFrame) -> None:
-    """Parse the ``pages`` that the history in ``store`` lacks, and append their records to it."""
-    distinct = pages.dropDuplicates(feed.page)
+def route_new_pages(pages: DataFrame, route: Column, histories: Mapping[str, History]) -> dict[str, DataFrame]:
+    """For each of the ``histories`` that lacks some, its new ``pages``, each once. ``route`` names a page's.
+
+    New and repeated pages are found from their ids and times. Their content is then read once for all
+    feeds, and only that of the repeated ones is shuffled to drop the copies.
+    """
+    feed = next(iter(histories.values())).feed
+    routed = pages.withColumn("_route", route)
+    new = materialize(routed.groupBy("_route", *feed.page).agg((F.count("*") > 1).alias("_is_repeated")))
+
+    def oldest_by_route() -> dict[str, datetime]:
+        return dict(new.groupBy("_route").agg(F.min(feed.merge.order)).collect())
+
+    oldest = oldest_by_route()
+    if seen := [histories[name].pages(oldest[name]) for name in oldest if histories[name].revision.has(RECORDS)]:
+        new = materialize(new.join(union_all(seen), feed.page, "anti"))
+        oldest = oldest_by_route()
+    if not oldest:
+        return {}
+    fresh = lookup(routed.where(feed.pulled_since(min(oldest.values()))), new, ["_route", *feed.page], "inner")
+    fresh = materialize(fresh, partition_by=["_route", "_is_repeated"])
+    once = fresh.where("NOT _is_repeated").union(fresh.where("_is_repeated").dropDuplicates(["_route", *feed.page]))
+    return {name: once.where(F.col("_route") == name).select(*pages.columns) for name in oldest}
+
+
+def record_pages(store: Store, feed: Feed, pages: DataFrame, new_as_of: Revision | None = None) -> None:
+    """Parse the ``pages`` that the history in ``store`` lacks, and append their records to it.
+
+    Pages that are known to be distinct and ``new_as_of`` the store's latest revision aren't checked again.
+    """
 
     def append(draft: Draft) -> None:
-        unseen = History(feed, draft).unseen(distinct) if draft.has(RECORDS) else distinct
+        if new_as_of and new_as_of.number == draft.base.number:
+            unseen = pages
+        else:
+            distinct = pages.dropDuplicates(feed.page)
+            unseen = History(feed, draft).unseen(distinct) if draft.has(RECORDS) else distinct
+        if not feed.resets.issubset(done := draft.notes.get("resets", [])):
+            draft.notes.update({"resets": sorted(feed.resets.union(done)), RESET_AFTER: draft.base.number})
+            draft.redefine(RECORDS, feed.parse(pages).schema)
         if unseen is not None:
             draft.append(RECORDS, feed.parse(unseen), F.to_date(feed.merge.order).cast("string"))
 
     def shares_no_page(draft: Draft, newer: Revision) -> bool:
-        ours, theirs = (side.read(RECORDS, after=draft.base).where(OPENS_PAGE) for side in (draft, newer))
-        return ours.join(theirs, feed.page, "semi").isEmpty()
+        ours, theirs = (History(feed, side, after=draft.base).pages() for side in (draft, newer))
+        return draft.notes == newer.notes and ours.join(theirs, feed.page, "semi").isEmpty()
 
     store.update(append, commutes=shares_no_page)

@@ -9,6 +9,7 @@ from freshet.operators.columns import TENANT, sanitize_for_load
 from freshet.operators.conform import conform
 from freshet.operators.keys import latest_batches
 from freshet.operators.merge import Merge
+from freshet.sinks.parts import Parts, labels_of
 from freshet.sinks.store import Draft, Store
 from freshet.sources.tables import SCHEMAS, table_path
 
@@ -55,10 +56,11 @@ def keep_last_batches(store: Store, table: str, batches: DataFrame, order: str =
     """Store each tenant's latest batch in place of an older one. Other tenants keep theirs."""
 
     def write(draft: Draft) -> None:
-        candidates = batches.selectExpr("*", "true AS _is_new")
+        candidates, bucket, buckets = batches.selectExpr("*", "true AS _is_new"), Parts.of(draft, TENANT).bucket, ()
         if draft.has(table):
-            candidates = draft.read(table).selectExpr("*", "false AS _is_new").unionByName(candidates)
+            buckets = labels_of(batches, bucket)
+            candidates = draft.read(table, buckets).selectExpr("*", "false AS _is_new").unionByName(candidates)
         latest = latest_batches(candidates, [TENANT], [order, "_is_new"])
-        draft.replace(table, latest.drop("_is_new"))
+        draft.replace_parts(table, latest.drop("_is_new"), bucket, buckets)
 
     store.update(write)

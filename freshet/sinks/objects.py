@@ -1,49 +1,43 @@
 """Writing one binary object per row, which none of Spark's file formats can do."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from freshet.sinks.files import Folder
+from freshet.sinks.files import Folder, arrow_uri
+from freshet.sources.objects import shard_of
 from freshet.workspace import materialize
 
-# File system schemes that Spark and Arrow spell differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-
-def write_objects(objects: DataFrame, folder: str) -> DataFrame:
-    """Store each row's ``content`` under its unique ``object_name`` in ``folder``, overwriting.
+def write_objects(objects: DataFrame, folder: str, content_type: str = "application/octet-stream") -> DataFrame:
+    """Store each row's ``content`` under its unique ``object_name`` in its shard of ``folder``, overwriting.
 
     An object is written under a hidden name and then moved into place, so readers never see half
     of one, and a task that runs twice leaves the same result. Once all are stored, returns the rows
-    with the ``sha256`` of their content in place of it.
+    with the ``sha256`` of their content in place of it. Object stores keep the ``content_type``.
     """
-    spark = objects.sparkSession
-    destination = Folder(spark, folder)
-    destination.make(".")
-    uri = arrow_uri(destination)
+    uri = arrow_uri(Folder(objects.sparkSession, folder))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
+        made = set()
         for batch in batches:
-            for name, content in zip(batch["object_name"].to_pylist(), batch["content"]):
+            for name, shard, content in zip(batch["object_name"].to_pylist(), batch["shard"], batch["content"]):
                 if "/" in name or name.startswith("."):
                     raise ValueError(f"{name!r} is not a plain object name.")
-                unfinished = f"{root}/.{uuid4().hex}"
-                with files.open_output_stream(unfinished, compression=None) as stream:
+                if shard not in made:
+                    files.create_dir(f"{root}/{shard}")
+                    made.add(shard)
+                unfinished = f"{root}/{shard}/.{uuid4().hex}"
+                with files.open_output_stream(unfinished, None, metadata={"Content-Type": content_type}) as stream:
                     stream.write(content.as_buffer())
-                files.move(unfinished, f"{root}/{name}")
+                files.move(unfinished, f"{root}/{shard}/{name}")
             yield batch.drop_columns(["content"])
 
-    digested = objects.hint("rebalance").selectExpr("*", "sha2(content, 256) AS sha256")
+    digests = {"shard": shard_of(F.col("object_name")), "sha256": F.sha2("content", 256)}
+    digested = objects.hint("rebalance").withColumns(digests)
     return materialize(digested.mapInArrow(store, digested.drop("content").schema))
-
-
-def arrow_uri(folder: Folder) -> str:
-    """The address under which tasks reach ``folder`` through Arrow."""
-    scheme, _, rest = folder.uri.partition(":")
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"

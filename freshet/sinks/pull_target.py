@@ -11,19 +11,23 @@ late, twice or split over runs. Runs may overlap: step 1 only appends, and which
 step 2 merges the pages of the others too, so a long backfill can't be starved by short runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from freshet.functions.dates import month_label
-from freshet.operators.columns import union_all
+from freshet.functions.dates import wall_time
+from freshet.operators.columns import select_columns, union_all
 from freshet.operators.keys import greatest_per_key, lookup
-from freshet.sinks.history import Feed, History, record_pages
-from freshet.sinks.monthly import month_changes, months_to_rewrite, spanned_months
-from freshet.sinks.store import Draft, Store
+from freshet.session import in_parallel
+from freshet.sinks.history import RESET_AFTER, Feed, History, record_pages, route_new_pages
+from freshet.sinks.monthly import spanned_months
+from freshet.sinks.parts import Parts, labels_of, month_of_part, within_reach
+from freshet.sinks.store import Draft, Revision, Store
 from freshet.sources.records import Fault
-from freshet.workspace import new_folder
+from freshet.workspace import new_folder, temporary_steps
 
 ROWS, PULLS, LAST_PULLS = "rows", "pulls", "last_pulls"
 _OUTCOME = f"CASE WHEN fault > {Fault.NONE} THEN 'broken' WHEN records = 0 THEN 'empty' ELSE 'applied' END"
@@ -35,6 +39,10 @@ class PullTarget:
     """The target of a feed in ``path``, which starts out as the rows of ``seed`` or empty.
 
     Every run must be given the same ``seed``, as it is read again whenever a pull is taken back.
+
+    The table is stored by bucket of tenants and by month, as far as the feed has them; with neither,
+    by bucket of keys. Only seed rows may lack a tenant. After a reset, the seed and all earlier pages
+    are forgotten, though the pages are still recognised if they come again.
     """
 
     def __init__(
@@ -48,14 +56,14 @@ class PullTarget:
         self.path = path or new_folder(spark, "target")
         self.history = Store(spark, f"{self.path}/history")
         self.current = Store(spark, f"{self.path}/current")
-        self._feed = feed
-        self._merge = feed.merge
-        self._seeds = [] if seed is None else [seed]
+        self.feed = feed
+        self._merge = replace(feed.merge, tenantless_rows=seed is not None)
+        self._seed = seed
         self._keep_last_pulls = keep_last_pulls
 
-    def load(self, pages: DataFrame) -> None:
+    def load(self, pages: DataFrame, new_as_of: Revision | None = None) -> None:
         """Bring the target up to date with ``pages``, which may include pages of earlier loads."""
-        record_pages(self.history, self._feed, pages)
+        record_pages(self.history, self.feed, pages, new_as_of)
         self.current.update(self._catch_up)
 
     def rows(self) -> DataFrame:
@@ -76,13 +84,42 @@ class PullTarget:
         if merged.number == latest.number:
             return
         draft.notes["history_revision"] = latest.number
-        arrived = History(self._feed, latest, after=merged)
+        arrived = History(self.feed, latest, after=merged)
+        if latest.notes.get(RESET_AFTER) != draft.notes.get(RESET_AFTER):
+            arrived = self._reset(draft, arrived)
         draft.replace(PULLS, self._assess(draft, arrived.pulls()))
         if draft.has(ROWS):
             self._refresh(draft, arrived)
         else:
             self._create(draft, arrived)
 
+    def _reset(self, draft: Draft, arrived: History) -> History:
+        """Drop the tables if a pull has come to replace them, and return what is then to be merged.
+
+        Until then, the stored rows stay and only gain the feed's new columns.
+        """
+        since = replace(arrived, after=self.history.revision(arrived.revision.notes[RESET_AFTER]))
+        applied = since.pulls().withColumn("outcome", F.expr(_OUTCOME)).where(_IS_APPLIED)
+        if applied.isEmpty():
+            for table in filter(draft.has, (ROWS, LAST_PULLS)):
+                gained = since.records_of(applied).drop(*draft.schema(table).names).schema
+                draft.redefine(table, StructType([*draft.schema(table), *gained]))
+            return arrived
+        draft.notes[RESET_AFTER] = since.after.number
+        for table in (ROWS, PULLS, LAST_PULLS):
+            draft.drop(table)
+        return since
+
+    def _seeds(self, draft: Draft) -> list[DataFrame]:
+        return [] if self._seed is None or RESET_AFTER in draft.notes else [self._seed]
+
+    def _since_reset(self, draft: Draft, revision: Revision) -> History:
+        return History(self.feed, revision, after=self.history.revision(draft.notes.get(RESET_AFTER, 0)))
+
+    def _parts(self, draft: Draft) -> Parts:
+        month_of = self.feed.month_of
+        return Parts.of(draft, self._merge.tenant or (None if month_of else self._merge.sole_key_column), month_of)
+
     def _assess(self, draft: Draft, arrived: DataFrame) -> DataFrame:
         """The table of pulls, after adding the totals of the ``arrived`` pages to what is known of each."""
         pulls = arrived.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
@@ -97,57 +134,83 @@ class PullTarget:
     def _create(self, draft: Draft, arrived: History) -> None:
         applied = draft.read(PULLS).where(_IS_APPLIED)
         records = arrived.records_of(applied)
-        rows = self._merge.used_by(applied).survivors(union_all([*self._seeds, records]), records, applied)
-        draft.replace(ROWS, rows, month_label(self._feed.month_of) if self._feed.month_of else None)
-        self._keep_last(draft, records)
+        rows = self._merge.used_by(applied).survivors(union_all([*self._seeds(draft), records]), records, applied)
+        draft.replace(ROWS, rows, self._parts(draft).label)
+        if self._keep_last_pulls:
+            self._keep_last(draft, records, buckets=())
 
     def _refresh(self, draft: Draft, arrived: History) -> None:
         applied = draft.read(PULLS).where(_IS_APPLIED)
         changed = draft.read(PULLS).where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
-        oldest, any_withdrawn = changed.selectExpr(f"min({self._merge.order})", f"any({_IS_WITHDRAWN})").first()
-        if oldest is None:
+        order, tenant_bucket = self._merge.order, Parts.of(draft, self._merge.tenant).bucket
+        summary = changed.groupBy(tenant_bucket).agg(F.min(order), F.expr(f"any({_IS_WITHDRAWN})")).collect()
+        if not summary:
             return
-        # Pulls from before the oldest changed one have done their removing and can't reach new records.
-        whole = History(self._feed, arrived.revision)
-        recent = applied.where(self._feed.pulled_since(oldest))
-        merge, claimants = self._merge.used_by(recent), whole.records_of(recent, oldest)
-        withdrawn = changed.where(_IS_WITHDRAWN).select(*self._merge.batch_columns)
+        buckets, oldest, withdrawals = zip(*summary)
+
+        # Pulls from before a bucket's oldest changed one have done their removing and can't reach new records.
+        since = F.map_from_arrays(F.lit(list(buckets)), F.array(*map(wall_time, oldest)))
+        recent = applied.where(F.col(order) >= F.try_element_at(since, tenant_bucket))
+        whole = self._since_reset(draft, arrived.revision)
+        merge, claimants = self._merge.used_by(recent), whole.records_of(recent, min(oldest))
+        withdrawn = changed.where(_IS_WITHDRAWN if any(withdrawals) else "false").select(*merge.batch_columns)
 
-        def surviving(stored: DataFrame, *added: DataFrame) -> DataFrame:
-            if any_withdrawn:
-                stored = lookup(stored, withdrawn, withdrawn.columns, "anti")
-            return merge.survivors(union_all([stored, *added]), claimants, recent)
+        def removed(stored: DataFrame) -> DataFrame:
+            return merge.removed(stored, claimants, recent).union(lookup(stored, withdrawn, withdrawn.columns, "semi"))
 
         arrivals = arrived.records_of(applied)
-        if any_withdrawn:
-            arrivals = union_all([arrivals, self._given_back(draft, History(self._feed, arrived.after), withdrawn)])
-            self._keep_last(draft, whole.records_of(applied))
-        elif draft.has(LAST_PULLS):
-            self._keep_last(draft, union_all([draft.read(LAST_PULLS), arrivals]))
-        self._rewrite(draft, changed, surviving, arrivals)
+        if draft.has(LAST_PULLS):
+            latest = union_all([draft.read(LAST_PULLS, buckets), arrivals])
+            of_all_time = whole.records_of(applied.where(tenant_bucket.isin(*buckets)))
+            self._keep_last(draft, select_columns(of_all_time, latest.columns) if any(withdrawals) else latest, buckets)
+        if any(withdrawals):
+            given_back = self._given_back(draft, self._since_reset(draft, arrived.after), withdrawn)
+            arrivals = union_all([arrivals, given_back])
+
+        parts = self._parts(draft)
+        if parts.bucket_by != merge.tenant:
+            buckets = labels_of(whole.records_of(changed, min(oldest)), parts.bucket)
+        touched = self._touched(draft, within_reach(draft.parts(ROWS), buckets), changed, removed, arrivals)
+        stored = lookup(draft.read(ROWS, touched), withdrawn, withdrawn.columns, "anti")
+        rows = merge.survivors(union_all([stored, arrivals]), claimants, recent)
+        draft.replace_parts(ROWS, rows, parts.label, touched)
 
     def _given_back(self, draft: Draft, merged: History, withdrawn: DataFrame) -> DataFrame:
         """The rows that the ``withdrawn`` pulls had removed, and that no other pull had."""
         as_merged = draft.base.read(PULLS).where(_IS_APPLIED)
         removers, others = (as_merged.join(withdrawn, withdrawn.columns, how) for how in ("semi", "anti"))
         records = merged.records_of(others)
-        removed = self._merge.removed(union_all([*self._seeds, records]), merged.records_of(removers), removers)
+        removed = self._merge.removed(union_all([*self._seeds(draft), records]), merged.records_of(removers), removers)
         return self._merge.survivors(removed, records, others)
 
-    def _rewrite(self, draft: Draft, changed: DataFrame, surviving: Callable, arrivals: DataFrame) -> None:
-        """Store what is ``surviving`` of the rows and ``arrivals``, in the months that ``changed`` pulls touch."""
-        column, stored = self._feed.month_of, draft.read(ROWS)
-        if column is None:
-            draft.replace(ROWS, surviving(stored, arrivals))
-            return
-        if span := self._merge.sole_span(column):
-            months = spanned_months(changed, span, draft.parts(ROWS))
+    def _touched(
+        self, draft: Draft, reached: set[str], changed: DataFrame, removed: Callable, arrivals: DataFrame
+    ) -> set[str]:
+        """The ``reached`` parts that may gain or lose rows. At most their matched columns are read for this."""
+        if self.feed.month_of is None:
+            return reached
+        if span := self._merge.sole_span(self.feed.month_of):
+            months = spanned_months(changed, span, set(map(month_of_part, reached)))
+            return {part for part in reached if month_of_part(part) in months}
+        return labels_of(union_all([removed(draft.read(ROWS, reached)), arrivals]), self._parts(draft).label)
+
+    def _keep_last(self, draft: Draft, records: DataFrame, buckets: Collection[str]) -> None:
+        pull = self._merge.batch_columns
+        last = greatest_per_key(draft.read(PULLS).where(_IS_APPLIED).select(*pull), self._merge.scoped(), pull)
+        by_tenant = Parts.of(draft, self._merge.tenant)
+        draft.replace_parts(LAST_PULLS, lookup(records, last, pull, "semi"), by_tenant.label, buckets)
+
+
+def load_targets(pages: DataFrame, route: Column, targets: Mapping[str, PullTarget]) -> None:
+    """Load the pages of one landing table, each into the target that ``route`` names, in a single scan."""
+    histories = {name: History(target.feed, target.history.latest()) for name, target in targets.items()}
+
+    def load(name: str) -> None:
+        if name in new_pages:
+            targets[name].load(new_pages[name], histories[name].revision)
         else:
-            months = months_to_rewrite(month_changes(stored, surviving(stored), arrivals, column))
-        draft.replace_parts(ROWS, surviving(draft.read(ROWS, months), arrivals), month_label(column), months)
-
-    def _keep_last(self, draft: Draft, records: DataFrame) -> None:
-        if self._keep_last_pulls or draft.has(LAST_PULLS):
-            pull = self._merge.batch_columns
-            last = greatest_per_key(draft.read(PULLS).where(_IS_APPLIED).select(*pull), self._merge.scoped(), pull)
-            draft.replace(LAST_PULLS, lookup(records, last, pull, "semi"))
+            targets[name].load(pages.where("false"))
+
+    with temporary_steps(pages.sparkSession):
+        new_pages = route_new_pages(pages, route, histories)
+        in_parallel(pages.sparkSession, load, targets)

@@ -31,7 +31,8 @@ def save_snapshot(
     """Add the ``rows`` that meet all ``conditions`` to the snapshot ``table``, creating it if need be.
 
     A ``daily`` snapshot replaces the copy of its business date in ``zone``, even with no rows;
-    otherwise every copy is kept. No other date is rewritten. ``reset`` starts the table anew.
+    otherwise every copy is kept, but a run that is retried with the same time and writer adds none.
+    No other date is rewritten. ``reset`` starts the table anew.
     """
     if taken_at.tzinfo is None:
         raise ValueError("The time of a snapshot needs a time zone.")
@@ -39,6 +40,7 @@ def save_snapshot(
     stamps = {TAKEN_AT: F.lit(taken_at), REPORT_DATE: F.lit(report_date), WRITER: F.lit(writer)}
     stamped = filter_rows(rows, conditions).withColumns(stamps)
     day = report_date.isoformat()
+    is_of_this_run = (F.col(TAKEN_AT) == stamps[TAKEN_AT]) & (F.col(WRITER) == writer)
 
     def write(draft: Draft) -> None:
         if reset:
@@ -46,7 +48,7 @@ def save_snapshot(
         copy = conform(stamped, draft.schema(table)) if draft.has(table) else stamped
         if daily:
             draft.replace_parts(table, copy, day, {day})
-        else:
+        elif day not in draft.parts(table) or draft.read(table, {day}).where(is_of_this_run).isEmpty():
             draft.append(table, copy, day)
 
     store.update(write)

@@ -22,7 +22,6 @@ from freshet.workspace import new_folder
 Result = TypeVar("Result")
 # The part that each row belongs to, or that all of them do, in text that can name a folder.
 Label = Column | str
-MAX_ATTEMPTS = 20
 _PART = "_part"
 
 
@@ -90,6 +89,10 @@ class Draft(Revision):
         kept = [folder for folder in self.folders(table) if _part_of(folder) not in parts]
         self._list(table, rows.schema, kept + self._write(rows, part_by, cluster=True))
 
+    def redefine(self, table: str, schema: StructType) -> None:
+        """Give a table other columns without rewriting it. Its stored rows are null in the new ones."""
+        self._list(table, schema, self.folders(table))
+
     def drop(self, table: str) -> None:
         self.contents["tables"].pop(table, None)
 
@@ -154,9 +157,13 @@ Commutes = Callable[[Draft, Revision], bool]
 class Store:
     """A folder of named tables. Several writers may share one if its file system renames atomically."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        """Open the store at ``path``, or a new one in the session's shared folder."""
+    def __init__(self, spark: SparkSession, path: str | None = None, max_attempts: int = 20):
+        """Open the store at ``path``, or a new one in the session's shared folder.
+
+        An update fails once other writers have got ahead of it ``max_attempts`` times.
+        """
         self.spark = spark
+        self._max_attempts = max_attempts
         self.folder = Folder(spark, path or new_folder(spark, "store"))
 
     def latest(self) -> Revision:
@@ -199,7 +206,7 @@ class Store:
         If another writer publishes first, ``change`` runs again on top of that writer's revision.
         A change that only appends is spared this where ``commutes`` accepts the newer revision.
         """
-        for _ in range(MAX_ATTEMPTS):
+        for _ in range(self._max_attempts):
             draft = Draft(self.latest())
             try:
                 result = change(draft)
@@ -209,7 +216,7 @@ class Store:
             if draft.publish(commutes):
                 return result
             draft.discard()
-        raise RuntimeError(f"Other writers of {self.folder.uri} got ahead {MAX_ATTEMPTS} times in a row.")
+        raise RuntimeError(f"Other writers of {self.folder.uri} got ahead {self._max_attempts} times in a row.")
 
 
 def _part_of(folder: str) -> str:

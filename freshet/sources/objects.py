@@ -1,19 +1,52 @@
-"""Binary objects in a folder or bucket."""
+"""Binary objects in a folder or bucket, spread over subfolders so that many tasks can list them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def read_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per non-empty object below ``folder`` whose name fits the glob ``pattern``.
+from freshet.sinks.files import Folder, arrow_uri
 
-    The columns are ``object_name``, ``path``, ``modified_at``, ``size_bytes`` and ``content``.
-    Objects are opened only if ``content`` is selected, so this is also the way to list them.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS object_name",
-        "path",
-        "modificationTime AS modified_at",
-        "length AS size_bytes",
-        "content",
-    )
+SHARDS = 256
+
+
+def shard_of(object_name: Column) -> Column:
+    """The subfolder of an object: the first two hex digits of the MD5 of its name."""
+    return F.substring(F.md5(object_name), 1, 2)
+
+
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``object_name``, ``path`` and ``size_bytes`` of each non-empty object. None is opened."""
+    uri = arrow_uri(Folder(spark, folder))
+
+    def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            found = [
+                {"object_name": entry.base_name, "path": entry.path, "size_bytes": entry.size}
+                for entry in files.get_file_info(FileSelector(f"{root}/{shard:02x}", allow_not_found=True))
+                if entry.size and not entry.base_name.startswith(".")
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    return spark.range(SHARDS).mapInArrow(list_shards, "object_name string, path string, size_bytes bigint")
+
+
+def read_objects(spark: SparkSession, folder: str, per_batch: int = 64) -> DataFrame:
+    """The listed objects with their ``content``, of which a task holds ``per_batch`` at a time."""
+    uri, listed = arrow_uri(Folder(spark, folder)), list_objects(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with files.open_input_file(path) as stream:
+                return stream.read()
+
+        for some in (batch.slice(start, per_batch) for batch in batches for start in range(0, len(batch), per_batch)):
+            yield some.append_column("content", pa.array(map(content, some["path"].to_pylist()), pa.binary()))
+
+    return listed.repartition("object_name").mapInArrow(read, f"{listed.schema.toDDL()}, content binary")

@@ -9,6 +9,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,17 +25,25 @@ from freshet.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 25_000
+# The status under which a request is landed if the service couldn't be reached.
+UNREACHABLE = 599
 # Statuses after which a request is worth repeating, and the one by which a service asks for a pause.
-TRANSIENT_STATUSES = frozenset({429, 500, 502, 504})
+TRANSIENT_STATUSES = frozenset({429, 500, 502, 504, UNREACHABLE})
 THROTTLED = 503
 
 
 class Page(NamedTuple):
-    """One page of a report: its labels, its records, and the number of records on all its pages."""
+    """One page of a report: its labels, its records, and the number of records on all its pages.
 
-    labels: Sequence[str]
-    records: Sequence[Sequence[str | None]]
+    A page without labels or records has failed. A service that sizes its pages itself says how many
+    ``pages`` there are, and one that serves stored results says ``as_of`` when, in UTC, they were made.
+    """
+
+    labels: Sequence[str] | None
+    records: Sequence[Sequence[str | None]] | None
     total_records: int
+    pages: int | None = None
+    as_of: datetime | None = None
 
 
 # Called with a request, a page number from 1 and a page size. None stands for a failed request.
@@ -62,7 +71,7 @@ class Pacing:
         """Wrap ``request`` for use by one task, which gets an even share of the rate.
 
         Throttling, transient statuses and connection errors are retried. After the last try the
-        status is returned as it is, and an error is raised so that Spark retries the task.
+        status is returned as it is, and a connection error as ``UNREACHABLE``.
         """
         interval = self.connections / self.requests_per_second
         next_turn = time.monotonic()
@@ -77,13 +86,11 @@ class Pacing:
                 try:
                     answer = request(*arguments)
                 except OSError:
-                    if attempt == self.retries:
-                        raise
-                else:
-                    if answer[0] == THROTTLED:
-                        pause = self.throttle_seconds
-                    elif answer[0] not in TRANSIENT_STATUSES:
-                        break
+                    answer = Answer(UNREACHABLE, None)
+                if answer[0] == THROTTLED:
+                    pause = self.throttle_seconds
+                elif answer[0] not in TRANSIENT_STATUSES:
+                    break
                 next_turn = max(next_turn, time.monotonic() + pause)
             return answer
 
@@ -95,7 +102,7 @@ def fetch_report_pages(
 ) -> DataFrame:
     """Fetch all pages for each row of ``requests``, such as a tenant with a slice of dates.
 
-    The result has the request's columns, ``page_no`` and the envelope columns ``fields`` and
+    The result has the request's columns, ``page_no``, ``as_of`` and the envelope columns ``fields`` and
     ``data``, which are null for a failed page. First pages tell how many follow, and the rest are
     spread over all connections, so that a very large request doesn't tie up a single one. By
     default there is one connection per core.
@@ -106,15 +113,18 @@ def fetch_report_pages(
         page = fetch_page(request, request["page_no"], page_size)
         if page is None:
             return {}
-        fields = [{"label": label} for label in page.labels]
-        return {"fields": fields, "data": page.records, "_pages": -(-page.total_records // page_size)}
-
-    answer = "fields array<struct<label: string>>, data array<array<string>>, _pages int"
-    first = materialize(_ask(requests.withColumn("page_no", F.lit(1)), fetch, answer, connections, per_batch=4))
-    following = first.where("_pages > 1").selectExpr(*requests.columns, "explode(sequence(2, _pages)) AS page_no")
+        fields = None if page.labels is None else [{"label": label} for label in page.labels]
+        pages = page.pages or -(-page.total_records // page_size)
+        return {"fields": fields, "data": page.records, "_pages": pages, "as_of": page.as_of}
+
+    envelope = "fields array<struct<label: string>>, data array<array<string>>"
+    opening = f"as_of timestamp_ntz, {envelope}, _pages int"
+    first = materialize(_ask(requests.withColumn("page_no", F.lit(1)), fetch, opening, connections, per_batch=4))
+    numbers = "explode(sequence(2, _pages)) AS page_no"
+    following = first.where("_pages > 1").selectExpr(*requests.columns, numbers, "as_of")
     if following.isEmpty():
         return first.drop("_pages")
-    return first.union(materialize(_ask(following, fetch, answer, connections, per_batch=4))).drop("_pages")
+    return first.drop("_pages").union(materialize(_ask(following, fetch, envelope, connections, per_batch=4)))
 
 
 def fetch_documents(requests: DataFrame, fetch: Callable[[dict], Answer], pacing: Pacing) -> DataFrame:
@@ -139,8 +149,9 @@ def _ask(requests: DataFrame, ask: Callable[[dict], dict], answer: str, connecti
         for batch in batches:
             for start in range(0, batch.num_rows, per_batch):
                 asked = batch.slice(start, per_batch)
-                answers = pa.RecordBatch.from_pylist([ask(request) for request in asked.to_pylist()], arrow_schema)
+                answers = [ask(request) for request in asked.to_pylist(maps_as_pydicts="strict")]
+                answers = pa.RecordBatch.from_pylist(answers, arrow_schema)
                 yield pa.record_batch(asked.columns + answers.columns, names=asked.schema.names + arrow_schema.names)
 
-    spread = requests.repartition(connections, *requests.columns)
+    spread = requests.repartition(connections, F.to_json(F.struct(*requests.columns)))
     return spread.mapInArrow(ask_all, StructType(requests.schema.fields + answer_schema.fields))

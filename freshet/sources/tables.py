@@ -4,8 +4,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from freshet.functions.text import name_sql
 from freshet.operators.columns import filter_rows
 
+CATALOG = "catalog:"
 # The money columns of a job. Reports label them without the prefix that they have in the table.
 JOB_MONEY_PREFIX = "jobs_"
 JOB_MONEY_COLUMNS = (
@@ -27,7 +29,7 @@ SCHEMAS = {
     "report_specs": """
         spec_name string, report string, cadence string, from_offset int, to_offset int,
         timeframe string, allow_slicing boolean, id_col string, dates_between_col string,
-        key_cols array<string>, constants map<string, string>""",
+        key_cols array<string>, constants map<string, string>, parameters map<string, string>, reset string""",
     "report_pages": """
         page_id bigint, tenant_id string, spec_name string, pulled_at timestamp_ntz,
         date_from date, date_to date, fields array<struct<label: string>>, data array<array<string>>""",
@@ -74,7 +76,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a table, with its declared schema if it has one."""
+    """Scan a table in a folder, with its declared schema if it has one, or in ``catalog:<database>``."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(name_sql(data_dir.removeprefix(CATALOG), table))
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, table))
 

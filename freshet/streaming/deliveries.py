@@ -6,62 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from freshet.sinks.files import Folder
-from freshet.sources.tables import read_table, table_path
-from freshet.workspace import new_folder
+from freshet.sources.tables import SCHEMAS
 
-StreamingJob = Callable[[DataFrame], DataStreamWriter]
-DELIVERIES = 3
-MAX_FILES_PER_DELIVERY = 10_000
+FILES_PER_BATCH = 100
+DELIVERIES_PER_BATCH = 3
 
 
-def for_each_delivery(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that computes each micro-batch once, however often ``handle`` then reads it."""
-
-    def handle_cached(delivery: DataFrame, _: int) -> None:
-        try:
-            handle(delivery.persist())
-        finally:
-            delivery.unpersist()
-
-    return stream.writeStream.foreachBatch(handle_cached)
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A landing table as a stream, read where it lies, at most ``files_per_batch`` files at a time."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes no path of a single file, but this pattern matches a file and a folder alike.
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
-def drain(
-    spark: SparkSession, data_dir: str, table: str, job: StreamingJob, checkpoint: str, where: str = "true"
-) -> None:
-    """Stream the rows of a landing table that meet ``where`` through ``job``, in several deliveries.
+def for_each_delivery(stream: DataFrame, handle: Callable[[DataFrame], None], deliveries: int = 1) -> DataStreamWriter:
+    """A writer that reads each micro-batch once and hands it over in so many ``deliveries``.
 
-    A table of many files is streamed where it lies, and the next call with the same ``checkpoint``
-    resumes with the files that are left or new. One with too few files is dealt out first.
+    A micro-batch is never less than a file. Deliveries divide it further, by a hash of the stream's
+    first column, so that a large file is published step by step.
     """
-    landed = read_table(spark, data_dir, table)
-    files_per_delivery = min(len(landed.inputFiles()) // DELIVERIES, MAX_FILES_PER_DELIVERY)
-    if files_per_delivery:
-        reader = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files_per_delivery)
-        _catch_up(job(reader.parquet(table_path(data_dir, table)).where(where)), checkpoint)
-    else:
-        _deal_out(landed.where(where), job)
 
+    def deliver(batch: DataFrame, _: int) -> None:
+        batch.persist()
+        try:
+            for delivery in range(deliveries):
+                handle(batch.where(F.pmod(F.xxhash64(batch.columns[0]), F.lit(deliveries)) == delivery))
+        finally:
+            batch.unpersist()
 
-def _deal_out(rows: DataFrame, job: StreamingJob) -> None:
-    """Deliver ``rows``, unchanged, a share at a time, and resume ``job`` from its checkpoint for each."""
-    spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "deliveries"))
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), DELIVERIES))
-    dealt.write.partitionBy("delivery").parquet(folder.path("waiting"))
-    waiting = sorted(name for name in folder.names_in("waiting") if name.startswith("delivery="))
-    if not waiting:
-        waiting = ["empty"]
-        rows.write.parquet(folder.path("waiting/empty"))
-
-    folder.make("inbox")
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder.path("inbox"))
-    for number, name in enumerate(waiting):
-        if not folder.rename(f"waiting/{name}", f"inbox/{number}"):
-            raise OSError(f"Could not deliver {name} from {folder.uri}.")
-        _catch_up(job(stream), folder.path("checkpoint"))
+    return stream.writeStream.foreachBatch(deliver)
 
 
-def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over the files that ``checkpoint`` doesn't list as done, and stop."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

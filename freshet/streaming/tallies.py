@@ -2,40 +2,42 @@
 
 The ids seen are kept in a stored table that is published together with the totals, so a repeated
 micro-batch adds nothing. A streaming ``dropDuplicates`` would hold them in state that never
-expires, and would send all the copies of a row to one task.
+expires, and would send all the copies of a row to one task. Ids and totals are stored in parts, and a
+delivery reads and rewrites only those that its rows fall into.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from freshet.jobs.files.avatars import PHOTO_RANK
+from freshet.sinks.parts import Parts, labels_of
 from freshet.sinks.store import Draft, Store
 from freshet.sources.envelopes import IS_FAILED_PAGE
 from freshet.sources.listing import listed_items
-from freshet.streaming.deliveries import drain, for_each_delivery
+from freshet.streaming.deliveries import DELIVERIES_PER_BATCH, FILES_PER_BATCH, drain, for_each_delivery, stream_table
 
 FEED_VOLUME, NEWEST_PHOTOS = "feed_volume", "newest_photos"
 
 
-def count_feed_volume(pages: DataFrame, store: Store) -> DataStreamWriter:
+def count_feed_volume(pages: DataFrame, store: Store, deliveries: int = 1) -> DataStreamWriter:
     """A writer that keeps the pages, failures and records per spec and quarter hour in ``store``."""
 
     def count(delivery: DataFrame, draft: Draft) -> None:
-        counts = _first_sightings(draft, "seen_pages", delivery, "page_id", rising="pulled_at").selectExpr(
+        counts = _first_sightings(draft, "seen_pages", delivery, "page_id", _day("pulled_at")).selectExpr(
             "spec_name",
             "window(pulled_at, '15 minutes').start AS window_start",
             "1 AS page_count",
             "int(records IS NULL) AS failed_pages",
             "coalesce(records, 0) AS record_count",
         )
-        _add(draft, FEED_VOLUME, counts, page_count="sum", failed_pages="sum", record_count="sum")
+        _add(draft, FEED_VOLUME, counts, _day("window_start"), page_count="sum", failed_pages="sum", record_count="sum")
 
     sized = pages.selectExpr("page_id", "spec_name", "pulled_at", f"IF({IS_FAILED_PAGE}, NULL, size(data)) AS records")
-    return for_each_delivery(sized, lambda delivery: store.update(lambda draft: count(delivery, draft)))
+    return for_each_delivery(sized, lambda delivery: store.update(lambda draft: count(delivery, draft)), deliveries)
 
 
-def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
+def track_newest_photos(listing: DataFrame, store: Store, deliveries: int = 1) -> DataStreamWriter:
     """A writer that keeps the folder, file count and newest file of each ``user_id`` tag in ``store``.
 
     Tags and folder contents are tallied apart and joined afterwards, as a file may come before its
@@ -43,56 +45,72 @@ def track_newest_photos(listing: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def track(delivery: DataFrame, draft: Draft) -> None:
-        new = _first_sightings(draft, "seen_items", delivery, "id")
+        new = _first_sightings(draft, "seen_items", delivery, "id", Parts.of(draft, "parent_id").label)
         tags = new.selectExpr("properties_user_id AS user_id", "id AS folder_id").dropna()
         files = new.where("NOT is_folder").selectExpr("parent_id AS folder_id", "1 AS files", f"{PHOTO_RANK} AS photo")
-        folders = _add(draft, "tagged_folders", tags, folder_id="min")
-        contents = _add(draft, "folder_contents", files, files="sum", photo="min")
+        by_user, by_folder = Parts.of(draft, "user_id").label, Parts.of(draft, "folder_id").label
+        changed = _add(draft, "tagged_folders", tags, by_user, folder_id="min")
+        _add(draft, "folder_contents", files, by_folder, files="sum", photo="min")
+        filled = files.select("folder_id").distinct()
+        changed |= labels_of(draft.read("tagged_folders").join(filled, "folder_id"), by_user)
+        folders, contents = draft.read("tagged_folders", changed), draft.read("folder_contents")
         photos = folders.join(contents, "folder_id", "left").selectExpr(
             "user_id", "folder_id", "coalesce(files, 0) AS file_count", "photo.id AS photo_id", "photo.modified_at"
         )
-        draft.replace(NEWEST_PHOTOS, photos)
+        draft.replace_parts(NEWEST_PHOTOS, photos, by_user, changed)
 
     items = listed_items(listing).select("id", "parent_id", "is_folder", "modified_at", "properties_user_id")
-    return for_each_delivery(items, lambda delivery: store.update(lambda draft: track(delivery, draft)))
+    return for_each_delivery(items, lambda delivery: store.update(lambda draft: track(delivery, draft)), deliveries)
 
 
-def stream_feed_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_volume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    deliveries: int = DELIVERIES_PER_BATCH,
+) -> DataFrame:
     """Stream the report pages and count them per spec and quarter hour. A page that lands twice counts once."""
-    store = Store(spark, output_dir)
-    checkpoint = store.folder.path(f"streams/{FEED_VOLUME}")
-    drain(spark, data_dir, "report_pages", lambda pages: count_feed_volume(pages, store), checkpoint)
+    store, pages = Store(spark, output_dir), stream_table(spark, data_dir, "report_pages", files_per_batch)
+    drain(count_feed_volume(pages, store, deliveries), store.folder.path(f"streams/{FEED_VOLUME}"))
     return store.read(FEED_VOLUME)
 
 
-def stream_newest_photo(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_newest_photo(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    deliveries: int = DELIVERIES_PER_BATCH,
+) -> DataFrame:
     """Stream the file listing and return the newest file in each employee's folder."""
-    store = Store(spark, output_dir)
-    checkpoint = store.folder.path(f"streams/{NEWEST_PHOTOS}")
-    drain(spark, data_dir, "file_listing", lambda listing: track_newest_photos(listing, store), checkpoint)
+    store, listing = Store(spark, output_dir), stream_table(spark, data_dir, "file_listing", files_per_batch)
+    drain(track_newest_photos(listing, store, deliveries), store.folder.path(f"streams/{NEWEST_PHOTOS}"))
     return store.read(NEWEST_PHOTOS)
 
 
-def _first_sightings(draft: Draft, table: str, delivery: DataFrame, key: str, rising: str | None = None) -> DataFrame:
-    """Append to ``table``, once each, the delivered rows whose ``key`` it lacks, and return just those.
+def _day(moment: str) -> Column:
+    return F.to_date(moment).cast("string")
 
-    ``rising`` names a column that tends to grow over time, by which older files are skipped.
-    """
+
+def _first_sightings(draft: Draft, table: str, delivery: DataFrame, key: str, part_by: Column) -> DataFrame:
+    """Append to ``table``, once each, the delivered rows whose ``key`` it lacks, and return just those."""
     new = delivery.dropDuplicates([key])
     if draft.has(table):
-        seen = draft.read(table)
-        if rising:
-            seen = seen.where(F.col(rising) >= delivery.select(F.min(rising)).scalar())
+        seen = draft.read(table, labels_of(delivery, part_by))
         # Narrowed to the delivered keys first, so that a small delivery doesn't shuffle all seen ones.
         new = new.join(seen.select(key).join(new, key, "semi"), key, "anti")
-    draft.append(table, new.select(*delivery.columns))
+    draft.append(table, new.select(*delivery.columns), part_by)
     return draft.read(table, after=draft.base)
 
 
-def _add(draft: Draft, table: str, rows: DataFrame, **combine: str) -> DataFrame:
-    """Fold ``rows`` into ``table``, combining each named column by its aggregate; the others are the key."""
-    key = [name for name in rows.columns if name not in combine]
-    everything = draft.read(table).unionByName(rows) if draft.has(table) else rows
+def _add(draft: Draft, table: str, rows: DataFrame, part_by: Column, **combine: str) -> set[str]:
+    """Fold ``rows`` into ``table`` and return the changed parts.
+
+    Each named column is combined by its aggregate; the others are the key.
+    """
+    key, parts = [name for name in rows.columns if name not in combine], labels_of(rows, part_by)
+    everything = draft.read(table, parts).unionByName(rows) if draft.has(table) else rows
     totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in combine.items()]
-    draft.replace(table, everything.groupBy(*key).agg(*totals))
-    return draft.read(table)
+    draft.replace_parts(table, everything.groupBy(*key).agg(*totals), part_by, parts)
+    return parts

@@ -14,19 +14,25 @@ from freshet.sinks.history import Feed
 from freshet.sinks.pull_target import PullTarget
 from freshet.sources.records import as_records
 from freshet.sources.tables import read_table
-from freshet.streaming.deliveries import drain, for_each_delivery
+from freshet.streaming.deliveries import DELIVERIES_PER_BATCH, FILES_PER_BATCH, drain, for_each_delivery, stream_table
 
 
-def keep_current(pages: DataFrame, target: PullTarget | ReportRun) -> DataStreamWriter:
+def keep_current(pages: DataFrame, target: PullTarget | ReportRun, deliveries: int = 1) -> DataStreamWriter:
     """A writer that loads each micro-batch of a stream of ``pages`` into one target, or all of a run.
 
     A target recognises pages that it has seen, so a micro-batch that is repeated after a failure
     changes nothing. Give the writer a checkpoint location and a trigger, and start it.
     """
-    return for_each_delivery(pages, target.load)
+    return for_each_delivery(pages, target.load, deliveries)
 
 
-def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_jobs_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    deliveries: int = DELIVERIES_PER_BATCH,
+) -> DataFrame:
     """Stream the staged batches into the jobs table, by date span and job id."""
 
     def parse(rows: DataFrame) -> DataFrame:
@@ -35,23 +41,37 @@ def stream_jobs_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     feed = Feed("stage_id", parse, BY_SPAN_AND_ID, month_of="scheduled_date")
     path = f"{output_dir}/staged_jobs" if output_dir else None
     target = PullTarget(spark, feed, path, seed=read_table(spark, data_dir, JOBS))
-    return _drained(spark, data_dir, "job_stage", target).select(*STAGED_COLUMNS)
+    stage = stream_table(spark, data_dir, "job_stage", files_per_batch)
+    return _drained(stage, target, deliveries).select(*STAGED_COLUMNS)
 
 
-def stream_calls_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_calls_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    deliveries: int = DELIVERIES_PER_BATCH,
+) -> DataFrame:
     """Stream raw report pages into the call log. A late page that breaks a pull takes it back."""
     target = open_target(spark, data_dir, "calls", output_dir)
-    calls = _drained(spark, data_dir, "report_pages", target, is_of_specs_sql(["calls"]))
-    return calls.select(*REPORTS["calls"].columns)
+    pages = stream_table(spark, data_dir, "report_pages", files_per_batch).where(is_of_specs_sql(["calls"]))
+    return _drained(pages, target, deliveries).select(*REPORTS["calls"].columns)
 
 
-def stream_time_entries_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_time_entries_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    deliveries: int = DELIVERIES_PER_BATCH,
+) -> DataFrame:
     """Stream HR responses into the time entries, by id. A late response never overrides a newer one."""
     target = open_endpoint(spark, "time_entries", output_dir)
-    entries = _drained(spark, data_dir, "hr_responses", target, is_of_endpoints_sql("time_entries"))
+    responses = stream_table(spark, data_dir, "hr_responses", files_per_batch)
+    entries = _drained(responses.where(is_of_endpoints_sql("time_entries")), target, deliveries)
     return entries.select(*ENDPOINTS["time_entries"].layout.columns).drop("cost_centers")
 
 
-def _drained(spark: SparkSession, data_dir: str, table: str, target: PullTarget, where: str = "true") -> DataFrame:
-    drain(spark, data_dir, table, lambda pages: keep_current(pages, target), f"{target.path}/stream", where)
+def _drained(pages: DataFrame, target: PullTarget, deliveries: int) -> DataFrame:
+    drain(keep_current(pages, target, deliveries), f"{target.path}/stream")
     return target.rows()

@@ -111,7 +111,9 @@ def test_the_first_pull_fixes_the_schema_for_good(spark, tmp_path):
     late, extended, unfit = page(1, ["No."], ["3"]), page(4, ["Extra", "NO."], ["x", "2.0"]), page(
         5, ["No."], ["1"], ["junk"]
     )
-    table = load(late, first, extended, unfit)
+    table = load(late, first, extended, unfit, page(6, ["No."], ["19.99"]))
+    refused = Store(spark, f"{tmp_path}/out/new/layout").read("refused_cells")
+    assert_rows(refused.select("page_id", "cell_value"), [(5, "junk"), (6, "19.99")])
     assert table.dtypes == types
     assert_rows(table.select("`no.`", "rate_pct", "tenant_id"), [(1, 0.5, "a"), (2, None, "a"), (3, None, "a")])
 
@@ -136,7 +138,7 @@ def test_hours_are_compared_in_the_last_applied_pulls_however_far_back(spark, tm
 
 def test_copied_avatars_are_the_stored_objects(spark, sample_dir, tmp_path):
     copied = avatar_sync(spark, sample_dir, str(tmp_path)).select("entity_id", "copied_sha256").dropna()
-    objects = [(int(path.stem), sha256(path.read_bytes()).hexdigest()) for path in (tmp_path / "avatars").iterdir()]
+    objects = [(int(path.stem), sha256(path.read_bytes()).hexdigest()) for path in tmp_path.glob("avatars/*/*")]
     assert objects
     assert_rows(copied, objects)
 

@@ -1,14 +1,16 @@
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshet.plans.reports import Report, report_feed
 from freshet.plans.specs import ReportSpec
 from freshet.session import in_parallel
 from freshet.sinks.history import RECORDS
-from freshet.sinks.pull_target import ROWS, PullTarget
+from freshet.sinks.pull_target import ROWS, PullTarget, load_targets
 from freshet.sinks.store import Draft
 from freshet.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame
@@ -87,7 +89,60 @@ def test_a_refresh_leaves_other_months_alone(open_target, load):
     load(target, page(1, 1, {7: 6}))
     before = set(target.rows().inputFiles())
     load(target, page(2, 2, {1: 6}))
-    assert {path.split("=")[-1][:7] for path in before & set(target.rows().inputFiles())} == {"2024-02", "2024-03"}
+    assert {path.split("/")[-2][-7:] for path in before & set(target.rows().inputFiles())} == {"2024-02", "2024-03"}
+
+
+@pytest.mark.parametrize("report", [REPORT, replace(REPORT, month_of=None)])
+def test_a_load_neither_reads_nor_rewrites_the_buckets_of_other_tenants(open_target, load, report):
+    def files_of(tenant):
+        tables = (rows.where(rows.tenant_id == tenant) for rows in (target.rows(), target.last_pulls()))
+        return {Path.from_uri(uri) for rows in tables for (uri,) in rows.select("_metadata.file_path").collect()}
+
+    target = open_target(report=report)
+    load(target, *(page(number, 1, {7: 6}, tenant) for number, tenant in enumerate("abcd")))
+    own_bucket = {path.parent.name[:7] for path in files_of("a")}
+    theirs = set().union(*map(files_of, "bcd"))
+    others = {path: path.read_bytes() for path in theirs if path.parent.name[:7] not in own_bucket}
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+    load(target, page(9, 2, {7: 7}))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others and set(others) <= set().union(*map(files_of, "bcd"))
+    assert_rows(contents(target.rows().where("id = 7")), [(7, 7, 2), *[(7, 6, 1)] * 3])
+
+
+def test_a_reset_waits_for_an_applied_pull_and_happens_once(open_target, load):
+    def reopened():
+        widened = replace(REPORT, schema=f"{REPORT.schema}, note string")
+        return open_target(report=widened, spec=replace(SPEC, reset="note"))
+
+    pages = [page(1, 1, {7: 6}), page(2, 2, None), page(3, 3, {8: 1}, "b"), page(4, 4, {9: 2}), page(5, 3, None, "b")]
+    load(open_target(), *pages[:1])
+    load(reopened(), *pages[:2])
+    assert_rows(reopened().rows().select("id", "note"), [(1, None), (2, None), (3, None), (7, None)])
+    load(reopened(), *pages[:3])
+    load(reopened(), *pages[:4])
+    assert_rows(contents(reopened().rows()), [(8, 1, 3), (9, 2, 4)])
+    load(reopened(), *pages)
+    assert_rows(contents(reopened().rows()), [(9, 2, 4)])
+
+
+def test_one_scan_of_the_page_bodies_feeds_all_targets(spark, open_target, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<array<string>>")
+    def counted(data):
+        scanned.add(1)
+        return data
+
+    landed = [page(number, 1, {number: 6}, tenant) for number, tenant in enumerate("abc", start=7)]
+    pages = frame(spark, SCHEMAS["report_pages"], landed + landed[:1]).withColumn("data", counted("data"))
+    targets = {tenant: open_target(tenant) for tenant in "abc"}
+    for _ in range(2):
+        load_targets(pages, F.col("tenant_id"), targets)
+    assert scanned.value == 4
+    assert_rows(contents(targets["a"].rows().where("id > 3")), [(7, 6, 1)])
 
 
 def test_a_run_that_stops_while_writing_is_finished_by_the_next(open_target, load, monkeypatch):

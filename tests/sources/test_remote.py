@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from freshet.jobs.hr.fetch import DETAILS, fetch_employee_documents, land_responses
+from freshet.jobs.hr.fetch import DETAILS, fetch_employee_documents, fetch_wide_employees, land_responses
 from freshet.jobs.hr.loads import job_lookups_load
 from freshet.jobs.reports.landing import fetch_report, land_pulls
 from freshet.jobs.reports.refresh import projects_refresh
+from freshet.jobs.reports.runs import fetch_and_load
 from freshet.plans.requests import sliced
 from freshet.sinks.store import Store
-from freshet.sources.remote import Answer, Pacing, Page
-from tests.support import assert_rows, frame
+from freshet.sources.remote import UNREACHABLE, Answer, Pacing, Page
+from tests.support import assert_rows, frame, write_tables
 
 TODAY = date(2024, 5, 16)
 RANGES = "tenant_id string, date_from date, date_to date, allow_slicing boolean"
@@ -59,7 +60,13 @@ def test_fetched_slices_land_as_pulls_of_which_the_last_sound_one_wins(spark, tm
 
 @pytest.mark.parametrize(
     "statuses, expected, left",
-    [([503, 429, 200, 0], 200, 1), ([404, 0], 404, 1), ([500] * 5, 500, 1), ([OSError, 200], 200, 0)],
+    [
+        ([503, 429, 200, 0], 200, 1),
+        ([404, 0], 404, 1),
+        ([500] * 5, 500, 1),
+        ([OSError, 200], 200, 0),
+        ([OSError] * 4, UNREACHABLE, 0),
+    ],
 )
 def test_only_passing_failures_are_retried(statuses, expected, left):
     def request():
@@ -107,3 +114,42 @@ def test_a_second_run_asks_only_for_what_is_unanswered(spark):
         landed.where(landed.endpoint == DETAILS).select("employee_id", "http_status", "body"),
         [(1, 200, '{"id":1,"personal":{}}'), (2, 404, None), (3, 200, "{}"), (4, 200, None)],
     )
+
+
+def test_a_stopped_fetch_keeps_the_steps_that_it_has_published(spark):
+    employees, store, now = spark.range(20), Store(spark), datetime(2024, 5, 16)
+    later = {row.id for row in employees.where("pmod(xxhash64(id), 2) = 1").collect()}
+
+    def breaking(endpoint, employee_id):
+        if employee_id in later:
+            raise RuntimeError("stopped")
+        return Answer(200, "1")
+
+    with pytest.raises(PySparkException, match="stopped"):
+        fetch_employee_documents(employees, breaking, store, now, HURRIED, steps=2)
+    landed = fetch_employee_documents(employees, lambda *_: Answer(200, "2"), store, now, HURRIED, steps=2)
+    assert_rows(landed.select("employee_id", "body"), [(id, "12"[id in later]) for id in range(20)] * 2)
+
+
+def test_fetched_documents_fill_the_wide_table(spark, tmp_path):
+    def fetch(endpoint, id):
+        document = {"id": id, "first_name": f"No\n{id}"} if endpoint == DETAILS else {"default_job": {"id": 7}}
+        return Answer(200 if id == 1 or (id, endpoint) == (2, DETAILS) else 404, json.dumps(document))
+
+    listed = (1, "employees", None, datetime(2024, 5, 1), 200, '{"employees":[{"id":1},{"id":2},{"id":3},{}]}')
+    wide = fetch_wide_employees(spark, write_tables(tmp_path, hr_responses=[listed]), fetch, listed[3], HURRIED)
+    assert_rows(wide.select("id", "first_name", "job_id"), [(1, "No1", 7), (2, "No2", None)])
+
+
+def test_one_run_plans_fetches_lands_and_merges_and_may_be_restarted(spark, tmp_path):
+    def fetch_page(request, page_no, page_size):
+        name = f"{request['report']} {request['parameters']['unit']} {request['date_from']}"
+        return Page(["Project Name", "Job ID"], [[name, str(page_no)]], 2, pages=2)
+
+    spec = {"spec_name": "own", "report": "projects", "cadence": "daily", "from_offset": -2, "to_offset": 0}
+    data_dir = write_tables(tmp_path, report_specs=[spec | {"parameters": {"unit": "north"}}])
+    tenants, now = frame(spark, "tenant_id string", zip("aab")), datetime(2024, 5, 16)
+    for _ in range(2):
+        run = fetch_and_load(data_dir, str(tmp_path / "out"), TODAY, now, ["daily"], tenants, fetch_page)
+    projects = run.targets["projects"].rows().select("tenant_id", "project_name", "job_id")
+    assert_rows(projects, [(tenant, "projects north 2024-05-13", page) for tenant in "ab" for page in (1, 2)])

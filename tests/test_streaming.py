@@ -10,7 +10,7 @@ from freshet.plans.reports import REPORTS
 from freshet.sinks.store import Store
 from freshet.sources.tables import read_table
 from freshet.sql_files import load_sql
-from freshet.streaming.deliveries import drain
+from freshet.streaming.deliveries import drain, stream_table
 from freshet.streaming.tallies import (
     FEED_VOLUME,
     NEWEST_PHOTOS,
@@ -66,18 +66,21 @@ def test_a_repeated_micro_batch_is_loaded_once(spark, awkward_dir, crash_and_res
     assert_matches_sql(target.rows().select(*ENDPOINTS["roster"].layout.columns), awkward_dir, load_sql("roster_load"))
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_only_new_files_are_read(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("files", [1, 30])
+def test_any_table_is_streamed_in_place_and_only_new_files_are_read(spark, awkward_dir, tmp_path, files):
     pages, output_dir = read_table(spark, awkward_dir, "report_pages"), str(tmp_path / "out")
-    for landing in (pages.where("page_id < 200"), pages.where("page_id >= 100")):
-        landing.repartition(3).write.mode("append").parquet(str(tmp_path / "report_pages.parquet"))
-        totals = stream_feed_volume(spark, str(tmp_path), output_dir)
+    revisions = []
+    for landing in (pages.where("page_id < 200"), None, pages.where("page_id >= 100")):
+        if landing is not None:
+            landing.repartition(files).write.mode("append").parquet(str(tmp_path / "report_pages.parquet"))
+        totals = stream_feed_volume(spark, str(tmp_path), output_dir, deliveries=2)
+        revisions.append(Store(spark, output_dir).latest().number)
     assert_matches_sql(totals, awkward_dir, load_sql("stream_feed_volume"))
-    # Three deliveries of one file, then two for the three new files; all six would take three again.
-    assert Store(spark, output_dir).latest().number == 3 + 2
+    assert revisions == [2, 2, 4]
 
 
 def test_one_stream_feeds_all_targets_of_a_run(spark, awkward_dir, tmp_path):
     run = ReportRun(spark, awkward_dir, reports=["projects", "dispatch", "technician_performance"])
-    drain(spark, awkward_dir, "report_pages", lambda pages: keep_current(pages, run), str(tmp_path))
+    drain(keep_current(stream_table(spark, awkward_dir, "report_pages"), run, deliveries=3), str(tmp_path))
     for report, target in run.targets.items():
         assert_matches_sql(target.rows().select(*REPORTS[report].columns), awkward_dir, load_sql(f"{report}_refresh"))
