@@ -112,7 +112,8 @@ def test_daily_snapshots_replace_their_own_date_even_with_nothing(spark, store):
 
     assert after(late_evening) == [15]
     assert after(next_morning) == after(next_morning) == [15, 16]
-    assert after(next_morning, daily=False) == [15, 16, 16]
+    noon = next_morning.replace(hour=16)
+    assert after(noon, daily=False) == after(noon, daily=False) == [15, 16, 16]
     assert after(next_morning, conditions=["id < 0"]) == [15]
     assert after(next_morning, reset=True) == [16]
     with pytest.raises(ValueError, match="time zone"):
