@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids. Their direction and repeats don't matter; loops and nulls are ignored.
     A step is a minimum per node and a join, so no node's neighbours are ever gathered in one place,
-    and even a chain takes only about as many steps as its length has binary digits.
+    and even a chain takes only about two steps for each binary digit of its length.
     """
     with temporary_steps(links.sparkSession) as keep:
-        ends = links.toDF("a", "b").where("a <> b")
-        edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-        while not _only_stars(edges):
-            edges = materialize(_small_star(materialize(_large_star(edges))))
-        return keep(edges.toDF("id", "component_id"))
+        edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        for step in cycle([_large_star, _small_star]):
+            edges = materialize(edges)
+            nodes = materialize(_attached_nodes(edges))
+            unsettled = nodes.where("NOT settled").select("id", "least")
+            if unsettled.isEmpty():
+                return keep(nodes.selectExpr("id", "least AS component_id"))
+            edges = step(edges, unsettled)
 
 
 def with_components(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
@@ -28,25 +33,19 @@ def with_components(rows: DataFrame, components: DataFrame, key: str) -> DataFra
     return found.withColumn("component_id", F.coalesce("component_id", key))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _attached_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour, with the ``least`` one. They are ``settled`` if they have no other."""
+    ends = edges.selectExpr("stack(2, high, low, low, high) AS (id, neighbour)").groupBy("id")
+    nodes = ends.agg(F.min("neighbour").alias("least"), F.expr("min(neighbour) = max(neighbour) AS settled"))
+    return nodes.where("least < id")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its least one."""
-    found = lookup(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return found.selectExpr("high", "coalesce(least, low) AS low")
+    return lookup(edges, unsettled.toDF("low", "least"), ["low"]).selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Each node keeps only its least neighbour, and hands the other smaller ones over to it."""
-    least = _least_neighbours(edges)
-    handed_over = lookup(edges, least, ["high"], "inner", "low <> least").select("low", "least")
-    return least.union(handed_over).toDF("high", "low").distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1").alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    others = lookup(edges, unsettled.toDF("high", "least"), ["high"]).where("low IS DISTINCT FROM least")
+    return others.selectExpr("IF(least IS NULL, high, low) AS high", "coalesce(least, low) AS low").union(unsettled)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -76,35 +75,49 @@ class MinHash:
                 {"id": docs["id"], "n_shingles": sizes, "digest": pack(digests), "signature": pack(signatures)}
             )
 
-    def agreeing_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs whose signatures agree well enough."""
-        for pairs in batches:
-            equal = self._signatures(pairs["signature_a"]) == self._signatures(pairs["signature_b"])
-            yield pairs.select(["a", "b"]).filter(equal.sum(axis=1) >= self.least_agreement)
-
-    def agreeing_in_tile(self, left: pa.Table, right: pa.Table) -> pa.Table:
-        """The pairs from different components whose signatures agree well enough, in the first band they share."""
-        band, left_ids, right_ids = left["band"][0].as_py(), left["id"].to_numpy(), right["id"].to_numpy()
-        others, components = self._signatures(right["signature"]), right["component_id"].to_numpy()
-        partners = []
-        for signature, component in zip(self._signatures(left["signature"]), left["component_id"].to_numpy()):
-            apart = np.flatnonzero(components > component if left is right else components != component)
-            equal = others[apart] == signature
-            close = np.count_nonzero(equal, axis=1) >= self.least_agreement
-            met_before = equal[close].reshape(-1, self.bands, self.rows)[:, :band].all(axis=2).any(axis=1)
-            partners.append(right_ids[apart[close][~met_before]])
-        return pa.table({"a": np.repeat(left_ids, list(map(len, partners))), "b": np.concatenate(partners)})
-
-    def similar_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs whose full sets reach the threshold."""
-        threshold = Fraction(str(self.threshold))
+    def confirm_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the pairs whose signatures agree well enough and whose full sets then reach the threshold."""
         for pairs in slices(batches, "text_a", _SLICE_BYTES):
-            sides = (self.shingle_sets(pairs[side]) for side in ("text_a", "text_b"))
-            similar = []
-            for first, second in zip(*(np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)):
-                shared = len(np.intersect1d(first, second, assume_unique=True))
-                similar.append(shared >= threshold * (len(first) + len(second) - shared))
-            yield pairs.select(["a", "b"]).filter(similar)
+            agreeing = pairs.filter(self._agree(*(self._signatures(pairs[f"signature_{side}"]) for side in "ab")))
+            similar = map(self._similar, self._sets(agreeing["text_a"]), self._sets(agreeing["text_b"]))
+            yield agreeing.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    def link_tile(self, left: pa.Table, right: pa.Table) -> pa.Table:
+        """Enough confirmed links between the two parts of a bucket to connect all that their near copies do."""
+        both = left if left is right else pa.concat_tables([left, right])
+        ids, groups = both["id"].to_numpy(), both["group"].to_numpy().copy()
+        pairs = np.hstack([np.empty((2, 0), int), *self._agreeing_rows(both, len(left), len(both) - len(right))])
+        involved = np.unique(pairs)
+        sets, links = dict(zip(involved, self._sets(both["text"].take(involved)))), []
+        for a, b in pairs.T:
+            if groups[a] != groups[b] and self._similar(sets[a], sets[b]):
+                groups[groups == groups[b]] = groups[a]
+                links.append((a, b))
+        return pa.table(list(ids[np.array(links, int).reshape(-1, 2).T]), ["a", "b"])
+
+    def _agreeing_rows(self, members: pa.Table, left_end: int, right_start: int) -> Iterator[np.ndarray]:
+        """Pairs of rows from different groups whose signatures agree, if this is the first band that they share."""
+        band, groups = members["band"][0].as_py(), members["group"].to_numpy()
+        signatures = self._signatures(members["signature"])
+        earlier_bands = signatures.reshape(-1, self.bands, self.rows)[:, :band]
+        for row in range(left_end):
+            start = max(row + 1, right_start)
+            others = start + np.flatnonzero(groups[start:] != groups[row])
+            others = others[self._agree(signatures[others], signatures[row])]
+            if len(others):
+                others = others[~(earlier_bands[others] == earlier_bands[row]).all(axis=2).any(axis=1)]
+                yield np.stack([np.full_like(others, row), others])
+
+    def _agree(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(np.packbits(first == second, axis=1)).sum(axis=1) >= self.least_agreement
+
+    def _similar(self, first: np.ndarray, second: np.ndarray) -> bool:
+        shared = len(np.intersect1d(first, second, assume_unique=True))
+        return shared > 0 and shared / (len(first) + len(second) - shared) >= self.threshold
+
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        shingles, offsets = self.shingle_sets(texts) if len(texts) else (None, ())
+        return [shingles[start:end] for start, end in pairwise(offsets)]
 
     def _signatures(self, column: pa.Array) -> np.ndarray:
         return unpack(column, np.uint16)[0].reshape(-1, self.hashes)
@@ -118,8 +131,8 @@ def near_duplicate_documents(docs: DataFrame, minhash: MinHash = MinHash(), part
 
     Copies of a set are reduced to one before banding. Each member of a bucket is first tried against
     the bucket's least id, which joins up a group of near copies in linear work. Then the members that
-    this has left in different components are compared, in tiles of about ``part_size`` on a side, so
-    no bucket is capped. A pair must pass on its signatures, and then on its full sets.
+    this has left in different groups are compared, in tiles of about ``part_size`` on a side, so no
+    bucket is capped. A pair must pass on its signatures, and then on its full sets.
 
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id``, the least id within reach,
     and ``kept``, true for that one. Rows without an id are left out. Rows that share one are a single
@@ -135,23 +148,16 @@ def near_duplicate_documents(docs: DataFrame, minhash: MinHash = MinHash(), part
         copies = lookup(filled.select("digest", "id"), distinct.selectExpr("digest", "id AS least"), ["digest"])
 
         members = materialize(_bucket_members(distinct, minhash))
-        candidates = materialize(members.select("id").distinct())
-        signatures = materialize(distinct.select("id", "signature").join(candidates, "id", "semi"))
-        candidate_texts = materialize(texts.join(candidates, "id", "semi").distinct())
-
-        def confirmed(pairs: DataFrame) -> DataFrame:
-            with_texts = _with_both_sides(materialize(pairs), candidate_texts)
-            return materialize(with_texts.mapInArrow(minhash.similar_pairs, pairs.schema))
+        ids = materialize(members.select("id").distinct())
+        signatures = distinct.select("id", "signature").join(ids, "id", "semi")
+        candidates = materialize(signatures.join(texts.join(ids, "id", "semi"), "id").distinct())
 
         stars = members.selectExpr("id AS a", "least AS b").where("a <> b").distinct()
-        links = confirmed(_with_both_sides(stars, signatures).mapInArrow(minhash.agreeing_pairs, stars.schema))
-        components = connected_components(copies.select("id", "least").union(links))
-
-        undecided = materialize(_undecided_members(members, components, part_size)).join(signatures, "id")
-        links = confirmed(compare_in_tiles(undecided, _BUCKET, minhash.agreeing_in_tile, "a long, b long"))
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
+        links = materialize(_with_both_sides(stars, candidates).mapInArrow(minhash.confirm_pairs, stars.schema))
+        undecided = _undecided_members(members, links, part_size).join(candidates, "id")
+        links = links.union(compare_in_tiles(undecided, _BUCKET, minhash.link_tile, "a long, b long"))
 
+        components = connected_components(links.union(copies.select("id", "least")))
         sizes = sketches.groupBy(F.col("id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
         return keep(with_components(sizes, components, "doc_id").selectExpr("*", "doc_id = component_id AS kept"))
 
@@ -171,19 +177,21 @@ def _bucket_members(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     return lookup(members, materialize(buckets.where("size > 1")), _BUCKET, "inner")
 
 
-def _undecided_members(members: DataFrame, components: DataFrame, part_size: int) -> DataFrame:
-    """Deal the buckets that still span several components into parts, without the least id, which is done.
+def _undecided_members(members: DataFrame, links: DataFrame, part_size: int) -> DataFrame:
+    """Deal the buckets that span several groups into parts, without their least id, which is done.
 
-    The strays, those outside a bucket's largest component, fill the first parts and meet every part.
-    The members of that component meet only the strays.
+    A member's ``group`` is the least id that it is linked to. The strays, those outside a bucket's largest
+    group, fill the first parts and meet every part. The members of that group meet only the strays.
     """
-    rest = materialize(with_components(members.where("size > 2 AND id <> least"), components, "id"))
+    groups = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("group"))
+    rest = members.where("size > 2 AND id <> least").join(groups, "id", "left")
+    rest = materialize(rest.select(*_BUCKET, "id", F.coalesce("group", "id").alias("group")))
     buckets = (
-        rest.groupBy(*_BUCKET, "component_id")
+        rest.groupBy(*_BUCKET, "group")
         .count()
         .groupBy(*_BUCKET)
         .agg(
-            F.expr("max(struct(count, component_id)).component_id AS largest"),
+            F.expr("max(struct(count, group)).group AS largest"),
             F.expr(f"ceil(max(count) / {part_size}) AS main_parts"),
             F.expr(f"ceil((sum(count) - max(count)) / {part_size}) AS stray_parts"),
         )
@@ -191,15 +199,13 @@ def _undecided_members(members: DataFrame, components: DataFrame, part_size: int
     return lookup(rest, buckets.where("stray_parts > 0"), _BUCKET, "inner").selectExpr(
         *_BUCKET,
         "id",
-        "component_id",
-        """CASE component_id WHEN largest THEN stray_parts + pmod(xxhash64(id), main_parts)
-           ELSE pmod(xxhash64(id), stray_parts) END AS part""",
-        "CASE component_id WHEN largest THEN stray_parts ELSE stray_parts + main_parts END AS partners",
+        "group",
+        "IF(group = largest, stray_parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), stray_parts)) AS part",
+        "IF(group = largest, stray_parts, stray_parts + main_parts) AS partners",
     )
 
 
-def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach the second column of ``table`` to both ids of each pair, with the suffixes ``_a`` and ``_b``."""
-    for side in ("a", "b"):
-        pairs = lookup(pairs, table.toDF(side, f"{table.columns[1]}_{side}"), [side], "inner")
+def _with_both_sides(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    for side in "ab":
+        pairs = lookup(pairs, candidates.toDF(side, f"signature_{side}", f"text_{side}"), [side], "inner")
     return pairs
