@@ -1,32 +1,26 @@
 """Packing tokenized documents into training sequences by best-fit decreasing (Ding et al., 2024)."""
 
 import math
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.arrays import offsets_of, pack, row_numbers
-from freshet.llm.vocabularies import read_byte_pieces
+from freshet.llm.arrays import offsets_of, pack, row_numbers, slices
+from freshet.llm.bpe import TOKEN, encode_texts, load_tokenizer
 
-TOKEN = np.dtype("<u4")
-# How byte-level BPE cuts a text into the spans within which it merges.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Partitions are joined until they hold about so many documents, since few pieces fit together badly.
 MIN_DOCUMENTS_PER_TASK = 4096
 
 _PIECES = """
     doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, row_id long"""
 _IDS_PER_TASK = 1 << 36
-_LONG_RUN = 100_000
-_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}")
+_SLICE_BYTES = 1 << 24
 
 
 def pack_documents(
@@ -46,17 +40,16 @@ def pack_documents(
     text is empty, and the names of special tokens are ordinary text. Ties are broken by a hash of the
     id, so a task that is run again packs alike. No documents give no pieces.
     """
-    ranks = read_byte_pieces(tokenizer_file)
-    encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    tokenizer = docs.sparkSession.sparkContext.broadcast(encoding)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     end = np.array([end_id], TOKEN)
 
     def pools(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         doc_ids, tokens, size = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for rows in slices(batches, "text", _SLICE_BYTES):
+            ids, offsets = encode_texts(tokenizer.value, rows["text"])
+            for doc_id, (start, stop) in zip(rows["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                 doc_ids.append(doc_id)
-                tokens.append(np.concatenate([*_encode(tokenizer.value, text.as_py() or ""), end], dtype=TOKEN))
+                tokens.append(np.concatenate([ids[start:stop], end]))
                 size += len(tokens[-1])
                 if size >= pool_tokens or 64 * len(doc_ids) >= pool_tokens:
                     yield doc_ids, tokens
@@ -152,21 +145,3 @@ def _pack_pool(doc_ids: list, tokens: list[np.ndarray], window: int, first_id: i
             "row_id": first_id + row,
         }
     )
-
-
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[np.ndarray]:
-    """The ids of a text, in parts.
-
-    The encoder's pattern matcher overflows on a huge run of white space. Such a run is a span of its
-    own, but for a last character that goes with what follows, and so it is merged without the matcher.
-    """
-    cuts = [0]
-    for run in _BLANKS.finditer(text) if len(text) > _LONG_RUN else ():
-        if len(run[0]) > _LONG_RUN:
-            cuts += [run.start(), run.end() - (run.end() < len(text))]
-    return [
-        np.array(encoding._encode_single_piece(text[start:end]), TOKEN)
-        if number % 2
-        else encoding.encode_to_numpy(text[start:end], disallowed_special=())
-        for number, (start, end) in enumerate(pairwise([*cuts, len(text)]))
-    ]

@@ -3,12 +3,14 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from freshet.llm.packing import TOKEN, assemble_sequences, best_fit_decreasing, pack_documents
+from freshet.llm.bpe import TOKEN, encode_texts, load_tokenizer
+from freshet.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from freshet.llm.queries import PACKING_TOKENIZER
 from freshet.llm.vocabularies import vocabulary_file
 from tests.llm.support import DOCUMENTS, prose, with_clashes
@@ -41,6 +43,13 @@ def test_the_pieces_of_each_row_join_up_to_its_ids(pieces):
     assert Counter((id, *ids) for (_, id, _), ids in rows.items()) == expected
 
 
+@pytest.mark.parametrize("texts", [[None], ["", " "], ["a  ", "b", "  ", " \xa0c", "\n\n", "\n\n d\n\n", " d"]])
+def test_words_at_the_edges_of_texts_are_encoded_as_in_the_whole_text(texts):
+    tokenizer = load_tokenizer(vocabulary_file(PACKING_TOKENIZER))
+    ids, offsets = encode_texts(tokenizer, pa.array(texts, pa.string()))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer[0].encode(t or "") for t in texts]
+
+
 def test_sequences_are_gapless_and_nearly_full(pieces):
     placed = defaultdict(list)
     for piece in pieces.orderBy("offset").collect():
