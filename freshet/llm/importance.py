@@ -1,6 +1,5 @@
 """Selecting documents that resemble a target by importance resampling on hashed n-grams (Xie et al., 2023)."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +15,18 @@ from freshet.workspace import materialize, temporary_steps
 _SLICE_BYTES = 1 << 20
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 1 << 16, smoothing: float = 5.0) -> DataFrame:
+def importance_weights(
+    docs: DataFrame, target: DataFrame, buckets: int = 10_000, smoothing: float = 5.0, example_tokens: int = 128
+) -> DataFrame:
     """Weigh each document by how much likelier it is under a model of ``target`` than under one of ``docs``.
 
     A model is a distribution over ``buckets`` hashed unigrams and bigrams of words and punctuation,
     counted over all its texts. Both are smoothed alike, by ``smoothing`` occurrences per bucket at the
     target's size, so a feature too rare to say anything has a ratio near 1.
 
+    Ratios compare only between texts of equal length. So the log ratio of a whole text of more than
+    ``example_tokens`` is scaled down to that length; otherwise a long clean text could weigh less than short junk.
+
     Returns ``doc_id``, ``n_tokens`` and ``log_weight`` for every row, whatever its id. A null or blank
     text has a log weight of 0, and so has every text if the target has no tokens.
     """
@@ -33,18 +37,20 @@ def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 1 << 1
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", _SLICE_BYTES):
             features, offsets = _features(rows["text"], buckets)
-            weights = row_sums(log_ratios.value[features].sum(axis=0), offsets)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets), "log_weight": weights})
+            n_tokens, whole = np.diff(offsets), row_sums(log_ratios.value[features].sum(axis=0), offsets)
+            weights = whole / np.maximum(n_tokens / example_tokens, 1)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": n_tokens, "log_weight": weights})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(weigh, "doc_id long, n_tokens long, log_weight double")
 
 
-def gumbel_top_k(weights: DataFrame, k: int | None = None, min_weight: float = 1e-3, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int | None = None, min_log_weight: float = -28.0, seed: int = 0) -> DataFrame:
     """Sample ``k`` documents without replacement, in proportion to their weights.
 
-    By default ``k`` is the number of documents that weigh ``min_weight`` or more. The sample is then as
-    large as the part of the corpus that could pass for the target, however much of it is junk.
+    By default ``k`` is the number of documents that reach ``min_log_weight``, which stands for 128 tokens
+    that are each four fifths as likely in the target. The sample is then as large as the part of the
+    corpus that could pass for the target, however much of it is junk.
 
     Returns one row per id: ``doc_id``, ``n_tokens``, ``log_weight``, its ``rank`` after adding Gumbel
     noise, and ``kept``, true for the first ``k``. The noise is a hash of the id and the seed, so reruns
@@ -58,7 +64,7 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, min_weight: float = 1
         # Spark samples the bounds of the ranges, so they are written down before they are read twice.
         ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
         if k is None:
-            k = ranged.select(F.count_if(F.col("log_weight") >= math.log(min_weight))).scalar()
+            k = ranged.select(F.count_if(F.col("log_weight") >= min_log_weight)).scalar()
         ranked = with_running_total(ranged, "rank", F.lit(1), order, F.col("range"))
         return keep(ranked.drop("range").withColumn("kept", F.col("rank") <= k))
 

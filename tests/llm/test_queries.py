@@ -33,9 +33,12 @@ def test_languages_are_right_for_held_out_documents(spark, sample_dir):
 
 
 def test_the_selection_follows_the_quality_labels(spark, sample_dir):
-    labelled = queries.quality_selection(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = queries.quality_selection(spark, sample_dir).join(labels, "doc_id", "left")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+    # Unlabelled documents are as often good as labelled ones, though the target has never seen them.
+    assert kept[None] == pytest.approx(labels.selectExpr("avg(quality)").first()[0], abs=0.04)
 
 
 def test_piece_checksums_are_those_of_the_tokenizer(spark, sample_dir):
