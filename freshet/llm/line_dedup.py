@@ -40,7 +40,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
         later = lookup(extended, earliest, ["run"], "semi", "struct(doc, first) > earliest")
         numbers = later.select("doc", F.explode(F.sequence("first", "last")).alias("number"))
         removed = keep(numbers.groupBy("doc").agg(F.array_sort(F.collect_set("number")).alias("removed")))
-    return _without_lines(lookup(docs.select(F.struct("*").alias("row"), doc), removed, ["doc"]))
+    # The removals grow with the corpus, so they are never broadcast.
+    return _without_lines(lookup(docs.select(F.struct("*").alias("row"), doc), removed.hint("merge"), ["doc"]))
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:
