@@ -69,6 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without_rejected(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    # Written down, so that Spark knows whether the ids are few enough to spare the texts a shuffle.
-    rejected = materialize(decisions.where("NOT kept").select("doc_id"))
+    # The rejected ids grow with the corpus, so they are never broadcast.
+    rejected = decisions.where("NOT kept").select("doc_id").hint("merge")
     return lookup(docs.select("doc_id", F.struct("*").alias("row")), rejected, ["doc_id"], "anti").select("row.*")
