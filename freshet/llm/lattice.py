@@ -32,13 +32,13 @@ class Lattice:
         data, offsets = unpack(words, np.uint8)
         word_at = row_numbers(offsets)
         starts, lengths, pieces = _matches(data, offsets[1:][word_at], trie)
-        # A round is the edges of one length that end equally far into their words; no two share a node.
-        rounds = (starts + lengths - offsets[word_at[starts]]) * (lengths.max() + 1) + lengths
-        order = np.argsort(rounds.astype(np.min_scalar_type(rounds.max())), kind="stable")
+        # A wave is the edges of one length that end equally far into their words; no two share a node.
+        waves = (starts + lengths - offsets[word_at[starts]]) * (lengths.max() + 1) + lengths
+        order = np.argsort(waves.astype(np.min_scalar_type(waves.max())), kind="stable")
         self.pieces, self.words = pieces[order], word_at[starts[order]]
         self._tails = starts[order] + self.words
         self._heads = self._tails + lengths[order]
-        self._rounds = [slice(*bounds) for bounds in pairwise(run_offsets(rounds[order]).tolist())]
+        self._waves = [slice(*bounds) for bounds in pairwise(run_offsets(waves[order]).tolist())]
         self._firsts, self._lasts = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
@@ -46,18 +46,18 @@ class Lattice:
 
         ``weights`` has a row of log-probabilities for each edge, and a column for each model.
         """
-        return self._sweep(weights, self._firsts, self._tails, self._heads, self._rounds)[self._lasts]
+        return self._sweep(weights, self._firsts, self._tails, self._heads, self._waves)[self._lasts]
 
     def posteriors(self, weights: np.ndarray) -> np.ndarray:
         """For each edge, the probability that a segmentation of its word uses it."""
-        forward = self._sweep(weights, self._firsts, self._tails, self._heads, self._rounds)
-        backward = self._sweep(weights, self._lasts, self._heads, self._tails, self._rounds[::-1])
+        forward = self._sweep(weights, self._firsts, self._tails, self._heads, self._waves)
+        backward = self._sweep(weights, self._lasts, self._heads, self._tails, self._waves[::-1])
         return np.exp(forward[self._tails] + weights + backward[self._heads] - forward[self._lasts[self.words]])
 
-    def _sweep(self, weights: np.ndarray, origins, sources, targets, rounds: list[slice]) -> np.ndarray:
+    def _sweep(self, weights: np.ndarray, origins, sources, targets, waves: list[slice]) -> np.ndarray:
         sums = np.full((self._lasts[-1] + 1, *weights.shape[1:]), -np.inf)
         sums[origins] = 0
-        for edges in rounds:
+        for edges in waves:
             arriving = sums.take(sources[edges], axis=0) + weights[edges]
             sums[targets[edges]] = np.logaddexp(sums.take(targets[edges], axis=0), arriving)
         return sums
