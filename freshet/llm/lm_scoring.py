@@ -60,7 +60,8 @@ def cross_entropy_difference(
         for rows in slices(batches, "text", _SLICE_BYTES):
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": models.encode(rows["text"], vocabulary.value)})
 
-    target = target_ids.select("doc_id").dropna().distinct().withColumn("in_target", F.lit(True))
+    # The target has no bound, so its ids are never broadcast.
+    target = target_ids.select("doc_id").dropna().distinct().withColumn("in_target", F.lit(True)).hint("merge")
     flagged = lookup(texts.mapInArrow(encode, "doc_id long, ids binary"), target, ["doc_id"]).fillna(False)
     dealt = flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(blocks))).groupBy("block")
     counts = dealt.applyInArrow(lambda block: models.count_block(block), _COUNTS).groupBy("shard")
