@@ -1,8 +1,10 @@
 """Finding personal data and secrets in one text, and drawing a stand-in for one of them."""
 
 import string
+import struct
 import unicodedata
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from random import Random
 from typing import NamedTuple
 
@@ -66,6 +68,14 @@ _TITLES = {
     "male_name": "Mr Herr Monsieur Señor Sr",
     "family_name": "Dr Prof",
 }
+# Phrases that introduce a person, by the kind of name that follows them.
+_INTRODUCTIONS = {
+    "female_name": ["her name is", "её зовут"],
+    "male_name": ["his name is", "его зовут"],
+    "family_name": ["my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "меня зовут"],
+}
+# Small words that may stand before a family name.
+_PARTICLES = "da|de|del|der|di|du|la|van|von"
 # How the access keys of some widely used services begin.
 _KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|sk-|xoxb-|xoxp-"
 
@@ -73,7 +83,13 @@ _GIVEN = {
     name: kind for names in _NAMES.values() for kind in _Names._fields[:2] for name in getattr(names, kind).split()
 }
 _TITLED = {title: kind for kind, titles in _TITLES.items() for title in titles.split()}
-_NUMBERS = ("card", "national_id", "phone")
+_INTRODUCED = {
+    first + phrase[1:]: kind
+    for kind, phrases in _INTRODUCTIONS.items()
+    for phrase in phrases
+    for first in (phrase[0], phrase[0].upper())
+}
+_NUMBERS = ("card", "iban", "national_id", "phone")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?"
 _IDENTIFIER = regex.compile(
@@ -95,21 +111,26 @@ _IDENTIFIER = regex.compile(
     """,
     regex.VERBOSE,
 )
+_IBAN = regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IPV6 = regex.compile(r"(?<![\w:])(?=[a-f:]{0,38}[0-9])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![:.]?\w)", regex.I)
+_NAME = rf"(?!(?:{'|'.join(_TITLED)})\b){_CAPITALISED}"
+_FAMILY = rf"(?:\p{{Lu}}\.\ ){{0,3}}(?:(?:{_PARTICLES})\ ){{0,2}}(?P<family>{_NAME})"
 _FULL_NAME = regex.compile(
-    rf"""\b (?: (?P<title>{"|".join(_TITLED)}) \.? \  (?:(?P<given>{_CAPITALISED})\ )?
-              | (?P<given>{"|".join(_GIVEN)}) \  ) (?P<family>{_CAPITALISED})""",
+    rf"""\b (?: (?P<title>{"|".join(_TITLED)}) \.? \  (?:(?P<given>{_NAME})\ )? {_FAMILY}
+              | (?P<given>{"|".join(_GIVEN)}) \  {_FAMILY}
+              | (?P<title>{"|".join(map(regex.escape, _INTRODUCED))}) \  (?P<given>{_NAME}) (?:\ {_FAMILY})? )""",
     regex.VERBOSE,
 )
 _WORD = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{2,}})\b")
 
 # Every text that holds a mention matches this far cheaper pattern.
-CUE = rf"[0-9@=]|{_KEY_PREFIXES}|(?:{'|'.join([*_TITLED, *_GIVEN])})\.? \p{{Lu}}"
+CUE = rf"[0-9@=]|{_KEY_PREFIXES}|(?:{'|'.join([*_TITLED, *_INTRODUCED, *_GIVEN])})\.? \p{{Lu}}"
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order. Of two that overlap, the one that starts first counts."""
-    mentions = []
-    for mention in sorted([*_identifiers(text), *_names(text)], key=lambda found: (found.start, -found.end)):
+    mentions, candidates = [], [*_identifiers(text), *_accounts(text), *_ipv6_addresses(text), *_names(text)]
+    for mention in sorted(candidates, key=lambda found: (found.start, -found.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
     return mentions
@@ -123,6 +144,13 @@ def draw_surrogate(kind: str, value: str, random: Random, slack: int) -> str:
         by_digits = {1: (1, 10), 2: (10, 100), 3: (100, 255)}
         octets = (random.randrange(*((1, 255) if slack else by_digits[len(octet)])) for octet in value.split("."))
         return ".".join(map(str, octets))
+    if kind == "ipv6_address":
+        network, *groups = struct.unpack(">8H", IPv6Address(value).packed)
+        drawn = (random.randrange(1, 1 << 16) if group or slack else 0 for group in groups)
+        return str(IPv6Address(struct.pack(">8H", network, *drawn)))
+    if kind == "iban":
+        country, account = value[:2], _redrawn(value[4:], random)
+        return f"{country}{98 - _iban_remainder(f'{country}00{account}'):02}{account}"
     if kind == "email":
         address, _, top_level = value.rpartition(".")
         return f"{_redrawn('x' * slack + address, random)}.{top_level}"
@@ -141,7 +169,7 @@ def write_like(original: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind in _NUMBERS:
         digits = iter(surrogate)
-        return "".join(next(digits) if char.isdigit() else char for char in original) + "".join(digits)
+        return "".join(next(digits) if char.isalnum() else char for char in original) + "".join(digits)
     if original.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if original[0].isupper() else surrogate
@@ -155,14 +183,38 @@ def _identifiers(text: str) -> Iterator[Mention]:
         yield Mention(*match.span(kind), kind, value)
 
 
+def _accounts(text: str) -> Iterator[Mention]:
+    """International bank account numbers whose check digits are right, without a word that merely follows one."""
+    for match in _IBAN.finditer(text):
+        for written in (match[0], match[0].rpartition(" ")[0]):
+            value = written.replace(" ", "")
+            if len(value) >= 15 and _iban_remainder(value) == 1:
+                yield Mention(match.start(), match.start() + len(written), "iban", value)
+
+
+def _iban_remainder(iban: str) -> int:
+    return int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97
+
+
+def _ipv6_addresses(text: str) -> Iterator[Mention]:
+    for match in _IPV6.finditer(text) if ":" in text else ():
+        try:
+            address = IPv6Address(match[0])
+        except AddressValueError:
+            continue
+        yield Mention(*match.span(), "ipv6_address", str(address))
+
+
 def _names(text: str) -> Iterator[Mention]:
-    """The parts of each full or titled name, also wherever else the text uses one of them alone."""
+    """The parts of each full, titled or introduced name, also wherever else the text uses one of them alone."""
     kinds = {}
-    for match in _FULL_NAME.finditer(text):
-        if match["given"] != match["family"]:
-            kinds[match["family"].lower()] = _GIVEN.get(match["family"], "family_name")
-            if match["given"]:
-                kinds[match["given"].lower()] = _GIVEN.get(match["given"]) or _TITLED[match["title"]]
+    # Matches overlap, so that a middle name also leads on to the family name.
+    for match in _FULL_NAME.finditer(text, overlapped=True):
+        title, given, family = match.group("title", "given", "family")
+        if family and family != given:
+            kinds[family.lower()] = _GIVEN.get(family, "family_name")
+        if given and given != family:
+            kinds[given.lower()] = _GIVEN.get(given) or _TITLED.get(title) or _INTRODUCED[title]
     for word in _WORD.finditer(text) if kinds else ():
         if kind := kinds.get(word[0].lower()):
             yield Mention(*word.span(), kind, word[0].lower())

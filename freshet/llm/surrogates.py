@@ -24,7 +24,7 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 def replace_personal_data(docs: DataFrame, key: str, max_draws: int = 64) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card and national id numbers, and secrets by surrogates.
+    """Replace names, e-mail and IP addresses, phone, card, account and national id numbers, and secrets.
 
     A surrogate has the kind, gender, script and format of what it replaces, and is drawn from ``key``
     and the entity alone, so all mentions of an entity in all documents get the same one. It is drawn
@@ -32,7 +32,8 @@ def replace_personal_data(docs: DataFrame, key: str, max_draws: int = 64) -> Dat
     stay different. Needing more than ``max_draws`` is an error. Keep the key secret: with it, a guess at
     an original can be tested.
 
-    Names are recognised by a title or a common given name before them; others are missed.
+    Names are recognised by a title, a common given name or an introduction such as "my name is" before
+    them; others are missed. Initials and particles such as "von" stay. An account number is an IBAN.
 
     Returns all rows and columns of ``docs``, with the new ``text`` and the ``spans`` of the surrogates
     in it (``start``, ``end`` and ``kind``, in characters). A text without entities is unchanged and has
