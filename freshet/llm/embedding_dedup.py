@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from freshet.workspace import materialize, temporary_steps
 MIN_BITS = 6
 
 _BUCKET = ["table", "key", "dimensions"]
+# Fine enough to leave angles as they are, and coarse enough that a double holds every sum of products exactly.
+_VECTOR_STEPS, _PLANE_STEPS = 1 << 20, 1 << 12
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,23 @@ class Hyperplanes:
         apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
         return cls(math.ceil(math.log(miss_rate, max(apart, miss_rate))), bits, seed)
 
+    def keys(self, directions: np.ndarray) -> Iterator[np.ndarray]:
+        """The keys of the vectors, in one table after the other.
+
+        Vectors and planes are rounded to whole numbers, which add up exactly in any order. A key is
+        thus the same in every batch and on every machine, and can be worked out again instead of shuffled.
+        """
+        vectors, random = np.rint(directions * _VECTOR_STEPS), np.random.default_rng(self.seed)
+        for _ in range(self.tables):
+            planes = np.rint(random.standard_normal((vectors.shape[1], self.bits)) * _PLANE_STEPS)
+            yield (vectors @ planes > 0) @ (1 << np.arange(self.bits))
+
     def add_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dimensions = batch["dimensions"].to_numpy()
             for width in np.unique(dimensions):
                 rows = batch.filter(dimensions == width)
-                vectors, random = _directions(rows["embedding"]), np.random.default_rng(self.seed)
-                sides = (vectors @ random.standard_normal((width, self.bits)) > 0 for _ in range(self.tables))
-                keys = np.column_stack([signs @ (1 << np.arange(self.bits)) for signs in sides])
+                keys = np.column_stack(list(self.keys(_directions(rows["embedding"]))))
                 offsets = pa.array(np.arange(len(rows) + 1) * self.tables, pa.int32())
                 yield rows.append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
 
@@ -78,11 +90,11 @@ def near_duplicate_vectors(
         sized = distinct.withColumn("dimensions", F.size("embedding"))
         hashed = materialize(sized.mapInArrow(planes.add_keys, f"{sized.schema.toDDL()}, keys array<long>"))
 
-        members = hashed.select("*", F.posexplode("keys").alias("table", "key"))
+        members = hashed.select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
         parts = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("partners"))
         members = lookup(members, materialize(parts.where("partners > 1")), _BUCKET).fillna({"partners": 1})
         members = members.withColumn("part", F.pmod(F.xxhash64("id"), "partners"))
-        verify = partial(_links_in_tile, threshold)
+        verify = partial(_links_in_tile, planes, threshold)
         found = materialize(compare_in_tiles(members, _BUCKET, verify, "id long, root long, links long"))
 
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -98,7 +110,7 @@ def _directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _links_in_tile(threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
+def _links_in_tile(planes: Hyperplanes, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """For each vector linked here, the copies that it links with and the least id that it reaches.
 
     A pair counts only in the first table in which it shares a bucket.
@@ -110,8 +122,10 @@ def _links_in_tile(threshold: float, left: pa.Table, right: pa.Table) -> pa.Tabl
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     table, left, right, linked = left["table"][0].as_py(), left.filter(rows), right.filter(columns), linked[rows]
     linked = linked[:, columns]
-    for own, other in zip(as_matrix(left["keys"], np.int64).T[:table], as_matrix(right["keys"], np.int64).T):
-        linked &= own[:, None] != other
+    for keys in islice(planes.keys(np.vstack([first[rows], second[columns]])), table):
+        linked &= keys[: len(left), None] != keys[len(left) :]
+        if not linked.any():
+            break
 
     ids = np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()])
     links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])

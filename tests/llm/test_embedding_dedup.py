@@ -35,5 +35,12 @@ def test_the_miss_rate_holds_at_every_size(vectors):
     assert vectors / 2**planes.bits <= 256
 
 
+def test_a_vector_has_the_same_keys_alone_and_in_any_batch():
+    planes, vectors = Hyperplanes(tables=5, bits=30), np.random.default_rng(1).uniform(-1, 1, (50, 300))
+    together = np.array(list(planes.keys(vectors)))
+    assert together.shape == (5, 50) and len(np.unique(together)) == together.size
+    assert (np.hstack([list(planes.keys(vector[None])) for vector in vectors]) == together).all()
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, VECTORS, [])).collect() == []
