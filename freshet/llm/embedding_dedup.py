@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by random-hyperplane sign hashing (Charikar, 2002), verified by exact cosines."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.llm.arrays import pack, unpack
 from freshet.llm.components import connected_components, with_components
 from freshet.llm.tiles import compare_in_tiles
 from freshet.llm.vectors import as_matrix, one_vector_per_id
@@ -18,8 +19,12 @@ from freshet.operators.keys import lookup
 from freshet.workspace import materialize, temporary_steps
 
 MIN_BITS = 6
+SIGNATURE_BITS = 256
+# The share of the miss rate that comparing signatures may use up. The tables get the rest.
+SCREENING_SHARE = 0.1
 
 _BUCKET = ["table", "key", "dimensions"]
+_MEMBER = "id long, table int, key long, dimensions int"
 # Fine enough to leave angles as they are, and coarse enough that a double holds every sum of products exactly.
 _VECTOR_STEPS, _PLANE_STEPS = 1 << 20, 1 << 12
 
@@ -50,14 +55,39 @@ class Hyperplanes:
             planes = np.rint(random.standard_normal((vectors.shape[1], self.bits)) * _PLANE_STEPS)
             yield (vectors @ planes > 0) @ (1 << np.arange(self.bits))
 
-    def add_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @property
+    def signed_tables(self) -> int:
+        """How many keys fill a signature. If that is more than there are tables, the rest serve it alone."""
+        return SIGNATURE_BITS // self.bits
+
+    def most_differing(self, threshold: float, miss_rate: float) -> int:
+        """The number of differing signature bits that a pair at the threshold exceeds at most at ``miss_rate``."""
+        bits, differs = self.signed_tables * self.bits, math.acos(threshold) / math.pi
+        chances = [math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits, 0, -1)]
+        return int(np.count_nonzero(np.cumsum(chances) > miss_rate))
+
+    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reduce each vector to its ``dimensions``, its ``keys`` and a ``signature`` of the first keys' bits."""
+        enough = replace(self, tables=max(self.tables, self.signed_tables))
         for batch in batches:
             dimensions = batch["dimensions"].to_numpy()
             for width in np.unique(dimensions):
                 rows = batch.filter(dimensions == width)
-                keys = np.column_stack(list(self.keys(_directions(rows["embedding"]))))
+                keys = np.column_stack(list(enough.keys(_directions(rows["embedding"]))))
                 offsets = pa.array(np.arange(len(rows) + 1) * self.tables, pa.int32())
-                yield rows.append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
+                rows = rows.append_column("keys", pa.ListArray.from_arrays(offsets, keys[:, : self.tables].ravel()))
+                yield rows.select(["id", "dimensions", "keys"]).append_column("signature", pack(self.sign(keys)))
+
+    def sign(self, keys: np.ndarray) -> np.ndarray:
+        """Pack the first keys of each row into the bytes of a signature."""
+        sides = (keys[:, : self.signed_tables, None] >> np.arange(self.bits) & 1).reshape(len(keys), -1)
+        return np.packbits(np.pad(sides, [(0, 0), (0, SIGNATURE_BITS - sides.shape[1])]), axis=1)
+
+    def signed_keys(self, signatures: np.ndarray) -> Iterator[np.ndarray]:
+        """The keys that the signatures hold, in one table after the other."""
+        sides = np.unpackbits(signatures, axis=1)
+        for start in range(0, self.signed_tables * self.bits, self.bits):
+            yield sides[:, start : start + self.bits] @ (1 << np.arange(self.bits))
 
 
 def near_duplicate_vectors(
@@ -73,9 +103,11 @@ def near_duplicate_vectors(
     No pair below the threshold is linked. One exactly at it is missed with probability ``miss_rate``
     at any size of the table, and closer ones far less often.
 
-    Exact copies are reduced to one weighted vector. A bucket of more than ``part_size`` is split, and
-    all its parts meet. A tile reports only counts and a spanning forest of its links, so a large group
-    of near copies never turns into rows of pairs.
+    Exact copies are reduced to one weighted vector. Only 32-byte signatures go through all the tables;
+    a vector itself follows to just those buckets in which its signature meets a close one.
+
+    A bucket of more than ``part_size`` is split, and all its parts meet. A tile reports only counts and
+    a spanning forest of its links, so a large group of near copies never turns into rows of pairs.
 
     Returns one row per id: ``vec_id``, ``n_links``, the other vectors linked directly, ``component_id``,
     the least id within reach, and ``kept``, true for that one. Vectors that are null, empty or zero, or
@@ -86,16 +118,18 @@ def near_duplicate_vectors(
         rows = materialize(one_vector_per_id(vectors))
         copies = rows.where("exists(embedding, x -> x <> 0)").groupBy("embedding")
         distinct = materialize(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-        planes = Hyperplanes.sized_for(distinct.count(), threshold, miss_rate, bucket_size, seed)
+        planes = Hyperplanes.sized_for(
+            distinct.count(), threshold, miss_rate * (1 - SCREENING_SHARE), bucket_size, seed
+        )
         sized = distinct.withColumn("dimensions", F.size("embedding"))
-        hashed = materialize(sized.mapInArrow(planes.add_keys, f"{sized.schema.toDDL()}, keys array<long>"))
+        sketches = sized.mapInArrow(planes.sketch, "id long, dimensions int, keys array<long>, signature binary")
+        members = materialize(sketches).select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
 
-        members = hashed.select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
-        parts = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("partners"))
-        members = lookup(members, materialize(parts.where("partners > 1")), _BUCKET).fillna({"partners": 1})
-        members = members.withColumn("part", F.pmod(F.xxhash64("id"), "partners"))
+        screen = partial(_candidates_in_tile, planes, planes.most_differing(threshold, miss_rate * SCREENING_SHARE))
+        screened = compare_in_tiles(_in_parts(members, part_size), _BUCKET, screen, _MEMBER)
+        candidates = _in_parts(materialize(screened.distinct()), part_size).join(distinct, "id")
         verify = partial(_links_in_tile, planes, threshold)
-        found = materialize(compare_in_tiles(members, _BUCKET, verify, "id long, root long, links long"))
+        found = materialize(compare_in_tiles(candidates, _BUCKET, verify, "id long, root long, links long"))
 
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         classed = lookup(rows, distinct, ["embedding"]).withColumn("id", F.coalesce("id", "vec_id"))
@@ -104,12 +138,33 @@ def near_duplicate_vectors(
         return keep(grouped.selectExpr("vec_id", n_links, "component_id", "vec_id = component_id AS kept"))
 
 
+def _in_parts(members: DataFrame, part_size: int) -> DataFrame:
+    """Deal the members of each bucket into parts of about ``part_size`` at most, which all meet each other."""
+    parts = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("partners"))
+    members = lookup(members, materialize(parts.where("partners > 1")), _BUCKET).fillna({"partners": 1})
+    return members.withColumn("part", F.pmod(F.xxhash64("id"), "partners"))
+
+
 def _directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors, each scaled by a power of two. That rounds nothing, and keeps their squares in range."""
     vectors = as_matrix(column, np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _candidates_in_tile(planes: Hyperplanes, most_differing: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """The members that have a close signature here, unless the signatures show that the two have met before."""
+    first, second = (unpack(part["signature"], np.uint8)[0].reshape(-1, SIGNATURE_BITS // 8) for part in (left, right))
+    differing = np.zeros((len(first), len(second)), np.uint16)
+    for ours, theirs in zip(first.view(np.uint64).T, second.view(np.uint64).T):
+        differing += np.bitwise_count(ours[:, None] ^ theirs)
+    close = np.triu(differing <= most_differing, 1) if left is right else differing <= most_differing
+    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    earlier = islice(planes.signed_keys(np.vstack([first[rows], second[columns]])), left["table"][0].as_py())
+    new = _not_met_before(close[np.ix_(rows, columns)], earlier)
+    members = pa.concat_tables([left.take(rows[new.any(axis=1)]), right.take(columns[new.any(axis=0)])])
+    return members.select(["id", *_BUCKET])
+
+
 def _links_in_tile(planes: Hyperplanes, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """For each vector linked here, the copies that it links with and the least id that it reaches.
 
@@ -120,12 +175,9 @@ def _links_in_tile(planes: Hyperplanes, threshold: float, left: pa.Table, right:
     if left is right:
         linked = np.triu(linked, 1)
     rows, columns = linked.any(axis=1), linked.any(axis=0)
-    table, left, right, linked = left["table"][0].as_py(), left.filter(rows), right.filter(columns), linked[rows]
-    linked = linked[:, columns]
-    for keys in islice(planes.keys(np.vstack([first[rows], second[columns]])), table):
-        linked &= keys[: len(left), None] != keys[len(left) :]
-        if not linked.any():
-            break
+    earlier = islice(planes.keys(np.vstack([first[rows], second[columns]])), left["table"][0].as_py())
+    left, right = left.filter(rows), right.filter(columns)
+    linked = _not_met_before(linked[np.ix_(rows, columns)], earlier)
 
     ids = np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()])
     links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])
@@ -133,6 +185,15 @@ def _links_in_tile(planes: Hyperplanes, threshold: float, left: pa.Table, right:
     return pa.table({"id": ids, "root": _least_reached(ids, a, b + len(left)), "links": links}).filter(links > 0)
 
 
+def _not_met_before(pairs: np.ndarray, earlier_keys: Iterable[np.ndarray]) -> np.ndarray:
+    """Clear the ``pairs`` that are equal in some earlier keys, which list the rows' first and then the columns'."""
+    for keys in earlier_keys:
+        if not pairs.any():
+            break
+        pairs &= keys[: len(pairs), None] != keys[len(pairs) :]
+    return pairs
+
+
 def _least_reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Pass the lesser id along the edges from ``a`` to ``b`` until both ends of each agree."""
     least = ids.copy()

@@ -42,5 +42,17 @@ def test_a_vector_has_the_same_keys_alone_and_in_any_batch():
     assert (np.hstack([list(planes.keys(vector[None])) for vector in vectors]) == together).all()
 
 
+@pytest.mark.parametrize("bits", [6, 26])
+def test_signatures_hold_the_first_keys_and_part_close_pairs_from_far_ones(bits):
+    planes, random = Hyperplanes(tables=50, bits=bits), np.random.default_rng(2)
+    own, across = np.linalg.qr(random.standard_normal((2000, 64, 2))).Q.transpose(2, 0, 1)
+    at_threshold = 0.95 * own + math.sqrt(1 - 0.95**2) * across
+    keys = [np.column_stack(list(planes.keys(vectors))) for vectors in (own, at_threshold, across)]
+    signed, close, far = map(planes.sign, keys)
+    assert (np.column_stack(list(planes.signed_keys(signed))) == keys[0][:, : planes.signed_tables]).all()
+    differing_close, differing_far = (np.bitwise_count(signed ^ other).sum(axis=1) for other in (close, far))
+    assert differing_close.max() <= planes.most_differing(0.95, 1e-6) < differing_far.min()
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, VECTORS, [])).collect() == []
