@@ -94,24 +94,20 @@ class StoredListing:
         )
         # An id is derived, not drawn, so that a repeated task or run gives a folder the same one.
         derived = "sha2(concat_ws('/', parent_id, user_id, created_time), 256) AS id"
-        return self._record(CREATED_FOLDERS, wanted.selectExpr("*", derived))
+        return self._draft.log(CREATED_FOLDERS, wanted.selectExpr("*", derived))
 
     def archive_folders(self, employees: DataFrame, live_root: str, archive_root: str) -> DataFrame:
         """Record and return the move of each terminated employee's first folder in the live root."""
         leavers = staff_tags(employees.where("status = 'Terminated'"))
         live = tagged_folders(self.before.where(F.array_contains("parents", live_root)))
         moves = live.join(leavers, "user_id").selectExpr("folder_id AS id", "entity_id AS moved_for")
-        return self._record(FOLDER_MOVES, moves.withColumn("moved_to", F.lit(archive_root)))
+        return self._draft.log(FOLDER_MOVES, moves.withColumn("moved_to", F.lit(archive_root)))
 
     def save(self) -> DataFrame:
         """Store and return the listing as this run leaves it, with each item once."""
         self._draft.replace(LISTING, self._current().dropDuplicates(["id"]))
         return self._draft.read(LISTING)
 
-    def _record(self, table: str, rows: DataFrame) -> DataFrame:
-        self._draft.append(table, rows)
-        return self._draft.read(table, after=self._draft.base)
-
     def _current(self) -> DataFrame:
         items = self._landed
         if self._draft.has(CREATED_FOLDERS):

@@ -119,8 +119,7 @@ def monthly_target_refresh(spark: SparkSession, data_dir: str, output_dir: str |
         if draft.has(MERGED_BATCHES):
             batches = lookup(batches, draft.read(MERGED_BATCHES), BATCH, "anti")
         batches = materialize(batches)
-        draft.append(MERGED_BATCHES, BY_SPAN_AND_ID.extents(batches))
-        extents = draft.read(MERGED_BATCHES, after=draft.base)
+        extents = draft.log(MERGED_BATCHES, BY_SPAN_AND_ID.extents(batches))
         return merge_by_month(draft, JOBS_BY_MONTH, "scheduled_date", BY_SPAN_AND_ID, batches, extents)
 
     store = Store(spark, output_dir)

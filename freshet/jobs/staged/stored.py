@@ -35,7 +35,7 @@ class StoredJobs:
             if batches.isEmpty():
                 return None
             stage = lookup(stage, batches, BATCH, "semi")
-        self.draft.append(LOADED_BATCHES, batches)
+        self.draft.log(LOADED_BATCHES, batches)
         return stage
 
     def replace(self, rows: DataFrame) -> None:

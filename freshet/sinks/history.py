@@ -41,6 +41,11 @@ class Feed:
         """The columns that identify a page."""
         return [self.page_id, self.merge.order]
 
+    @property
+    def day(self) -> Column:
+        """The day of a record's pull, by which the history is stored."""
+        return F.to_date(self.merge.order).cast("string")
+
     def pulled_since(self, moment: datetime) -> Column:
         """Whether a page, record or pull is from ``moment`` or later."""
         return F.col(self.merge.order) >= wall_time(moment)
@@ -130,10 +135,25 @@ def record_pages(store: Store, feed: Feed, pages: DataFrame, new_as_of: Revision
             draft.notes.update({"resets": sorted(feed.resets.union(done)), RESET_AFTER: draft.base.number})
             draft.redefine(RECORDS, feed.parse(pages).schema)
         if unseen is not None:
-            draft.append(RECORDS, feed.parse(unseen), F.to_date(feed.merge.order).cast("string"))
+            draft.append(RECORDS, feed.parse(unseen), feed.day)
 
     def shares_no_page(draft: Draft, newer: Revision) -> bool:
         ours, theirs = (History(feed, side, after=draft.base).pages() for side in (draft, newer))
         return draft.notes == newer.notes and ours.join(theirs, feed.page, "semi").isEmpty()
 
     store.update(append, commutes=shares_no_page)
+
+
+def compact_history(store: Store, feed: Feed, merged: Revision, folders_per_day: int) -> None:
+    """Join the folders of each day before the last that has more than ``folders_per_day``.
+
+    Only records from between the latest reset and the ``merged`` revision are joined, because loads
+    must still be able to tell what came after either.
+    """
+
+    def compact(draft: Draft) -> None:
+        reset, past_days = store.revision(draft.notes.get(RESET_AFTER, 0)), set(sorted(draft.parts(RECORDS))[:-1])
+        settled = draft.rewound(RECORDS, merged).folders(RECORDS, past_days, after=reset)
+        draft.compact(RECORDS, merged, settled, feed.day, folders_per_day)
+
+    store.update(compact)

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freshet.functions.dates import wall_time
+from freshet.functions.dates import month_label, wall_time
 from freshet.operators.columns import select_columns, union_all
 from freshet.operators.keys import greatest_per_key, lookup
 from freshet.session import in_parallel
-from freshet.sinks.history import RESET_AFTER, Feed, History, record_pages, route_new_pages
+from freshet.sinks.history import RECORDS, RESET_AFTER, Feed, History, compact_history, record_pages, route_new_pages
 from freshet.sinks.monthly import spanned_months
 from freshet.sinks.parts import Parts, labels_of, month_of_part, within_reach
 from freshet.sinks.store import Draft, Revision, Store
@@ -43,6 +43,8 @@ class PullTarget:
     The table is stored by bucket of tenants and by month, as far as the feed has them; with neither,
     by bucket of keys. Only seed rows may lack a tenant. After a reset, the seed and all earlier pages
     are forgotten, though the pages are still recognised if they come again.
+
+    Every load adds a folder to the history. A past day's are joined once they exceed ``folders_per_day``.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class PullTarget:
         path: str | None = None,
         seed: DataFrame | None = None,
         keep_last_pulls: bool = False,
+        folders_per_day: int = 4,
     ):
         self.path = path or new_folder(spark, "target")
         self.history = Store(spark, f"{self.path}/history")
@@ -60,11 +63,13 @@ class PullTarget:
         self._merge = replace(feed.merge, tenantless_rows=seed is not None)
         self._seed = seed
         self._keep_last_pulls = keep_last_pulls
+        self._folders_per_day = folders_per_day
 
     def load(self, pages: DataFrame, new_as_of: Revision | None = None) -> None:
         """Bring the target up to date with ``pages``, which may include pages of earlier loads."""
         record_pages(self.history, self.feed, pages, new_as_of)
-        self.current.update(self._catch_up)
+        if merged := self.current.update(self._catch_up):
+            compact_history(self.history, self.feed, merged, self._folders_per_day)
 
     def rows(self) -> DataFrame:
         """The table. Its batch columns name the pull of each row, and are null for seed rows."""
@@ -78,20 +83,22 @@ class PullTarget:
         """The records of each tenant's last applied pull, if the target keeps them."""
         return self.current.read(LAST_PULLS)
 
-    def _catch_up(self, draft: Draft) -> None:
+    def _catch_up(self, draft: Draft) -> Revision | None:
+        """Merge what the history has gained, and return its revision; None if there was nothing to do."""
         latest = self.history.latest()
         merged = self.history.revision(draft.notes.get("history_revision", 0))
-        if merged.number == latest.number:
-            return
+        if merged.number and merged.notes == latest.notes and not latest.folders(RECORDS, after=merged):
+            return None
         draft.notes["history_revision"] = latest.number
         arrived = History(self.feed, latest, after=merged)
         if latest.notes.get(RESET_AFTER) != draft.notes.get(RESET_AFTER):
             arrived = self._reset(draft, arrived)
-        draft.replace(PULLS, self._assess(draft, arrived.pulls()))
+        self._assess(draft, arrived.pulls())
         if draft.has(ROWS):
             self._refresh(draft, arrived)
         else:
             self._create(draft, arrived)
+        return latest
 
     def _reset(self, draft: Draft, arrived: History) -> History:
         """Drop the tables if a pull has come to replace them, and return what is then to be merged.
@@ -120,16 +127,18 @@ class PullTarget:
         month_of = self.feed.month_of
         return Parts.of(draft, self._merge.tenant or (None if month_of else self._merge.sole_key_column), month_of)
 
-    def _assess(self, draft: Draft, arrived: DataFrame) -> DataFrame:
-        """The table of pulls, after adding the totals of the ``arrived`` pages to what is known of each."""
+    def _assess(self, draft: Draft, arrived: DataFrame) -> None:
+        """Add the totals of the ``arrived`` pages to the table of pulls. Only their months are read and rewritten."""
+        month, months = month_label(self._merge.order), set()
         pulls = arrived.selectExpr("*", f"{draft.number} AS run_no", "false AS was_applied")
         if draft.has(PULLS):
-            known = draft.read(PULLS).withColumn("was_applied", F.expr(_IS_APPLIED))
+            months = labels_of(arrived, month)
+            known = draft.read(PULLS, months).withColumn("was_applied", F.expr(_IS_APPLIED))
             bounds = {name: edge for span in self._merge.spans for name, edge in zip(span.bounds, ("min", "max"))}
             totals = {"pages": "sum", "records": "sum", "fault": "max", **bounds, "run_no": "max", "was_applied": "any"}
             combined = [F.expr(f"{combine}({name}) AS {name}") for name, combine in totals.items()]
             pulls = union_all([known, pulls]).groupBy(*self._merge.batch_columns).agg(*combined)
-        return pulls.selectExpr("*", f"{_OUTCOME} AS outcome")
+        draft.replace_parts(PULLS, pulls.selectExpr("*", f"{_OUTCOME} AS outcome"), month, months)
 
     def _create(self, draft: Draft, arrived: History) -> None:
         applied = draft.read(PULLS).where(_IS_APPLIED)
@@ -141,7 +150,8 @@ class PullTarget:
 
     def _refresh(self, draft: Draft, arrived: History) -> None:
         applied = draft.read(PULLS).where(_IS_APPLIED)
-        changed = draft.read(PULLS).where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
+        assessed = draft.read(PULLS, after=draft.base)
+        changed = assessed.where(f"run_no = {draft.number} AND (was_applied OR {_IS_APPLIED})")
         order, tenant_bucket = self._merge.order, Parts.of(draft, self._merge.tenant).bucket
         summary = changed.groupBy(tenant_bucket).agg(F.min(order), F.expr(f"any({_IS_WITHDRAWN})")).collect()
         if not summary:
@@ -164,8 +174,8 @@ class PullTarget:
             of_all_time = whole.records_of(applied.where(tenant_bucket.isin(*buckets)))
             self._keep_last(draft, select_columns(of_all_time, latest.columns) if any(withdrawals) else latest, buckets)
         if any(withdrawals):
-            given_back = self._given_back(draft, self._since_reset(draft, arrived.after), withdrawn)
-            arrivals = union_all([arrivals, given_back])
+            merged = self._since_reset(draft, arrived.revision.rewound(RECORDS, arrived.after))
+            arrivals = union_all([arrivals, self._given_back(draft, merged, withdrawn)])
 
         parts = self._parts(draft)
         if parts.bucket_by != merge.tenant:

@@ -8,6 +8,7 @@ into place is the single step that publishes a change.
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from copy import deepcopy
 from typing import TypeVar
@@ -23,6 +24,8 @@ Result = TypeVar("Result")
 # The part that each row belongs to, or that all of them do, in text that can name a folder.
 Label = Column | str
 _PART = "_part"
+# A compacted folder has this in its path, followed by the revision in which all its rows were there.
+_AS_OF = "/as-of-"
 
 
 class Revision:
@@ -46,8 +49,13 @@ class Revision:
             raise KeyError(f"{self.store.folder.uri} has no table {table!r}.")
         return StructType.fromJson(self.contents["tables"][table]["schema"])
 
-    def folders(self, table: str) -> list[str]:
-        return self.contents["tables"][table]["folders"] if self.has(table) else []
+    def folders(self, table: str, parts: Collection[str] | None = None, after: "Revision | None" = None) -> list[str]:
+        """The folders that hold a table, or only some ``parts`` of it, or what was written ``after`` a revision."""
+        folders = self.contents["tables"][table]["folders"] if self.has(table) else []
+        if after:
+            known = set(after.folders(table))
+            folders = [folder for folder in folders if folder not in known and not _compacts(folder, after)]
+        return [folder for folder in folders if parts is None or _part_of(folder) in parts]
 
     def parts(self, table: str) -> set[str]:
         """The labels, such as months, of the parts in which a table is stored."""
@@ -55,12 +63,17 @@ class Revision:
 
     def read(self, table: str, parts: Collection[str] | None = None, after: "Revision | None" = None) -> DataFrame:
         """Scan a table, or only some ``parts`` of it, or only what was written ``after`` a revision."""
-        known = set(after.folders(table)) if after else set()
-        paths = [
-            self.store.folder.path(f"data/{folder}")
-            for folder in self.folders(table)
-            if folder not in known and (parts is None or _part_of(folder) in parts)
-        ]
+        return self._scan(table, self.folders(table, parts, after))
+
+    def rewound(self, table: str, earlier: "Revision") -> "Revision":
+        """A table that is only appended to as it was in an ``earlier`` revision, in the folders that now hold it."""
+        later = set(self.folders(table, after=earlier))
+        folders = [folder for folder in self.folders(table) if folder not in later]
+        tables = {table: self.contents["tables"][table] | {"folders": folders}}
+        return Revision(self.store, earlier.number, earlier.contents | {"tables": tables})
+
+    def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
+        paths = [self.store.folder.path(f"data/{folder}") for folder in folders]
         return self.store.spark.read.schema(self.schema(table)).parquet(*paths)
 
 
@@ -81,6 +94,26 @@ class Draft(Revision):
         self._check_schema(table, rows)
         self._list(table, rows.schema, self.folders(table) + self._write(rows, part_by, cluster=False))
 
+    def log(self, table: str, rows: DataFrame, part_by: Column | None = None, max_folders: int = 32) -> DataFrame:
+        """Append to a table that gains rows in every run, keep it compact, and return what this draft has added."""
+        self.append(table, rows, part_by)
+        self.compact(table, self.base, self.rewound(table, self.base).folders(table), part_by, max_folders)
+        return self.read(table, after=self.base)
+
+    def compact(
+        self, table: str, as_of: Revision, folders: Collection[str], part_by: Column | None, max_folders: int
+    ) -> None:
+        """Join the given ``folders`` of each part that has more than ``max_folders`` of them. No row changes.
+
+        Their rows must all date from ``as_of`` or before. A read ``after`` that or a later revision leaves them out.
+        """
+        sizes = Counter(map(_part_of, folders))
+        if crowded := {folder for folder in folders if sizes[_part_of(folder)] > max_folders}:
+            rows = self._scan(table, sorted(crowded))
+            joined = self._write(rows, part_by, cluster=True, subfolder=f"{_AS_OF}{as_of.number}")
+            kept = [folder for folder in self.folders(table) if folder not in crowded]
+            self._list(table, self.schema(table), joined + kept)
+
     def replace_parts(self, table: str, rows: DataFrame, part_by: Label, parts: Collection[str]) -> None:
         """Put ``rows`` in place of ``parts``; a part that gets none is gone. Other files stay."""
         self._check_schema(table, rows)
@@ -137,8 +170,8 @@ class Draft(Revision):
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.contents["tables"][table] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def _write(self, rows: DataFrame, part_by: Label | None, cluster: bool) -> list[str]:
-        name = self._data.new_name()
+    def _write(self, rows: DataFrame, part_by: Label | None, cluster: bool, subfolder: str = "") -> list[str]:
+        name = self._data.new_name() + subfolder
         if part_by is None:
             rows.write.parquet(self._data.path(name))
             return [name]
@@ -221,3 +254,9 @@ class Store:
 
 def _part_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
+
+
+def _compacts(folder: str, revision: Revision) -> bool:
+    """Whether ``folder`` is a compacted copy of rows that ``revision`` already had."""
+    as_of = folder.partition(_AS_OF)[2].partition("/")[0]
+    return bool(as_of) and int(as_of) <= revision.number

@@ -100,8 +100,7 @@ def _first_sightings(draft: Draft, table: str, delivery: DataFrame, key: str, pa
         seen = draft.read(table, labels_of(delivery, part_by))
         # Narrowed to the delivered keys first, so that a small delivery doesn't shuffle all seen ones.
         new = new.join(seen.select(key).join(new, key, "semi"), key, "anti")
-    draft.append(table, new.select(*delivery.columns), part_by)
-    return draft.read(table, after=draft.base)
+    return draft.log(table, new.select(*delivery.columns), part_by)
 
 
 def _add(draft: Draft, table: str, rows: DataFrame, part_by: Column, **combine: str) -> set[str]:

@@ -10,7 +10,7 @@ from freshet.plans.reports import Report, report_feed
 from freshet.plans.specs import ReportSpec
 from freshet.session import in_parallel
 from freshet.sinks.history import RECORDS
-from freshet.sinks.pull_target import ROWS, PullTarget, load_targets
+from freshet.sinks.pull_target import PULLS, ROWS, PullTarget, load_targets
 from freshet.sinks.store import Draft
 from freshet.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame
@@ -35,7 +35,8 @@ def open_target(spark, tmp_path):
     seed = frame(spark, "id bigint, day timestamp_ntz, tenant_id string", SEED)
 
     def opened(name="target", report=REPORT, spec=SPEC):
-        return PullTarget(spark, report_feed(report, [spec]), str(tmp_path / name), seed, keep_last_pulls=True)
+        feed = report_feed(report, [spec])
+        return PullTarget(spark, feed, str(tmp_path / name), seed, keep_last_pulls=True, folders_per_day=1)
 
     return opened
 
@@ -112,6 +113,29 @@ def test_a_load_neither_reads_nor_rewrites_the_buckets_of_other_tenants(open_tar
     assert_rows(contents(target.rows().where("id = 7")), [(7, 7, 2), *[(7, 6, 1)] * 3])
 
 
+def test_a_load_leaves_the_pulls_of_other_months_alone(open_target, load):
+    load(target := open_target(), page(1, 1, {7: 6}))
+    april = target.current.latest().folders(PULLS)
+    load(target, page(2, 2, None))
+    assert target.current.latest().folders(PULLS, ["2024-04"]) == april
+    assert_rows(target.pulls().selectExpr("month(pulled_at)", "outcome"), [(4, "applied"), (5, "broken")])
+
+
+def test_a_compacted_day_is_not_merged_again_and_can_still_be_taken_back(open_target, load):
+    target, pages = open_target(), [page(1, 1, {7: 1}), page(2, 2, {9: 12}), page(3, 1, {"": 4})]
+    load(target, *pages[:2])
+    load(target, *pages)
+    assert len(target.history.latest().folders(RECORDS)) == 2
+    for folder in target.history.superseded_folders(keep_revisions=1):
+        for path in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            path.write_bytes(b"made unreadable for the test")
+    load(target, *pages)
+    assert target.current.latest().number == 2
+    assert_rows(contents(target.rows()), [(3, 3, None), (7, 1, 1), (None, 4, 1), (9, 12, 2)])
+    load(target, page(4, 1, None))
+    assert_rows(contents(target.rows()), [(1, 1, None), (2, 2, None), (3, 3, None), (9, 12, 2)])
+
+
 def test_a_reset_waits_for_an_applied_pull_and_happens_once(open_target, load):
     def reopened():
         widened = replace(REPORT, schema=f"{REPORT.schema}, note string")

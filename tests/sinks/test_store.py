@@ -2,6 +2,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_label
 from freshet.operators.merge import Key, Merge
@@ -58,6 +59,17 @@ def test_an_append_that_commutes_is_not_written_again(spark, store):
     assert_rows(store.read("log"), [(0,), (5,)])
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_a_log_keeps_all_its_rows_in_few_folders_and_returns_only_the_new_ones(spark, store, parts):
+    part_by = F.col("id") % parts if parts > 1 else None
+    for first in range(0, 14, 2):
+        rows = spark.range(first, first + 2, numPartitions=1)
+        added = store.update(lambda draft: draft.log("log", rows, part_by, max_folders=2))
+        assert_rows(added, [(first,), (first + 1,)])
+        assert len(store.latest().folders("log")) <= 3 * parts
+    assert_rows(store.read("log"), list(zip(range(14))))
+
+
 def test_appends_must_have_the_stored_schema(spark, store):
     store.replace("table", spark.range(1))
     with pytest.raises(ValueError, match="bigint"):
