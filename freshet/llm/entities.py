@@ -77,7 +77,7 @@ _INTRODUCTIONS = {
 # Small words that may stand before a family name.
 _PARTICLES = "da|de|del|der|di|du|la|van|von"
 # How the access keys of some widely used services begin.
-_KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|sk-|xoxb-|xoxp-"
+_KEY_PREFIXES = "AIza|AKIA|ASIA|gho_|ghp_|github_pat_|glpat-|sk-|sk_live_|sk_test_|xoxb-|xoxp-"
 
 _GIVEN = {
     name: kind for names in _NAMES.values() for kind in _Names._fields[:2] for name in getattr(names, kind).split()
@@ -92,12 +92,14 @@ _INTRODUCED = {
 _NUMBERS = ("card", "iban", "national_id", "phone")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?"
+_URL_USER = r"://[^\s/:@]{0,64}:"
+_BASE64 = "[A-Za-z0-9+/=]"
 _IDENTIFIER = regex.compile(
     rf"""
-      (?<![\w.%+-]) (?P<email> [\w.%+-]++ @ [\w-]++ (?:\.[\w-]++)+ )
+      (?<![\w.%+-]) (?P<email> [\w.%+-]++ @ (?<! {_URL_USER} [^\s/@]+ @ ) [\w-]++ (?:\.[\w-]++)+ )
     | (?i: password|passwd|secret|token|(?:api|access)[_-]?key ) ["']? \ ? (?: = | :(?=\ ?\S{{0,64}}[0-9]) ) \ ? ["']?
       (?P<secret> [^\s"']{{5,}} \w )
-    | \b (?:{_KEY_PREFIXES}) (?P<secret> [A-Za-z0-9][A-Za-z0-9-]{{15,}} )
+    | \b (?:{_KEY_PREFIXES}) (?P<secret> [A-Za-z0-9][A-Za-z0-9_-]{{15,}} )
     | (?<!\w) (?:
           \+ [0-9]{{1,3}} [ .-] (?P<phone> (?:\([0-9]{{1,4}}\))? [ .-]? [0-9] (?:[ .-]?[0-9]){{6,10}} )
         | \+ [0-9] (?P<phone> [0-9]{{8,13}} )
@@ -111,6 +113,15 @@ _IDENTIFIER = regex.compile(
     """,
     regex.VERBOSE,
 )
+# Credentials that are known by their frame, each under a short text without which it can't occur.
+_CREDENTIALS = {
+    "@": regex.compile(rf"{_URL_USER}([^\w\s/@]*+\w[^\s/@]*+)@"),
+    "Bearer ": regex.compile(r"\bBearer (?=\S{0,64}[0-9])([\w.~+/-]{15,}\w)"),
+    "eyJ": regex.compile(r"(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+)"),
+    "PRIVATE KEY": regex.compile(
+        rf"BEGIN [A-Z ]{{0,16}}PRIVATE KEY-----\s*+((?:\s*+{_BASE64}{{16,}}+)+(?:\s*+{_BASE64}++(?=\s*-----END))?)"
+    ),
+}
 _IBAN = regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _IPV6 = regex.compile(r"(?<![\w:])(?=[a-f:]{0,38}[0-9])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![:.]?\w)", regex.I)
 _NAME = rf"(?!(?:{'|'.join(_TITLED)})\b){_CAPITALISED}"
@@ -124,12 +135,15 @@ _FULL_NAME = regex.compile(
 _WORD = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{2,}})\b")
 
 # Every text that holds a mention matches this far cheaper pattern.
-CUE = rf"[0-9@=]|{_KEY_PREFIXES}|(?:{'|'.join([*_TITLED, *_INTRODUCED, *_GIVEN])})\.? \p{{Lu}}"
+CUE = "|".join(
+    ["[0-9@=]", _KEY_PREFIXES, *_CREDENTIALS, rf"(?:{'|'.join([*_TITLED, *_INTRODUCED, *_GIVEN])})\.? \p{{Lu}}"]
+)
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order. Of two that overlap, the one that starts first counts."""
-    mentions, candidates = [], [*_identifiers(text), *_accounts(text), *_ipv6_addresses(text), *_names(text)]
+    detectors = _identifiers, _credentials, _accounts, _ipv6_addresses, _names
+    mentions, candidates = [], [found for detect in detectors for found in detect(text)]
     for mention in sorted(candidates, key=lambda found: (found.start, -found.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
@@ -183,6 +197,13 @@ def _identifiers(text: str) -> Iterator[Mention]:
         yield Mention(*match.span(kind), kind, value)
 
 
+def _credentials(text: str) -> Iterator[Mention]:
+    """Passwords in URLs, bearer tokens, JSON web tokens and the bodies of private keys."""
+    for cue, pattern in _CREDENTIALS.items():
+        for match in pattern.finditer(text) if cue in text else ():
+            yield Mention(*match.span(1), "secret", match[1])
+
+
 def _accounts(text: str) -> Iterator[Mention]:
     """International bank account numbers whose check digits are right, without a word that merely follows one."""
     for match in _IBAN.finditer(text):

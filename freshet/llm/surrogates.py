@@ -34,6 +34,7 @@ def replace_personal_data(docs: DataFrame, key: str, max_draws: int = 64) -> Dat
 
     Names are recognised by a title, a common given name or an introduction such as "my name is" before
     them; others are missed. Initials and particles such as "von" stay. An account number is an IBAN.
+    Secrets are assigned passwords and tokens, passwords in URLs, known kinds of access key, and private keys.
 
     Returns all rows and columns of ``docs``, with the new ``text`` and the ``spans`` of the surrogates
     in it (``start``, ``end`` and ``kind``, in characters). A text without entities is unchanged and has
