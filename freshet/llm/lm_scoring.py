@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.arrays import pack, row_sums, run_offsets, slices, unpack
+from freshet.llm.arrays import offsets_of, row_sums, run_offsets, slices, unpack
 from freshet.llm.tokens import WORDS_AND_MARKS, scramble, token_hashes
 from freshet.operators.keys import lookup
-from freshet.workspace import materialize, temporary_steps
 
-# The ids of the mark between documents, of tokens outside the vocabulary, and of the first token in it.
-_EDGE, _UNKNOWN, _FIRST_TOKEN = 1, 2, 3
+# What stands in for a token's hash at the mark between documents.
+_EDGE = 1
+# Texts with more bytes a token than this are dealt into blocks by their size instead.
+_BYTES_PER_TOKEN = 16
 _SLICE_BYTES = 1 << 22
 _COUNTS = "block long, shard long, grams binary, counts binary"
 _TOTALS = "block long, shard long, totals binary"
@@ -28,49 +30,50 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 65_000,
+    *,
     prior: float = 1000.0,
     block_tokens: int = 2_000_000,
 ) -> DataFrame:
     """Score how much better a model of the target documents predicts each text than a model of all documents.
 
     The target is the documents whose ``doc_id`` is in ``target_ids``. The models are matched: they have
-    one ``order``, one vocabulary (the most frequent words and punctuation of the corpus, A to Z
-    lower-cased, and one token for all others), and one smoothing, in which the next lower order weighs
-    as much as ``prior`` occurrences. A token's own occurrence is left out of the counts that predict
-    it, so a document gains little from having been trained on.
+    one ``order``, one vocabulary (all words and punctuation of the corpus, A to Z lower-cased), and
+    one smoothing, in which the next lower order weighs as much as ``prior`` occurrences. A token's own
+    occurrence is left out of the counts that predict it, so a document gains little from having been
+    trained on.
 
-    Every n-gram of every document is counted exactly. The counts grow with the corpus, and so are
-    never gathered: documents are dealt into blocks of about ``block_tokens``, each block sends its
-    counts to the shards that own the n-grams, and gets their totals back. However frequent an n-gram
-    is, it travels once per block.
+    Every n-gram of every document is counted, under a 64-bit hash. The vocabulary and the counts grow
+    with the corpus, and so are never gathered: documents are dealt into blocks of about ``block_tokens``,
+    each block sends its counts to the shards that own the n-grams, and gets their totals back. However
+    frequent an n-gram is, it travels once per block.
 
     Returns, for every row, ``doc_id``, ``in_target``, ``n_tokens``, the ``target_entropy`` and the
     ``background_entropy`` in bits per token, and their difference, ``score``: the lower, the more like
     the target. The three are null for a null or blank text. Repeated rows are each counted and scored,
     a null id is never in the target, and an empty target is a uniform model.
     """
-    context = docs.sparkSession.sparkContext
+    if order < 1:
+        raise ValueError(f"The order must be at least 1, not {order}.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    hashes, corpus_tokens = _vocabulary(texts, vocabulary_size)
-    blocks = max(math.ceil((corpus_tokens + texts.count()) / block_tokens), context.defaultParallelism)
-    models, vocabulary = _Models(order, len(hashes) + _FIRST_TOKEN, prior, blocks), context.broadcast(hashes)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": models.encode(rows["text"], vocabulary.value)})
+    vocabulary_size, corpus_tokens = _count_tokens(texts)
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    load = max(corpus_tokens + rows, (size or 0) / _BYTES_PER_TOKEN)
+    blocks = max(math.ceil(load / block_tokens), docs.sparkSession.sparkContext.defaultParallelism)
+    models = _Models(order, vocabulary_size, prior, blocks)
 
+    placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     # The target has no bound, so its ids are never broadcast.
-    target = target_ids.select("doc_id").dropna().distinct().withColumn("in_target", F.lit(True)).hint("merge")
-    flagged = lookup(texts.mapInArrow(encode, "doc_id long, ids binary"), target, ["doc_id"]).fillna(False)
-    dealt = flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(blocks))).groupBy("block")
+    target = target_ids.select("doc_id").dropna().distinct().hint("merge")
+    # They reach the blocks as rows of their own, so that the texts are shuffled only once.
+    labels = lookup(placed.drop("text"), target, ["doc_id"], "semi").withColumn("is_label", F.lit(True))
+    dealt = placed.withColumn("is_label", F.lit(False)).unionByName(labels, allowMissingColumns=True).groupBy("block")
     counts = dealt.applyInArrow(lambda block: models.count_block(block), _COUNTS).groupBy("shard")
     totals = counts.applyInArrow(lambda shard: models.add_up_shard(shard), _TOTALS).groupBy("block")
     return dealt.cogroup(totals).applyInArrow(lambda block, answers: models.score_block(block, answers), _SCORES)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The hashes of the at most ``size`` tokens that are more frequent than all others, and the number of tokens."""
+def _count_tokens(texts: DataFrame) -> tuple[int, int]:
+    """The number of distinct tokens, and of all tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", _SLICE_BYTES):
@@ -78,74 +81,65 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
             runs = run_offsets(tokens)
             yield pa.record_batch({"token": tokens[runs[:-1]], "uses": np.diff(runs)})
 
-    with temporary_steps(texts.sparkSession):
-        partial = texts.select("text").mapInArrow(count, "token long, uses long")
-        tokens = materialize(partial.groupBy("token").agg(F.sum("uses").alias("uses")))
-        levels = tokens.groupBy("uses").count().orderBy(F.desc("uses")).limit(size + 1).toArrow()
-        too_rare = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > size].max(initial=0)
-        frequent = tokens.where(F.col("uses") > int(too_rare)).toArrow()["token"].to_numpy()
-        return np.sort(frequent.view(np.uint64)), tokens.agg(F.sum("uses")).first()[0] or 0
+    partial = texts.select("text").mapInArrow(count, "token long, uses long")
+    distinct, total = partial.agg(F.count_distinct("token"), F.sum("uses")).first()
+    return distinct, total or 0
+
+
+def _pack_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column of rows of 64-bit numbers. Bytes of equal rank lie together, where they compress well."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(len(values), -1).T
+    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+
+
+def _unpack_planes(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values, of ``width`` numbers each, and the offsets that ``_pack_planes`` was given."""
+    data, bounds = unpack(column, np.uint8)
+    values = np.concatenate([data[start:end].reshape(8 * width, -1).T for start, end in pairwise(bounds)])
+    return np.ascontiguousarray(values).view(np.uint64), bounds // (8 * width)
 
 
 @dataclass(frozen=True)
 class _Models:
-    """The steps that tasks take. An n-gram is the number whose digits, in ``base``, are its token ids."""
+    """The steps that tasks take. An n-gram is a hash of its last token and of the n-gram before that."""
 
     order: int
-    base: int
+    vocabulary_size: int
     prior: float
     shards: int
 
-    def __post_init__(self):
-        if self.order < 1 or self.base**self.order >= 1 << 64:
-            raise ValueError(f"N-grams of order {self.order} over {self.base} ids don't fit into 64 bits.")
-
     @property
     def edges(self) -> int:
         """The marks after each document; enough that no n-gram sees into its neighbour."""
         return max(self.order - 1, 1)
 
-    @property
-    def id_type(self) -> np.dtype:
-        return np.min_scalar_type(self.base)
-
-    @property
-    def gram_type(self) -> np.dtype:
-        return np.min_scalar_type(self.base**self.order)
-
-    def encode(self, texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-        tokens, offsets = token_hashes(texts, WORDS_AND_MARKS, fold_case=True)
-        found = pc.index_in(tokens, pa.array(vocabulary)).fill_null(_UNKNOWN - _FIRST_TOKEN)
-        ids = (found.to_numpy() + _FIRST_TOKEN).astype(self.id_type)
-        marked = np.insert(ids, np.repeat(offsets[1:], self.edges), _EDGE)
-        return pack(marked, offsets + self.edges * np.arange(len(offsets)))
-
-    def count_block(self, docs: pa.Table) -> pa.Table:
+    def count_block(self, block: pa.Table) -> pa.Table:
         """A block's n-grams with their target and background counts, in one row per shard."""
-        grams, places, in_target, _ = self._ngrams(docs)
+        grams, places, in_target, _ = self._ngrams(self._documents(block))
         counts = [np.bincount(seen.ravel(), minlength=len(grams)) for seen in (places[:, in_target], places)]
-        shards = ((scramble(grams) >> 32) * self.shards >> 32).view(np.int64)
+        shards = ((grams >> 32) * self.shards >> 32).view(np.int64)
         rows = run_offsets(shards)
         return pa.table(
             {
-                "block": pa.repeat(docs["block"][0], len(rows) - 1),
+                "block": pa.repeat(block["block"][0], len(rows) - 1),
                 "shard": shards[rows[:-1]],
-                "grams": pack(grams, rows),
-                "counts": pack(np.column_stack(counts).astype(np.uint32), rows),
+                "grams": _pack_planes(grams, rows),
+                "counts": _pack_planes(np.column_stack(counts), rows),
             }
         )
 
     def add_up_shard(self, blocks: pa.Table) -> pa.Table:
         """Answer each block with the totals of the n-grams that it sent, in the same order."""
-        grams, rows = unpack(blocks["grams"], self.gram_type)
-        same = pa.array(grams).dictionary_encode().indices.to_numpy()
-        counts = unpack(blocks["counts"], np.uint32)[0].reshape(-1, 2)
-        totals = np.column_stack([np.bincount(same, model).astype(np.float32)[same] for model in counts.T])
-        return pa.table({"block": blocks["block"], "shard": blocks["shard"], "totals": pack(totals, rows)})
-
-    def score_block(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, rows = _unpack_planes(blocks["grams"], 1)
+        same = pa.array(grams.ravel()).dictionary_encode().indices.to_numpy()
+        counts = _unpack_planes(blocks["counts"], 2)[0]
+        totals = np.column_stack([np.bincount(same, model)[same] for model in counts.T])
+        return pa.table({"block": blocks["block"], "shard": blocks["shard"], "totals": _pack_planes(totals, rows)})
+
+    def score_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = self._documents(block)
         _, places, in_target, offsets = self._ngrams(docs)
-        totals = unpack(answers.sort_by("shard")["totals"], np.float32)[0].reshape(-1, 2)
+        totals = _unpack_planes(answers.sort_by("shard")["totals"], 2)[0].view(np.int64)
         target, background = (
             row_sums(self._losses(counts, places, own), offsets) / np.diff(offsets)
             for counts, own in zip(totals.T, (in_target, 1))
@@ -157,26 +151,42 @@ class _Models:
 
     def _losses(self, counts: np.ndarray, places: np.ndarray, own: np.ndarray | int) -> np.ndarray:
         """The bits that each token costs, given counts that include it ``own`` times."""
-        probability = np.full(places.shape[1], 1 / (self.base - 1))
+        # Besides the vocabulary, the mark between documents and a token never seen each have a share.
+        probability = np.full(places.shape[1], 1 / (self.vocabulary_size + 2))
         for length in range(1, self.order + 1):
             probability *= self.prior
             probability += counts[places[length]] - own
             probability /= np.roll(counts[places[length - 1]], 1) - own + self.prior
         return -np.log2(probability)
 
+    @staticmethod
+    def _documents(block: pa.Table) -> pa.Table:
+        """The documents of a block, and whether its labels put each ``in_target``."""
+        docs, labelled = block.filter(pc.invert(block["is_label"])), block["doc_id"].filter(block["is_label"])
+        return docs.append_column("in_target", pc.is_in(docs["doc_id"], labelled.combine_chunks()))
+
+    def _tokens(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each document's tokens and the marks after them, with the offsets of the documents."""
+        marked, lengths = [], []
+        for rows in slices(docs.to_batches(), "text", _SLICE_BYTES):
+            tokens, offsets = token_hashes(rows["text"], WORDS_AND_MARKS, fold_case=True)
+            marked.append(np.insert(tokens, np.repeat(offsets[1:], self.edges), _EDGE))
+            lengths.append(np.diff(offsets) + self.edges)
+        return np.concatenate(marked), offsets_of(np.concatenate(lengths))
+
     def _ngrams(self, docs: pa.Table) -> tuple[np.ndarray, ...]:
         """The distinct n-grams of a block, in the order of their hashes whatever the order of its rows.
 
         Also returns ``places``, in which ``places[n, i]`` is the index of the ``n`` tokens that end at
         token ``i``; whether each token is in the target; and the offsets of the documents.
         """
-        ids, offsets = unpack(docs["ids"], self.id_type)
-        grams = np.zeros((self.order + 1, len(ids)), self.gram_type)
+        tokens, offsets = self._tokens(docs)
+        grams = np.zeros((self.order + 1, len(tokens)), np.uint64)
         for length in range(1, self.order + 1):
-            grams[length] = np.roll(grams[length - 1], 1) * self.base + ids
+            grams[length] = scramble(np.roll(grams[length - 1], 1) + tokens)
         coded = pa.array(grams.ravel()).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
-        by_hash = np.argsort(scramble(distinct))
+        by_hash = np.argsort(distinct)
         index = np.empty(len(distinct), np.int32)
         index[by_hash] = np.arange(len(distinct))
         in_target = np.repeat(docs["in_target"].to_numpy(), np.diff(offsets))

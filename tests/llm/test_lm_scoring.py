@@ -16,14 +16,12 @@ ODD = [(40, None), (41, ""), (42, " \n"), (43, sentences(random, 4000)), (44, "T
 ROWS, TARGET = GOOD + JUNK + ODD, [*range(20), 0, 40, 999, None]
 
 
-def brute_force(rows, target, order, size, prior):
+def brute_force(rows, target, order, prior):
     tokens = [re.findall(r"\w+|[^\w\s]+", (text or "").lower()) for _, text in rows]
-    uses = Counter(token for doc in tokens for token in doc)
-    too_rare = [*sorted(uses.values(), reverse=True), 0][min(size, len(uses))]
-    vocabulary = {token for token in uses if uses[token] > too_rare}
+    vocabulary = {token for doc in tokens for token in doc}
     docs = []
     for doc in tokens:
-        padded = [None] * order + [token * (token in vocabulary) for token in doc] + [None] * max(order - 1, 1)
+        padded = [None] * order + doc + [None] * max(order - 1, 1)
         docs.append([tuple(padded[end - order : end]) for end in range(order + 1, len(padded) + 1)])
     in_target = [id is not None and id in target for id, _ in rows]
 
@@ -41,15 +39,24 @@ def brute_force(rows, target, order, size, prior):
     return [(id, own, len(doc), *([t, b, t - b] if doc else [None] * 3)) for (id, _), own, doc, t, b in both]
 
 
-@pytest.mark.parametrize("order, size, target", [(2, 1000, TARGET), (3, 12, TARGET), (1, 1000, [])])
-def test_scores_equal_those_of_plain_models(spark, order, size, target):
+@pytest.mark.parametrize("order, target", [(2, TARGET), (3, TARGET), (1, [])])
+def test_scores_equal_those_of_plain_models(spark, order, target):
     docs, ids = with_clashes(spark, DOCUMENTS, ROWS), frame(spark, "doc_id long", zip(target))
-    scores = cross_entropy_difference(docs, ids, order, size, prior=5.0, block_tokens=1500).collect()
-    expected = brute_force(ROWS, target, order, size, prior=5.0)
+    scores = cross_entropy_difference(docs, ids, order, prior=5.0, block_tokens=1500).collect()
+    expected = brute_force(ROWS, target, order, prior=5.0)
     for found, wanted in zip(*(sorted(rows, key=lambda row: str(row[0])) for rows in (scores, expected)), strict=True):
         assert tuple(found) == pytest.approx(wanted, abs=1e-5)
 
 
+def test_every_token_of_a_large_vocabulary_keeps_its_own_counts(spark):
+    # Made-up gibberish: 70,000 words that occur twice, and 1,000 that occur once.
+    texts = [" ".join(f"w{number}" for number in range(start, start + 1000)) for start in range(0, 71_000, 1000)]
+    rows = [*GOOD, *enumerate(texts + texts[1:], 100)]
+    scores = cross_entropy_difference(frame(spark, DOCUMENTS, rows), spark.range(20).toDF("doc_id")).collect()
+    for found, wanted in zip(sorted(scores), brute_force(rows, range(20), order=2, prior=1000.0), strict=True):
+        assert tuple(found) == pytest.approx(wanted, abs=1e-5)
+
+
 def test_good_documents_outside_the_target_score_better_than_junk(spark):
     scored = cross_entropy_difference(frame(spark, DOCUMENTS, GOOD + JUNK), spark.range(20).toDF("doc_id"))
     scores = dict(scored.select("doc_id", "score").collect())
