@@ -125,7 +125,8 @@ _CREDENTIALS = {
 _IBAN = regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _IPV6 = regex.compile(r"(?<![\w:])(?=[a-f:]{0,38}[0-9])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![:.]?\w)", regex.I)
 _NAME = rf"(?!(?:{'|'.join(_TITLED)})\b){_CAPITALISED}"
-_FAMILY = rf"(?:\p{{Lu}}\.\ ){{0,3}}(?:(?:{_PARTICLES})\ ){{0,2}}(?P<family>{_NAME})"
+_LEADING_PARTICLES = rf"(?:(?:{_PARTICLES})[ ]){{0,2}}"
+_FAMILY = rf"(?:\p{{Lu}}\.\ ){{0,3}}{_LEADING_PARTICLES}(?P<family>{_NAME})"
 _FULL_NAME = regex.compile(
     rf"""\b (?: (?P<title>{"|".join(_TITLED)}) \.? \  (?:(?P<given>{_NAME})\ )? {_FAMILY}
               | (?P<given>{"|".join(_GIVEN)}) \  {_FAMILY}
@@ -133,11 +134,10 @@ _FULL_NAME = regex.compile(
     regex.VERBOSE,
 )
 _WORD = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{2,}})\b")
+_NAME_CUE = rf"(?:{'|'.join([*_TITLED, *_INTRODUCED, *_GIVEN])})\.? {_LEADING_PARTICLES}\p{{Lu}}"
 
 # Every text that holds a mention matches this far cheaper pattern.
-CUE = "|".join(
-    ["[0-9@=]", _KEY_PREFIXES, *_CREDENTIALS, rf"(?:{'|'.join([*_TITLED, *_INTRODUCED, *_GIVEN])})\.? \p{{Lu}}"]
-)
+CUE = "|".join(["[0-9@=]", _KEY_PREFIXES, *_CREDENTIALS, _NAME_CUE])
 
 
 def find_mentions(text: str) -> list[Mention]:
