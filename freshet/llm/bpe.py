@@ -9,14 +9,14 @@ import pyarrow as pa
 import tiktoken
 
 from freshet.llm.arrays import offsets_of, pack, unpack
-from freshet.llm.vocabularies import read_byte_pieces
+from freshet.llm.vocabularies import read_added_tokens, read_byte_pieces
 
 TOKEN = np.dtype("<u4")
 # How byte-level BPE cuts a text into the spans within which it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The encoder, and the length in bytes of each of its tokens.
-Tokenizer = tuple[tiktoken.Encoding, np.ndarray]
+# The encoder, the length in bytes of each of its tokens, and the ids of the added tokens by their names.
+Tokenizer = tuple[tiktoken.Encoding, np.ndarray, dict[bytes, int]]
 
 # The bytes with which no white space begins in UTF-8.
 _NEVER_BLANK = ~np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
@@ -27,16 +27,34 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
     """Read a rank file, or a tokenizer's JSON whose ids are in the order of its merges."""
     ranks = read_byte_pieces(path)
     lengths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding, lengths, read_added_tokens(path)
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, with the offsets of each text's.
 
+    The name of an added token becomes its one id, and what stands on either side is encoded on its own.
+    """
+    *_, added = tokenizer
+    names = re.compile(b"(%b)" % b"|".join(map(re.escape, sorted(added, key=len, reverse=True))))
+    data, bounds = unpack(texts, np.uint8)
+    if not added or not names.search(data):
+        return _encode_ordinary(tokenizer, texts)
+    split = [names.split(data[start:end].tobytes()) for start, end in pairwise(bounds)]
+    ids, offsets = _encode_ordinary(tokenizer, pa.array([part for parts in split for part in parts[::2]]))
+    firsts = offsets_of([len(parts[::2]) for parts in split])
+    ids = np.insert(ids, np.delete(offsets, firsts), [added[name] for parts in split for name in parts[1::2]])
+    return ids, offsets[firsts] + firsts - np.arange(len(firsts))
+
+
+def _encode_ordinary(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts that hold no added token.
+
     A space before anything but white space always starts a new span. So texts can be cut into words
     there, and such words can be strung together in any order, without changing a single id.
     """
-    encoding, token_lengths = tokenizer
+    encoding, token_lengths, _ = tokenizer
     data, bounds = unpack(texts, np.uint8)
     spaced = np.zeros(len(data) + 1, bool)
     spaced[:-2] = (data[:-1] == ord(" ")) & _NEVER_BLANK[data[1:]]

@@ -37,7 +37,7 @@ def pack_documents(
     sequence, and a ``row_id``. Both kinds of id are unique but not consecutive.
 
     Every row is packed, also one without an id or a repeated one, which ``row_id`` tells apart. A null
-    text is empty, and the names of special tokens are ordinary text. Ties are broken by a hash of the
+    text is empty, and the name of an added token becomes its one id. Ties are broken by a hash of the
     id, so a task that is run again packs alike. No documents give no pieces.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))

@@ -31,3 +31,12 @@ def read_byte_pieces(path: str | Path) -> dict[bytes, int]:
     spelling = dict(enumerate(invisible, 256))
     pieces = tokenizer["model"]["vocab"].items()
     return {piece.translate(spelling).encode("latin-1"): rank for piece, rank in pieces if rank not in special}
+
+
+def read_added_tokens(path: str | Path) -> dict[bytes, int]:
+    """The ids of the tokens that a tokenizer's JSON adds to its pieces. A rank file has none."""
+    path = Path(path)
+    added = json.loads(path.read_bytes())["added_tokens"] if path.suffix == ".json" else []
+    if any(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them.")
+    return {token["content"].encode(): token["id"] for token in added}

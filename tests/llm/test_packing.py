@@ -33,7 +33,6 @@ def pieces(spark):
 
 def test_the_pieces_of_each_row_join_up_to_its_ids(pieces):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(PACKING_TOKENIZER)))
-    tokenizer.encode_special_tokens = True
     rows = defaultdict(list)
     for piece in pieces.orderBy("start").collect():
         ids = rows[piece.row_id, piece.doc_id, piece.doc_tokens]
@@ -50,6 +49,18 @@ def test_words_at_the_edges_of_texts_are_encoded_as_in_the_whole_text(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer[0].encode(t or "") for t in texts]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [["<|endoftext|>", None, "a  <|endoftext|> b", "", "<|endoftext|><|endoftext|>'s", "c"], ["a<|endof", "text|>b"]],
+)
+def test_an_added_token_is_one_id_where_a_text_holds_its_whole_name(texts):
+    path = vocabulary_file(PACKING_TOKENIZER)
+    ids, offsets = encode_texts(load_tokenizer(path), pa.array(texts, pa.string()))
+    tokenizer = Tokenizer.from_file(str(path))
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_sequences_are_gapless_and_nearly_full(pieces):
     placed = defaultdict(list)
     for piece in pieces.orderBy("offset").collect():
