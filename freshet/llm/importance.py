@@ -45,26 +45,34 @@ def importance_weights(
     return texts.mapInArrow(weigh, "doc_id long, n_tokens long, log_weight double")
 
 
-def gumbel_top_k(weights: DataFrame, k: int | None = None, min_log_weight: float = -28.0, seed: int = 0) -> DataFrame:
+def gumbel_top_k(
+    weights: DataFrame, k: int | None = None, min_log_weight: float = -28.0, seed: int = 0, example_tokens: int = 128
+) -> DataFrame:
     """Sample ``k`` documents without replacement, in proportion to their weights.
 
     By default ``k`` is the number of documents that reach ``min_log_weight``, which stands for 128 tokens
     that are each four fifths as likely in the target. The sample is then as large as the part of the
-    corpus that could pass for the target, however much of it is junk.
+    corpus that could pass for the target, however much of it is junk. A text of fewer than
+    ``example_tokens`` has only its share of that bound. If it misses it, it is drawn by its weight at
+    the full length, so that short junk can't take the place of a longer text that passes.
 
     Returns one row per id: ``doc_id``, ``n_tokens``, ``log_weight``, its ``rank`` after adding Gumbel
     noise, and ``kept``, true for the first ``k``. The noise is a hash of the id and the seed, so reruns
     agree; ties go to the smaller id. Rows that share an id, or lack one, count as the heaviest of them.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    order = [F.desc(F.col("log_weight") - F.log(-F.log(uniform))), "doc_id"]
+    weight = F.col("log_weight")
+    if k is None:
+        at_full_length = weight * F.greatest(example_tokens / F.greatest("n_tokens", F.lit(1)), F.lit(1))
+        weight = F.when(at_full_length < min_log_weight, at_full_length).otherwise(weight)
+    order = [F.desc(weight - F.log(-F.log(uniform))), "doc_id"]
     with temporary_steps(weights.sparkSession) as keep:
         heaviest = weights.groupBy("doc_id").agg(F.max(F.struct("log_weight", "n_tokens")).alias("row"))
         ranged = heaviest.select("doc_id", "row.n_tokens", "row.log_weight").repartitionByRange(*order)
         # Spark samples the bounds of the ranges, so they are written down before they are read twice.
         ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
         if k is None:
-            k = ranged.select(F.count_if(F.col("log_weight") >= min_log_weight)).scalar()
+            k = ranged.select(F.count_if(at_full_length >= min_log_weight)).scalar()
         ranked = with_running_total(ranged, "rank", F.lit(1), order, F.col("range"))
         return keep(ranked.drop("range").withColumn("kept", F.col("rank") <= k))
 

@@ -22,6 +22,21 @@ def test_junk_goes_and_clean_text_stays_also_outside_the_target(spark):
     assert_rows(selection.select("rank"), list(zip(range(1, len(rows) + 2))))
 
 
+def test_short_junk_goes_and_short_clean_text_stays(spark):
+    # Made-up scraps of table debris and shouting.
+    scraps = ["zq | xv |", "OLD!! US"]
+    rows = list(enumerate([*CLEAN, *JUNK, *scraps, "the old river"]))
+    docs = frame(spark, DOCUMENTS, rows)
+    selection = gumbel_top_k(importance_weights(docs, docs.where("doc_id < 50")))
+    assert_rows(selection.select("doc_id", "kept"), [(id, text not in JUNK + scraps) for id, text in rows])
+
+
+def test_short_junk_does_not_take_the_place_of_a_lighter_long_text(spark):
+    rows = [(1, 7, -12.0), (2, 500, -27.0), (3, 0, 0.0), (4, 64, -13.0)]
+    selection = gumbel_top_k(frame(spark, "doc_id long, n_tokens long, log_weight double", rows))
+    assert_rows(selection.where("kept").select("doc_id", "n_tokens", "log_weight"), rows[1:])
+
+
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     docs = frame(spark, DOCUMENTS, [(1, "good text"), (2, "bad text"), (3, None)])
     weights = importance_weights(docs, docs.where("doc_id = 1"), smoothing=1.0)
