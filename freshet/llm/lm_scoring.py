@@ -1,7 +1,7 @@
 """Scoring documents by the difference of their cross-entropies under two n-gram models (Moore and Lewis, 2010)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.arrays import offsets_of, row_sums, run_offsets, slices, unpack
+from freshet.llm.arrays import offsets_of, row_sums, run_offsets, slices
 from freshet.llm.tokens import WORDS_AND_MARKS, scramble, token_hashes
 from freshet.operators.keys import lookup
 
@@ -20,6 +20,8 @@ _EDGE = 1
 # Texts with more bytes a token than this are dealt into blocks by their size instead.
 _BYTES_PER_TOKEN = 16
 _SLICE_BYTES = 1 << 22
+# Hashing and scoring take many times the size of their text, so they go through it in pieces of this size.
+_PIECE_BYTES = 1 << 17
 _COUNTS = "block long, shard long, grams binary, counts binary"
 _TOTALS = "block long, shard long, totals binary"
 _SCORES = """
@@ -77,26 +79,54 @@ def _count_tokens(texts: DataFrame) -> tuple[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", _SLICE_BYTES):
-            tokens = np.sort(token_hashes(rows["text"], WORDS_AND_MARKS, fold_case=True)[0].view(np.int64))
-            runs = run_offsets(tokens)
-            yield pa.record_batch({"token": tokens[runs[:-1]], "uses": np.diff(runs)})
+            tokens, uses = _tally(tokens for _, tokens, _ in _pieces([rows]))
+            yield pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
 
     partial = texts.select("text").mapInArrow(count, "token long, uses long")
     distinct, total = partial.agg(F.count_distinct("token"), F.sum("uses")).first()
     return distinct, total or 0
 
 
-def _pack_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """A binary column of rows of 64-bit numbers. Bytes of equal rank lie together, where they compress well."""
-    planes = values.astype(np.uint64).view(np.uint8).reshape(len(values), -1).T
-    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few whole documents at a time, with the hashes of their tokens and the offsets of each one's."""
+    for rows in slices(batches, "text", _PIECE_BYTES):
+        yield rows, *token_hashes(rows["text"], WORDS_AND_MARKS, fold_case=True)
+
+
+def _tally(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of all ``pieces`` in ascending order, and how often each occurs."""
+    joined = bytearray()
+    for piece in pieces:
+        joined += piece.tobytes()
+    hashes = np.frombuffer(joined, np.uint64)
+    hashes.sort()
+    runs = run_offsets(hashes)
+    return hashes[runs[:-1]], np.diff(runs)
+
+
+def _pack_planes(columns: list[np.ndarray], offsets: np.ndarray) -> pa.Array:
+    """A binary column of rows of 64-bit numbers. Bytes of equal rank lie together, where they compress well.
+
+    The ranks that are zero all through a row are left out. Its first byte says how many are kept.
+    """
+
+    def packed(start: int, end: int) -> bytes:
+        values = np.stack([column[start:end] for column in columns]).astype("<u8")
+        ranks = max(math.ceil(int(values.max()).bit_length() / 8), 1)
+        return bytes([ranks]) + values[:, :, None].view(np.uint8)[:, :, :ranks].swapaxes(1, 2).tobytes()
+
+    return pa.array([packed(start, end) for start, end in pairwise(offsets)], pa.binary())
 
 
 def _unpack_planes(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values, of ``width`` numbers each, and the offsets that ``_pack_planes`` was given."""
-    data, bounds = unpack(column, np.uint8)
-    values = np.concatenate([data[start:end].reshape(8 * width, -1).T for start, end in pairwise(bounds)])
-    return np.ascontiguousarray(values).view(np.uint64), bounds // (8 * width)
+    """The ``width`` columns and the offsets that ``_pack_planes`` was given."""
+    rows = (np.frombuffer(row.as_buffer(), np.uint8) for row in column)
+    planes = [row[1:].reshape(width, row[0], -1).swapaxes(1, 2) for row in rows]
+    offsets = offsets_of([row.shape[1] for row in planes])
+    values = np.zeros((width, offsets[-1], 8), np.uint8)
+    for row, (start, end) in zip(planes, pairwise(offsets)):
+        values[:, start:end, : row.shape[2]] = row
+    return values.view("<i8")[:, :, 0], offsets
 
 
 @dataclass(frozen=True)
@@ -115,34 +145,50 @@ class _Models:
 
     def count_block(self, block: pa.Table) -> pa.Table:
         """A block's n-grams with their target and background counts, in one row per shard."""
-        grams, places, in_target, _ = self._ngrams(self._documents(block))
-        counts = [np.bincount(seen.ravel(), minlength=len(grams)) for seen in (places[:, in_target], places)]
+        docs = self._documents(block)
+        grams, background = self._count(docs)
+        seen, uses = self._count(docs.filter(docs["in_target"]))
+        target = np.zeros_like(background)
+        target[np.searchsorted(grams, seen)] = uses
         shards = ((grams >> 32) * self.shards >> 32).view(np.int64)
         rows = run_offsets(shards)
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(rows) - 1),
                 "shard": shards[rows[:-1]],
-                "grams": _pack_planes(grams, rows),
-                "counts": _pack_planes(np.column_stack(counts), rows),
+                "grams": _pack_planes([grams], rows),
+                "counts": _pack_planes([target, background], rows),
             }
         )
 
     def add_up_shard(self, blocks: pa.Table) -> pa.Table:
         """Answer each block with the totals of the n-grams that it sent, in the same order."""
-        grams, rows = _unpack_planes(blocks["grams"], 1)
-        same = pa.array(grams.ravel()).dictionary_encode().indices.to_numpy()
-        counts = _unpack_planes(blocks["counts"], 2)[0]
-        totals = np.column_stack([np.bincount(same, model)[same] for model in counts.T])
+        (grams,), rows = _unpack_planes(blocks["grams"], 1)
+        by_hash = np.argsort(grams)
+        runs = run_offsets(grams[by_hash])
+        totals = list(_unpack_planes(blocks["counts"], 2)[0])
+        for counts in totals:
+            counts[by_hash] = np.repeat(np.add.reduceat(counts[by_hash], runs[:-1]), np.diff(runs))
         return pa.table({"block": blocks["block"], "shard": blocks["shard"], "totals": _pack_planes(totals, rows)})
 
     def score_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         docs = self._documents(block)
-        _, places, in_target, offsets = self._ngrams(docs)
-        totals = _unpack_planes(answers.sort_by("shard")["totals"], 2)[0].view(np.int64)
+        distinct = self._count(docs)[0]
+        totals = _unpack_planes(answers.sort_by("shard")["totals"], 2)[0]
+        scores = [self._score(*piece, distinct, totals) for piece in self._ngrams(docs)]
+        return pa.concat_tables(scores).combine_chunks()
+
+    def _score(
+        self, docs: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray, distinct: np.ndarray, totals: np.ndarray
+    ) -> pa.Table:
+        """Score a piece of a block, given the ``totals`` of the block's ``distinct`` n-grams in both models."""
+        wanted, same = np.unique(grams, return_inverse=True)
+        places = np.zeros((self.order + 1, offsets[-1]), np.int64)
+        places[1:] = np.searchsorted(distinct, wanted)[same].reshape(grams.shape)
+        in_target = np.repeat(docs["in_target"].to_numpy(zero_copy_only=False), np.diff(offsets))
         target, background = (
             row_sums(self._losses(counts, places, own), offsets) / np.diff(offsets)
-            for counts, own in zip(totals.T, (in_target, 1))
+            for counts, own in zip(totals, (in_target, 1))
         )
         n_tokens = np.diff(offsets) - self.edges
         entropies = {"target_entropy": target, "background_entropy": background, "score": target - background}
@@ -150,7 +196,10 @@ class _Models:
         return pa.table({"doc_id": docs["doc_id"], "in_target": docs["in_target"], "n_tokens": n_tokens, **known})
 
     def _losses(self, counts: np.ndarray, places: np.ndarray, own: np.ndarray | int) -> np.ndarray:
-        """The bits that each token costs, given counts that include it ``own`` times."""
+        """The bits that each token costs, given counts that include it ``own`` times.
+
+        ``places[n, i]`` is the index in ``counts`` of the ``n`` tokens that end at token ``i``.
+        """
         # Besides the vocabulary, the mark between documents and a token never seen each have a share.
         probability = np.full(places.shape[1], 1 / (self.vocabulary_size + 2))
         for length in range(1, self.order + 1):
@@ -165,29 +214,22 @@ class _Models:
         docs, labelled = block.filter(pc.invert(block["is_label"])), block["doc_id"].filter(block["is_label"])
         return docs.append_column("in_target", pc.is_in(docs["doc_id"], labelled.combine_chunks()))
 
-    def _tokens(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of each document's tokens and the marks after them, with the offsets of the documents."""
-        marked, lengths = [], []
-        for rows in slices(docs.to_batches(), "text", _SLICE_BYTES):
-            tokens, offsets = token_hashes(rows["text"], WORDS_AND_MARKS, fold_case=True)
-            marked.append(np.insert(tokens, np.repeat(offsets[1:], self.edges), _EDGE))
-            lengths.append(np.diff(offsets) + self.edges)
-        return np.concatenate(marked), offsets_of(np.concatenate(lengths))
+    def _count(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of ``docs`` and their counts, in the order of the hashes whatever that of the rows.
 
-    def _ngrams(self, docs: pa.Table) -> tuple[np.ndarray, ...]:
-        """The distinct n-grams of a block, in the order of their hashes whatever the order of its rows.
+        The first is the empty n-gram, which has the hash 0 and ends at every token.
+        """
+        distinct, counts = _tally(grams for _, grams, _ in self._ngrams(docs))
+        return np.insert(distinct, 0, 0), np.insert(counts, 0, counts.sum() // self.order)
+
+    def _ngrams(self, docs: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few documents at a time, with ``grams`` and the offsets of the documents in it.
 
-        Also returns ``places``, in which ``places[n, i]`` is the index of the ``n`` tokens that end at
-        token ``i``; whether each token is in the target; and the offsets of the documents.
+        ``grams[n, i]`` is the hash of the ``n + 1`` tokens that end at token ``i``. Marks follow each document.
         """
-        tokens, offsets = self._tokens(docs)
-        grams = np.zeros((self.order + 1, len(tokens)), np.uint64)
-        for length in range(1, self.order + 1):
-            grams[length] = scramble(np.roll(grams[length - 1], 1) + tokens)
-        coded = pa.array(grams.ravel()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        by_hash = np.argsort(distinct)
-        index = np.empty(len(distinct), np.int32)
-        index[by_hash] = np.arange(len(distinct))
-        in_target = np.repeat(docs["in_target"].to_numpy(), np.diff(offsets))
-        return distinct[by_hash], index[coded.indices.to_numpy()].reshape(grams.shape), in_target, offsets
+        for rows, tokens, offsets in _pieces(docs.to_batches()):
+            marked = np.insert(tokens, np.repeat(offsets[1:], self.edges), _EDGE)
+            grams = [scramble(marked)]
+            while len(grams) < self.order:
+                grams.append(scramble(np.roll(grams[-1], 1) + marked))
+            yield rows, np.stack(grams), offsets_of(np.diff(offsets) + self.edges)

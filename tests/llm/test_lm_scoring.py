@@ -1,11 +1,14 @@
 import math
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from freshet.llm.lm_scoring import cross_entropy_difference
+from freshet.llm.lm_scoring import _Models, cross_entropy_difference
 from tests.llm.support import DOCUMENTS, prose, sentences, with_clashes
 from tests.support import frame
 
@@ -57,6 +60,32 @@ def test_every_token_of_a_large_vocabulary_keeps_its_own_counts(spark):
         assert tuple(found) == pytest.approx(wanted, abs=1e-5)
 
 
+def test_scores_do_not_depend_on_where_a_block_is_cut_into_pieces(spark):
+    long_texts = Random(1)
+    rows = [*ROWS, *((id, sentences(long_texts, 4000)) for id in range(100, 110))]
+    ids = frame(spark, "doc_id long", zip([*TARGET, 100]))
+    scores = cross_entropy_difference(frame(spark, DOCUMENTS, rows * 2), ids, order=3).collect()
+    expected = brute_force(rows * 2, [*TARGET, 100], order=3, prior=1000.0)
+    for found, wanted in zip(*(sorted(rows, key=lambda row: str(row[0])) for rows in (scores, expected)), strict=True):
+        assert tuple(found) == pytest.approx(wanted, abs=1e-5)
+
+
+def test_a_full_block_is_counted_and_scored_in_little_memory():
+    # Made-up gibberish: two million words, of which a few are very common.
+    words = np.random.default_rng(0).zipf(1.3, (4000, 500)) % 50_000
+    texts = [" ".join(map(str, row)) for row in words.tolist()]
+    block = pa.table({"doc_id": range(4000), "text": texts, "block": [0] * 4000, "is_label": [False] * 4000})
+    models = _Models(order=2, vocabulary_size=50_000, prior=1000.0, shards=80)
+    tracemalloc.start()
+    try:
+        scores = models.score_block(block, models.add_up_shard(models.count_block(block)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores["n_tokens"].to_pylist() == [500] * 4000
+    assert peak < 32 * words.size
+
+
 def test_good_documents_outside_the_target_score_better_than_junk(spark):
     scored = cross_entropy_difference(frame(spark, DOCUMENTS, GOOD + JUNK), spark.range(20).toDF("doc_id"))
     scores = dict(scored.select("doc_id", "score").collect())
