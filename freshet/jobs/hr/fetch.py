@@ -64,15 +64,16 @@ def fetch_employee_documents(
     requests = ids.select(F.explode(F.lit([DETAILS, PAY_INFO])).alias("endpoint"), "employee_id")
     requests = _identified(requests, fetched_at)
     parts = [f"{fetched_at:%Y%m%dT%H%M%S%f}-{step + 1}-of-{steps}" for step in range(steps)]
+    ask = partial(fetch_documents, fetch=fetch_redacted, pacing=pacing, order=["employee_id"])
 
     def land(share: DataFrame, part: str, draft: Draft) -> None:
-        responses = fetch_documents(share, fetch_redacted, pacing)
+        responses = ask(share)
         if part in draft.parts(DOCUMENTS):
             final = draft.read(DOCUMENTS, [part]).where(~F.col("http_status").isin(THROTTLED, *TRANSIENT_STATUSES))
             unanswered = share.join(final, ["endpoint", "employee_id"], "anti")
             if unanswered.isEmpty():
                 return
-            responses = final.unionByName(fetch_documents(unanswered, fetch_redacted, pacing))
+            responses = final.unionByName(ask(unanswered))
         draft.replace_parts(DOCUMENTS, responses, part, [part])
 
     for step, part in enumerate(parts):

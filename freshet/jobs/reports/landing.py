@@ -46,7 +46,8 @@ def land_pulls(
     gives copies, which loads ignore.
     """
     asked_at = wall_time(pulled_at) + F.expr("slice_no * INTERVAL 1 MICROSECOND")
-    pages = fetch_report_pages(requests, fetch_page, page_size).withColumn("pulled_at", F.coalesce("as_of", asked_at))
+    fetched = fetch_report_pages(requests, fetch_page, page_size, read_once=True)
+    pages = fetched.withColumn("pulled_at", F.coalesce("as_of", asked_at))
     append_to_table(pages.withColumn("page_id", F.xxhash64(*PULL, "page_no")), data_dir, "report_pages", "spec_name")
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,9 @@ UNREACHABLE = 599
 # Statuses after which a request is worth repeating, and the one by which a service asks for a pause.
 TRANSIENT_STATUSES = frozenset({429, 500, 502, 504, UNREACHABLE})
 THROTTLED = 503
+# A task hands its answers on once it has so many, or once they hold so many records.
+_BATCH_ANSWERS = 500
+_BATCH_RECORDS = 5_000
 
 
 class Page(NamedTuple):
@@ -98,14 +101,22 @@ class Pacing:
 
 
 def fetch_report_pages(
-    requests: DataFrame, fetch_page: PageFetcher, page_size: int = PAGE_SIZE, connections: int | None = None
+    requests: DataFrame,
+    fetch_page: PageFetcher,
+    page_size: int = PAGE_SIZE,
+    connections: int | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Fetch all pages for each row of ``requests``, such as a tenant with a slice of dates.
 
     The result has the request's columns, ``page_no``, ``as_of`` and the envelope columns ``fields`` and
     ``data``, which are null for a failed page. First pages tell how many follow, and the rest are
-    spread over all connections, so that a very large request doesn't tie up a single one. By
+    spread over all connections, so that a very large request doesn't tie up a single one. Each
+    connection asks for consecutive pages, so that the service can read on instead of seeking. By
     default there is one connection per core.
+
+    A caller that only writes the result can say that it is ``read_once``. The later pages are then
+    fetched during that write, and not stored in between.
     """
     connections = connections or requests.sparkSession.sparkContext.defaultParallelism
 
@@ -119,16 +130,23 @@ def fetch_report_pages(
 
     envelope = "fields array<struct<label: string>>, data array<array<string>>"
     opening = f"as_of timestamp_ntz, {envelope}, _pages int"
-    first = materialize(_ask(requests.withColumn("page_no", F.lit(1)), fetch, opening, connections, per_batch=4))
+    order = [_spelt(requests), "page_no"]
+    first = materialize(_ask(requests.withColumn("page_no", F.lit(1)), fetch, opening, connections, order))
     numbers = "explode(sequence(2, _pages)) AS page_no"
     following = first.where("_pages > 1").selectExpr(*requests.columns, numbers, "as_of")
     if following.isEmpty():
         return first.drop("_pages")
-    return first.drop("_pages").union(materialize(_ask(following, fetch, envelope, connections, per_batch=4)))
+    later = _ask(following, fetch, envelope, connections, order)
+    return first.drop("_pages").union(later if read_once else materialize(later))
+
 
+def fetch_documents(
+    requests: DataFrame, fetch: Callable[[dict], Answer], pacing: Pacing, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``http_status`` and ``body`` to each row of ``requests``. Write the result before using it.
 
-def fetch_documents(requests: DataFrame, fetch: Callable[[dict], Answer], pacing: Pacing) -> DataFrame:
-    """Add ``http_status`` and ``body`` to each row of ``requests``. Write the result before using it."""
+    If ``order`` names columns, each connection works through one range of their values, from low to high.
+    """
     paced = None
 
     def ask(request: dict) -> dict:
@@ -137,21 +155,38 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[dict], Answer], pacing
         status, body = paced(request)
         return {"http_status": status, "body": body}
 
-    return _ask(requests, ask, "http_status int, body string", pacing.connections, per_batch=500)
+    return _ask(requests, ask, "http_status int, body string", pacing.connections, [*order, _spelt(requests)])
+
 
+def _spelt(requests: DataFrame) -> Column:
+    """A request as text, which can be sorted whatever the types of its columns."""
+    return F.to_json(F.struct(*requests.columns))
 
-def _ask(requests: DataFrame, ask: Callable[[dict], dict], answer: str, connections: int, per_batch: int) -> DataFrame:
-    """Add the ``answer`` columns to each request, holding at most ``per_batch`` answers at a time."""
+
+def _ask(
+    requests: DataFrame, ask: Callable[[dict], dict], answer: str, connections: int, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the ``answer`` columns to each request. Every connection takes an even stretch of them, in ``order``."""
     answer_schema = StructType.fromDDL(answer)
     arrow_schema = to_arrow_schema(answer_schema)
 
+    def ask_each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        answers, records = [], 0
+        for end, request in enumerate(batch.to_pylist(maps_as_pydicts="strict"), 1):
+            answers.append(ask(request))
+            if (data := answers[-1].get("data")) is not None:
+                records += len(data)
+            if records >= _BATCH_RECORDS or end == batch.num_rows:
+                asked = batch.slice(end - len(answers), len(answers))
+                columns = asked.columns + pa.RecordBatch.from_pylist(answers, arrow_schema).columns
+                yield pa.record_batch(columns, names=asked.schema.names + arrow_schema.names)
+                answers, records = [], 0
+
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, per_batch):
-                asked = batch.slice(start, per_batch)
-                answers = [ask(request) for request in asked.to_pylist(maps_as_pydicts="strict")]
-                answers = pa.RecordBatch.from_pylist(answers, arrow_schema)
-                yield pa.record_batch(asked.columns + answers.columns, names=asked.schema.names + arrow_schema.names)
-
-    spread = requests.repartition(connections, F.to_json(F.struct(*requests.columns)))
-    return spread.mapInArrow(ask_all, StructType(requests.schema.fields + answer_schema.fields))
+            for start in range(0, batch.num_rows, _BATCH_ANSWERS):
+                yield from ask_each(batch.slice(start, _BATCH_ANSWERS))
+
+    spread = requests.withColumn("_turn", F.struct(*order)).repartitionByRange(connections, "_turn")
+    in_turn = spread.sortWithinPartitions("_turn").drop("_turn")
+    return in_turn.mapInArrow(ask_all, StructType(requests.schema.fields + answer_schema.fields))

@@ -3,6 +3,7 @@ import time
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,7 @@ from freshet.jobs.reports.refresh import projects_refresh
 from freshet.jobs.reports.runs import fetch_and_load
 from freshet.plans.requests import sliced
 from freshet.sinks.store import Store
-from freshet.sources.remote import UNREACHABLE, Answer, Pacing, Page
+from freshet.sources.remote import UNREACHABLE, Answer, Pacing, Page, fetch_report_pages
 from tests.support import assert_rows, frame, write_tables
 
 TODAY = date(2024, 5, 16)
@@ -35,6 +36,40 @@ def test_paging_and_slicing_lose_and_double_nothing(spark):
     assert_rows(rows.groupBy("tenant_id").max("slice_no"), [("old", 9), ("recent", 0), ("today", 0)])
 
 
+def test_a_long_request_is_shared_among_connections_in_runs_of_consecutive_pages(spark):
+    def fetch_page(request, page_no, page_size):
+        return Page(["Connection", "Time"], [[str(TaskContext.get().partitionId()), str(time.monotonic_ns())]], 1801)
+
+    pages = fetch_report_pages(frame(spark, "tenant_id string", [("a",)]), fetch_page, page_size=1, connections=3)
+    asked = sorted((*map(int, page.data[0]), page.page_no) for page in pages.where("page_no > 1").collect())
+    assert [page_no for _, _, page_no in asked] == list(range(2, 1802))
+    assert {connection for connection, _, _ in asked} == {0, 1, 2}
+
+
+def test_landing_asks_for_each_page_once_whatever_its_size(spark, tmp_path):
+    log, sizes = tmp_path / "asked", {1: 2, 2: 6000, 3: 0, 4: 3000, 5: 3000} | dict.fromkeys(range(6, 60), 1)
+
+    def fetch_page(request, page_no, page_size):
+        with log.open("a") as asked:
+            asked.write(f"{page_no}\n")
+        return Page([str(page_no)], [["x"]] * sizes[page_no], sum(sizes.values()), pages=len(sizes))
+
+    ranges = frame(spark, RANGES, [("a", TODAY, TODAY, True)]).selectExpr("*", "'projects' AS spec_name")
+    land_pulls(sliced(ranges, TODAY), fetch_page, datetime(2024, 5, 16), str(tmp_path))
+    landed = spark.read.parquet(str(tmp_path / "report_pages.parquet"))
+    assert_rows(landed.selectExpr("int(fields[0].label) AS page_no", "size(data) AS records"), list(sizes.items()))
+    assert sorted(map(int, log.read_text().split())) == list(sizes)
+
+
+def test_each_connection_asks_for_a_range_of_employees_in_order(spark):
+    def fetch(endpoint, employee_id):
+        return Answer(200, json.dumps([TaskContext.get().partitionId(), time.monotonic_ns(), employee_id]))
+
+    landed = fetch_employee_documents(spark.range(200), fetch, Store(spark), datetime(2024, 5, 16), HURRIED, steps=1)
+    asked = sorted(json.loads(row.body) for row in landed.collect())
+    assert [employee_id for _, _, employee_id in asked] == sorted([*range(200)] * 2)
+
+
 def test_a_failed_page_fails_the_scan(spark):
     def fetch_page(request, page_no, page_size):
         return Page(["Id"], [["1"]], 2) if page_no == 1 else None
